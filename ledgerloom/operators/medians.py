@@ -1,0 +1,81 @@
+"""Exact medians of groups too large for one task.
+
+Spark's ``median`` gathers every distinct value of a group in one task. But a median does not
+change when the values on either side of it move closer, as long as none crosses it. So quantile
+sketches find a narrow bracket that is certain to hold the middle values, all other values are
+clamped to its two ends, and ``median`` is left with few distinct values.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.counting import materialize_counted
+from ledgerloom.operators.keyed import broadcast_if_small, join_null_safe
+from ledgerloom.session import rows_per_task
+
+# A pass reads 500 quantiles, each right to within half a step, and keeps five steps at most.
+_STEPS = 500
+_SKETCH_ACCURACY = 2 * _STEPS
+_SHRINK_PER_PASS = _STEPS // 5
+
+
+def clamp_around_medians(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The same rows, with the same medians and nulls per group, but few distinct values.
+
+    ``columns`` are doubles without NaN. ``rows`` is read once more for every factor of 100 by
+    which it exceeds what one task may take, so materialize it first if it is costly.
+    """
+    undecided, limit = rows.count(), rows_per_task(rows.sparkSession)
+    if undecided <= limit or not columns:
+        return rows
+
+    everything = F.struct(F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
+    bracketed = rows.withColumn("_brackets", F.struct(*map(everything.alias, columns)))
+    while undecided > limit:
+        tighter = F.struct(*[_tighter_bracket(name).alias(name) for name in columns])
+        bracketed = _attach(rows, bracketed.groupBy(*by).agg(tighter.alias("_brackets")), by)
+        undecided //= _SHRINK_PER_PASS
+    return bracketed.withColumns({name: _clamped(name) for name in columns}).drop("_brackets")
+
+
+def _bracket(name: str) -> tuple[Column, Column, Column]:
+    bracket = F.col("_brackets")[name]
+    return bracket["low"], F.col(name), bracket["high"]
+
+
+def _tighter_bracket(name: str) -> Column:
+    """Aggregate: the quantiles of the values inside the bracket that enclose the middle ranks."""
+    low, value, high = _bracket(name)
+    inside = F.when((low < value) & (value < high), value)
+    fractions = F.expr(f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})")
+    quantiles = F.percentile_approx(inside, fractions, _SKETCH_ACCURACY)
+
+    middle_rank = F.count(value) / 2 - F.count_if(value <= low)
+    steps_per_rank = F.try_divide(F.lit(_STEPS), F.count(inside))
+    # Two ranks of margin cover rounding and the second middle value, one step the sketch's error.
+    step_below = F.least(F.floor((middle_rank - 2) * steps_per_rank) - 1, F.lit(_STEPS))
+    step_above = F.greatest(F.ceil((middle_rank + 2) * steps_per_rank) + 1, F.lit(0))
+
+    def quantile_or(step: Column, otherwise: Column) -> Column:
+        on_grid = step.between(0, _STEPS)
+        return F.when(on_grid, F.get(quantiles, step.cast("int"))).otherwise(F.first(otherwise))
+
+    return F.struct(
+        quantile_or(step_below, low).alias("low"), quantile_or(step_above, high).alias("high")
+    )
+
+
+def _attach(rows: DataFrame, brackets: DataFrame, by: Sequence[str]) -> DataFrame:
+    brackets, group_count = materialize_counted(brackets)
+    if not by:
+        return rows.withColumn("_brackets", brackets.scalar())
+    return join_null_safe(rows, broadcast_if_small(brackets, group_count), by, "inner")
+
+
+def _clamped(name: str) -> Column:
+    low, value, high = _bracket(name)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

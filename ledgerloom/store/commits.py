@@ -1,0 +1,59 @@
+"""The record of which files make up a stored table.
+
+Spark writes every change into a folder of its own. Only then is a small JSON file added that
+lists the table's current folders, and readers go by the newest of these. So a job that stops
+halfway leaves the table as it was and can simply be run again. Nothing is overwritten or deleted:
+folders that a table no longer lists are left to the storage's retention rules. A table takes one
+writer at a time.
+"""
+
+import json
+import uuid
+from datetime import datetime, timezone
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def new_version() -> str:
+    """A folder name that no other write, not even a failed one, has used."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+class CommitLog:
+    """Numbered JSON documents under ``root/_commits``, on any file system that Hadoop reaches."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._folder = f"{root}/_commits"
+        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def current(self) -> dict[str, Any]:
+        """The newest document, or an empty one if nothing was committed yet."""
+        number = self._newest_number()
+        if number == 0:
+            return {}
+        stream = self._files.open(self._document(number))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def commit(self, document: dict[str, Any]) -> None:
+        """Make ``document`` the current one, in a single step."""
+        draft = self._path(f"{self._folder}/draft-{new_version()}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(document, indent=1).encode())
+        finally:
+            stream.close()
+        target = self._document(self._newest_number() + 1)
+        if not self._files.rename(draft, target):
+            raise OSError(f"Could not commit {target}; is another job writing this table?")
+
+    def _document(self, number: int):
+        return self._path(f"{self._folder}/{number:010d}.json")
+
+    def _newest_number(self) -> int:
+        """Commits are numbered from 1 without gaps, so counting them gives the newest."""
+        return len(self._files.globStatus(self._path(f"{self._folder}/*.json")) or ())
