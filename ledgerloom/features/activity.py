@@ -26,6 +26,7 @@ LEDGER_FEATURES = {
     "nsf_count_6m": ("nsf_events",),
     "debit_swipe_delta": ("recent_swipes", "prior_swipes"),
 }
+COUNTERS = tuple(counter for counters in LEDGER_FEATURES.values() for counter in counters)
 
 
 def classify_transactions(transactions: DataFrame) -> DataFrame:

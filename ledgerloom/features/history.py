@@ -1,11 +1,10 @@
 """Past feature snapshots: rebuilding them, looking them up in time, and comparing them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.features.activity import label_events
 from ledgerloom.features.runs import Runs
 from ledgerloom.features.table import (
     CLASSIC,
@@ -15,49 +14,44 @@ from ledgerloom.features.table import (
     FeatureOptions,
     build_features,
 )
-from ledgerloom.functions.clock import NIGHTLY_RUN_TIME, interval
-from ledgerloom.functions.rules import is_unreversed
+from ledgerloom.functions.clock import NIGHTLY_RUN_TIME, interval, run_instant
 from ledgerloom.operators.keyed import newest_per_key
-from ledgerloom.operators.timeline import as_of_join
-from ledgerloom.session import materialize
-from ledgerloom.sources.tables import of_real_members, pull_nights, read_tables
+from ledgerloom.operators.timeline import join_latest_version
+from ledgerloom.sources.tables import Sources, distinct_dates, read_tables
 
 # Tenure grows for everyone alike, so its change says nothing.
 COMPARED_FEATURES = tuple(name for name in FEATURES if name != "tenure_years")
 
 
 @dataclass(frozen=True)
-class ArchiveSources:
-    """The archived nightly pulls, and the current tables that supply those nights' events."""
+class Pulls:
+    """The archived member and account extracts of past nights, as they were landed from text."""
 
-    member_pulls: DataFrame
-    account_pulls: DataFrame
     members: DataFrame
-    transactions: DataFrame
-    logins: DataFrame | None = None
+    accounts: DataFrame
 
 
-def read_archive_sources(spark: SparkSession, data_dir: str) -> ArchiveSources:
-    """The tables that ``rebuild_from_archive`` needs."""
-    names = ("member_pulls", "account_pulls", "members", "txns", "logins")
-    return ArchiveSources(*read_tables(spark, data_dir, *names))
+def read_pulls(spark: SparkSession, data_dir: str) -> Pulls:
+    """The archived pulls in a folder of source tables."""
+    return Pulls(*read_tables(spark, data_dir, "member_pulls", "account_pulls"))
 
 
-def rebuild_from_archive(sources: ArchiveSources, options: FeatureOptions = CLASSIC) -> DataFrame:
+def rebuild_from_archive(
+    pulls: Pulls, sources: Sources, options: FeatureOptions = CLASSIC
+) -> DataFrame:
     """A feature snapshot for each archived night, with that night's membership and balances.
 
-    Every archived member row gives one feature row, with its ``row_id``: missing and repeated
-    ids are passed on for validation to find.
+    The night's transactions and logins come from the current ``sources``. Every archived member
+    row gives one feature row, with its ``row_id``: missing and repeated ids are passed on for
+    validation to find.
     """
-    ledger = sources.transactions.where(is_unreversed())
-    inputs = FeatureInputs(
-        members=with_run_of_pull(sources.member_pulls),
-        accounts=with_run_of_pull(sources.account_pulls),
-        transactions=of_real_members(ledger, sources.members),
-        events=label_events(ledger, options.nsf_whole_word),
-        logins=sources.logins,
+    inputs = replace(
+        FeatureInputs.from_sources(sources, options),
+        members=with_run_of_pull(pulls.members),
+        accounts=with_run_of_pull(pulls.accounts),
     )
-    return build_features(inputs, Runs.on_past_nights(pull_nights(sources.member_pulls)), options)
+    runs = Runs.on_past_nights(distinct_dates(pulls.members, "pulled_at"))
+    return build_features(inputs, runs, options)
 
 
 def with_run_of_pull(pulls: DataFrame) -> DataFrame:
@@ -68,29 +62,36 @@ def with_run_of_pull(pulls: DataFrame) -> DataFrame:
 def features_at_transaction_time(transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each transaction with its member's features as last known then, for leak-free training.
 
-    A snapshot becomes known with its nightly run. Of a member's rows in one, the last landed counts.
+    A snapshot becomes known with its nightly run, and stays so for a member who is missing later.
     """
-    versions = newest_per_key(snapshots, ["feature_date", "member_id"], "row_id")
-    return as_of_join(
+    versions = one_row_per_member(snapshots).select(
+        "member_id", "feature_date", *FEATURES, _run_on_date_of("feature_date").alias("known_at")
+    )
+    return join_latest_version(
         transactions.select("transaction_id", "member_id", "transaction_date"),
-        materialize(versions.withColumn("known_at", _run_on_date_of("feature_date"))),
+        versions,
         key="member_id",
-        row_id="transaction_id",
         at="transaction_date",
         known_at="known_at",
-        values=["feature_date", *FEATURES],
+        releases=[run_instant(night) for night in distinct_dates(snapshots, "feature_date")],
     ).drop("transaction_date")
 
 
+def one_row_per_member(snapshots: DataFrame) -> DataFrame:
+    """Rebuilt snapshots without null ids, and of a member's rows on one date the last landed."""
+    return newest_per_key(
+        snapshots.dropna(subset="member_id"), ["feature_date", "member_id"], "row_id"
+    )
+
+
 def newest_snapshot(snapshots: DataFrame) -> DataFrame:
     """The rebuilt snapshot of the greatest date, with one row per known member."""
     newest_date = snapshots.agg(F.max("feature_date")).scalar()
-    rows = snapshots.where((F.col("feature_date") == newest_date) & F.isnotnull("member_id"))
-    return newest_per_key(rows, ["member_id"], "row_id")
+    return one_row_per_member(snapshots.where(F.col("feature_date") == newest_date))
 
 
 def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per member of either snapshot: ``added``, ``removed`` or ``kept``, and new minus old values."""
+    """Per member of either snapshot: ``added``, ``removed`` or ``kept``, and new minus old."""
 
     def values_as(snapshot: DataFrame, side: str) -> DataFrame:
         numbers = snapshot.withColumns({name: F.col(name).cast("int") for name in FLAG_FEATURES})

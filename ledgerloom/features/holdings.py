@@ -5,33 +5,46 @@ from pyspark.sql import functions as F
 
 from ledgerloom.features.runs import RUN_AND_MEMBER, Runs
 from ledgerloom.functions.clock import LOOKBACK_DAYS, whole_days
-from ledgerloom.functions.money import first_known, total
+from ledgerloom.functions.money import positioned, total
+from ledgerloom.sources.tables import of_real_members
 
 DAYS_PER_YEAR = 365.25
 
+_RUN_AND_ACCOUNT = ["as_of", "account_id"]
+_FIRST_VALUES = ("running_balance", "amount")
+
 
 def tenure_years(as_of: Column) -> Column:
     """Whole days of membership, in years to four places. Negative for a future opening date."""
     return F.bround(whole_days(F.col("membership_open_date"), as_of) / DAYS_PER_YEAR, 4)
 
 
-def with_opening_balances(
-    accounts: DataFrame, transactions: DataFrame, runs: Runs, days: int | None = LOOKBACK_DAYS
-) -> DataFrame:
-    """Each run's accounts, with the balance they had before the first transaction in its lookback.
+def openings_from_extract(transactions: DataFrame, runs: Runs) -> DataFrame:
+    """Per run and account: the first known running balance minus the first known amount."""
+    return _openings(runs.assign(transactions).withColumns(_positioned_values()))
+
+
+def openings_from_ledger(ledger: DataFrame, members: DataFrame, runs: Runs) -> DataFrame:
+    """The same, from the unreversed ``ledger`` rows of real members in each run's lookback.
 
-    ``opening_balance`` is the first known running balance minus the first known amount. Where
-    either is lacking, ``from_transactions`` is false and the account is taken to be unchanged.
+    The rows are reduced before they meet the members, so the ledger itself is never joined.
     """
-    keys = ["as_of", "account_id"]
-    openings = (
-        runs.visible(transactions, "transaction_date", days, key="account_id")
-        .groupBy(*keys)
-        .agg((first_known("running_balance") - first_known("amount")).alias("opening_balance"))
+    per_member = (
+        runs.visible(ledger, "transaction_date", LOOKBACK_DAYS, key="account_id")
+        .groupBy(*_RUN_AND_ACCOUNT, "member_id")
+        .agg(*[F.min(value).alias(name) for name, value in _positioned_values().items()])
     )
+    return _openings(of_real_members(per_member, members))
+
+
+def with_opening_balances(accounts: DataFrame, openings: DataFrame, runs: Runs) -> DataFrame:
+    """Each run's accounts, with the balance they had before the first transaction in its lookback.
+
+    Where that is unknown, ``from_transactions`` is false and the account is taken to be unchanged.
+    """
     return (
         runs.assign(accounts)
-        .join(openings, keys, "left")
+        .join(openings, _RUN_AND_ACCOUNT, "left")
         .withColumn("from_transactions", F.isnotnull("opening_balance"))
         .withColumn("opening_balance", F.coalesce("opening_balance", "current_balance"))
     )
@@ -55,3 +68,12 @@ def balance_trend() -> Column:
 def account_features(balances: DataFrame) -> DataFrame:
     """``product_count`` and ``avg_balance_trend`` per run and owner, from opening balances."""
     return balances.groupBy(*RUN_AND_MEMBER).agg(product_count(), balance_trend())
+
+
+def _positioned_values() -> dict[str, Column]:
+    return {name: positioned(name) for name in _FIRST_VALUES}
+
+
+def _openings(entries: DataFrame) -> DataFrame:
+    balance, amount = (F.min(name)["value"] for name in _FIRST_VALUES)
+    return entries.groupBy(*_RUN_AND_ACCOUNT).agg((balance - amount).alias("opening_balance"))

@@ -1,5 +1,6 @@
 """The ledger's three features, carried from night to night without recounting the lookback."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -7,153 +8,130 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.features.activity import (
-    LABELS,
-    SWIPE_PERIOD_DAYS,
-    counter_rules,
-    features_from_counters,
-    label_events,
-)
-from ledgerloom.functions.clock import (
-    LONG_LOOKBACK_DAYS,
-    LOOKBACK_DAYS,
-    as_utc,
-    days_before,
-    lookback_start,
-)
+from ledgerloom.features import activity
+from ledgerloom.features.activity import COUNTERS, LABELS
+from ledgerloom.functions import clock
 from ledgerloom.functions.rules import holds, is_unreversed
-from ledgerloom.ledger.feed import type_changes, winning_changes
-from ledgerloom.session import materialize
+from ledgerloom.ledger.feed import accepted_changes, type_changes
+from ledgerloom.session import configure
 from ledgerloom.sources.tables import active_member_ids
-from ledgerloom.store.keyed import KeyedTable
+from ledgerloom.store.folders import Write, WriteFolders
 
-_COUNTERS = ("recent_swipes", "prior_swipes", "deposits", "nsf_events")
-_EVENT_VALUES = ("member_id", "transaction_date", *LABELS)
-_PERIOD_EDGES = (SWIPE_PERIOD_DAYS, 2 * SWIPE_PERIOD_DAYS, LOOKBACK_DAYS, LONG_LOOKBACK_DAYS)
+_ENTRY = ("change_id", "member_id", "transaction_date", *LABELS)
+_JOURNAL_SCHEMA = (
+    "transaction_id long, change_id long, member_id long, transaction_date timestamp, "
+    "is_direct_deposit boolean, is_nsf boolean, is_debit_swipe boolean, sign int, day date"
+)
+_COUNTERS_SCHEMA = ", ".join(f"{name} long" for name in ("member_id", *COUNTERS))
+_PERIOD_EDGES = (
+    activity.SWIPE_PERIOD_DAYS,
+    2 * activity.SWIPE_PERIOD_DAYS,
+    clock.LOOKBACK_DAYS,
+    clock.LONG_LOOKBACK_DAYS,
+)
+_NIGHT_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
 class ActivityState:
-    """Counters per member, and for each transaction what it contributes to them.
+    """Counters per member, and a journal of the transactions behind them.
 
-    A night adds what its changes bring, takes back what they replace, and moves the transactions
-    that have crossed a period's edge since the night before. It writes only those transactions
-    and their members. The counters are committed before the transactions, so a night that
-    stopped between the two is completed, not repeated, when it is run again.
+    As in bookkeeping, entries are never edited: a change is entered with sign 1, and the version
+    that it replaces is entered again with sign -1. A night adds its own entries to the counters,
+    and moves the older ones that have crossed a period's edge since the night before. Its entries
+    and counters are stored together or not at all.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        labels = ", ".join(f"{label} boolean" for label in LABELS)
-        counters = ", ".join(f"{counter} long" for counter in _COUNTERS)
-        self._events = KeyedTable(
-            spark,
-            f"{root}/events",
-            ["transaction_id"],
-            "transaction_id long, change_id long, member_id long, "
-            f"transaction_date timestamp, {labels}",
-        )
-        self._counters = KeyedTable(
-            spark, f"{root}/counters", ["member_id"], f"member_id long, {counters}"
-        )
+        configure(spark)
+        self._spark = spark
+        self._nights = WriteFolders(spark, root)
 
     @property
-    def as_of(self) -> datetime | None:
-        """The last night that was completed."""
-        progress = self._events.progress
-        return datetime.fromisoformat(progress) if progress else None
+    def as_of(self) -> datetime:
+        """The last night that was completed. Fails if the state was never started."""
+        return clock.as_utc(datetime.strptime(self._nights.newest().label, _NIGHT_FORMAT))
 
     def start(self, transactions: DataFrame, as_of: datetime) -> None:
-        """Count the ledger once. Rows that count for nothing now never will, and are left out."""
-        step = _step(as_of)
-        events = _as_events(transactions.withColumn("change_id", F.lit(None)))
-        events = events.where(reduce(or_, counter_rules(as_of).values()))
-        if not self._counters.exists:
-            self._counters.upsert(_sum_per_member(_contributions(events, as_of)), step)
-        if not self._events.exists:
-            self._events.upsert(events.sortWithinPartitions("transaction_date"), step)
+        """Count the ledger, unless that was done. Rows that count for nothing now never will."""
+        if self._nights.complete():
+            return
+        entries = _as_entries(transactions.withColumn("change_id", F.lit(None).cast("long")))
+        counting = entries.where(reduce(or_, activity.counter_rules(as_of).values()))
+        self._store_night(as_of, counting.withColumn("sign", F.lit(1)), carried=[])
 
     def advance(self, feed: DataFrame, as_of: datetime) -> None:
-        """Move on to ``as_of`` with the feed's changes; those already applied or outdated are ignored.
+        """Move on to ``as_of`` with the feed's changes; applied or outdated ones are ignored.
 
         A night that was already completed changes nothing.
         """
-        last_night, step = self.as_of, _step(as_of)
-        if last_night is None:
-            raise RuntimeError("The state has to be started from the ledger first.")
-        if self._events.has_reached(step):
+        last_night, nights = self.as_of, self._nights.complete()
+        if clock.as_utc(as_of) <= last_night:
             return
-        if self._counters.progress not in (_step(last_night), step):
-            raise RuntimeError(f"Complete the stopped night of {self._counters.progress} first.")
-
-        applied = materialize(self._newer_than_stored(feed))
-        if not self._counters.has_reached(step):
-            self._counters.upsert(self._moved_counters(applied, last_night, as_of), step)
-        self._events.upsert(applied, step)
+        journal = self._journal(nights)
+        ageing = journal.where(_near_period_edge(last_night, as_of))
+        carried = [self._counters(nights[-1]), _movements(ageing, as_of, counted_at=last_night)]
+        self._store_night(as_of, _new_entries(feed, journal), carried)
 
     def features(self, members: DataFrame) -> DataFrame:
         """The three features of every active member, unfilled, as of the last night."""
-        counters = active_member_ids(members).join(self._counters.read(), "member_id", "left")
-        return counters.select("member_id", *features_from_counters())
-
-    def _newer_than_stored(self, feed: DataFrame) -> DataFrame:
-        """The changes that take effect, each with the stored row that it has ``replaced``."""
-        changes = _as_events(winning_changes(type_changes(feed)))
-        stored = self._events.read(matching=feed.select("transaction_id")).select(
-            "transaction_id", F.struct("change_id", *_EVENT_VALUES).alias("replaced")
+        counters = self._counters(self._nights.newest())
+        per_member = active_member_ids(members).join(counters, "member_id", "left")
+        return per_member.select("member_id", *activity.features_from_counters())
+
+    def _store_night(self, as_of: datetime, entries: DataFrame, carried: list[DataFrame]) -> None:
+        with self._nights.new(clock.as_utc(as_of).strftime(_NIGHT_FORMAT)) as night:
+            by_day = entries.withColumn("day", F.to_date("transaction_date"))
+            by_day.sortWithinPartitions("day").write.parquet(f"{night.folder}/journal")
+            tonight = _movements(self._journal([night]), as_of)
+            counters = reduce(DataFrame.unionByName, carried, tonight).groupBy("member_id")
+            counters = counters.agg(*[F.sum(name).alias(name) for name in COUNTERS])
+            counters.write.parquet(f"{night.folder}/counters")
+
+    def _journal(self, nights: Sequence[Write]) -> DataFrame:
+        folders = [f"{night.folder}/journal" for night in nights]
+        return self._spark.read.schema(_JOURNAL_SCHEMA).parquet(*folders)
+
+    def _counters(self, night: Write) -> DataFrame:
+        return self._spark.read.schema(_COUNTERS_SCHEMA).parquet(f"{night.folder}/counters")
+
+
+def _as_entries(transactions: DataFrame) -> DataFrame:
+    labels = {label: holds(is_unreversed() & F.col(label)) for label in LABELS}
+    return activity.label_events(transactions).withColumns(labels).select("transaction_id", *_ENTRY)
+
+
+def _new_entries(feed: DataFrame, journal: DataFrame) -> DataFrame:
+    """For each transaction with a change newer than the journal's: that one in, the old one out."""
+    changes = _as_entries(accepted_changes(type_changes(feed)))
+    entered = journal.join(feed.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    version, is_change = F.struct(*_ENTRY), F.isnull("sign")
+    latest = (
+        changes.unionByName(entered, allowMissingColumns=True)
+        .groupBy("transaction_id")
+        .agg(
+            F.max(F.when(is_change, version)).withField("sign", F.lit(1)).alias("new"),
+            F.max(F.when(~is_change, version)).withField("sign", F.lit(-1)).alias("old"),
         )
-        is_outdated = holds(F.col("replaced.change_id") >= F.col("change_id"))
-        return changes.join(stored, "transaction_id", "left").where(~is_outdated)
-
-    def _moved_counters(self, applied: DataFrame, last_night: datetime, as_of: datetime) -> DataFrame:
-        """The new counters of the members whom the changes or the passing time affect."""
-        ageing = self._events.read().where(_near_period_edge(last_night, as_of))
-        movements = reduce(
-            DataFrame.unionByName,
-            [
-                _contributions(ageing, as_of, instead_of=last_night),
-                _contributions(applied, as_of),
-                _contributions(applied.select("replaced.*"), None, instead_of=as_of),
-            ],
-        )
-        stored = self._counters.read().withColumn("moved", F.lit(False))
-        both = movements.withColumn("moved", F.lit(True)).unionByName(stored)
-        return _sum_per_member(both, F.bool_or("moved").alias("moved")).where("moved")
-
-
-def _step(as_of: datetime) -> str:
-    return as_utc(as_of).isoformat(timespec="microseconds")
-
-
-def _as_events(transactions: DataFrame) -> DataFrame:
-    labels = [holds(is_unreversed() & F.col(label)).alias(label) for label in LABELS]
-    return label_events(transactions).select(
-        "transaction_id", "change_id", "member_id", "transaction_date", *labels
     )
+    is_newer = F.isnotnull("new") & ~holds(F.col("old.change_id") >= F.col("new.change_id"))
+    both = F.array_compact(F.array("new", "old"))
+    return latest.where(is_newer).select("transaction_id", F.inline(both))
 
 
-def _contributions(
-    events: DataFrame, as_of: datetime | None, instead_of: datetime | None = None
-) -> DataFrame:
-    """What each event adds to the counters at ``as_of``, less what it added at ``instead_of``."""
-
-    def added_at(when: datetime | None) -> dict[str, Column]:
-        if when is None:
-            return dict.fromkeys(_COUNTERS, F.lit(0))
-        return {name: holds(rule).cast("int") for name, rule in counter_rules(when).items()}
-
-    new, old = added_at(as_of), added_at(instead_of)
-    return events.select("member_id", *[(new[name] - old[name]).alias(name) for name in _COUNTERS])
+def _movements(entries: DataFrame, as_of: datetime, counted_at: datetime | None = None) -> DataFrame:
+    """What each entry adds to the counters at ``as_of``, less what it added when last counted."""
 
+    def added_at(night: datetime) -> dict[str, Column]:
+        counts = activity.counter_rules(night)
+        return {name: F.when(counts[name], F.col("sign")).otherwise(0) for name in COUNTERS}
 
-def _sum_per_member(contributions: DataFrame, *more: Column) -> DataFrame:
-    sums = [F.sum(counter).alias(counter) for counter in _COUNTERS]
-    return contributions.dropna(subset="member_id").groupBy("member_id").agg(*sums, *more)
+    moved = added_at(as_of)
+    if counted_at is not None:
+        moved = {name: moved[name] - before for name, before in added_at(counted_at).items()}
+    return entries.select("member_id", *[moved[name].alias(name) for name in COUNTERS])
 
 
 def _near_period_edge(last_night: datetime, as_of: datetime) -> Column:
     """Dated where a period's edge has passed; plain ranges, so that the scan skips the rest."""
-    time = F.col("transaction_date")
-    passed = [
-        time.between(lookback_start(last_night, days), days_before(as_of, days))
-        for days in _PERIOD_EDGES
-    ]
-    return reduce(or_, passed)
+    first, last = F.lit(clock.utc_date(last_night)), F.lit(clock.utc_date(as_of))
+    return reduce(or_, [F.col("day").between(first - days, last - days) for days in _PERIOD_EDGES])

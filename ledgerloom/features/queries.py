@@ -21,7 +21,7 @@ from ledgerloom.functions.clock import DEFAULT_AS_OF, instant
 from ledgerloom.functions.rules import is_active_member, is_held_account, is_unreversed
 from ledgerloom.operators.impute import FillRules, fill_missing, fill_report
 from ledgerloom.session import concurrently, new_workspace
-from ledgerloom.sources.extracts import take_extracts
+from ledgerloom.sources.extracts import account_extract, take_extracts
 from ledgerloom.sources.tables import active_member_ids, read_sources, read_table, read_tables
 
 CREDIT_PROFILE = FillRules(
@@ -58,7 +58,7 @@ def member_features_fallbacks(
     """The features when there are neither logins nor six months of transactions."""
     extracts = take_extracts(read_sources(spark, data_dir, with_logins=False), as_of)
     return features_from_extracts(
-        extracts.members, extracts.accounts, extracts.transactions_90d, as_of
+        extracts.members, extracts.accounts, extracts.transactions_90d, as_of=as_of
     )
 
 
@@ -106,9 +106,11 @@ def opening_balances(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each extracted account's estimated balance at the start of the 90-day lookback."""
-    extracts = take_extracts(read_sources(spark, data_dir, with_logins=False), as_of)
+    members, accounts, transactions = read_tables(spark, data_dir, "members", "accounts", "txns")
+    runs = Runs.at(as_of)
+    openings = holdings.openings_from_ledger(transactions.where(is_unreversed()), members, runs)
     return holdings.with_opening_balances(
-        extracts.accounts, extracts.transactions_90d, Runs.at(as_of)
+        account_extract(accounts, members, as_of), openings, runs
     ).select("account_id", "member_id", "current_balance", "opening_balance", "from_transactions")
 
 
@@ -144,7 +146,8 @@ def impute_member_profile(
 
 def archived_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature snapshots of all archived nights, rebuilt but not stored."""
-    return history.rebuild_from_archive(history.read_archive_sources(spark, data_dir))
+    pulls = history.read_pulls(spark, data_dir)
+    return history.rebuild_from_archive(pulls, read_sources(spark, data_dir))
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,14 +21,14 @@ class Runs:
     exclude_future: bool = False
 
     @classmethod
-    def at(cls, as_of: datetime, exclude_future: bool = False) -> "Runs":
-        """A live run, which by default counts post-dated rows as the source holds them."""
-        return cls((as_utc(as_of),), exclude_future)
+    def at(cls, *instants: datetime, exclude_future: bool = False) -> "Runs":
+        """Live runs, which by default count post-dated rows as the source holds them."""
+        return cls(tuple(sorted(set(map(as_utc, instants)))), exclude_future)
 
     @classmethod
     def on_past_nights(cls, nights: Iterable[date]) -> "Runs":
         """Nightly runs that are made up afterwards, and so must not see what came later."""
-        return cls(tuple(run_instant(night) for night in sorted(set(nights))), exclude_future=True)
+        return cls.at(*map(run_instant, nights), exclude_future=True)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Give every run its copy of the rows, unless an ``as_of`` column names their run."""
@@ -51,6 +51,7 @@ class Runs:
 
         ``key`` is what the caller will aggregate by. For several runs, events are brought together
         by it before they are copied, so that the copies are added up without ever being shuffled.
+        Unlike a repartition, a rebalance splits a busy key.
         """
         events = self.in_reach(events, at, days)
         if len(self.instants) == 1:

@@ -7,15 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.features import holdings
 from ledgerloom.features.activity import LABELS, label_events, ledger_features, login_frequency
-from ledgerloom.features.holdings import account_features, tenure_years, with_opening_balances
 from ledgerloom.features.runs import RUN_AND_MEMBER, Runs
 from ledgerloom.functions.clock import LOOKBACK_DAYS, iso_date, iso_instant
 from ledgerloom.functions.coerce import coerce_instants, coerce_money
 from ledgerloom.functions.rules import is_active_member, is_held_account, is_unreversed
 from ledgerloom.operators.counting import Counted
 from ledgerloom.operators.impute import FillRules, fill_missing
-from ledgerloom.session import use_utc
+from ledgerloom.operators.keyed import union_all
+from ledgerloom.session import configure
 from ledgerloom.sources.tables import Sources, of_real_members
 
 log = logging.getLogger(__name__)
@@ -67,10 +68,11 @@ class FeatureInputs:
     Attributes:
         members: One output row each, per run. Null and repeated ids are kept for validation.
         accounts: The accounts that count. Like members, they may name their run in ``as_of``.
-        transactions: The ledger rows from which opening balances are read.
-        events: The labelled ledger rows that are counted.
+        transactions: The unreversed ledger rows from which opening balances are read.
+        events: The unreversed, labelled ledger rows that are counted.
         logins: None if there is no such table.
-        lookbacks: Whether the ledger rows still have to be limited to each run's lookbacks.
+        source_members: Given if the ledger rows come straight from the source, and so have yet to
+            be limited to real members and to each run's lookbacks. None if they are extracts.
     """
 
     members: DataFrame
@@ -78,23 +80,19 @@ class FeatureInputs:
     transactions: DataFrame
     events: DataFrame
     logins: DataFrame | None
-    lookbacks: bool = True
-
-    @property
-    def balance_days(self) -> int | None:
-        """How far back from a run its opening balances are read; None takes all transactions."""
-        return LOOKBACK_DAYS if self.lookbacks else None
+    source_members: DataFrame | None = None
 
     @classmethod
     def from_sources(cls, sources: Sources, options: FeatureOptions = CLASSIC) -> "FeatureInputs":
-        """Events skip the filter for test members: their counts find no member row to join."""
+        """The active members, their accounts and the ledger, as the source tables hold them."""
         ledger = sources.transactions.where(is_unreversed())
         return cls(
             members=sources.members.where(is_active_member()),
             accounts=sources.accounts.where(is_held_account()),
-            transactions=of_real_members(ledger, sources.members),
+            transactions=ledger,
             events=label_events(ledger, options.nsf_whole_word),
             logins=sources.logins,
+            source_members=sources.members,
         )
 
 
@@ -110,10 +108,10 @@ def features_from_extracts(
     members: DataFrame,
     accounts: DataFrame,
     transactions: DataFrame,
-    as_of: datetime,
+    transactions_6m: DataFrame | None = None,
     *,
+    as_of: datetime,
     logins: DataFrame | None = None,
-    transactions_6m: DataFrame | None = None,
     options: FeatureOptions = CLASSIC,
 ) -> DataFrame:
     """The feature table from extracts, which are used as they are and may hold text for values.
@@ -121,23 +119,21 @@ def features_from_extracts(
     Without ``transactions_6m``, insufficient-funds events are counted in ``transactions``.
     """
     transactions = _typed_transactions(transactions)
-    columns = ["member_id", "transaction_date", *LABELS]
-    events = label_events(transactions, options.nsf_whole_word).select(*columns)
+    events = label_events(transactions, options.nsf_whole_word)
+    events = events.select("member_id", "transaction_date", *LABELS)
     if transactions_6m is None:
         log.warning("No six-month transactions were supplied: nsf_count_6m covers only 90 days")
     else:
         longer = label_events(_typed_transactions(transactions_6m), options.nsf_whole_word)
-        events = events.drop("is_nsf").unionByName(
-            longer.select("member_id", "is_nsf"), allowMissingColumns=True
-        )
-    inputs = FeatureInputs(members, accounts, transactions, events, logins, lookbacks=False)
+        events = union_all([events.drop("is_nsf"), longer.select("member_id", "is_nsf")])
+    inputs = FeatureInputs(members, accounts, transactions, events, logins)
     return build_features(inputs, Runs.at(as_of), options)
 
 
 def build_features(inputs: FeatureInputs, runs: Runs, options: FeatureOptions) -> DataFrame:
     """Compute the features once, fill them with each date's own medians, and log the row counts."""
-    use_utc(inputs.members.sparkSession)
-    in_reach = runs.in_reach(inputs.transactions, "transaction_date", inputs.balance_days)
+    days = None if inputs.source_members is None else LOOKBACK_DAYS
+    in_reach = runs.in_reach(inputs.transactions, "transaction_date", days)
     members, accounts, transactions = map(Counted, (inputs.members, inputs.accounts, in_reach))
     watched = replace(
         inputs, members=members.rows, accounts=accounts.rows, transactions=transactions.rows
@@ -162,15 +158,16 @@ def unfilled_features(inputs: FeatureInputs, runs: Runs) -> DataFrame:
     Every table is reduced to a row per member before it meets the members, so a member with a
     third of all events costs the joins no more than any other.
     """
+    configure(inputs.members.sparkSession)
     members = runs.assign(coerce_instants(inputs.members, "membership_open_date"))
-    accounts = coerce_money(inputs.accounts, "current_balance")
-    balances = with_opening_balances(accounts, inputs.transactions, runs, inputs.balance_days)
-    parts = [
-        account_features(balances),
-        ledger_features(inputs.events, runs, lookbacks=inputs.lookbacks),
-    ]
     ids = [name for name in ("row_id", "member_id") if name in members.columns]
-    table = members.select("as_of", *ids, tenure_years(F.col("as_of")).alias("tenure_years"))
+    tenure = holdings.tenure_years(F.col("as_of"))
+    table = members.select("as_of", *ids, tenure.alias("tenure_years"))
+
+    openings, counted = _summarise_ledger(inputs, runs)
+    accounts = coerce_money(inputs.accounts, "current_balance")
+    parts = [holdings.account_features(holdings.with_opening_balances(accounts, openings, runs))]
+    parts.append(counted)
     if inputs.logins is None:
         log.warning("No logins were supplied: login_freq_90d is null for every member")
         table = table.withColumn("login_freq_90d", F.lit(None).cast("long"))
@@ -183,6 +180,16 @@ def unfilled_features(inputs: FeatureInputs, runs: Runs) -> DataFrame:
     return table.select(*ids, *FEATURES, *stamps)
 
 
+def _summarise_ledger(inputs: FeatureInputs, runs: Runs) -> tuple[DataFrame, DataFrame]:
+    """The opening balances per run and account, and the counted features per run and member."""
+    if inputs.source_members is None:
+        openings = holdings.openings_from_extract(inputs.transactions, runs)
+        return openings, ledger_features(inputs.events, runs, lookbacks=False)
+    openings = holdings.openings_from_ledger(inputs.transactions, inputs.source_members, runs)
+    return openings, of_real_members(ledger_features(inputs.events, runs), inputs.source_members)
+
+
 def _typed_transactions(transactions: DataFrame) -> DataFrame:
+    configure(transactions.sparkSession)
     typed = coerce_instants(transactions, "transaction_date")
     return coerce_money(typed, "amount", "running_balance")

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NIGHTLY_RUN_TIME = timedelta(hours=2)
+# The instant that the folder queries report on unless told otherwise. The jobs default to now.
 DEFAULT_AS_OF = datetime(2024, 1, 31, 2, tzinfo=timezone.utc)
 
 LOOKBACK_DAYS = 90
@@ -22,6 +23,11 @@ def as_utc(instant: datetime) -> datetime:
     return instant.astimezone(timezone.utc)
 
 
+def utc_date(instant: datetime) -> date:
+    """The UTC date, which names a run's snapshots."""
+    return as_utc(instant).date()
+
+
 def run_instant(night: date) -> datetime:
     """When the nightly run of that date takes place."""
     return datetime.combine(night, time(), timezone.utc) + NIGHTLY_RUN_TIME

@@ -1,4 +1,4 @@
-"""Exact sums of money, and positions in the ledger's order."""
+"""Exact sums of money, and first and last values in the ledger's order."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,16 +24,17 @@ def total_debits(amount: Column) -> Column:
     return total(F.when(amount < 0, -amount))
 
 
-def first_known(column: str) -> Column:
-    """Aggregate: the first non-null value in ledger order."""
-    return F.min_by(column, _position_if_known(column))
+def positioned(column: str) -> Column:
+    """The column as ``value`` in a struct that sorts in ledger order, undated rows last.
+
+    It is null where the column is, so its ``min`` and ``max`` are the first and last known values.
+    Unlike a window, they are taken before the shuffle, and can be taken in several steps.
+    """
+    is_undated = F.isnull("transaction_date").alias("is_undated")
+    value = F.col(column)
+    return F.when(value.isNotNull(), F.struct(is_undated, *LEDGER_ORDER, value.alias("value")))
 
 
 def last_known(column: str) -> Column:
     """Aggregate: the last non-null value in ledger order."""
-    return F.max_by(column, _position_if_known(column))
-
-
-def _position_if_known(column: str) -> Column:
-    undated_last = F.col("transaction_date").isNull()
-    return F.when(F.col(column).isNotNull(), F.struct(undated_last, *LEDGER_ORDER))
+    return F.max(positioned(column))["value"]

@@ -72,7 +72,9 @@ def is_nsf(whole_word: bool = False) -> Column:
 
     Without ``whole_word``, the letters NSF also match inside a word, notably in "transfer".
     """
-    return description_matches(WHOLE_WORD_NSF_TERMS if whole_word else NSF_TERMS)
+    # Every term has an F, and looking for that first spares most rows the costly pattern.
+    has_f = F.col("description").contains("F") | F.col("description").contains("f")
+    return has_f & description_matches(WHOLE_WORD_NSF_TERMS if whole_word else NSF_TERMS)
 
 
 def is_nsf_event() -> Column:
@@ -90,6 +92,11 @@ def is_web_debit() -> Column:
     return (F.col("amount") < 0) & (F.col("channel_code") == "WEB")
 
 
+def is_internal_transfer() -> Column:
+    """Transactions: either row of a transfer between two accounts, and not undone."""
+    return F.col("is_internal_transfer") & is_unreversed()
+
+
 def is_sign_of_life() -> Column:
     """Transactions: started by the member and not undone, unlike fees or dividends."""
     return is_unreversed() & F.col("transaction_type_code").isin(*MEMBER_INITIATED_TYPES)

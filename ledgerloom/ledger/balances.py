@@ -80,7 +80,7 @@ def overdraft_episodes(transactions: DataFrame) -> DataFrame:
 def average_daily_balances(
     openings: DataFrame, transactions: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Per account, the average and lowest end-of-day balance of the ``days`` dates before ``as_of``.
+    """Per account, the mean and lowest end-of-day balance of the ``days`` dates before ``as_of``.
 
     A balance stands until the next one, and the ``opening_balance`` of ``openings`` stands before
     the first; days without any balance are left out. Balances are weighted by how long they stood,

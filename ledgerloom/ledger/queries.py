@@ -5,15 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.features.holdings import with_opening_balances
-from ledgerloom.features.runs import Runs
+from ledgerloom.features.queries import opening_balances
 from ledgerloom.functions.clock import DEFAULT_AS_OF
 from ledgerloom.functions.coerce import coerce_instants, coerce_money
 from ledgerloom.ledger import balances, reversals, snapshots, transfers
 from ledgerloom.ledger.feed import StoredLedger
 from ledgerloom.session import new_workspace
-from ledgerloom.sources.extracts import take_extracts
-from ledgerloom.sources.tables import pull_nights, read_sources, read_table, read_tables
+from ledgerloom.sources.extracts import transaction_extract
+from ledgerloom.sources.tables import distinct_dates, read_table, read_tables
 
 
 def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def merge_account_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored account master after every archived night was merged into it."""
     pulls = read_table(spark, data_dir, "account_pulls")
     master = snapshots.AccountMaster(spark, new_workspace(spark, "account-master"))
-    for night in pull_nights(pulls):
+    for night in distinct_dates(pulls, "pulled_at"):
         master.merge_night(pulls, night)
     return master.read()
 
@@ -74,9 +73,8 @@ def average_daily_balance(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each extracted account's average and lowest end-of-day balance over the lookback."""
-    extracts = take_extracts(read_sources(spark, data_dir, with_logins=False), as_of)
-    openings = with_opening_balances(extracts.accounts, extracts.transactions_90d, Runs.at(as_of))
-    return balances.average_daily_balances(openings, extracts.transactions_90d, as_of)
+    recent = transaction_extract(*read_tables(spark, data_dir, "txns", "members"), as_of)
+    return balances.average_daily_balances(opening_balances(spark, data_dir, as_of), recent, as_of)
 
 
 def internal_transfer_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import total
 from ledgerloom.functions.rules import is_unreversed
 from ledgerloom.operators.graphs import follow_pointers
+from ledgerloom.operators.keyed import look_up
 from ledgerloom.schemas import MONEY_TOTAL
 
 
@@ -31,6 +32,7 @@ def reversal_chains(transactions: DataFrame) -> DataFrame:
         F.col("transaction_id").alias("end"), F.struct(*sums).alias("root")
     )
     families = descendants.join(roots, "end").select(
+        "end",
         F.col("end").alias("root_transaction_id"),
         *[
             (F.col(name) + F.zeroifnull(f"root.{name}")).cast(MONEY_TOTAL).alias(name)
@@ -40,7 +42,7 @@ def reversal_chains(transactions: DataFrame) -> DataFrame:
 
     is_rooted = F.isnotnull("root_transaction_id")
     status = F.when(is_rooted, "rooted").when(F.isnull("end"), "cycle").otherwise("dangling")
-    return entries.join(families, F.col("end") == F.col("root_transaction_id"), "left").select(
+    return look_up(entries.drop(*sums), families, ["end"]).select(
         "transaction_id",
         status.alias("status"),
         "root_transaction_id",

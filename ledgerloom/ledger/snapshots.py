@@ -10,7 +10,7 @@ from ledgerloom.functions.rules import holds
 from ledgerloom.operators.keyed import newest_per_key
 from ledgerloom.schemas import TABLES
 from ledgerloom.session import concurrently
-from ledgerloom.sources.tables import pull_nights
+from ledgerloom.sources.tables import distinct_dates
 from ledgerloom.store.keyed import KeyedTable
 
 ACCOUNT_VALUES = ("member_id", "account_type_code", "account_status", "current_balance")
@@ -59,14 +59,14 @@ class AccountMaster:
         concurrently(
             self._spark,
             [
-                lambda: self._accounts.upsert(merged, step=night.isoformat()),
+                lambda: self._accounts.upsert(merged, step=night.toordinal()),
                 lambda: self.quarantine.upsert(pulled.where(F.isnull("account_id"))),
             ],
         )
 
     def read(self) -> DataFrame:
         """The master. ``is_current`` marks the accounts in the latest night that was merged."""
-        latest_night = F.lit(self._accounts.progress).cast("date")
+        latest_night = date.fromordinal(self._accounts.progress or 1)
         accounts = self._accounts.read().drop("row_id")
         return accounts.withColumn("is_current", F.col("last_seen") == latest_night)
 
@@ -77,7 +77,7 @@ def member_history(member_pulls: DataFrame) -> DataFrame:
     ``valid_to`` is exclusive, and null while the run lasts. A night's absence ends a run. After
     keeping each night's last landed row, a member has no more rows than there are nights.
     """
-    nights = F.lit(pull_nights(member_pulls)).cast("array<date>")
+    nights = F.lit(distinct_dates(member_pulls, "pulled_at")).cast("array<date>")
     sightings = member_pulls.dropna(subset="member_id").select(
         "member_id",
         "row_id",

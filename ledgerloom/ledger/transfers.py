@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import LEDGER_ORDER
-from ledgerloom.functions.rules import holds, is_unreversed
+from ledgerloom.functions.rules import holds, is_internal_transfer
 from ledgerloom.operators.running import with_running
 
 _SAME_TRANSFER = ("sender", "receiver", "size", "day")
@@ -17,7 +17,7 @@ def match_internal_transfers(transactions: DataFrame) -> DataFrame:
     pairs with the k-th credit. Numbering both sides means that repeated transfers never multiply.
     """
     amount, own, other = F.col("amount"), F.col("account_id"), F.col("related_account_id")
-    transfers = transactions.where(F.col("is_internal_transfer") & is_unreversed())
+    transfers = transactions.where(is_internal_transfer())
     is_complete = (
         holds(amount != 0) & own.isNotNull() & other.isNotNull() & F.isnotnull("transaction_date")
     )
@@ -37,10 +37,10 @@ def match_internal_transfers(transactions: DataFrame) -> DataFrame:
     numbered = with_running(legs, [*_SAME_TRANSFER, "amount"], LEDGER_ORDER, totals={"k": F.lit(1)})
 
     pair = Window.partitionBy(*_SAME_TRANSFER, "k").orderBy("amount")
-    counterpart = F.coalesce(F.lead("transaction_id").over(pair), F.lag("transaction_id").over(pair))
+    credit_id, debit_id = F.lead("transaction_id").over(pair), F.lag("transaction_id").over(pair)
     status = F.when(F.isnull("counterpart_id"), "unmatched").otherwise("matched")
     return (
-        numbered.withColumn("counterpart_id", counterpart)
+        numbered.withColumn("counterpart_id", F.coalesce(credit_id, debit_id))
         .select("transaction_id", "amount", status.alias("status"), "counterpart_id")
         .unionByName(incomplete, allowMissingColumns=True)
     )

@@ -1,16 +1,14 @@
-"""Graph walks as rounds of joins and aggregates. Each runs until it is done, without a limit.
+"""Graph walks as repeated joins and aggregates. Each runs until it is done, without a limit.
 
-Every round is materialized, so plans stay short and a lost executor costs one round at most.
+Every pass is materialized, so plans stay short and a lost executor costs one pass at most.
 Neighbours are never gathered into a list: a node with millions of them is an ordinary skewed key.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.counting import materialize_counted
-from ledgerloom.operators.keyed import broadcast_if_small
+from ledgerloom.operators.keyed import broadcast_if_small, look_up, union_all
 from ledgerloom.session import materialize
 
 _LEVELS_PER_UNION = 32
@@ -24,56 +22,55 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for the nodes that are linked to a smaller one; that is the least of all.
+    """``node, component``: the least node that each node can reach, unless that is itself.
 
-    Nodes that do not appear are the least of their component. Edges are rewired towards smaller
-    nodes until only stars are left, in a number of rounds that is polylogarithmic in a component's
-    size (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+    Edges are rewired towards smaller nodes until only stars are left, in a number of passes that
+    is polylogarithmic in a component's size (Kiveris et al., "Connected Components in MapReduce
+    and Beyond", 2014).
     """
     node, neighbour = F.col("node"), F.col("neighbour")
     downward = edges.where(node != neighbour).select(
         F.greatest(node, neighbour).alias("node"), F.least(node, neighbour).alias("neighbour")
     )
-    # Rewiring never adds edges, so their first count bounds all rounds.
+    # Rewiring never adds edges, so their first count bounds all passes.
     edges, edge_count = materialize_counted(downward.distinct())
-    rewired = edge_count
-    while rewired:
-        edges, rewired_large = materialize_counted(_large_star(edges, edge_count), F.col("rewired"))
-        edges, rewired_small = materialize_counted(_small_star(edges, edge_count), F.col("rewired"))
-        rewired = rewired_large + rewired_small
+    moved = edge_count
+    while moved:
+        edges, moved_large = materialize_counted(_large_star(edges, edge_count), F.col("moved"))
+        edges, moved_small = materialize_counted(_small_star(edges, edge_count), F.col("moved"))
+        moved = moved_large + moved_small
     return edges.select(node, neighbour.alias("component"))
 
 
-def _least_neighbours(edges: DataFrame, edge_count: int) -> DataFrame:
-    least = edges.groupBy("node").agg(F.min("neighbour").alias("least"))
-    return broadcast_if_small(least, edge_count)
+def _with_least_neighbour(edges: DataFrame, of: str, edge_count: int) -> DataFrame:
+    least = edges.groupBy(F.col("node").alias(of)).agg(F.min("neighbour").alias("least"))
+    return look_up(edges, broadcast_if_small(least, edge_count), [of])
 
 
 def _large_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Move each edge's smaller end on to that node's own least neighbour."""
-    least = _least_neighbours(edges, edge_count).withColumnRenamed("node", "neighbour")
-    return edges.join(least, "neighbour", "left").select(
+    return _with_least_neighbour(edges, "neighbour", edge_count).select(
         "node",
         F.coalesce("least", "neighbour").alias("neighbour"),
-        F.isnotnull("least").alias("rewired"),
+        F.isnotnull("least").alias("moved"),
     )
 
 
 def _small_star(edges: DataFrame, edge_count: int) -> DataFrame:
-    """Leave each node its least neighbour only, and tie its other smaller neighbours to that one."""
-    rewired = F.col("neighbour") != F.col("least")
+    """Leave each node only its least neighbour, and tie its other smaller ones to that."""
+    moved = F.col("neighbour") != F.col("least")
     return (
-        edges.join(_least_neighbours(edges, edge_count), "node")
+        _with_least_neighbour(edges, "node", edge_count)
         .groupBy(
-            F.when(rewired, F.col("neighbour")).otherwise(F.col("node")).alias("node"),
+            F.when(moved, F.col("neighbour")).otherwise(F.col("node")).alias("node"),
             F.col("least").alias("neighbour"),
         )
-        .agg(F.bool_or(rewired).alias("rewired"))
+        .agg(F.bool_or(moved).alias("moved"))
     )
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """``node, hops, source`` for each node that can reach one of the ``sources``; ties to the least.
+    """``node, hops, source`` for each node that can reach any of ``sources``; ties to the least.
 
     ``edges`` holds both directions and is read once per hop, so materialize it. A neighbour of the
     frontier is either new or in one of the last two levels, so older levels are never read again.
@@ -85,25 +82,24 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     while size:
         reached = (
             edges.join(broadcast_if_small(frontier, size), "node")
-            .select(F.col("neighbour").alias("node"), "hops", "source")
-            .join(broadcast_if_small(recent.select(node), recent_size), "node", "left_anti")
-            .groupBy(node)
+            .groupBy(F.col("neighbour").alias("node"))
             .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
+            .join(broadcast_if_small(recent.select(node), recent_size), "node", "left_anti")
         )
         reached, reached_size = materialize_counted(reached)
         recent, recent_size = frontier.unionByName(reached), size + reached_size
         frontier, size = reached, reached_size
         levels.append(reached)
         if len(levels) == _LEVELS_PER_UNION:
-            levels = [materialize(reduce(DataFrame.unionByName, levels))]
-    return reduce(DataFrame.unionByName, levels)
+            levels = [materialize(union_all(levels))]
+    return union_all(levels)
 
 
 def follow_pointers(rows: DataFrame, row_id: str, pointer: str) -> DataFrame:
     """Add ``end``, the first id on each row's chain that is not one of ``rows``, and the ``steps``.
 
-    Both are null for a chain that runs into a cycle. Each round doubles the distance covered.
-    Chains have rows at every depth up to their own, so when a round brings no row to its end,
+    Both are null for a chain that runs into a cycle. Each pass doubles the distance covered.
+    Chains have rows at every depth up to their own, so when a pass brings no row to its end,
     only cycles are left.
     """
     ids = rows.select(F.col(row_id).alias("end"), F.lit(False).alias("done"))

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.medians import clamp_around_medians
-from ledgerloom.session import materialize
+from ledgerloom.operators.counting import materialize_counted
+from ledgerloom.operators.ranks import aggregate_with_median, stack_columns
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,7 @@ class FillRules:
 
     @property
     def columns(self) -> list[str]:
+        """All the columns that are filled."""
         return [*self.medians, *self.zeros, *self.flags]
 
 
@@ -42,7 +43,14 @@ def fill_report(rows: DataFrame, rules: FillRules, by: str | None = None) -> Dat
 
     ``action`` is ``none``, ``median`` (see ``fill_value``), ``zero``, ``false`` or ``left_null``.
     """
-    return _report(_prepare(rows, rules), rules, by)
+    rows, row_count = _prepare(rows, rules)
+    report = _report(rows, row_count, rules, by)
+    if row_count or by:
+        return report
+    features = rows.sparkSession.range(1).select(F.explode(F.lit(rules.columns)).alias("feature"))
+    return features.join(report, "feature", "left").fillna(
+        {"row_count": 0, "null_count": 0, "action": "none"}
+    )
 
 
 def fill_missing(
@@ -54,9 +62,9 @@ def fill_missing(
         by: A column with few values, such as a snapshot's date, that each get their own medians.
         count_as: The name of a column to add that says how many values of the row were filled.
     """
-    rows = _prepare(rows, rules)
-    report = _report(rows, rules, by).collect()
-    for line in report:
+    rows, row_count = _prepare(rows, rules)
+    report = _report(rows, row_count, rules, by).collect()
+    for line in sorted(report, key=lambda line: rules.columns.index(line.feature)):
         _log(line, by)
 
     fills = {name: _median_fill(report, name, by) for name in rules.medians}
@@ -68,42 +76,32 @@ def fill_missing(
     return rows.withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})
 
 
-def _prepare(rows: DataFrame, rules: FillRules) -> DataFrame:
+def _prepare(rows: DataFrame, rules: FillRules) -> tuple[DataFrame, int]:
     """Type the numeric columns and compute the rows once for both measuring and filling."""
     numeric = [*rules.medians, *rules.zeros]
     doubles = {name: F.nanvl(F.col(name).cast("double"), F.lit(None)) for name in numeric}
-    return materialize(rows.withColumns(doubles))
+    return materialize_counted(rows.withColumns(doubles))
 
 
-def _report(rows: DataFrame, rules: FillRules, by: str | None) -> DataFrame:
+def _report(rows: DataFrame, row_count: int, rules: FillRules, by: str | None) -> DataFrame:
     groups = [by] if by else []
-    if not rules.approximate:
-        rows = clamp_around_medians(rows, rules.medians, groups)
-    lines = F.array(*[_report_line(name, rules) for name in rules.columns])
-    return rows.groupBy(*groups).agg(lines.alias("lines")).select(*groups, F.inline("lines"))
-
-
-def _report_line(name: str, rules: FillRules) -> Column:
-    missing = F.count("*") - F.count(name)
-    if name in rules.medians:
-        median = _median(name, rules.approximate)
-        action = F.when(median.isNull(), "left_null").otherwise("median")
+    values, keys = stack_columns(rows, rules.columns, keep=groups), [*groups, "feature"]
+    counts = [F.count("*").alias("row_count"), F.count_if(F.isnull("value")).alias("null_count")]
+    if rules.approximate:
+        median = F.percentile_approx("value", 0.5, APPROXIMATE_MEDIAN_ACCURACY)
+        measured = values.groupBy(*keys).agg(*counts, median.alias("median"))
     else:
-        median = F.lit(None).cast("double")
-        action = F.lit("zero" if name in rules.zeros else "false")
-    return F.struct(
-        F.lit(name).alias("feature"),
-        F.count("*").alias("row_count"),
-        missing.alias("null_count"),
-        F.when(missing > 0, action).otherwise("none").alias("action"),
-        F.when(missing > 0, median).alias("fill_value"),
+        measured = aggregate_with_median(values, keys, *counts, largest_group=row_count)
+
+    action = (
+        F.when(F.col("null_count") == 0, "none")
+        .when(F.col("feature").isin(*rules.zeros), "zero")
+        .when(F.col("feature").isin(*rules.flags), "false")
+        .when(F.isnull("median"), "left_null")
+        .otherwise("median")
     )
-
-
-def _median(name: str, approximate: bool) -> Column:
-    if approximate:
-        return F.percentile_approx(name, 0.5, APPROXIMATE_MEDIAN_ACCURACY)
-    return F.median(name)
+    fill_value = F.when(action == "median", F.col("median"))
+    return measured.withColumns({"action": action, "fill_value": fill_value}).drop("median")
 
 
 def _median_fill(report: Sequence[Row], name: str, by: str | None) -> Column:

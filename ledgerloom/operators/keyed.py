@@ -1,6 +1,7 @@
-"""Small building blocks for tables with keys."""
+"""Joins and de-duplication for tables in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join a table with one row per key, such that a busy key's rows can be split.
+
+    Spark splits a skewed join partition only if it shuffled both sides for that very join, and an
+    aggregate by the join's keys needs no such shuffle. Comparing null-safely gives it one.
+    """
+    return join_null_safe(rows, table.dropna(subset=list(keys)), keys, "left")
+
+
 def broadcast_if_small(narrow_rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast rows of a few columns if they were counted to be few; otherwise shuffle them."""
     return F.broadcast(narrow_rows) if row_count <= MAX_BROADCAST_ROWS else narrow_rows
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the tables, by column name. A column is null where a table lacks it."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -1,23 +1,25 @@
 """Running totals and look-backs over ordered groups of any size.
 
 A plain window sends each group to one task, and one business account can hold a third of the
-ledger. Here randomly drawn rows cut the groups into slices: a large group gets many cuts, while
-almost all small groups get none. The window runs within each slice, and what the earlier slices of
-its group add is carried in from a summary with one row per slice. The rows are shuffled once, and
-where the cuts fall never changes the result.
+ledger. So large groups are cut into slices, at points taken from a random draw as for a sort. The
+window runs within each slice, and what the earlier slices of its group add is carried in from a
+summary with one row per slice. Every row is kept and shuffled once, and where the cuts fall never
+changes the result.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.counting import materialize_counted
 from ledgerloom.operators.keyed import join_null_safe
-from ledgerloom.session import materialize, rows_per_task
+from ledgerloom.session import rows_per_task
 
 SLICES_PER_PARTITION = 8
-# Bounds both broadcasts: at most twice this many cuts are kept, with two summary rows for each.
-MAX_CUTS = 100_000
+DRAWS_PER_SLICE = 8
+# Bounds both broadcasts: there are at most twice this many cuts, with two summary rows for each.
+MAX_SLICES = 50_000
 
 
 def with_running(
@@ -27,24 +29,25 @@ def with_running(
     *,
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add columns that depend on the earlier rows with the same ``keys``.
 
     Args:
-        rows: Read several times, so materialize them first if they are costly.
+        rows: Read up to four times, so materialize them first if they are costly.
         order: Columns that order a group, ascending with nulls first. End with an id: rows that
             tie come in any order and cannot be cut apart.
         totals: New columns holding the sum of an expression up to and including the row.
         previous: New columns holding the last non-null value of an expression before the row.
+        row_count: About how many rows there are, if known, which saves counting them.
     """
     totals, previous = totals or {}, previous or {}
+    row_count = rows.count() if row_count is None else row_count
     rows = rows.withColumns({**totals, **previous})
-    row_count = rows.count()
-    cut_count = _cuts_needed(rows.sparkSession, row_count)
-    if cut_count == 0:
+    sliced = _slice_large_groups(rows, keys, order, row_count)
+    if sliced is None:
         return rows.withColumns(_running_columns(keys, order, totals, previous))
 
-    sliced = _number_slices(rows, keys, order, cut_count, row_count)
     slice_keys = [*keys, "_slice"]
     carried = _carried_into_slices(sliced.where("_is_cut"), keys, order, totals, previous)
     within = sliced.withColumns(_running_columns(slice_keys, order, totals, previous))
@@ -56,6 +59,21 @@ def with_running(
     return joined.withColumns(combined).drop("_slice", "_is_cut", "_carry")
 
 
+def with_count_up_to(
+    rows: DataFrame, name: str, ascending: Column, value: Column, max_size: int
+) -> DataFrame:
+    """Add how many elements of a sorted array of at most ``max_size`` are not above ``value``.
+
+    This is a binary search, with one projection per step so that it stays in generated code.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(max_size.bit_length())):
+        further = F.col(name) + (1 << bit)
+        is_reached = F.get(ascending, further - 1) <= value
+        rows = rows.withColumn(name, F.when(is_reached, further).otherwise(F.col(name)))
+    return rows
+
+
 def _running_columns(
     keys: Sequence[str],
     order: Sequence[str],
@@ -72,30 +90,30 @@ def _running_columns(
     }
 
 
-def _cuts_needed(spark: SparkSession, row_count: int) -> int:
+def _slice_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int
+) -> DataFrame | None:
+    """Add ``_slice``, the number of its group's cuts up to the row; None if no group needs any."""
+    spark = rows.sparkSession
     if row_count <= rows_per_task(spark):
-        return 0
+        return None
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(SLICES_PER_PARTITION * partitions, row_count, MAX_CUTS)
-
+    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    draws = DRAWS_PER_SLICE * slices
 
-def _number_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_count: int, row_count: int
-) -> DataFrame:
-    """Add ``_slice``, the number of cuts in the row's group that lie at or before the row."""
     position = F.struct(*order)
-    most_cuts = 2 * cut_count
-    drawn = rows.select(*keys, *order).sample(cut_count / row_count, seed=0).limit(most_cuts)
-    cuts = drawn.groupBy(*keys).agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
-
-    sliced = join_null_safe(rows, F.broadcast(materialize(cuts)), keys, "left")
-    sliced = sliced.withColumns({"_slice": F.lit(0), "_is_cut": F.col("_cuts").isNotNull()})
-    # A binary search, one projection per bit, because that stays in generated code.
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        is_past = F.get("_cuts", further - 1) <= position
-        sliced = sliced.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts")
+    drawn = rows.select(*keys, *order).sample(min(draws / row_count, 1.0), seed=0).limit(2 * draws)
+    evenly_spaced = F.filter(
+        F.sort_array(F.collect_set(position)), lambda _, index: (index + 1) % DRAWS_PER_SLICE == 0
+    )
+    cuts = drawn.groupBy(*keys).agg(evenly_spaced.alias("_cuts")).where(F.size("_cuts") > 0)
+    cuts, large_groups = materialize_counted(cuts)
+    if large_groups == 0:
+        return None
+
+    sliced = join_null_safe(rows, F.broadcast(cuts), keys, "left")
+    sliced = with_count_up_to(sliced, "_slice", F.col("_cuts"), position, max_size=2 * slices)
+    return sliced.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
 
 
 def _carried_into_slices(

@@ -1,19 +1,19 @@
-"""As-of joins, trailing windows and cumulative counts, none of which pairs up rows.
+"""As-of joins, trailing windows and sessions, none of which pairs up the rows of a key.
 
-Each interleaves the rows that ask with the rows that answer and walks through them once, so the
-work is a sort even for a member with millions of events in one window.
+The work is a sort or an equi-join, even for a member with millions of events in one window.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.clock import interval
-from ledgerloom.operators.running import with_running
-from ledgerloom.session import materialize
+from ledgerloom.functions.clock import instant, interval
+from ledgerloom.operators.counting import materialize_counted
+from ledgerloom.operators.keyed import look_up, union_all
+from ledgerloom.operators.running import with_count_up_to, with_running
 
 
 @dataclass(frozen=True)
@@ -25,80 +25,104 @@ class Trailing:
     since: timedelta = timedelta(0)
 
 
-def as_of_join(
-    rows: DataFrame,
-    versions: DataFrame,
+def with_trailing_totals(
+    events: DataFrame,
     *,
     key: str,
     row_id: str,
     at: str,
-    known_at: str,
-    values: Sequence[str],
+    windows: Mapping[str, Trailing],
+    event_count: int,
 ) -> DataFrame:
-    """Give each row the ``values`` of its key's last version with ``known_at`` not after ``at``.
+    """Give each event the totals of its key's events in windows that end at its own time.
 
-    They are null where there is none, or where the row's key or time is null.
+    An event adds its value when it enters a window and takes it back when it leaves, so one
+    running total answers all events, however many a window holds. ``events`` should be
+    materialized, and ``event_count`` be about their number.
     """
-    answers = versions.dropna(subset=[key, known_at]).select(
-        key, F.col(known_at).alias(at), F.struct(*values).alias("_version")
-    )
+    edges = sorted({edge for window in windows.values() for edge in (window.since, window.until)})
+
+    def step_at(age: timedelta) -> Column:
+        changes = [
+            (window.value * ((age == window.since) - (age == window.until))).alias(name)
+            for name, window in windows.items()
+        ]
+        return F.struct((F.col(at) + interval(age)).alias(at), *changes)
+
+    steps = events.select(key, row_id, F.inline(F.array(*map(step_at, edges))))
     walked = with_running(
-        _interleave(rows, answers),
+        _interleave(events, steps),
         [key],
         [at, "_asks", row_id],
-        previous={"_version": F.col("_version")},
+        totals={name: F.col(name) for name in windows},
+        row_count=event_count * (1 + len(edges)),
     )
-    return walked.where("_asks").select(*rows.columns, "_version.*")
+    return walked.where("_asks").select(*events.columns, *windows)
 
 
-def with_totals_so_far(
-    rows: DataFrame, steps: DataFrame, *, key: str, row_id: str, at: str, values: Sequence[str]
+def with_latest_event(
+    rows: DataFrame, events: DataFrame, *, key: str, row_id: str, at: str, event_at: str
 ) -> DataFrame:
-    """Give each row the sums of ``values`` over its key's steps whose ``at`` is not above its own.
+    """Give each row the greatest ``event_at`` among its key's events that is not after ``at``.
 
-    Steps may carry a ``row_id`` too, which lets many steps at one point be spread over tasks.
+    It is null where there is none, or where the row's key or time is null.
     """
+    answers = events.dropna(subset=[key, event_at]).select(key, F.col(event_at).alias(at), event_at)
+    timeline, row_count = materialize_counted(_interleave(rows, answers))
     walked = with_running(
-        _interleave(rows, steps),
+        timeline,
         [key],
         [at, "_asks", row_id],
-        totals={name: F.col(name) for name in values},
+        previous={event_at: F.col(event_at)},
+        row_count=row_count,
     )
-    return walked.where("_asks").select(*rows.columns, *values)
+    return walked.where("_asks").select(*rows.columns, event_at)
 
 
-def with_trailing_totals(
-    events: DataFrame, *, key: str, row_id: str, at: str, windows: Mapping[str, Trailing]
+def join_latest_version(
+    rows: DataFrame,
+    versions: DataFrame,
+    *,
+    key: str,
+    at: str,
+    known_at: str,
+    releases: Sequence[datetime],
 ) -> DataFrame:
-    """Give each event the totals of its key's events in windows that end at its own time.
+    """Give each row the other columns of its key's last version that was known ``at`` its time.
 
-    An event adds its value when it enters a window and takes it back when it leaves, so the
-    cost does not depend on how many events a window holds.
+    Every version is ``known_at`` one of the few ``releases``, and a key has at most one in each.
+    A version is repeated for the releases that its key missed, which leaves an equi-join on key
+    and release, so the rows need no sorting by time.
     """
-    edges = sorted({edge for window in windows.values() for edge in (window.since, window.until)})
-
-    def step_at(age: timedelta) -> Column:
-        changes = [
-            (window.value * ((age == window.since) - (age == window.until))).alias(name)
-            for name, window in windows.items()
-        ]
-        return F.struct((F.col(at) + interval(age)).alias(at), *changes)
-
-    steps = events.select(key, row_id, F.inline(F.array(*map(step_at, edges))))
-    return with_totals_so_far(events, steps, key=key, row_id=row_id, at=at, values=list(windows))
+    times = F.array(*map(instant, sorted(releases))).cast("array<timestamp>")
+    release = F.array_position(times, F.col(known_at)).cast("int")
+    by_release = Window.partitionBy(key).orderBy(known_at)
+    replaced_in = F.lead(release, default=len(releases) + 1).over(by_release)
+    in_force = (
+        versions.dropna(subset=key)
+        .withColumn("_replaced_in", replaced_in)
+        .withColumn("_release", F.explode(F.sequence(release, F.col("_replaced_in") - 1)))
+        .drop(known_at, "_replaced_in")
+    )
+    rows = with_count_up_to(rows, "_release", times, F.col(at), max_size=len(releases))
+    return look_up(rows, in_force, [key, "_release"]).drop("_release")
 
 
-def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null value, with its place among the group's values.
+def with_session_start(
+    spans: DataFrame, name: str, *, key: str, start: str, end: str, gap: timedelta
+) -> DataFrame:
+    """Add the start of each span's session: a chain of spans no more than ``gap`` apart.
 
-    ``equal`` rows hold the value, and ``up_to`` rows hold it or a smaller one.
+    A key's spans pass through one task, so reduce its events to one span per ``gap`` of time first.
     """
-    counts = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    return with_running(materialize(counts), keys, [value], totals={"up_to": F.col("equal")})
+    by_start = Window.partitionBy(key).orderBy(start, end)
+    reach = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1)) + interval(gap)
+    opening = F.when(reach.isNull() | (F.col(start) > reach), F.col(start))
+    return spans.withColumn(name, opening).withColumn(name, F.max(name).over(by_start))
 
 
 def _interleave(rows: DataFrame, answers: DataFrame) -> DataFrame:
     """Both in one table; ``_asks`` sorts a row behind the answers at its own time."""
-    return rows.withColumn("_asks", F.lit(True)).unionByName(
-        answers.withColumn("_asks", F.lit(False)), allowMissingColumns=True
+    return union_all(
+        [rows.withColumn("_asks", F.lit(True)), answers.withColumn("_asks", F.lit(False))]
     )

@@ -4,9 +4,8 @@ The ledger is always reduced to a row per key before it is joined, so that a mem
 or a null that holds a third of it is one row like any other.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql.types import StringType, StructField
 
 from ledgerloom.functions import clock, rules
 from ledgerloom.functions.money import total
+from ledgerloom.operators.keyed import union_all
 from ledgerloom.schemas import MONEY_TOTAL
 from ledgerloom.session import materialize
 from ledgerloom.sources.tables import Sources
@@ -24,8 +24,8 @@ SKETCH_BITS = 14
 PATTERNS = {"direct_deposit": rules.DIRECT_DEPOSIT_TERMS, "nsf": rules.NSF_TERMS}
 
 
-def broken_references(sources: Sources) -> DataFrame:
-    """Per kind of reference: how many rows were checked, how many lead nowhere, and the first."""
+def broken_links(sources: Sources) -> DataFrame:
+    """Per link between tables: how many rows were checked, how many lead nowhere, and the first."""
     members, accounts, ledger = sources.members, sources.accounts, sources.transactions
     member_ids, account_ids = members.select("member_id"), accounts.select("account_id")
     entries = ledger.withColumn("row_id", F.col("transaction_id"))
@@ -34,7 +34,7 @@ def broken_references(sources: Sources) -> DataFrame:
 
     owners = accounts.select("account_id", F.col("member_id").alias("owner_id")).dropna()
     attributed = _per_key(entries, "account_id", "member_id").dropna().join(owners, "account_id")
-    return _union(
+    return union_all(
         [
             _dangling(
                 "account_member",
@@ -58,10 +58,10 @@ def _per_key(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("rows"), F.min("row_id").alias("first_id"))
 
 
-def _dangling(rule_name: str, references: DataFrame, targets: DataFrame) -> DataFrame:
-    """The report line for references, in the first column, that are not among ``targets``."""
-    found = F.col(references.columns[0]) == F.col("target")
-    checked = references.join(targets.toDF("target"), found, "left")
+def _dangling(rule_name: str, links: DataFrame, targets: DataFrame) -> DataFrame:
+    """The report line for links, in the first column, that are not among ``targets``."""
+    found = F.col(links.columns[0]) == F.col("target")
+    checked = links.join(targets.toDF("target"), found, "left")
     return _rule_line(rule_name, checked, F.isnull("target"))
 
 
@@ -102,7 +102,7 @@ def reconcile_extracts(
     member_lines = members.groupBy(
         F.lit("members").alias("source_table"), member_outcome.alias("outcome")
     ).agg(F.count("*").alias("row_count"), F.lit(None).cast(MONEY_TOTAL).alias("money_total"))
-    return _union(
+    return union_all(
         [
             member_lines,
             owned("accounts", sources.accounts, "current_balance", account_outcome),
@@ -140,8 +140,8 @@ def _first_run_from(column: str) -> Column:
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: exact counts of nulls and blanks, and about how many distinct values."""
-    return _union(
+    """Per table and column: exact counts of nulls and blanks, and an estimate of its variety."""
+    return union_all(
         rows.agg(F.array(*map(_column_profile, rows.schema)).alias("profiles")).select(
             F.lit(name).alias("source_table"), F.inline("profiles")
         )
@@ -205,7 +205,3 @@ def _term_tests(pattern_name: str, terms: Sequence[str]) -> list[Column]:
         )
         for number, term in enumerate(terms, start=1)
     ]
-
-
-def _union(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)

@@ -4,13 +4,12 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType, StructType
 
-from ledgerloom.operators.keyed import join_null_safe
+from ledgerloom.operators.keyed import join_null_safe, union_all
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +24,8 @@ class Check(ABC):
     column: str
     optional: bool = field(default=False, kw_only=True)
 
+    _accepted_types = AtomicType
+
     @abstractmethod
     def is_broken(self) -> Column:
         """Whether a row is unexpected."""
@@ -46,8 +47,6 @@ class Check(ABC):
             return ERROR, f"column {self.column} has the type {data_type.simpleString()}"
         return None
 
-    _accepted_types = AtomicType
-
 
 class NotNull(Check):
     """Every row has a value."""
@@ -119,7 +118,7 @@ def check_report(
             values = _count_values(rows, check, by)
             parts.append(values.groupBy(*by).agg(F.array(line).alias("lines")))
 
-    suites = reduce(DataFrame.unionByName, parts).groupBy(*by)
+    suites = union_all(parts).groupBy(*by)
     passed = F.size(F.filter("lines", lambda line: line["status"] == PASS))
     total = F.size(F.filter("lines", lambda line: line["status"] != SKIP))
     return suites.agg(F.flatten(F.collect_list("lines")).alias("lines")).select(
@@ -192,8 +191,8 @@ def with_violations(
         if isinstance(check, Unique):
             repeated = _count_values(rows, check, by).where(check.is_broken())
             marked = join_null_safe(marked, repeated, [*by, check.column], "left")
-        found = F.struct(F.lit(check.name).alias("check_name"), check.bad_value().alias("bad_value"))
-        violations.append(F.when(check.is_broken(), found))
+        found = [F.lit(check.name).alias("check_name"), check.bad_value().alias("bad_value")]
+        violations.append(F.when(check.is_broken(), F.struct(*found)))
     return marked.select(*rows.columns, F.array_compact(F.array(*violations)).alias("violations"))
 
 

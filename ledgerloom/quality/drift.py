@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.features.table import NUMERIC_FEATURES
-from ledgerloom.operators.timeline import cumulative_counts
+from ledgerloom.operators import ranks
 from ledgerloom.session import materialize
 
 BINS = 10
@@ -23,65 +23,52 @@ def feature_drift(snapshots: DataFrame, features: Sequence[str] = NUMERIC_FEATUR
     The index compares a date's shares in the baseline's deciles with the baseline's own. As a rule
     of thumb, below 0.1 is stable, and above 0.25 a model should be trained again.
     """
-    values = snapshots.unpivot("feature_date", list(features), "feature", "value").withColumn(
-        "value", F.round("value", DECIMAL_PLACES)
-    )
-    is_baseline = F.col("feature_date") == F.min("feature_date").over(Window.partitionBy("feature"))
-    # One row per date and feature, and so small enough to broadcast, as are the cut points.
-    sizes = materialize(
-        values.groupBy(*_DISTRIBUTION)
-        .agg(F.count("value").alias("value_count"))
-        .withColumn("is_baseline", is_baseline)
-    )
-    ranked = cumulative_counts(values, _DISTRIBUTION, "value").join(
-        F.broadcast(sizes), _DISTRIBUTION
-    )
+    values = ranks.stack_columns(snapshots, features, keep=["feature_date"])
+    values = values.withColumn("value", F.round("value", DECIMAL_PLACES))
+    deciles = F.array(*[ranks.quantile_of_ranked(tenth, BINS) for tenth in range(1, BINS)])
     summaries = materialize(
-        ranked.groupBy(*_DISTRIBUTION, "is_baseline").agg(
-            _median().alias("median_value"), _cut_points().alias("cuts")
-        )
+        ranks.ranked_values(values, _DISTRIBUTION)
+        .groupBy(*_DISTRIBUTION)
+        .agg(ranks.median_of_ranked().alias("median_value"), F.array_distinct(deciles).alias("cuts"))
     )
-    cuts = summaries.where("is_baseline").select("feature", "cuts")
-    shares = _shares_per_bin(values.dropna(subset="value").join(F.broadcast(cuts), "feature"))
 
-    baseline_shares = F.max(F.when(F.col("is_baseline"), F.col("shares")))
+    baseline_date = snapshots.agg(F.min("feature_date")).first()[0]
+    is_baseline = F.col("feature_date") == F.lit(baseline_date)
+    # One row per feature, so it is safe to broadcast.
+    cuts = F.broadcast(summaries.where(is_baseline).select("feature", "cuts"))
+    binned = _shares_per_bin(values.join(cuts, "feature", "left"))
+
+    baseline = F.max(F.when(is_baseline, F.col("shares"))).over(Window.partitionBy("feature"))
+    index = _stability_index(F.col("shares"), F.col("baseline"))
     return (
-        sizes.join(summaries.drop("is_baseline"), _DISTRIBUTION, "left")
-        .join(shares, _DISTRIBUTION, "left")
-        .withColumn("baseline_shares", baseline_shares.over(Window.partitionBy("feature")))
-        .select(
-            *_DISTRIBUTION,
-            "value_count",
-            "median_value",
-            _stability_index(F.col("shares"), F.col("baseline_shares")).alias("stability_index"),
-        )
+        binned.withColumn("baseline", baseline)
+        .join(summaries, _DISTRIBUTION, "left")
+        .select(*_DISTRIBUTION, "value_count", "median_value", index.alias("stability_index"))
     )
 
 
-def _median() -> Column:
-    """Aggregate: the mean of the values that hold the two middle ranks."""
-    value, twice_up_to, size = F.col("value"), 2 * F.col("up_to"), F.col("value_count")
-    lower = F.min(F.when(twice_up_to >= size, value))
-    upper = F.min(F.when(twice_up_to > size, value))
-    return (lower + upper) / 2
-
-
-def _cut_points() -> Column:
-    """Aggregate: the distinct values at which the first to ninth tenth of the rows is reached."""
-    value, reached, size = F.col("value"), BINS * F.col("up_to"), F.col("value_count")
-    deciles = [F.min(F.when(reached >= tenth * size, value)) for tenth in range(1, BINS)]
-    return F.array_distinct(F.array(*deciles))
-
-
 def _shares_per_bin(values: DataFrame) -> DataFrame:
-    cuts_below = [F.get("cuts", index) < F.col("value") for index in range(BINS - 1)]
-    binned = values.withColumn("bin", sum(F.when(below, 1).otherwise(0) for below in cuts_below))
+    """A value's bin is the number of ``cuts`` below it. Without values, the shares are null."""
+    value = F.col("value")
+    cuts_below = sum(F.when(F.get("cuts", cut) < value, 1).otherwise(0) for cut in range(BINS - 1))
     shares = [
-        F.greatest(F.count_if(F.col("bin") == number) / F.count("*"), F.lit(SMALLEST_SHARE))
-        for number in range(BINS)
+        F.try_divide(F.count_if(F.col("bin") == number), F.count(value)) for number in range(BINS)
     ]
-    return binned.groupBy(*_DISTRIBUTION).agg(F.array(*shares).alias("shares"))
+    return (
+        values.withColumn("bin", F.when(value.isNotNull(), cuts_below))
+        .groupBy(*_DISTRIBUTION)
+        .agg(F.count(value).alias("value_count"), F.array(*shares).alias("shares"))
+    )
 
 
 def _stability_index(shares: Column, baseline: Column) -> Column:
-    return sum((shares[i] - baseline[i]) * F.ln(shares[i] / baseline[i]) for i in range(BINS))
+    def term(share: Column, baseline_share: Column) -> Column:
+        p, q = _not_too_small(share), _not_too_small(baseline_share)
+        return (p - q) * F.ln(p / q)
+
+    terms = F.zip_with(shares, baseline, term)
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, next_term: so_far + next_term)
+
+
+def _not_too_small(share: Column) -> Column:
+    return F.when(share < SMALLEST_SHARE, SMALLEST_SHARE).otherwise(share)

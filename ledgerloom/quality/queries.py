@@ -3,11 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.features.queries import archived_snapshots, member_features
 from ledgerloom.functions.clock import DEFAULT_AS_OF, LONG_LOOKBACK_DAYS
 from ledgerloom.quality import audits, drift
 from ledgerloom.quality.checks import check_report
+from ledgerloom.quality.quarantine import Quarantine
+from ledgerloom.session import new_workspace
 from ledgerloom.sources.extracts import transaction_extract
 from ledgerloom.sources.tables import read_sources, read_table, read_tables
 
@@ -24,14 +27,22 @@ def validate_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_report(archived_snapshots(spark, data_dir), by=["feature_date"]).drop("reason")
 
 
+def quarantine_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each check that a rebuilt feature row breaks, read back from the quarantine it was put in."""
+    sorted_rows = Quarantine(spark, new_workspace(spark, "sorted-features"))
+    sorted_rows.sort_out(archived_snapshots(spark, data_dir))
+    reasons = sorted_rows.failing.read().select("*", F.inline("violations"))
+    return reasons.select("row_id", "check_name", "feature_date", "member_id", "bad_value")
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each numeric feature's distribution moved over the rebuilt past snapshots."""
     return drift.feature_drift(archived_snapshots(spark, data_dir))
 
 
 def source_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The broken references among members, accounts and transactions, by kind."""
-    return audits.broken_references(read_sources(spark, data_dir, with_logins=False))
+    """The broken links among members, accounts and transactions, by kind."""
+    return audits.broken_links(read_sources(spark, data_dir, with_logins=False))
 
 
 def extract_reconciliation(

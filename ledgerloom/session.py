@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,21 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
+# Applied to any session that the library reads a table with.
+REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a busy key's join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Applied only to the sessions that the library starts.
+RECOMMENDED_SETTINGS = {
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # State with a row per account or member outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 ROWS_PER_TASK_SETTING = "spark.ledgerloom.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 100_000
+DEFAULT_ROWS_PER_TASK = 250_000
+
+_folder_lock = Lock()
 
 
 def build_session(
@@ -37,12 +51,14 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    settings = {**RECOMMENDED_SETTINGS, **(settings or {}), **REQUIRED_SETTINGS}
+    return builder.config(map=settings).getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Make days and months UTC days and months, as every job in the library assumes."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def configure(spark: SparkSession) -> None:
+    """Apply ``REQUIRED_SETTINGS``. Above all, every job takes days and months to be UTC's."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -56,13 +72,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="ledgerloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _folder_lock:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            folder = tempfile.mkdtemp(prefix="ledgerloom-")
+        if in_use is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

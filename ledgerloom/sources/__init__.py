@@ -1 +1 @@
-"""Reading the source tables, taking extracts from them, and archiving those as CSV."""
+"""Reading the source tables from files or a database, taking extracts, and archiving those."""

@@ -1,9 +1,10 @@
-"""The extracts that a nightly run takes from the source tables. They are lazy and write nothing."""
+"""The extracts that a nightly run takes from the source tables. All are lazy and write nothing."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from ledgerloom.functions.clock import LONG_LOOKBACK_DAYS, LOOKBACK_DAYS, instant, iso_instant
 from ledgerloom.functions.rules import (
@@ -13,12 +14,11 @@ from ledgerloom.functions.rules import (
     is_unreversed,
 )
 from ledgerloom.schemas import ACCOUNT_COLUMNS, MEMBER_COLUMNS, TRANSACTION_COLUMNS
-from ledgerloom.session import use_utc
+from ledgerloom.session import configure
 from ledgerloom.sources.tables import Sources, of_real_members
 
 
-@dataclass(frozen=True)
-class Extracts:
+class Extracts(NamedTuple):
     """The four extracts of one run."""
 
     members: DataFrame
@@ -29,7 +29,6 @@ class Extracts:
 
 def take_extracts(sources: Sources, as_of: datetime) -> Extracts:
     """All four extracts, as of one instant."""
-    use_utc(sources.members.sparkSession)
     return Extracts(
         member_extract(sources.members, as_of),
         account_extract(sources.accounts, sources.members, as_of),
@@ -40,13 +39,13 @@ def take_extracts(sources: Sources, as_of: datetime) -> Extracts:
 
 def member_extract(members: DataFrame, as_of: datetime) -> DataFrame:
     """Active members with their whole profile."""
-    return members.where(is_active_member()).select(*MEMBER_COLUMNS, _pulled_at(as_of))
+    return _stamped(members.where(is_active_member()), MEMBER_COLUMNS, as_of)
 
 
 def account_extract(accounts: DataFrame, members: DataFrame, as_of: datetime) -> DataFrame:
     """Open and dormant accounts of real members, whatever the member's status."""
     held = of_real_members(accounts.where(is_held_account()), members)
-    return held.select(*ACCOUNT_COLUMNS, _pulled_at(as_of))
+    return _stamped(held, ACCOUNT_COLUMNS, as_of)
 
 
 def transaction_extract(
@@ -54,8 +53,9 @@ def transaction_extract(
 ) -> DataFrame:
     """Unreversed transactions of real members from midnight ``days`` days ago, without an end."""
     recent = transactions.where(in_lookback(as_of, days) & is_unreversed())
-    return of_real_members(recent, members).select(*TRANSACTION_COLUMNS, _pulled_at(as_of))
+    return _stamped(of_real_members(recent, members), TRANSACTION_COLUMNS, as_of)
 
 
-def _pulled_at(as_of: datetime) -> Column:
-    return iso_instant(instant(as_of)).alias("pulled_at")
+def _stamped(rows: DataFrame, columns: Iterable[str], as_of: datetime) -> DataFrame:
+    configure(rows.sparkSession)
+    return rows.select(*columns, iso_instant(instant(as_of)).alias("pulled_at"))

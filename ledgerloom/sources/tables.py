@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.rules import is_active_member, is_real_member
 from ledgerloom.schemas import TABLES
-from ledgerloom.session import use_utc
+from ledgerloom.session import configure
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class Sources:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema. Timestamps stored without a zone are read as UTC."""
-    use_utc(spark)
+    configure(spark)
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -42,7 +42,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """One table as a stream of the files that land in it, with its declared schema."""
-    use_utc(spark)
+    configure(spark)
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
@@ -53,9 +53,9 @@ def active_member_ids(members: DataFrame) -> DataFrame:
     return members.where(is_active_member()).select("member_id")
 
 
-def of_real_members(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows whose ``member_id`` names a member of any status who is not a test member."""
-    return _of(rows, members.where(is_real_member()).select("member_id"))
+def real_member_ids(members: DataFrame) -> DataFrame:
+    """The ids of the members of any status who are not test members."""
+    return members.where(is_real_member()).select("member_id")
 
 
 def of_active_members(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -63,12 +63,17 @@ def of_active_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     return _of(rows, active_member_ids(members))
 
 
+def of_real_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose ``member_id`` names a real member."""
+    return _of(rows, real_member_ids(members))
+
+
 def _of(rows: DataFrame, member_ids: DataFrame) -> DataFrame:
     """Not broadcast by force: Spark does so while the ids are few, and else splits busy members."""
     return rows.join(member_ids, "member_id", "left_semi").select(*rows.columns)
 
 
-def pull_nights(pulls: DataFrame) -> list[date]:
-    """The UTC dates on which an archived table was pulled, oldest first."""
-    nights = pulls.select(F.to_date("pulled_at").alias("night")).distinct()
-    return sorted(row.night for row in nights.collect())
+def distinct_dates(rows: DataFrame, time: Column | str) -> list[date]:
+    """The UTC dates that occur in a column, oldest first. The calendar keeps them few."""
+    dates = rows.select(F.to_date(time)).dropna().distinct()
+    return sorted(day for (day,) in dates.collect())

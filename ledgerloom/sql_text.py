@@ -1,16 +1,19 @@
 """Plain SQL statements of what the queries return, which the tests compare them with.
 
-Each package keeps its statements in a ``sql`` folder, in DuckDB's dialect and over views named
-like the source tables. ``${name}`` stands for the statement in ``name.sql``.
+Each package keeps its statements in a ``sql`` folder, in DuckDB's dialect, over views named like
+the source tables, and for the default run instant. ``${name}`` stands for ``name.sql``.
 """
 
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
-
 
 def load_sql(name: str) -> str:
     """The statement called ``name``, with the statements that it uses written out."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{load_sql(used[1])})", text)
+    [path] = Path(__file__).parent.glob(f"*/sql/{name}.sql")
+    return expand_sql(path.read_text(encoding="utf-8"))
+
+
+def expand_sql(statement: str) -> str:
+    """Write out each ``${name}`` as a subquery."""
+    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{load_sql(used[1])})", statement)

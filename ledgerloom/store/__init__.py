@@ -1 +1 @@
-"""Parquet and CSV folders whose writes appear completely or not at all."""
+"""Plain Parquet folders that jobs publish to and resume from."""

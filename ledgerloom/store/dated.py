@@ -5,74 +5,49 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.store.commits import CommitLog, new_version
+from ledgerloom.store.folders import WriteFolders, find_paths
 
-_VERSION = "write_version"
+# The files keep the date column too, so each date's folder is a whole table to any Parquet reader.
+_PARTITION = "snapshot"
 
 
 class DatedTable:
-    """Snapshots under ``root/<date_column>=YYYY-MM-DD``. Later dates may bring new columns."""
+    """A ``snapshot=YYYY-MM-DD`` folder per date, of which the one in the newest write counts."""
 
     def __init__(self, spark: SparkSession, root: str, date_column: str):
         self._spark = spark
-        self._root = root
+        self._root = root.rstrip("/")
         self._date_column = date_column
-        self._commits = CommitLog(spark, root)
+        self._writes = WriteFolders(spark, root)
 
     def locations(self) -> dict[str, str]:
         """The folder that holds each stored date's Parquet files, oldest date first."""
-        snapshots = self._commits.current().get("snapshots", {})
-        return {day: self._folder(day, snapshots[day]["version"]) for day in sorted(snapshots)}
-
-    def replace(self, rows: DataFrame, dates: Iterable[str] = ()) -> dict[str, int]:
-        """Replace the dates that occur in ``rows``, all at once, and return their row counts.
-
-        Any further ``dates`` are emptied; the remaining ones are not touched.
-        """
-        counts = self.count_by_date(rows)
-        self.write(rows, counts, emptied=dates)
-        return counts
-
-    def count_by_date(self, rows: DataFrame) -> dict[str, int]:
-        """The number of ``rows`` per date, oldest first."""
-        counts = dict(rows.groupBy(self._date_column).count().collect())
-        if None in counts:
-            raise ValueError(f"{counts[None]} rows have no {self._date_column}.")
-        return dict(sorted(counts.items()))
-
-    def write(self, rows: DataFrame, dates: Iterable[str], emptied: Iterable[str] = ()) -> None:
-        """Like ``replace``, for a caller who knows exactly which ``dates`` occur in ``rows``."""
-        state = self._commits.current()
-        types = state.get("types", {})
-        for name, data_type in rows.dtypes:
-            if types.setdefault(name, data_type) != data_type:
-                raise ValueError(f"{name} is stored as {types[name]}, not as {data_type}.")
-
-        version = new_version()
-        writer = rows.withColumn(_VERSION, F.lit(version)).write.mode("append")
-        writer.partitionBy(self._date_column, _VERSION).parquet(self._root)
-
-        snapshots = state.get("snapshots", {})
-        for day in emptied:
-            snapshots.pop(day, None)
-        snapshots |= {day: {"version": version, "columns": rows.columns} for day in dates}
-        self._commits.commit({"types": types, "snapshots": snapshots})
+        writes, dates = self._writes.complete(), self._dates_by_folder(f"{self._root}/*")
+        newest = {day: write.folder for write in writes for day in dates.get(write.folder, ())}
+        return {day: f"{newest[day]}/{_PARTITION}={day}" for day in sorted(newest)}
+
+    def replace(self, rows: DataFrame, dates: Iterable[str] = ()) -> None:
+        """Replace the dates that occur in ``rows``, all at once, and empty any further ``dates``."""
+        with self._writes.new("snapshots") as write:
+            dated = rows.withColumn(_PARTITION, F.col(self._date_column))
+            dated.write.partitionBy(_PARTITION).parquet(write.folder)
+            written = self._dates_by_folder(write.folder).get(write.folder, ())
+            for day in set(dates).difference(written):
+                rows.limit(0).write.parquet(f"{write.folder}/{_PARTITION}={day}")
 
     def read(self, dates: Sequence[str] | None = None) -> DataFrame:
-        """The given dates, or all, as one table. Other dates' files are not even listed."""
-        state = self._commits.current()
-        if not state:
-            raise FileNotFoundError(f"Nothing is stored in {self._root}.")
-        snapshots, types = state["snapshots"], state["types"]
-        dates = sorted(snapshots if dates is None else dates)
-        if missing := [day for day in dates if day not in snapshots]:
+        """The given dates, or all, as one table. A column is null on dates written without it."""
+        locations = self.locations()
+        if not locations:
+            raise FileNotFoundError(f"Nothing complete is stored in {self._root}.")
+        dates = list(locations) if dates is None else dates
+        if missing := [day for day in dates if day not in locations]:
             raise FileNotFoundError(f"{self._root} holds no snapshot of {', '.join(missing)}.")
-
-        columns = dict.fromkeys(name for day in dates for name in snapshots[day]["columns"]) or types
-        schema = ", ".join(f"`{name}` {types[name]}" for name in columns)
-        folders = [self._folder(day, snapshots[day]["version"]) for day in dates]
-        reader = self._spark.read.schema(schema).option("basePath", self._root)
-        return reader.parquet(*folders).select(*columns)
-
-    def _folder(self, day: str, version: str) -> str:
-        return f"{self._root}/{self._date_column}={day}/{_VERSION}={version}"
+        folders = [locations[day] for day in dates]
+        return self._spark.read.parquet(*folders, mergeSchema=len(folders) > 1)
+
+    def _dates_by_folder(self, folders: str) -> dict[str, list[str]]:
+        dates: dict[str, list[str]] = {}
+        for *_, name, partition in find_paths(self._spark, f"{folders}/{_PARTITION}=*"):
+            dates.setdefault(f"{self._root}/{name}", []).append(partition.split("=")[1])
+        return dates

@@ -1,6 +1,7 @@
 """The store of member feature snapshots that models read from."""
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,35 +18,55 @@ class EmptySnapshotError(ValueError):
     """A feature table without rows was offered for publishing."""
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """What was published for one date."""
+
+    feature_date: str
+    location: str
+    row_count: int
+    feature_columns: list[str]
+
+
 def feature_columns(features: DataFrame) -> list[str]:
     """The columns that describe the member, as opposed to identifying the row."""
     return [name for name in features.columns if name not in KEYS_AND_STAMPS]
 
 
+def rows_per_date(features: DataFrame) -> dict[str, int]:
+    """The number of rows of each ``feature_date``, oldest first."""
+    counts = dict(features.groupBy("feature_date").count().collect())
+    for day in counts:
+        if not isinstance(day, str) or _iso_date(day) != day:
+            raise ValueError(f"feature_date must be text such as 2024-01-31, not {day!r}.")
+    return dict(sorted(counts.items()))
+
+
 class FeatureStore:
     """One Parquet snapshot per UTC date. ``latest`` is the greatest date, not the last write."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._table = DatedTable(spark, root, "feature_date")
 
-    def publish(self, features: DataFrame) -> dict[str, str]:
+    def publish(self, features: DataFrame) -> list[Snapshot]:
         """Store each ``feature_date`` in the table, replacing that date whole and no other.
 
-        Extra feature columns are kept. Returns the folder of each published date.
+        Extra feature columns are kept. On either error the store has not been touched.
 
         Raises:
-            EmptySnapshotError: There are no rows. The store has not been touched.
+            EmptySnapshotError: There are no rows.
+            ValueError: A column has another type than in the latest snapshot.
         """
-        counts = self._table.count_by_date(features)
+        counts = rows_per_date(features)
         if not counts:
             raise EmptySnapshotError("Refusing to publish a feature table without rows.")
-        self._table.write(features, counts)
+        self._require_stored_types(features)
+        self._table.replace(features)
 
-        locations = self._table.locations()
-        columns = ", ".join(feature_columns(features))
-        for day, row_count in counts.items():
-            log.info("Published %d rows to %s with features %s", row_count, locations[day], columns)
-        return {day: locations[day] for day in counts}
+        locations, columns = self._table.locations(), feature_columns(features)
+        for day, rows in counts.items():
+            log.info("Published %d rows to %s: %s", rows, locations[day], ", ".join(columns))
+        return [Snapshot(day, locations[day], rows, columns) for day, rows in counts.items()]
 
     def dates(self) -> list[str]:
         """The stored dates as ``YYYY-MM-DD``, oldest first."""
@@ -55,12 +76,25 @@ class FeatureStore:
         """The date that is served as ``latest``, if any is stored."""
         return max(self.dates(), default=None)
 
+    def locations(self) -> dict[str, str]:
+        """Each stored date's Parquet folder, for readers other than Spark."""
+        return self._table.locations()
+
     def read(self, version: str | date = LATEST) -> DataFrame:
         """One snapshot: ``latest``, or a date, also as ``YYYY-MM-DD`` or ``YYYYMMDD``."""
-        if version == LATEST:
-            return self._table.read(self.dates()[-1:])
-        return self._table.read([date.fromisoformat(str(version)).isoformat()])
+        return self._table.read(self.dates()[-1:] if version == LATEST else [_iso_date(version)])
 
     def read_all(self) -> DataFrame:
         """Every snapshot as one table; a column is null on the dates published without it."""
         return self._table.read()
+
+    def _require_stored_types(self, features: DataFrame) -> None:
+        """Snapshots that disagree on a type could no longer be read as one table."""
+        stored = dict(self.read().dtypes) if self.dates() else {}
+        for name, data_type in features.dtypes:
+            if stored.get(name, data_type) != data_type:
+                raise ValueError(f"{name} is stored as {stored[name]}, not as {data_type}.")
+
+
+def _iso_date(day: str | date) -> str:
+    return date.fromisoformat(str(day)).isoformat()

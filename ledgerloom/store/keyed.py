@@ -1,128 +1,100 @@
 """A Parquet table that is updated by key."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from ledgerloom.operators.counting import Counted
 from ledgerloom.operators.keyed import join_null_safe, newest_per_key
-from ledgerloom.store.commits import CommitLog, new_version
+from ledgerloom.store.folders import Write, WriteFolders, no_rows
 
 DELETED = "_deleted"
-MAX_CHANGE_FOLDERS = 12
-# The base is rewritten only once the changes amount to this share of its rows.
-REWRITE_SHARE = 0.25
+_WRITE = "_write"
+_FULL, _CHANGES = "full", "changes"
 
 
 class KeyedTable:
-    """A base folder plus folders of changed rows, of which the newest row per key counts.
+    """A full copy plus the rows that changed since, of which the newest per key counts.
 
-    An update writes only the rows that changed, however large the table. Now and then the
-    changes are folded together, so that reading stays cheap.
+    An update writes only its own rows, however large the table. After ``rewrite_after`` updates a
+    new full copy is written, so that reading stays cheap. A table takes one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType | str
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        schema: StructType | str,
+        rewrite_after: int = 30,
     ):
         self._spark = spark
-        self._root = root
         self._keys = list(keys)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._commits = CommitLog(spark, root)
+        self._rewrite_after = rewrite_after
+        self._writes = WriteFolders(spark, root)
 
     @property
     def exists(self) -> bool:
         """Whether anything, even no rows, was ever written."""
-        return bool(self._commits.current())
+        return bool(self._writes.complete())
 
     @property
-    def progress(self) -> Any:
-        """The greatest step that was stored with an update, or None."""
-        return self._commits.current().get("progress")
+    def progress(self) -> int:
+        """The greatest step that was stored with an update, or 0."""
+        writes = self._writes.complete()
+        return int(writes[-1].label.split("-")[1]) if writes else 0
 
-    def has_reached(self, step: int | str) -> bool:
-        """Whether the update of that step, or of a later one, is already stored."""
-        progress = self.progress
-        return progress is not None and progress >= step
-
-    def upsert(self, rows: DataFrame, step: int | str | None = None) -> None:
+    def upsert(self, rows: DataFrame, step: int = 0) -> None:
         """Replace the stored rows with the same keys, and insert the others, all at once.
 
         Args:
             rows: At most one per key. Where a ``DELETED`` column is true, the key is removed.
-            step: A batch number or date that is committed together with the rows, so that a
-                restarted job can tell whether it got this far.
+            step: A positive number that is stored together with the rows, so that a restarted
+                job can tell from ``progress`` whether it got this far.
         """
-        state = self._commits.current()
-        folders = [*state.get("folders", []), self._write(rows)]
-        folders = [folder for folder in folders if folder["rows"]]
-        if len(folders) > 1 + MAX_CHANGE_FOLDERS:
-            folders = self._compact(folders)
-        steps = [known for known in (state.get("progress"), step) if known is not None]
-        self._commits.commit({"folders": folders, "progress": max(steps, default=None)})
+        earlier, step = self._current_writes(), max(step, self.progress)
+        self._write(rows, _CHANGES if earlier else _FULL, step)
+        if len(earlier) >= self._rewrite_after:
+            self._write(self.read(), _FULL, step)
 
     def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, optionally narrowed before versions are compared.
 
         Args:
-            matching: Keep rows that equal one of these in all its columns, which must be columns
-                that updates never change.
+            matching: Keep rows that equal one of these in all its columns, which must be keys.
             where: Keep rows that meet it. Once true for a key, updates must leave it true.
         """
 
-        def narrow(rows: DataFrame) -> DataFrame:
+        def scan(writes: Sequence[Write]) -> DataFrame:
+            stored = StructType([*self._schema]).add(DELETED, "boolean").add(_WRITE, "integer")
+            rows = self._spark.read.schema(stored).parquet(*[write.folder for write in writes])
             if where is not None:
                 rows = rows.where(where)
             if matching is not None:
                 rows = join_null_safe(rows, matching.distinct(), matching.columns, "left_semi")
             return rows
 
-        folders = self._commits.current().get("folders")
-        if not folders:
-            nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self._spark.range(0).select(*nothing).limit(0)
-        return self._current_rows(folders, narrow).drop(DELETED)
-
-    def _current_rows(
-        self, folders: Sequence[dict], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        base, *changes = folders
-        rows = narrow(self._scan(base))
-        if changes:
-            changed = narrow(self._scan_in_order(changes))
-            changed_keys = changed.select(*self._keys)
-            untouched = join_null_safe(rows, changed_keys, self._keys, "left_anti")
-            rows = untouched.unionByName(self._newest(changed))
-        return rows.where(~F.col(DELETED))
-
-    def _compact(self, folders: Sequence[dict]) -> list[dict]:
-        base, *changes = folders
-        if sum(folder["rows"] for folder in changes) >= REWRITE_SHARE * base["rows"]:
-            return [self._write(self._current_rows(folders))]
-        return [base, self._write(self._newest(self._scan_in_order(changes)))]
-
-    def _newest(self, changed: DataFrame) -> DataFrame:
-        return newest_per_key(changed, self._keys, "_order").drop("_order")
-
-    def _scan_in_order(self, folders: Sequence[dict]) -> DataFrame:
-        scans = [
-            self._scan(folder).withColumn("_order", F.lit(order))
-            for order, folder in enumerate(folders)
-        ]
-        return reduce(DataFrame.unionByName, scans)
-
-    def _scan(self, folder: dict) -> DataFrame:
-        schema = StructType([*self._schema, StructField(DELETED, BooleanType())])
-        return self._spark.read.schema(schema).parquet(f"{self._root}/{folder['name']}")
-
-    def _write(self, rows: DataFrame) -> dict:
+        writes = self._current_writes()
+        if not writes:
+            return no_rows(self._spark, self._schema)
+        current = scan(writes[:1])
+        if len(writes) > 1:
+            changes = scan(writes[1:])
+            untouched = join_null_safe(current, changes.select(self._keys), self._keys, "left_anti")
+            current = untouched.unionByName(newest_per_key(changes, self._keys, _WRITE))
+        return current.where(~F.col(DELETED)).drop(DELETED, _WRITE)
+
+    def _current_writes(self) -> list[Write]:
+        """The last full copy and the changes after it."""
+        writes = self._writes.complete()
+        copies = [index for index, write in enumerate(writes) if write.label.startswith(_FULL)]
+        return writes[copies[-1] :] if copies else []
+
+    def _write(self, rows: DataFrame, kind: str, step: int) -> None:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        counted = Counted(rows.select(*typed, deleted.alias(DELETED)))
-        name = new_version()
-        counted.rows.write.parquet(f"{self._root}/{name}")
-        return {"name": name, "rows": counted.count()}
+        with self._writes.new(f"{kind}-{step}") as write:
+            stored = rows.select(*typed, deleted.alias(DELETED), F.lit(write.number).alias(_WRITE))
+            stored.write.parquet(write.folder)
