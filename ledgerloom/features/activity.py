@@ -6,27 +6,31 @@ incremental and streaming jobs share one definition.
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.features.runs import RUN_AND_MEMBER, Runs
+from ledgerloom.features.runs import MEMBER_AND_RUN, Measure, Runs, Tally
 from ledgerloom.functions import rules
-from ledgerloom.functions.clock import LONG_LOOKBACK_DAYS, LOOKBACK_DAYS, days_before
+from ledgerloom.functions.clock import LONG_LOOKBACK_DAYS, LOOKBACK_DAYS, Period, lookback
 
 SWIPE_PERIOD_DAYS = 30
-LOGIN_PERIOD_DAYS = 90
+LOGIN_PERIOD = Period(90)
 
 LABELS = ("is_direct_deposit", "is_nsf", "is_debit_swipe")
+# Each counter, with the label and the period of the transactions that it counts.
+COUNTERS = {
+    "recent_swipes": ("is_debit_swipe", Period(SWIPE_PERIOD_DAYS)),
+    "prior_swipes": ("is_debit_swipe", Period(2 * SWIPE_PERIOD_DAYS, until_days=SWIPE_PERIOD_DAYS)),
+    "deposits": ("is_direct_deposit", lookback(LOOKBACK_DAYS)),
+    "nsf_events": ("is_nsf", lookback(LONG_LOOKBACK_DAYS)),
+}
 # Each feature of the ledger, with the counters that it follows from.
 LEDGER_FEATURES = {
+    "debit_swipe_delta": ("recent_swipes", "prior_swipes"),
     "has_direct_deposit": ("deposits",),
     "nsf_count_6m": ("nsf_events",),
-    "debit_swipe_delta": ("recent_swipes", "prior_swipes"),
 }
-COUNTERS = tuple(counter for counters in LEDGER_FEATURES.values() for counter in counters)
 
 
 def classify_transactions(transactions: DataFrame) -> DataFrame:
@@ -51,34 +55,17 @@ def label_events(transactions: DataFrame, nsf_whole_word: bool = False) -> DataF
     )
 
 
-def counter_rules(as_of: datetime | Column, lookbacks: bool = True) -> dict[str, Column]:
-    """For each counter, whether a labelled transaction adds to it at ``as_of``.
-
-    Leave out the ``lookbacks`` for extracts, whose windows were chosen when they were taken.
-    """
-    deposit, nsf, swipe = map(F.col, LABELS)
-    if lookbacks:
-        deposit = rules.in_lookback(as_of, LOOKBACK_DAYS) & deposit
-        nsf = rules.in_lookback(as_of, LONG_LOOKBACK_DAYS) & nsf
-    time = F.col("transaction_date")
-    recent_from = days_before(as_of, SWIPE_PERIOD_DAYS)
-    prior_from = days_before(as_of, 2 * SWIPE_PERIOD_DAYS)
+def counter_rules(as_of: datetime) -> dict[str, Column]:
+    """For each counter, whether a labelled transaction adds to it at ``as_of``."""
     return {
-        "recent_swipes": swipe & (time >= recent_from),
-        "prior_swipes": swipe & (time >= prior_from) & (time < recent_from),
-        "deposits": deposit,
-        "nsf_events": nsf,
+        counter: period.holds(F.col("transaction_date"), as_of) & F.col(label)
+        for counter, (label, period) in COUNTERS.items()
     }
 
 
-def is_recent_login(as_of: datetime | Column) -> Column:
-    """Whether a login adds to ``login_freq_90d``. The period starts at the run's time of day."""
-    return F.col("login_date") >= days_before(as_of, LOGIN_PERIOD_DAYS)
-
-
-def features_from_counters(names: Sequence[str] = tuple(LEDGER_FEATURES)) -> list[Column]:
+def features_from_counters(*names: str) -> list[Column]:
     """The named features. Each is null, not 0 or false, for a member without such events."""
-    recent, prior = F.col("recent_swipes"), F.col("prior_swipes")
+    recent, prior = F.zeroifnull("recent_swipes"), F.zeroifnull("prior_swipes")
     features = {
         "has_direct_deposit": F.when(F.col("deposits") > 0, True),
         "login_freq_90d": F.nullifzero("logins"),
@@ -94,25 +81,21 @@ def ledger_features(
     names: Sequence[str] = tuple(LEDGER_FEATURES),
     lookbacks: bool = True,
 ) -> DataFrame:
-    """The named features per run and member, from labelled transactions, in one aggregation."""
-    needed = [counter for name in names for counter in LEDGER_FEATURES[name]]
-    counters = counter_rules(F.col("as_of"), lookbacks)
-    counters = {counter: rule for counter, rule in counters.items() if counter in needed}
-    days = LONG_LOOKBACK_DAYS if lookbacks else None
-    return (
-        runs.visible(events, "transaction_date", days, key="member_id")
-        .where(reduce(or_, counters.values()))
-        .groupBy(*RUN_AND_MEMBER)
-        .agg(*[F.count_if(rule).alias(counter) for counter, rule in counters.items()])
-        .select(*RUN_AND_MEMBER, *features_from_counters(names))
-    )
+    """The named features per run and member, from labelled transactions, in one aggregation.
+
+    Leave out the ``lookbacks`` for extracts, whose lengths were chosen when they were taken.
+    """
+    counts = {}
+    for name in names:
+        for counter in LEDGER_FEATURES[name]:
+            label, period = COUNTERS[counter]
+            is_limited = lookbacks or not period.from_midnight
+            counts[counter] = Measure.count(F.col(label), period if is_limited else None)
+    counted = Tally(runs, "transaction_date", counts).per_run(events, "member_id")
+    return counted.select(*MEMBER_AND_RUN, *features_from_counters(*names))
 
 
 def login_frequency(logins: DataFrame, runs: Runs) -> DataFrame:
     """``login_freq_90d`` per run and member. Repeated rows each count."""
-    return (
-        runs.visible(logins, "login_date", LOGIN_PERIOD_DAYS, key="member_id")
-        .where(is_recent_login(F.col("as_of")))
-        .groupBy(*RUN_AND_MEMBER)
-        .agg(F.count("*").alias("login_freq_90d"))
-    )
+    count = {"login_freq_90d": Measure(F.lit(1), LOGIN_PERIOD)}
+    return Tally(runs, "login_date", count).per_run(logins, "member_id")

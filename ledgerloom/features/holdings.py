@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.features.runs import RUN_AND_MEMBER, Runs
-from ledgerloom.functions.clock import LOOKBACK_DAYS, whole_days
+from ledgerloom.features.runs import Measure, Runs, Tally
+from ledgerloom.functions.clock import LOOKBACK_DAYS, Period, lookback, whole_days
 from ledgerloom.functions.money import positioned, total
 from ledgerloom.sources.tables import of_real_members
 
 DAYS_PER_YEAR = 365.25
 
-_RUN_AND_ACCOUNT = ["as_of", "account_id"]
-_FIRST_VALUES = ("running_balance", "amount")
+_ACCOUNT_AND_RUN = ["account_id", "as_of"]
 
 
 def tenure_years(as_of: Column) -> Column:
@@ -21,7 +20,7 @@ def tenure_years(as_of: Column) -> Column:
 
 def openings_from_extract(transactions: DataFrame, runs: Runs) -> DataFrame:
     """Per run and account: the first known running balance minus the first known amount."""
-    return _openings(runs.assign(transactions).withColumns(_positioned_values()))
+    return _openings(_first_values(runs, period=None).per_run(transactions, "account_id"))
 
 
 def openings_from_ledger(ledger: DataFrame, members: DataFrame, runs: Runs) -> DataFrame:
@@ -29,12 +28,9 @@ def openings_from_ledger(ledger: DataFrame, members: DataFrame, runs: Runs) -> D
 
     The rows are reduced before they meet the members, so the ledger itself is never joined.
     """
-    per_member = (
-        runs.visible(ledger, "transaction_date", LOOKBACK_DAYS, key="account_id")
-        .groupBy(*_RUN_AND_ACCOUNT, "member_id")
-        .agg(*[F.min(value).alias(name) for name, value in _positioned_values().items()])
-    )
-    return _openings(of_real_members(per_member, members))
+    firsts = _first_values(runs, lookback(LOOKBACK_DAYS))
+    condensed = firsts.condense(ledger, "account_id", "member_id")
+    return _openings(firsts.finish(of_real_members(condensed, members), "account_id"))
 
 
 def with_opening_balances(accounts: DataFrame, openings: DataFrame, runs: Runs) -> DataFrame:
@@ -44,7 +40,7 @@ def with_opening_balances(accounts: DataFrame, openings: DataFrame, runs: Runs)
     """
     return (
         runs.assign(accounts)
-        .join(openings, _RUN_AND_ACCOUNT, "left")
+        .join(openings, _ACCOUNT_AND_RUN, "left")
         .withColumn("from_transactions", F.isnotnull("opening_balance"))
         .withColumn("opening_balance", F.coalesce("opening_balance", "current_balance"))
     )
@@ -65,15 +61,17 @@ def balance_trend() -> Column:
     return change.cast("double").alias("avg_balance_trend")
 
 
-def account_features(balances: DataFrame) -> DataFrame:
+def account_features(balances: DataFrame, runs: Runs) -> DataFrame:
     """``product_count`` and ``avg_balance_trend`` per run and owner, from opening balances."""
-    return balances.groupBy(*RUN_AND_MEMBER).agg(product_count(), balance_trend())
+    return runs.aggregate(balances, "member_id", product_count(), balance_trend())
 
 
-def _positioned_values() -> dict[str, Column]:
-    return {name: positioned(name) for name in _FIRST_VALUES}
+def _first_values(runs: Runs, period: Period | None) -> Tally:
+    names = ("running_balance", "amount")
+    firsts = {name: Measure(positioned(name), period, F.min) for name in names}
+    return Tally(runs, "transaction_date", firsts)
 
 
-def _openings(entries: DataFrame) -> DataFrame:
-    balance, amount = (F.min(name)["value"] for name in _FIRST_VALUES)
-    return entries.groupBy(*_RUN_AND_ACCOUNT).agg((balance - amount).alias("opening_balance"))
+def _openings(firsts: DataFrame) -> DataFrame:
+    opening = F.col("running_balance.value") - F.col("amount.value")
+    return firsts.select(*_ACCOUNT_AND_RUN, opening.alias("opening_balance"))

@@ -23,12 +23,7 @@ _JOURNAL_SCHEMA = (
     "is_direct_deposit boolean, is_nsf boolean, is_debit_swipe boolean, sign int, day date"
 )
 _COUNTERS_SCHEMA = ", ".join(f"{name} long" for name in ("member_id", *COUNTERS))
-_PERIOD_EDGES = (
-    activity.SWIPE_PERIOD_DAYS,
-    2 * activity.SWIPE_PERIOD_DAYS,
-    clock.LOOKBACK_DAYS,
-    clock.LONG_LOOKBACK_DAYS,
-)
+_FEATURES = ("has_direct_deposit", "nsf_count_6m", "debit_swipe_delta")
 _NIGHT_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
@@ -76,7 +71,7 @@ class ActivityState:
         """The three features of every active member, unfilled, as of the last night."""
         counters = self._counters(self._nights.newest())
         per_member = active_member_ids(members).join(counters, "member_id", "left")
-        return per_member.select("member_id", *activity.features_from_counters())
+        return per_member.select("member_id", *activity.features_from_counters(*_FEATURES))
 
     def _store_night(self, as_of: datetime, entries: DataFrame, carried: list[DataFrame]) -> None:
         with self._nights.new(clock.as_utc(as_of).strftime(_NIGHT_FORMAT)) as night:
@@ -133,5 +128,9 @@ def _movements(entries: DataFrame, as_of: datetime, counted_at: datetime | None
 
 def _near_period_edge(last_night: datetime, as_of: datetime) -> Column:
     """Dated where a period's edge has passed; plain ranges, so that the scan skips the rest."""
-    first, last = F.lit(clock.utc_date(last_night)), F.lit(clock.utc_date(as_of))
-    return reduce(or_, [F.col("day").between(first - days, last - days) for days in _PERIOD_EDGES])
+    passed = [
+        F.col("day").between(before.date(), now.date())
+        for _, period in COUNTERS.values()
+        for before, now in zip(period.edges(last_night), period.edges(as_of), strict=True)
+    ]
+    return reduce(or_, passed)

@@ -1,16 +1,36 @@
 """The instants that features are built for. One plan serves one night or many."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.clock import as_utc, instant, lookback_start, run_instant
+from ledgerloom.functions.clock import TICK, Period, as_utc, instant, instants, run_instant
+from ledgerloom.operators.running import with_count_up_to
 
-# Feature tables are keyed by the run's instant and the member.
-RUN_AND_MEMBER = ["as_of", "member_id"]
+# Feature tables are keyed by the member and the run's instant.
+MEMBER_AND_RUN = ["member_id", "as_of"]
+
+
+@dataclass(frozen=True)
+class Measure:
+    """The non-null ``value``s of the events in a run's ``period``, or of all events for None.
+
+    ``combine`` must give the same when applied in steps, as ``sum``, ``min`` and ``max`` do.
+    """
+
+    value: Column
+    period: Period | None
+    combine: Callable[[Column], Column] = F.sum
+
+    @classmethod
+    def count(cls, is_counted: Column, period: Period | None) -> "Measure":
+        """The number of such events, which is null rather than 0 if there are none."""
+        return cls(F.when(is_counted, 1), period)
 
 
 @dataclass(frozen=True)
@@ -21,45 +41,94 @@ class Runs:
     exclude_future: bool = False
 
     @classmethod
-    def at(cls, *instants: datetime, exclude_future: bool = False) -> "Runs":
+    def at(cls, *as_of: datetime, exclude_future: bool = False) -> "Runs":
         """Live runs, which by default count post-dated rows as the source holds them."""
-        return cls(tuple(sorted(set(map(as_utc, instants)))), exclude_future)
+        return cls(tuple(sorted(set(map(as_utc, as_of)))), exclude_future)
 
     @classmethod
     def on_past_nights(cls, nights: Iterable[date]) -> "Runs":
         """Nightly runs that are made up afterwards, and so must not see what came later."""
         return cls.at(*map(run_instant, nights), exclude_future=True)
 
+    @property
+    def is_single(self) -> bool:
+        """Whether there is just one run."""
+        return len(self.instants) == 1
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Give every run its copy of the rows, unless an ``as_of`` column names their run."""
         if "as_of" in rows.columns:
-            return rows
-        if len(self.instants) == 1:
+            return rows.where(F.col("as_of").isin(*map(instant, self.instants)))
+        if self.is_single:
             return rows.withColumn("as_of", instant(self.instants[0]))
-        instants = F.array(*map(instant, self.instants)).cast("array<timestamp>")
-        return rows.withColumn("as_of", F.explode(instants))
-
-    def in_reach(self, events: DataFrame, at: str, days: int | None) -> DataFrame:
-        """The events that any run can see. The bounds are constants, so they reach the scan."""
-        if not self.instants:
-            return events
-        first, last = instant(min(self.instants)), instant(max(self.instants))
-        return events.where(self._sees(F.col(at), days, first, last))
-
-    def visible(self, events: DataFrame, at: str, days: int | None, key: str) -> DataFrame:
-        """Give every run the events in its lookback of ``days`` days, or all events for None.
-
-        ``key`` is what the caller will aggregate by. For several runs, events are brought together
-        by it before they are copied, so that the copies are added up without ever being shuffled.
-        Unlike a repartition, a rebalance splits a busy key.
+        return rows.withColumn("as_of", F.explode(instants(self.instants)))
+
+    def aggregate(self, assigned: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+        """Aggregate per key and run. One run is left out of the shuffle, so joins can reuse that."""
+        if self.is_single:
+            return self.assign(assigned.groupBy(key).agg(*aggregates))
+        return assigned.groupBy(key, "as_of").agg(*aggregates)
+
+    def can_see(self, time: Column, period: Period | None) -> Column:
+        """Whether any run's period may hold the time, by constant bounds that reach the scan."""
+        in_reach = F.lit(bool(self.instants))
+        if self.instants and period is not None:
+            in_reach &= time >= instant(period.start(self.instants[0]))
+        if self.instants and self.exclude_future:
+            in_reach &= time <= instant(self.instants[-1])
+        return in_reach
+
+
+@dataclass(frozen=True)
+class Tally:
+    """Named measures over events dated ``at``, taken for all the runs in one pass."""
+
+    runs: Runs
+    at: str
+    measures: Mapping[str, Measure]
+
+    def per_run(self, events: DataFrame, key: str) -> DataFrame:
+        """The measures per run and key."""
+        prepare = self._values if self.runs.is_single else self.condense
+        return self.finish(prepare(events, key), key)
+
+    def condense(self, events: DataFrame, *keys: str) -> DataFrame:
+        """Combine a key's events that no run can tell apart: those between two edges of periods."""
+        runs, periods = self.runs.instants, {m.period for m in self.measures.values()} - {None}
+        edges = {edge for run in runs for period in periods for edge in period.edges(run)}
+        edges = sorted(edges | {run + TICK for run in runs if self.runs.exclude_future})
+        values = self._values(events, *keys)
+        combined = [m.combine(F.col(name)).alias(name) for name, m in self.measures.items()]
+        return (
+            with_count_up_to(values, "_stretch", instants(edges), F.col(self.at), len(edges))
+            .groupBy(*keys, "_stretch")
+            .agg(F.min(self.at).alias(self.at), *combined)
+        )
+
+    def finish(self, condensed: DataFrame, key: str) -> DataFrame:
+        """The measures per run and key from what ``condense`` left.
+
+        That is few rows even for the busiest key. So they can be brought together before each run
+        gets its copy, and the copies are added up without ever being shuffled.
         """
-        events = self.in_reach(events, at, days)
-        if len(self.instants) == 1:
-            return self.assign(events)
-        as_of = F.col("as_of")
-        copies = self.assign(events.hint("rebalance", key))
-        return copies.where(self._sees(F.col(at), days, as_of, as_of))
-
-    def _sees(self, time: Column, days: int | None, first: Column, last: Column) -> Column:
-        seen = F.lit(True) if days is None else time >= lookback_start(first, days)
-        return seen & (time <= last) if self.exclude_future else seen
+        time, as_of = F.col(self.at), F.col("as_of")
+        if not self.runs.is_single:
+            condensed = condensed.repartition(key)
+        copies = self.runs.assign(condensed)
+        if self.runs.exclude_future:
+            copies = copies.where(time <= as_of)
+
+        totals = []
+        for name, measure in self.measures.items():
+            counts = F.lit(True) if measure.period is None else measure.period.holds(time, as_of)
+            totals.append(measure.combine(F.when(counts, F.col(name))).alias(name))
+        return self.runs.aggregate(copies, key, *totals)
+
+    def _values(self, events: DataFrame, *keys: str) -> DataFrame:
+        """A column per measure, for the events that may add to any."""
+        matters = [
+            self.runs.can_see(F.col(self.at), measure.period) & measure.value.isNotNull()
+            for measure in self.measures.values()
+        ]
+        values = [measure.value.alias(name) for name, measure in self.measures.items()]
+        return events.where(reduce(or_, matters)).select(*keys, self.at, *values)

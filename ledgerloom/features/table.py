@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.features import holdings
 from ledgerloom.features.activity import LABELS, label_events, ledger_features, login_frequency
-from ledgerloom.features.runs import RUN_AND_MEMBER, Runs
-from ledgerloom.functions.clock import LOOKBACK_DAYS, iso_date, iso_instant
+from ledgerloom.features.runs import MEMBER_AND_RUN, Runs
+from ledgerloom.functions.clock import LOOKBACK_DAYS, iso_date, iso_instant, lookback
 from ledgerloom.functions.coerce import coerce_instants, coerce_money
 from ledgerloom.functions.rules import is_active_member, is_held_account, is_unreversed
 from ledgerloom.operators.counting import Counted
@@ -132,8 +132,8 @@ def features_from_extracts(
 
 def build_features(inputs: FeatureInputs, runs: Runs, options: FeatureOptions) -> DataFrame:
     """Compute the features once, fill them with each date's own medians, and log the row counts."""
-    days = None if inputs.source_members is None else LOOKBACK_DAYS
-    in_reach = runs.in_reach(inputs.transactions, "transaction_date", days)
+    period = None if inputs.source_members is None else lookback(LOOKBACK_DAYS)
+    in_reach = inputs.transactions.where(runs.can_see(F.col("transaction_date"), period))
     members, accounts, transactions = map(Counted, (inputs.members, inputs.accounts, in_reach))
     watched = replace(
         inputs, members=members.rows, accounts=accounts.rows, transactions=transactions.rows
@@ -166,8 +166,8 @@ def unfilled_features(inputs: FeatureInputs, runs: Runs) -> DataFrame:
 
     openings, counted = _summarise_ledger(inputs, runs)
     accounts = coerce_money(inputs.accounts, "current_balance")
-    parts = [holdings.account_features(holdings.with_opening_balances(accounts, openings, runs))]
-    parts.append(counted)
+    balances = holdings.with_opening_balances(accounts, openings, runs)
+    parts = [holdings.account_features(balances, runs), counted]
     if inputs.logins is None:
         log.warning("No logins were supplied: login_freq_90d is null for every member")
         table = table.withColumn("login_freq_90d", F.lit(None).cast("long"))
@@ -175,7 +175,7 @@ def unfilled_features(inputs: FeatureInputs, runs: Runs) -> DataFrame:
         parts.append(login_frequency(coerce_instants(inputs.logins, "login_date"), runs))
 
     for part in parts:
-        table = table.join(part, RUN_AND_MEMBER, "left")
+        table = table.join(part, MEMBER_AND_RUN, "left")
     stamps = [iso_date("as_of").alias("feature_date"), iso_instant("as_of").alias("pulled_at")]
     return table.select(*ids, *FEATURES, *stamps)
 

@@ -1,5 +1,7 @@
 """Run instants, and the periods that are measured back from them. A day is always 24 hours."""
 
+from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
@@ -16,21 +18,63 @@ LONG_LOOKBACK_DAYS = 180
 TICK = timedelta(microseconds=1)
 
 
-def as_utc(instant: datetime) -> datetime:
+@dataclass(frozen=True)
+class Period:
+    """The time from ``days`` days before a run on.
+
+    Attributes:
+        until_days: It ends just short of this many days before the run. By default it has no end.
+        from_midnight: It starts at midnight, as an extract does, not at the run's time of day.
+    """
+
+    days: int
+    until_days: int | None = None
+    from_midnight: bool = False
+
+    def start(self, as_of: datetime) -> datetime:
+        """Its first instant."""
+        start = as_utc(as_of) - timedelta(days=self.days)
+        return midnight(start.date()) if self.from_midnight else start
+
+    def edges(self, as_of: datetime) -> list[datetime]:
+        """Its first instant, and the first after its end if it has one."""
+        ends = [] if self.until_days is None else [Period(self.until_days).start(as_of)]
+        return [self.start(as_of), *ends]
+
+    def holds(self, timestamp: Column, as_of: datetime | Column) -> Column:
+        """Whether the timestamp falls in it."""
+        start = _days_before(as_of, self.days)
+        is_inside = timestamp >= (_day_start(start) if self.from_midnight else start)
+        if self.until_days is None:
+            return is_inside
+        return is_inside & (timestamp < _days_before(as_of, self.until_days))
+
+
+def lookback(days: int) -> Period:
+    """What an extract covers: from midnight ``days`` days before the run's date, without an end."""
+    return Period(days, from_midnight=True)
+
+
+def as_utc(value: datetime) -> datetime:
     """The same instant in UTC; one without a zone is taken to be UTC already."""
-    if instant.tzinfo is None:
-        return instant.replace(tzinfo=timezone.utc)
-    return instant.astimezone(timezone.utc)
+    if value.tzinfo is None:
+        return value.replace(tzinfo=timezone.utc)
+    return value.astimezone(timezone.utc)
 
 
-def utc_date(instant: datetime) -> date:
+def utc_date(value: datetime) -> date:
     """The UTC date, which names a run's snapshots."""
-    return as_utc(instant).date()
+    return as_utc(value).date()
+
+
+def midnight(day: date) -> datetime:
+    """The first instant of a UTC date."""
+    return datetime.combine(day, time(), timezone.utc)
 
 
 def run_instant(night: date) -> datetime:
     """When the nightly run of that date takes place."""
-    return datetime.combine(night, time(), timezone.utc) + NIGHTLY_RUN_TIME
+    return midnight(night) + NIGHTLY_RUN_TIME
 
 
 def nights_between(first: date, last: date) -> list[date]:
@@ -45,21 +89,16 @@ def instant(value: datetime | Column) -> Column:
     return value if isinstance(value, Column) else F.lit(as_utc(value))
 
 
+def instants(values: Iterable[datetime]) -> Column:
+    """A constant array of timestamps."""
+    return F.array(*map(instant, values)).cast("array<timestamp>")
+
+
 def interval(length: timedelta) -> Column:
     """A fixed length of time to add to or subtract from a timestamp column."""
     return F.expr(f"INTERVAL {length // TICK} MICROSECONDS")
 
 
-def days_before(as_of: datetime | Column, days: int) -> Column:
-    """The same time of day, ``days`` days earlier."""
-    return instant(as_of) - interval(timedelta(days=days))
-
-
-def lookback_start(as_of: datetime | Column, days: int) -> Column:
-    """Midnight ``days`` days before the date of ``as_of``, where an extract begins."""
-    return F.date_trunc("day", days_before(as_of, days))
-
-
 def whole_days(start: Column, end: Column) -> Column:
     """Full days from ``start`` to ``end``, rounded down: an hour backwards is minus one day."""
     return _whole_periods(F.unix_micros(end) - F.unix_micros(start), timedelta(days=1))
@@ -70,11 +109,6 @@ def time_slot(timestamp: Column, length: timedelta) -> Column:
     return _whole_periods(F.unix_micros(timestamp), length)
 
 
-def _whole_periods(micros: Column, length: timedelta) -> Column:
-    period = F.lit(length // TICK)
-    return F.call_function("div", micros - F.pmod(micros, period), period)
-
-
 def month_start(timestamp: Column | str) -> Column:
     """The first day of the timestamp's month."""
     return F.trunc(timestamp, "month")
@@ -88,3 +122,18 @@ def iso_date(timestamp: Column | str) -> Column:
 def iso_instant(timestamp: Column | str) -> Column:
     """Text such as ``2024-01-31T02:00:00.000000+00:00``."""
     return F.date_format(timestamp, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+
+
+def _days_before(as_of: datetime | Column, days: int) -> Column:
+    """Plain arithmetic on microseconds, which per row is far cheaper than the calendar's."""
+    return F.timestamp_micros(F.unix_micros(instant(as_of)) - timedelta(days=days) // TICK)
+
+
+def _day_start(timestamp: Column) -> Column:
+    micros = F.unix_micros(timestamp)
+    return F.timestamp_micros(micros - F.pmod(micros, timedelta(days=1) // TICK))
+
+
+def _whole_periods(micros: Column, length: timedelta) -> Column:
+    period = F.lit(length // TICK)
+    return F.call_function("div", micros - F.pmod(micros, period), period)

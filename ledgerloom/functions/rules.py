@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.clock import lookback_start
+from ledgerloom.functions.clock import lookback
 
 # Regular expressions that mark a description as a direct deposit or as insufficient funds (NSF).
 DIRECT_DEPOSIT_TERMS = (r"PAYROLL", r"DIRECT\s+DEP", r"DIR\s*DEP", r"ACH\s+CREDIT")
@@ -48,9 +48,9 @@ def is_unreversed() -> Column:
     return ~F.col("is_reversed")
 
 
-def in_lookback(as_of: datetime | Column, days: int) -> Column:
+def in_lookback(as_of: datetime, days: int) -> Column:
     """Transactions: dated from midnight ``days`` days before ``as_of`` on, future included."""
-    return F.col("transaction_date") >= lookback_start(as_of, days)
+    return lookback(days).holds(F.col("transaction_date"), as_of)
 
 
 def description_matches(terms: Sequence[str]) -> Column:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.clock import LOOKBACK_DAYS, lookback_start
+from ledgerloom.functions.clock import LOOKBACK_DAYS, instant, lookback
 from ledgerloom.functions.money import LEDGER_ORDER, last_known
 from ledgerloom.functions.rules import holds, is_nsf_event
 from ledgerloom.operators.running import with_running
@@ -86,7 +86,7 @@ def average_daily_balances(
     the first; days without any balance are left out. Balances are weighted by how long they stood,
     so there is a row per active day, never more than ``days``, and none for idle days.
     """
-    day = F.datediff("transaction_date", lookback_start(as_of, days))
+    day = F.datediff("transaction_date", instant(lookback(days).start(as_of)))
     closings = (
         transactions.where(day.between(0, days - 1) & F.isnotnull("running_balance"))
         .groupBy("account_id", day.alias("day"))

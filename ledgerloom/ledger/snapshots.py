@@ -59,16 +59,16 @@ class AccountMaster:
         concurrently(
             self._spark,
             [
-                lambda: self._accounts.upsert(merged, step=night.toordinal()),
+                lambda: self._accounts.upsert(merged, step=int(f"{night:%Y%m%d}")),
                 lambda: self.quarantine.upsert(pulled.where(F.isnull("account_id"))),
             ],
         )
 
     def read(self) -> DataFrame:
         """The master. ``is_current`` marks the accounts in the latest night that was merged."""
-        latest_night = date.fromordinal(self._accounts.progress or 1)
+        last_step = F.date_format("last_seen", "yyyyMMdd").cast("int")
         accounts = self._accounts.read().drop("row_id")
-        return accounts.withColumn("is_current", F.col("last_seen") == latest_night)
+        return accounts.withColumn("is_current", last_step == self._accounts.progress)
 
 
 def member_history(member_pulls: DataFrame) -> DataFrame:

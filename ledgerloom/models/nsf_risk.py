@@ -2,13 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.features.activity import login_frequency
-from ledgerloom.features.runs import RUN_AND_MEMBER, Runs
-from ledgerloom.functions import clock, rules
-from ledgerloom.functions.money import total_credits, total_debits
+from ledgerloom.features.runs import MEMBER_AND_RUN, Measure, Runs, Tally
+from ledgerloom.functions import rules
+from ledgerloom.functions.clock import LONG_LOOKBACK_DAYS, Period, instant
 from ledgerloom.models.logistic import LogisticModel, is_holdout
 from ledgerloom.session import materialize
 from ledgerloom.sources.tables import Sources, active_member_ids
@@ -25,53 +25,52 @@ def nsf_risk_scores(sources: Sources, as_of: datetime) -> DataFrame:
     are not learnt from, so their backtest shows how far the scores can be trusted.
     """
     then = as_of - timedelta(days=HORIZON_DAYS)
-    signs = materialize(warning_signs(sources, Runs.at(then, as_of, exclude_future=True)))
-    inputs = [name for name in signs.columns if name not in RUN_AND_MEMBER]
-    past, present = (signs.where(F.col("as_of") == clock.instant(at)) for at in (then, as_of))
+    signs = warning_signs(sources, Runs.at(then, as_of, exclude_future=True))
+    inputs = [name for name in signs.columns if name not in MEMBER_AND_RUN]
+    outcomes = _had_events(sources.transactions, after=then, until=as_of)
+    labelled = materialize(signs.join(outcomes, "member_id", "left").fillna(False, "had_nsf"))
 
-    # What is recent now is what lay ahead then.
-    had_nsf = (F.col("recent_events") > 0).alias("had_nsf")
-    training = past.join(present.select("member_id", had_nsf), "member_id").where(~is_holdout())
-    model = LogisticModel.fit(materialize(training), inputs, "had_nsf", PENALTY)
-
-    backtest = past.select("member_id", model.probability().alias("backtest_score"))
+    is_past = F.col("as_of") == instant(then)
+    model = LogisticModel.fit(labelled.where(is_past & ~is_holdout()), inputs, "had_nsf", PENALTY)
     return (
-        present.select("member_id", had_nsf, model.probability().alias("risk_score"))
-        .join(backtest, "member_id")
-        .withColumn("is_holdout", is_holdout())
-        .select("member_id", "is_holdout", "had_nsf", "backtest_score", "risk_score")
+        labelled.withColumn("score", model.probability())
+        .groupBy("member_id", is_holdout().alias("is_holdout"), "had_nsf")
+        .agg(
+            F.min_by("score", "as_of").alias("backtest_score"),
+            F.max_by("score", "as_of").alias("risk_score"),
+        )
     )
 
 
 def warning_signs(sources: Sources, runs: Runs) -> DataFrame:
     """Per run and active member, the model's inputs from the 180 days up to that run."""
     ledger = sources.transactions.where(rules.is_unreversed())
-    ledger = ledger.withColumn("is_event", rules.is_nsf(whole_word=True))
-    signs = (
-        runs.visible(ledger, "transaction_date", clock.LONG_LOOKBACK_DAYS, key="member_id")
-        .groupBy(*RUN_AND_MEMBER)
-        .agg(*[sign.cast("double").alias(name) for name, sign in _ledger_signs().items()])
-    )
+    signs = Tally(runs, "transaction_date", _ledger_signs()).per_run(ledger, "member_id")
     return (
         runs.assign(active_member_ids(sources.members))
-        .join(signs, RUN_AND_MEMBER, "left")
-        .join(login_frequency(sources.logins, runs), RUN_AND_MEMBER, "left")
+        .join(signs, MEMBER_AND_RUN, "left")
+        .join(login_frequency(sources.logins, runs), MEMBER_AND_RUN, "left")
         .fillna(0)
     )
 
 
-def _ledger_signs() -> dict[str, Column]:
-    is_recent = F.col("transaction_date") > clock.days_before(F.col("as_of"), HORIZON_DAYS)
-    is_event, balance = F.col("is_event"), F.col("running_balance")
-    recent_amount = F.when(is_recent, F.col("amount"))
+def _ledger_signs() -> dict[str, Measure]:
+    half_year, recent = Period(LONG_LOOKBACK_DAYS), Period(HORIZON_DAYS)
+    is_event, balance, amount = rules.is_nsf_event(), F.col("running_balance"), F.col("amount")
     return {
-        "events": F.count_if(is_event),
-        "recent_events": F.count_if(is_recent & is_event),
-        "overdrawn_entries": F.count_if(balance < 0),
-        "recent_overdrawn_entries": F.count_if(is_recent & (balance < 0)),
-        "recent_lowest_balance": F.min(F.when(is_recent, balance)),
-        "recent_mean_balance": F.avg(F.when(is_recent, balance)),
-        "recent_entries": F.count_if(is_recent),
-        "recent_inflow": total_credits(recent_amount),
-        "recent_outflow": total_debits(recent_amount),
+        "entries": Measure(F.lit(1), half_year),
+        "events": Measure.count(is_event, half_year),
+        "overdrawn_entries": Measure.count(balance < 0, half_year),
+        "recent_events": Measure.count(is_event, recent),
+        "recent_overdrawn_entries": Measure.count(balance < 0, recent),
+        "recent_lowest_balance": Measure(balance, recent, F.min),
+        "recent_inflow": Measure(F.when(amount > 0, amount), recent),
+        "recent_outflow": Measure(F.when(amount < 0, -amount), recent),
     }
+
+
+def _had_events(transactions: DataFrame, after: datetime, until: datetime) -> DataFrame:
+    time = F.col("transaction_date")
+    is_within = (time > instant(after)) & (time <= instant(until))
+    events = transactions.where(is_within & rules.is_nsf_event())
+    return events.select("member_id", F.lit(True).alias("had_nsf")).distinct()

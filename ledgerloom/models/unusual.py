@@ -56,9 +56,10 @@ def score_transactions(sources: Sources) -> DataFrame:
     surprises = {reason: F.col(f"{reason}_surprise") for reason in REASONS}
     greatest = F.greatest(*surprises.values())
     main_reason = F.coalesce(*[F.when(surprises[name] == greatest, name) for name in REASONS])
+    new_merchants = _new_merchants(of_real_members(visits, sources.members))
     return (
-        join_null_safe(entries, _habits(cells), _CELL, "inner")
-        .join(_new_merchants(of_real_members(visits, sources.members)), "transaction_id", "left")
+        entries.join(new_merchants, "transaction_id", "left")
+        .transform(join_null_safe, _habits(cells), _CELL, "inner")
         .withColumn("amount_surprise", _amount_surprise())
         .withColumn("merchant_surprise", F.zeroifnull("merchant_surprise"))
         .withColumn("score", sum(surprises.values()))

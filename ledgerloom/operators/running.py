@@ -66,12 +66,12 @@ def with_count_up_to(
 
     This is a binary search, with one projection per step so that it stays in generated code.
     """
-    rows = rows.withColumn(name, F.lit(0))
+    rows = rows.withColumns({name: F.lit(0), "_sought": F.when(ascending.isNotNull(), value)})
     for bit in reversed(range(max_size.bit_length())):
         further = F.col(name) + (1 << bit)
-        is_reached = F.get(ascending, further - 1) <= value
+        is_reached = F.get(ascending, further - 1) <= F.col("_sought")
         rows = rows.withColumn(name, F.when(is_reached, further).otherwise(F.col(name)))
-    return rows
+    return rows.drop("_sought")
 
 
 def _running_columns(

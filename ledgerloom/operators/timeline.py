@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.clock import instant, interval
+from ledgerloom.functions.clock import instants, interval
 from ledgerloom.operators.counting import materialize_counted
 from ledgerloom.operators.keyed import look_up, union_all
 from ledgerloom.operators.running import with_count_up_to, with_running
@@ -94,7 +94,7 @@ def join_latest_version(
     A version is repeated for the releases that its key missed, which leaves an equi-join on key
     and release, so the rows need no sorting by time.
     """
-    times = F.array(*map(instant, sorted(releases))).cast("array<timestamp>")
+    times = instants(sorted(releases))
     release = F.array_position(times, F.col(known_at)).cast("int")
     by_release = Window.partitionBy(key).orderBy(known_at)
     replaced_in = F.lead(release, default=len(releases) + 1).over(by_release)

@@ -9,7 +9,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
 from ledgerloom.functions import clock, rules
 from ledgerloom.functions.money import total
@@ -142,26 +141,31 @@ def _first_run_from(column: str) -> Column:
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: exact counts of nulls and blanks, and an estimate of its variety."""
     return union_all(
-        rows.agg(F.array(*map(_column_profile, rows.schema)).alias("profiles")).select(
-            F.lit(name).alias("source_table"), F.inline("profiles")
-        )
-        for name, rows in tables.items()
+        _profile(rows).select(F.lit(name).alias("source_table"), "*") for name, rows in tables.items()
     )
 
 
-def _column_profile(column: StructField) -> Column:
-    value = F.col(column.name)
-    is_text = isinstance(column.dataType, StringType)
-    blanks = F.count_if(F.trim(value) == "") if is_text else F.lit(0).cast("long")
-    # Hashing lets the sketch take any type, and the empty string, which it would otherwise skip.
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-    return F.struct(
-        F.lit(column.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(value)).alias("null_count"),
-        blanks.alias("blank_count"),
-        F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-    )
+def _profile(rows: DataFrame) -> DataFrame:
+    """Sketches run outside generated code, so all other work per row is done in a step before."""
+    prepared, profiles = {}, []
+    for name, data_type in rows.dtypes:
+        hashed, is_blank = f"{name}_hash", f"{name}_is_blank"
+        # Hashing lets the sketch take any type, and the empty string, which it would else skip.
+        prepared[hashed] = F.when(F.isnotnull(name), F.xxhash64(name))
+        prepared[is_blank] = F.trim(name) == ""
+        blanks = F.count_if(is_blank) if data_type == "string" else F.lit(0).cast("long")
+        variety = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
+        profiles.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count("*").alias("row_count"),
+                (F.count("*") - F.count(hashed)).alias("null_count"),
+                blanks.alias("blank_count"),
+                variety.alias("distinct_estimate"),
+            )
+        )
+    measured = rows.withColumns(prepared).agg(F.array(*profiles).alias("profiles"))
+    return measured.select(F.inline("profiles"))
 
 
 def audit_description_patterns(transactions: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ import logging
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.clock import LONG_LOOKBACK_DAYS, LOOKBACK_DAYS, as_utc
+from ledgerloom.functions.clock import LONG_LOOKBACK_DAYS, LOOKBACK_DAYS, lookback
 from ledgerloom.schemas import TABLES
 from ledgerloom.session import concurrently, configure, materialize
 from ledgerloom.sources.extracts import transaction_extract
@@ -79,32 +79,36 @@ class Database:
         pulls = [
             lambda: self._pull("members"),
             lambda: self._pull("accounts"),
-            lambda: self._pull("txns", since=_midnight_before(as_of, days)),
+            lambda: self._pull("txns", since=lookback(days).start(as_of)),
         ]
         return Sources(*concurrently(self._spark, pulls))
 
     def transaction_extract(self, as_of: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
         """The transaction extract alone, for which two columns of the members are enough."""
         pulls = [
-            lambda: self._pull("txns", since=_midnight_before(as_of, days)),
+            lambda: self._pull("txns", since=lookback(days).start(as_of)),
             lambda: self._pull("members", columns=["member_id", "is_test_account"]),
         ]
         return transaction_extract(*concurrently(self._spark, pulls), as_of, days)
 
-    def _pull(self, name: str, columns: Sequence[str] = ("*",), since: str = "") -> DataFrame:
+    def _pull(
+        self, name: str, columns: Sequence[str] = ("*",), since: datetime | None = None
+    ) -> DataFrame:
         try:
             return materialize(self._scan(name, since).select(*columns))
         except Exception:
             log.exception("Could not pull %s from the database", self._settings.tables[name])
             raise
 
-    def _scan(self, name: str, since: str) -> DataFrame:
+    def _scan(self, name: str, since: datetime | None) -> DataFrame:
         """The table with its declared schema, read in ranges of its key, the first column."""
         table, schema = self._settings.tables[name], TABLES[name]
         spelling = self._spelling(table, schema.names)
         if since:
-            is_recent = f"\"{spelling['transaction_date']}\" >= {since}"
-            table = f"(SELECT * FROM {table} WHERE {is_recent}) recent"
+            # JDBC's own form of a timestamp literal, which every database understands.
+            start = f"{{ts '{since:%Y-%m-%d %H:%M:%S}'}}"
+            dated = spelling["transaction_date"]
+            table = f'(SELECT * FROM {table} WHERE "{dated}" >= {start}) recent'
 
         key = spelling[schema.names[0]]
         bounds = f'(SELECT MIN("{key}") AS low_id, MAX("{key}") AS high_id FROM {table}) bounds'
@@ -125,11 +129,6 @@ class Database:
         return self._spark.read.format("jdbc").options(**options).load()
 
 
-def _midnight_before(as_of: datetime, days: int) -> str:
-    """The start of a lookback, as a JDBC literal that every database understands."""
-    return f"{{ts '{as_utc(as_of).date() - timedelta(days=days)} 00:00:00'}}"
-
-
 def _bare(name: str) -> str:
     return name.replace("_", "").lower()
 

@@ -82,10 +82,18 @@ class KeyedTable:
         current = scan(writes[:1])
         if len(writes) > 1:
             changes = scan(writes[1:])
-            untouched = join_null_safe(current, changes.select(self._keys), self._keys, "left_anti")
-            current = untouched.unionByName(newest_per_key(changes, self._keys, _WRITE))
+            newest = newest_per_key(changes, self._keys, _WRITE)
+            current = self._untouched(current, changes.select(self._keys)).unionByName(newest)
         return current.where(~F.col(DELETED)).drop(DELETED, _WRITE)
 
+    def _untouched(self, rows: DataFrame, changed_keys: DataFrame) -> DataFrame:
+        """Changes mostly concern recent ids, so the rows below all of them skip the shuffle."""
+        key = F.col(self._keys[0])
+        lowest = changed_keys.agg(F.min(key)).first()[0]
+        is_below = F.lit(False) if lowest is None else key.isNotNull() & (key < lowest)
+        others = join_null_safe(rows.where(~is_below), changed_keys, self._keys, "left_anti")
+        return rows.where(is_below).unionByName(others)
+
     def _current_writes(self) -> list[Write]:
         """The last full copy and the changes after it."""
         writes = self._writes.complete()
