@@ -32,10 +32,16 @@ _QUERY_OPTIONS = ("as_of", "archive_dir", "state_dir", "model_dir")
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if ``validate`` finds a failed check."""
-    options = _parser().parse_args(arguments)
+    command = _parser().parse_args(arguments).command
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    return options.run(build_session(f"ledgerloom {options.command}"), options) or 0
+    return run(build_session(f"ledgerloom {command}"), arguments)
+
+
+def run(spark: SparkSession, arguments: Sequence[str] | None) -> int:
+    """Like ``main``, in a session that is already running."""
+    options = _parser().parse_args(arguments)
+    return options.action(spark, options) or 0
 
 
 def folder_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -128,13 +134,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(run: Callable) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+    def command(action: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
+        added.set_defaults(action=action)
         return added
 
-    runs = (_nightly, _resume, _backfill, _validate, _score, _merge, _query)
-    nightly, resume, backfill, check, score, merge, query = map(command, runs)
+    actions = (_nightly, _resume, _backfill, _validate, _score, _merge, _query)
+    nightly, resume, backfill, check, score, merge, query = map(command, actions)
 
     query.add_argument("name", choices=sorted(folder_queries()), metavar="NAME", help="%(choices)s")
     nightly.add_argument("--source", help="folder of source tables (default: the database)")

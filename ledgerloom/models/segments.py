@@ -14,7 +14,7 @@ from ledgerloom.session import concurrently, materialize
 
 SEGMENTS = 6
 # K-means can settle in a poor division, so the best of several starts is kept.
-STARTS = 6
+STARTS = 4
 # A start ends when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.005
 MAX_ITERATIONS = 100

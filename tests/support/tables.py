@@ -42,7 +42,10 @@ def land(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Add one more file to a table that is a folder of files."""
     files = folder / f"{name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(name, rows), files / f"part-{len(list(files.iterdir())):03}.parquet")
+    # A running stream must not see half a file, and it ignores names that start with "_".
+    draft, number = files / "_draft", len(list(files.iterdir()))
+    pq.write_table(as_arrow(name, rows), draft)
+    draft.rename(files / f"part-{number:03}.parquet")
 
 
 def _typed(value: object, data_type: pa.DataType) -> object:
