@@ -161,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
             help="count absent events as 0, and transfers as no insufficient-funds events",
         )
     for each in (nightly, resume):
-        each.add_argument("--require-valid", action="store_true", help="publish only if checks pass")
+        each.add_argument("--require-valid", action="store_true", help="publish only if valid")
     for each in (check, score):
         each.add_argument("--date", default=LATEST, help="snapshot (default: latest)")
     for night in ("--first", "--last"):

@@ -49,6 +49,7 @@ def rebuild_from_archive(
         FeatureInputs.from_sources(sources, options),
         members=with_run_of_pull(pulls.members),
         accounts=with_run_of_pull(pulls.accounts),
+        ids_repeat=True,
     )
     runs = Runs.on_past_nights(distinct_dates(pulls.members, "pulled_at"))
     return build_features(inputs, runs, options)

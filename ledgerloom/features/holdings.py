@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.features.runs import Measure, Runs, Tally
 from ledgerloom.functions.clock import LOOKBACK_DAYS, Period, lookback, whole_days
 from ledgerloom.functions.money import positioned, total
+from ledgerloom.operators.keyed import look_up
 from ledgerloom.sources.tables import of_real_members
 
 DAYS_PER_YEAR = 365.25
@@ -33,14 +34,15 @@ def openings_from_ledger(ledger: DataFrame, members: DataFrame, runs: Runs) -> D
     return _openings(firsts.finish(of_real_members(condensed, members), "account_id"))
 
 
-def with_opening_balances(accounts: DataFrame, openings: DataFrame, runs: Runs) -> DataFrame:
+def with_opening_balances(
+    accounts: DataFrame, openings: DataFrame, runs: Runs, ids_repeat: bool = False
+) -> DataFrame:
     """Each run's accounts, with the balance they had before the first transaction in its lookback.
 
     Where that is unknown, ``from_transactions`` is false and the account is taken to be unchanged.
     """
     return (
-        runs.assign(accounts)
-        .join(openings, _ACCOUNT_AND_RUN, "left")
+        look_up(runs.assign(accounts), openings, _ACCOUNT_AND_RUN, ids_repeat)
         .withColumn("from_transactions", F.isnotnull("opening_balance"))
         .withColumn("opening_balance", F.coalesce("opening_balance", "current_balance"))
     )

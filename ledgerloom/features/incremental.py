@@ -113,7 +113,9 @@ def _new_entries(feed: DataFrame, journal: DataFrame) -> DataFrame:
     return latest.where(is_newer).select("transaction_id", F.inline(both))
 
 
-def _movements(entries: DataFrame, as_of: datetime, counted_at: datetime | None = None) -> DataFrame:
+def _movements(
+    entries: DataFrame, as_of: datetime, counted_at: datetime | None = None
+) -> DataFrame:
     """What each entry adds to the counters at ``as_of``, less what it added when last counted."""
 
     def added_at(night: datetime) -> dict[str, Column]:

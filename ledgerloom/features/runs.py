@@ -64,17 +64,19 @@ class Runs:
         return rows.withColumn("as_of", F.explode(instants(self.instants)))
 
     def aggregate(self, assigned: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-        """Aggregate per key and run. One run is left out of the shuffle, so joins can reuse that."""
+        """Aggregate per key and run. A lone run stays out of the shuffle, which joins reuse."""
         if self.is_single:
             return self.assign(assigned.groupBy(key).agg(*aggregates))
         return assigned.groupBy(key, "as_of").agg(*aggregates)
 
-    def can_see(self, time: Column, period: Period | None) -> Column:
-        """Whether any run's period may hold the time, by constant bounds that reach the scan."""
-        in_reach = F.lit(bool(self.instants))
-        if self.instants and period is not None:
-            in_reach &= time >= instant(period.start(self.instants[0]))
-        if self.instants and self.exclude_future:
+    def can_see(self, time: Column, *periods: Period | None) -> Column:
+        """Whether any run's periods may hold the time, by constant bounds that reach the scan."""
+        if not self.instants:
+            return F.lit(False)
+        in_reach = F.lit(True)
+        if None not in periods:
+            in_reach &= time >= instant(min(period.start(self.instants[0]) for period in periods))
+        if self.exclude_future:
             in_reach &= time <= instant(self.instants[-1])
         return in_reach
 
@@ -126,9 +128,8 @@ class Tally:
 
     def _values(self, events: DataFrame, *keys: str) -> DataFrame:
         """A column per measure, for the events that may add to any."""
-        matters = [
-            self.runs.can_see(F.col(self.at), measure.period) & measure.value.isNotNull()
-            for measure in self.measures.values()
-        ]
+        time, measures = F.col(self.at), self.measures.values()
+        in_reach = self.runs.can_see(time, *[measure.period for measure in measures])
+        adds = [self.runs.can_see(time, m.period) & m.value.isNotNull() for m in measures]
         values = [measure.value.alias(name) for name, measure in self.measures.items()]
-        return events.where(reduce(or_, matters)).select(*keys, self.at, *values)
+        return events.where(in_reach & reduce(or_, adds)).select(*keys, self.at, *values)

@@ -15,7 +15,7 @@ from ledgerloom.functions.coerce import coerce_instants, coerce_money
 from ledgerloom.functions.rules import is_active_member, is_held_account, is_unreversed
 from ledgerloom.operators.counting import Counted
 from ledgerloom.operators.impute import FillRules, fill_missing
-from ledgerloom.operators.keyed import union_all
+from ledgerloom.operators.keyed import look_up, union_all
 from ledgerloom.session import configure
 from ledgerloom.sources.tables import Sources, of_real_members
 
@@ -73,6 +73,7 @@ class FeatureInputs:
         logins: None if there is no such table.
         source_members: Given if the ledger rows come straight from the source, and so have yet to
             be limited to real members and to each run's lookbacks. None if they are extracts.
+        ids_repeat: Whether any number of member or account rows may share an id, or lack one.
     """
 
     members: DataFrame
@@ -81,6 +82,7 @@ class FeatureInputs:
     events: DataFrame
     logins: DataFrame | None
     source_members: DataFrame | None = None
+    ids_repeat: bool = False
 
     @classmethod
     def from_sources(cls, sources: Sources, options: FeatureOptions = CLASSIC) -> "FeatureInputs":
@@ -175,7 +177,7 @@ def unfilled_features(inputs: FeatureInputs, runs: Runs) -> DataFrame:
         parts.append(login_frequency(coerce_instants(inputs.logins, "login_date"), runs))
 
     for part in parts:
-        table = table.join(part, MEMBER_AND_RUN, "left")
+        table = look_up(table, part, MEMBER_AND_RUN, inputs.ids_repeat)
     stamps = [iso_date("as_of").alias("feature_date"), iso_instant("as_of").alias("pulled_at")]
     return table.select(*ids, *FEATURES, *stamps)
 

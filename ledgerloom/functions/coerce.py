@@ -36,7 +36,7 @@ def parse_instant(text: Column) -> Column:
 
 
 def parse_money(text: Column) -> Column:
-    """Read a plain or exponent number exactly and round it to cents, halves away from zero."""
+    """Read a plain or exponent number exactly, to the nearest cent, halves away from zero."""
     text = F.trim(text)
     # The rough size settles extreme exponents, which exact arithmetic would expand digit by digit.
     size = F.abs(text.try_cast("double"))

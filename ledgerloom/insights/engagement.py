@@ -39,7 +39,9 @@ def member_recency(sources: Sources, as_of: datetime) -> DataFrame:
     )
 
 
-def direct_deposit_lapses(transactions: DataFrame, members: DataFrame, as_of: datetime) -> DataFrame:
+def direct_deposit_lapses(
+    transactions: DataFrame, members: DataFrame, as_of: datetime
+) -> DataFrame:
     """Active members with a regular direct deposit, and whether it is overdue by its own rhythm."""
     now, day = clock.instant(as_of), F.col("day")
     is_deposit = rules.is_unreversed() & rules.is_direct_deposit()

@@ -25,14 +25,19 @@ def households(members: DataFrame, accounts: DataFrame) -> DataFrame:
         .join(linked.toDF("member_id", "least_id"), "member_id", "left")
         .select("member_id", F.coalesce("least_id", "member_id").alias("household_id"))
     )
-    held = accounts.where(rules.is_held_account()).join(placed, "member_id")
+    held = (
+        accounts.where(rules.is_held_account())
+        .groupBy("member_id", "account_type_code")
+        .agg(F.sum("current_balance").alias("balance"))
+        .join(placed, "member_id")
+    )
     totals = (
-        union_all([placed, held.select("household_id", "account_type_code", "current_balance")])
+        union_all([placed, held.drop("member_id")])
         .groupBy("household_id")
         .agg(
             F.count("member_id").alias("household_size"),
             F.count_distinct("account_type_code").alias("household_product_count"),
-            total("current_balance").alias("household_balance"),
+            total("balance").alias("household_balance"),
         )
     )
     return look_up(placed, totals, ["household_id"])
@@ -80,7 +85,9 @@ def hops_to_closed(members: DataFrame, accounts: DataFrame, transactions: DataFr
     )
 
 
-def _transfer_partners(members: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def _transfer_partners(
+    members: DataFrame, accounts: DataFrame, transactions: DataFrame
+) -> DataFrame:
     """Both directions of each pair of real members of whom one has sent money to the other."""
     owners = of_real_members(accounts.select("account_id", "member_id"), members)
     sent = transactions.where(rules.is_internal_transfer() & (F.col("amount") < 0))

@@ -15,7 +15,7 @@ from ledgerloom.sources.tables import of_active_members
 
 _DIMENSIONS = ("primary_branch_id", "member_type")
 _GRAINS = {"branch_type": _DIMENSIONS, "branch": _DIMENSIONS[:1], "all": ()}
-_ROLLUP_MEDIANS = {"tenure_years": "median_tenure_years", "avg_balance_trend": "median_balance_trend"}
+_MEDIANS = {"tenure_years": "median_tenure_years", "avg_balance_trend": "median_balance_trend"}
 
 
 def product_affinity(accounts: DataFrame, members: DataFrame) -> DataFrame:
@@ -57,16 +57,18 @@ def branch_rollup(features: DataFrame, members: DataFrame) -> DataFrame:
         F.avg(F.col("has_direct_deposit").cast("int")).alias("direct_deposit_share"),
         F.avg("product_count").alias("mean_product_count"),
     )
-    values = ranks.stack_columns(grouped, _ROLLUP_MEDIANS, keep=["group"])
+    values = ranks.stack_columns(grouped, _MEDIANS, keep=["group"])
     medians = (
         ranks.aggregate_with_median(values, ["group", "feature"], largest_group=member_count)
         .groupBy("group")
-        .agg(*[_of_feature(name, "median").alias(label) for name, label in _ROLLUP_MEDIANS.items()])
+        .agg(*[_of_feature(name, "median").alias(label) for name, label in _MEDIANS.items()])
     )
     return join_null_safe(totals, medians, ["group"], "left").select("group.*", "*").drop("group")
 
 
-def feature_percentiles(features: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+def feature_percentiles(
+    features: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES
+) -> DataFrame:
     """Per member and column, the share of the members' known values that are at most this one."""
     values = ranks.stack_columns(features, columns, keep=["member_id"])
     shares = ranks.ranked_values(values, ["feature"]).select(

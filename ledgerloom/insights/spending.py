@@ -20,7 +20,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def monthly_cash_flow(transactions: DataFrame, members: DataFrame) -> DataFrame:
-    """Money in and out per active member and month, leaving out transfers between own accounts.
+    """Money in and out per active member and month, leaving out internal transfers.
 
     Idle months between a member's first and last appear with zeros, so ``net_change`` always
     compares two calendar months in a row.
@@ -105,8 +105,8 @@ def top_spend_categories(transactions: DataFrame, members: DataFrame, top: int =
 
 def trailing_swipe_activity(transactions: DataFrame, members: DataFrame) -> DataFrame:
     """Each real member's swipes, with the card use in the 30 days up to each and the 30 before."""
-    swipes = transactions.where(is_unreversed() & is_debit_swipe() & F.isnotnull("transaction_date"))
-    swipes = swipes.select("transaction_id", "member_id", "transaction_date", "amount")
+    swipes = transactions.where(is_unreversed() & is_debit_swipe())
+    swipes = swipes.select("transaction_id", "member_id", "transaction_date", "amount").dropna()
     swipes, swipe_count = materialize_counted(of_real_members(swipes, members))
 
     # A swipe that is exactly one period old still belongs to that period.

@@ -1,4 +1,4 @@
-"""The ledger's change feed: typing it, judging each change, and merging it into a stored ledger."""
+"""The ledger's change feed: typing it, rejecting bad changes, and merging the rest."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

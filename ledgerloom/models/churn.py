@@ -16,7 +16,8 @@ TRAIN, HOLDOUT, UNLABELLED = "train", "holdout", "unlabelled"
 
 def with_churn_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``churned``, and ``member_set``: ``train``, ``holdout`` or ``unlabelled``."""
-    member_set = F.when(F.isnull("churned"), UNLABELLED).when(is_holdout(), HOLDOUT).otherwise(TRAIN)
+    is_unknown = F.isnull("churned")
+    member_set = F.when(is_unknown, UNLABELLED).when(is_holdout(), HOLDOUT).otherwise(TRAIN)
     labelled = features.join(labels.select("member_id", "churned"), "member_id", "left")
     return materialize(labelled.withColumn("member_set", member_set))
 

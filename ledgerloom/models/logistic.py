@@ -1,4 +1,4 @@
-"""Logistic regression on scaled columns, and the split and report that it is judged by."""
+"""Logistic regression on scaled columns, with a holdout and a lift report to measure it by."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ _WEIGHT_PLACES = 6
 
 
 def is_holdout() -> Column:
-    """Whether a member is among those who are never learnt from, so as to judge the models."""
+    """Whether a member is among those who are never learnt from, so as to test the models."""
     return F.col("member_id") % HOLDOUT_ONE_IN == 0
 
 
@@ -47,7 +47,8 @@ class LogisticModel:
             return cls(scaling, row_count, base_rate)
 
         estimator = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-8)
-        fitted = estimator.fit(rows.select(scaling.vector(), F.col(label).cast("int").alias("label")))
+        examples = rows.select(scaling.vector(), F.col(label).cast("int").alias("label"))
+        fitted = estimator.fit(examples)
         terms = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
         intercept, *weights = (round(term, _WEIGHT_PLACES) for term in terms)
         return cls(scaling, row_count, base_rate, intercept, weights)
@@ -63,7 +64,7 @@ class LogisticModel:
     def terms(self) -> dict[str, float | None]:
         """The weight of each column and of the ``intercept``."""
         weights = self.weights or [None] * len(self.scaling.columns)
-        return {**dict(zip(self.scaling.columns, weights, strict=True)), "intercept": self.intercept}
+        return dict(zip(self.scaling.columns, weights, strict=True), intercept=self.intercept)
 
 
 def lift_by_decile(scored: DataFrame, score: str, label: str) -> DataFrame:

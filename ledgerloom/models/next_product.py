@@ -45,7 +45,7 @@ class NextProductModel:
         return cls(dict(zip(_OPENED, concurrently(lessons.sparkSession, fits), strict=True)))
 
     def best_offer(self) -> Column:
-        """The likeliest ``account_type_code``, its ``probability``, and if it is ``already_held``."""
+        """The likeliest ``account_type_code``, its ``probability``, and whether it ``is_new``."""
         offers = [
             F.struct(
                 model.probability().alias("probability"),
@@ -80,12 +80,12 @@ def backtest_suggestions(pulls: Pulls, sources: Sources, as_of: datetime) -> Dat
     """
     lessons = past_lessons(pulls, sources, as_of)
     model = NextProductModel.fit(lessons.where(~is_holdout()))
-    opened = F.array_compact(F.array(*[F.when(F.col(name), code) for code, name in _OPENED.items()]))
+    opened = F.array(*[F.when(F.col(name), code) for code, name in _OPENED.items()])
     actual = F.col("account_type_code")
     return (
         lessons.where(is_holdout())
         .withColumn("offer", model.best_offer())
-        .withColumn("account_type_code", F.explode(opened))
+        .withColumn("account_type_code", F.explode(F.array_compact(opened)))
         .groupBy(actual)
         .agg(
             F.count("*").alias("openings"),
@@ -125,7 +125,9 @@ def profiles_now(sources: Sources, as_of: datetime) -> DataFrame:
     return _profiles(features, held, iso_date(instant(as_of)), sources.members)
 
 
-def _profiles(features: DataFrame, held: DataFrame, held_on: Column, members: DataFrame) -> DataFrame:
+def _profiles(
+    features: DataFrame, held: DataFrame, held_on: Column, members: DataFrame
+) -> DataFrame:
     holdings = held.groupBy("member_id", held_on.alias("feature_date")).agg(
         *_any_of_type(_HOLDS), F.sum("current_balance").alias("total_balance")
     )

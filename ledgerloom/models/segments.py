@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.features.table import FEATURES
@@ -43,15 +43,15 @@ class SegmentModel:
         if features.isEmpty():
             return cls(scaling, [], [])
         points = features.select("member_id", F.array(*scaling.values()).alias("point"))
-        found = _divide(points, _best_centres(features.select(scaling.vector()), segments))
-        while len(found) < segments:
+        centres, means = _divide(points, _best_centres(features.select(scaling.vector()), segments))
+        while len(centres) < segments:
             # K-means left a segment empty, so the worst-served point starts one of its own.
-            centres = [segment.centre for segment in found]
-            worst = points.select(F.max(F.struct(_nearest(centres)["distance"], "point"))).first()[0]
-            if worst[0] == 0:
+            worst = F.max(F.struct(_nearest(centres)["distance"], "point"))
+            distance, point = points.select(worst).first()[0]
+            if distance == 0:
                 break
-            found = _divide(points, [*centres, worst.point])
-        return cls(scaling, [segment.centre for segment in found], [segment.mean for segment in found])
+            centres, means = _divide(points, [*centres, point])
+        return cls(scaling, centres, means)
 
     def assign(self, features: DataFrame) -> DataFrame:
         """Each member's ``segment``, from 1, and the ``distance`` to that segment's mean."""
@@ -68,20 +68,20 @@ class SegmentModel:
 
 def _best_centres(vectors: DataFrame, segments: int) -> list[Point]:
     vectors = materialize(vectors)
-    estimators = [
-        KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS) for seed in range(STARTS)
-    ]
-    fits = concurrently(vectors.sparkSession, [partial(start.fit, vectors) for start in estimators])
+    k_means = partial(KMeans, k=segments, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+    starts = [partial(k_means(seed=seed).fit, vectors) for seed in range(STARTS)]
+    fits = concurrently(vectors.sparkSession, starts)
     best = min(fits, key=lambda fitted: fitted.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _divide(points: DataFrame, centres: Sequence[Point]) -> list[Row]:
-    """The ``centre`` and ``mean`` of each segment that has members, by least ``member_id``."""
+def _divide(points: DataFrame, centres: Sequence[Point]) -> tuple[list[Point], list[Point]]:
+    """The centres and the means of the segments that have members, by least ``member_id``."""
     mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))])
     centre = F.get(_points(centres), _nearest(centres)["index"]).alias("centre")
     segments = points.groupBy(centre).agg(mean.alias("mean"), F.min("member_id").alias("first_id"))
-    return sorted(segments.collect(), key=lambda segment: segment.first_id)
+    found = sorted(segments.collect(), key=lambda segment: segment.first_id)
+    return [segment.centre for segment in found], [segment.mean for segment in found]
 
 
 def _points(points: Sequence[Point]) -> Column:

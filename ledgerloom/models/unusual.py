@@ -6,14 +6,14 @@ times less likely it is than the member's most usual, and the score is their sum
 start out as everybody's and become their own as rows add up, so new members raise no false alarms.
 
 Habits are counts and sums. That keeps learning to a few aggregations, and lets a row's own share be
-taken out again before it is judged.
+taken out again before it is scored.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.rules import CHANNELS, is_unreversed
-from ledgerloom.operators.keyed import join_null_safe, union_all
+from ledgerloom.operators.keyed import join_null_safe, look_up, union_all
 from ledgerloom.session import concurrently, materialize
 from ledgerloom.sources.tables import Sources, of_real_members
 
@@ -38,27 +38,18 @@ def score_transactions(sources: Sources) -> DataFrame:
 
     Logins add to a member's usual hours.
     """
-    amount, channel = F.col("amount"), F.col("channel_code")
-    ledger = sources.transactions.where(is_unreversed())
-    entries = ledger.dropna(subset=["member_id", "transaction_date", "amount"]).withColumns(
-        {
-            "kind": F.concat(
-                F.when(channel.isin(*CHANNELS), channel).otherwise("other"),
-                F.when(amount < 0, " debit").otherwise(" credit"),
-            ),
-            "band": _band("transaction_date"),
-            "size": F.log1p(F.abs(amount)),
-        }
-    )
-    learning = [lambda: materialize(_cells(entries, sources)), lambda: materialize(_visits(entries))]
+    entries = _describe(sources.transactions)
+    learning = [
+        lambda: materialize(of_real_members(_cells(entries, sources.logins), sources.members)),
+        lambda: materialize(of_real_members(_merchant_visits(entries), sources.members)),
+    ]
     cells, visits = concurrently(entries.sparkSession, learning)
 
     surprises = {reason: F.col(f"{reason}_surprise") for reason in REASONS}
     greatest = F.greatest(*surprises.values())
     main_reason = F.coalesce(*[F.when(surprises[name] == greatest, name) for name in REASONS])
-    new_merchants = _new_merchants(of_real_members(visits, sources.members))
     return (
-        entries.join(new_merchants, "transaction_id", "left")
+        entries.join(_only_visits(visits), "transaction_id", "left")
         .transform(join_null_safe, _habits(cells), _CELL, "inner")
         .withColumn("amount_surprise", _amount_surprise())
         .withColumn("merchant_surprise", F.zeroifnull("merchant_surprise"))
@@ -73,78 +64,78 @@ def score_transactions(sources: Sources) -> DataFrame:
     )
 
 
+def _describe(transactions: DataFrame) -> DataFrame:
+    """Add the ``kind`` (channel and direction), the ``band`` of hours and the log ``size``."""
+    amount, channel = F.col("amount"), F.col("channel_code")
+    known_channel = F.when(channel.isin(*CHANNELS), channel).otherwise("other")
+    kind = F.concat(known_channel, F.when(amount < 0, " debit").otherwise(" credit"))
+    return (
+        transactions.where(is_unreversed())
+        .dropna(subset=["member_id", "transaction_date", "amount"])
+        .withColumns({"kind": kind, "band": _band("transaction_date")})
+        .withColumn("size", F.log1p(F.abs(amount)))
+    )
+
+
 def _band(at: str) -> Column:
     return F.floor(F.hour(at) / HOURS_PER_BAND)
 
 
-def _cells(entries: DataFrame, sources: Sources) -> DataFrame:
-    """Counts and sums per member, kind and band of hours: at most 102 rows for any member."""
-    logins = sources.logins.dropna().select(
-        "member_id", F.lit(_LOGIN).alias("kind"), _band("login_date").alias("band")
-    )
+def _cells(entries: DataFrame, logins: DataFrame) -> DataFrame:
+    """Counts and sums per member, kind and band: at most 102 rows for even the busiest member."""
+    logins = logins.dropna().withColumns({"kind": F.lit(_LOGIN), "band": _band("login_date")})
     size = F.col("size")
-    cells = (
-        union_all([entries.select(*_CELL, size), logins])
+    return (
+        union_all([entries.select(*_CELL, size), logins.select(*_CELL)])
         .groupBy(*_CELL)
         .agg(F.count("*").alias("rows"), F.sum(size).alias("sum"), F.sum(size**2).alias("squares"))
     )
-    return of_real_members(cells, sources.members)
 
 
-def _habits(cells: DataFrame) -> DataFrame:
-    """Per cell: its channel and hour surprises, and what its amounts are compared with."""
-    rows, is_entry = F.sum("rows"), F.col("kind") != _LOGIN
-    mean = F.sum("sum") / rows
-    # One row per kind and per band, so both are safe to broadcast.
+def _with_common_habits(cells: DataFrame) -> DataFrame:
+    """Add the shares of the cell's kind and band, and the kind's mean sizes, over all members."""
+    rows = F.sum("rows")
     kinds = cells.groupBy("kind").agg(
-        rows.alias("kind_share"),
-        mean.alias("common_mean"),
-        (F.sum("squares") / rows - mean**2).alias("common_variance"),
+        (rows / cells.where(F.col("kind") != _LOGIN).agg(rows).scalar()).alias("kind_share"),
+        (F.sum("sum") / rows).alias("common_mean"),
+        (F.sum("squares") / rows).alias("common_square"),
     )
-    bands = cells.groupBy("band").agg(rows.alias("band_share"))
-    member = Window.partitionBy("member_id")
-    same_kind, same_band = (Window.partitionBy("member_id", name) for name in ("kind", "band"))
+    bands = cells.groupBy("band").agg((rows / cells.agg(rows).scalar()).alias("band_share"))
+    # There are 17 kinds and 6 bands at most.
+    return cells.join(F.broadcast(kinds), "kind").join(F.broadcast(bands), "band")
 
-    def surprise(weight: Column) -> Column:
-        return F.ln(F.max(weight).over(member) / weight)
 
-    return (
-        cells.join(F.broadcast(kinds), "kind")
-        .join(F.broadcast(bands), "band")
-        .repartition("member_id")
-        .withColumns(
-            {
-                "kind_share": F.col("kind_share") / cells.where(is_entry).agg(rows).scalar(),
-                "band_share": F.col("band_share") / cells.agg(rows).scalar(),
-                "others": rows.over(same_kind) - 1,
-                "band_others": rows.over(same_band) - 1,
-                "kind_sum": F.sum("sum").over(same_kind),
-                "kind_squares": F.sum("squares").over(same_kind),
-            }
-        )
-        .withColumns(
-            {
-                "channel_surprise": surprise(
-                    F.when(is_entry, F.col("others") + PRIOR_ROWS * F.col("kind_share"))
-                ),
-                "hour_surprise": surprise(F.col("band_others") + PRIOR_ROWS * F.col("band_share")),
-            }
-        )
-        .where(is_entry)
-    )
+def _habits(cells: DataFrame) -> DataFrame:
+    """Per cell: its channel and hour surprises, and the sums that its amounts are compared with."""
+    same_kind, same_band = (Window.partitionBy("member_id", name) for name in ("kind", "band"))
+    own = {
+        "others_of_kind": F.sum("rows").over(same_kind) - 1,
+        "others_in_band": F.sum("rows").over(same_band) - 1,
+        "kind_sum": F.sum("sum").over(same_kind),
+        "kind_squares": F.sum("squares").over(same_kind),
+    }
+    is_entry = F.col("kind") != _LOGIN
+    kind_weight = F.when(is_entry, F.col("others_of_kind") + PRIOR_ROWS * F.col("kind_share"))
+    band_weight = F.col("others_in_band") + PRIOR_ROWS * F.col("band_share")
+    surprises = {
+        name: F.ln(F.max(weight).over(Window.partitionBy("member_id")) / weight)
+        for name, weight in (("channel_surprise", kind_weight), ("hour_surprise", band_weight))
+    }
+    # One shuffle serves all three windows.
+    by_member = _with_common_habits(cells).repartition("member_id")
+    return by_member.withColumns(own).withColumns(surprises).where(is_entry)
 
 
 def _amount_surprise() -> Column:
     """How far the row's size lies from the member's other ones of the same kind."""
-    size, common_mean, rows = F.col("size"), F.col("common_mean"), F.col("others") + PRIOR_ROWS
-    mean = (F.col("kind_sum") - size + PRIOR_ROWS * common_mean) / rows
-    common_square = F.col("common_variance") + common_mean**2
-    mean_square = (F.col("kind_squares") - size**2 + PRIOR_ROWS * common_square) / rows
-    variance = F.greatest(mean_square - mean**2, F.lit(SMALLEST_VARIANCE))
-    return (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((size - mean) ** 2 / variance / DEGREES_OF_FREEDOM)
+    size, others = F.col("size"), F.col("others_of_kind")
+    mean = _blend(F.col("kind_sum") - size, others, F.col("common_mean"))
+    square = _blend(F.col("kind_squares") - size**2, others, F.col("common_square"))
+    distance = (size - mean) ** 2 / F.greatest(square - mean**2, F.lit(SMALLEST_VARIANCE))
+    return (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance / DEGREES_OF_FREEDOM)
 
 
-def _visits(entries: DataFrame) -> DataFrame:
+def _merchant_visits(entries: DataFrame) -> DataFrame:
     return (
         entries.dropna(subset="merchant_name")
         .groupBy("member_id", "merchant_name")
@@ -153,13 +144,17 @@ def _visits(entries: DataFrame) -> DataFrame:
     )
 
 
-def _new_merchants(visits: DataFrame) -> DataFrame:
+def _only_visits(visits: DataFrame) -> DataFrame:
     """A member's only visits to a merchant, which surprise the more, the fewer such there are."""
-    is_only_visit = F.col("visits") == 1
-    only_visits, all_visits = F.count_if(is_only_visit), F.sum("visits")
-    habits = visits.groupBy("member_id").agg(only_visits.alias("only"), all_visits.alias("all"))
-    common_share = visits.agg(only_visits / all_visits).scalar()
-    share = (F.col("only") - 1 + PRIOR_ROWS * common_share) / (F.col("all") - 1 + PRIOR_ROWS)
-    return join_null_safe(visits.where(is_only_visit), habits, ["member_id"], "inner").select(
-        "transaction_id", (0 - F.ln(share)).alias("merchant_surprise")
+    is_only = F.col("visits") == 1
+    only, every = F.count_if(is_only), F.sum("visits")
+    habits = visits.groupBy("member_id").agg(only.alias("only"), every.alias("every"))
+    share = _blend(F.col("only") - 1, F.col("every") - 1, visits.agg(only / every).scalar())
+    return look_up(visits.where(is_only), habits, ["member_id"]).select(
+        "transaction_id", F.ln(1 / share).alias("merchant_surprise")
     )
+
+
+def _blend(own_sum: Column, own_rows: Column, common_mean: Column) -> Column:
+    """A member's mean, drawn towards everybody's while the member has few rows."""
+    return (own_sum + PRIOR_ROWS * common_mean) / (own_rows + PRIOR_ROWS)

@@ -20,18 +20,23 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join of any kind in which a null key matches a null key."""
+    """An inner or left join of any kind in which null matches null. See also ``look_up``."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join a table with one row per key, such that a busy key's rows can be split.
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], keys_repeat: bool = True
+) -> DataFrame:
+    """Left join a table with one row per key, such that a busy key's ``rows`` can be split.
 
     Spark splits a skewed join partition only if it shuffled both sides for that very join, and an
-    aggregate by the join's keys needs no such shuffle. Comparing null-safely gives it one.
+    aggregate by the join's keys needs no such shuffle. Comparing null-safely gives it one. Where no
+    ``keys_repeat`` in ``rows``, there is nothing to split and that shuffle is saved.
     """
+    if not keys_repeat:
+        return rows.join(table, list(keys), "left")
     return join_null_safe(rows, table.dropna(subset=list(keys)), keys, "left")
 
 

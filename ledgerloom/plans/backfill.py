@@ -19,7 +19,11 @@ log = logging.getLogger(__name__)
 
 
 def backfill_nights(
-    sources: Sources, store: FeatureStore, first: date, last: date, options: FeatureOptions = CLASSIC
+    sources: Sources,
+    store: FeatureStore,
+    first: date,
+    last: date,
+    options: FeatureOptions = CLASSIC,
 ) -> list[Snapshot]:
     """Publish every night from ``first`` to ``last``, replacing only those dates.
 

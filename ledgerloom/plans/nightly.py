@@ -147,8 +147,8 @@ def _publish(
         [snapshot] = store.publish(features)
         return snapshot, validate(store.read(snapshot.feature_date))
     validation = validate(features)
-    if not validation.passed:
-        raise InvalidFeaturesError(f"Not published; failed {', '.join(validation.failed_checks())}.")
+    if failed := validation.failed_checks():
+        raise InvalidFeaturesError(f"Not published, because {', '.join(failed)} failed.")
     [snapshot] = store.publish(features)
     return snapshot, validation
 

@@ -57,8 +57,8 @@ def nightly_snapshot_series(
 
 def archive_feature_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole store after every archived night was rebuilt into it."""
-    store = _new_store(spark)
-    backfill.backfill_from_archive(read_pulls(spark, data_dir), read_sources(spark, data_dir), store)
+    store, pulls = _new_store(spark), read_pulls(spark, data_dir)
+    backfill.backfill_from_archive(pulls, read_sources(spark, data_dir), store)
     return store.read_all()
 
 

@@ -25,52 +25,59 @@ PATTERNS = {"direct_deposit": rules.DIRECT_DEPOSIT_TERMS, "nsf": rules.NSF_TERMS
 
 def broken_links(sources: Sources) -> DataFrame:
     """Per link between tables: how many rows were checked, how many lead nowhere, and the first."""
-    members, accounts, ledger = sources.members, sources.accounts, sources.transactions
-    member_ids, account_ids = members.select("member_id"), accounts.select("account_id")
-    entries = ledger.withColumn("row_id", F.col("transaction_id"))
-    reversals = entries.dropna(subset="reversal_transaction_id")
-    transfers = entries.where("is_internal_transfer")
-
-    owners = accounts.select("account_id", F.col("member_id").alias("owner_id")).dropna()
-    attributed = _per_key(entries, "account_id", "member_id").dropna().join(owners, "account_id")
-    return union_all(
-        [
-            _dangling(
-                "account_member",
-                _per_key(accounts.withColumn("row_id", F.col("account_id")), "member_id"),
-                member_ids,
-            ),
-            _dangling("txn_member", _per_key(entries, "member_id"), member_ids),
-            _dangling("txn_account", _per_key(entries, "account_id"), account_ids),
-            _rule_line("txn_owner", attributed, F.col("member_id") != F.col("owner_id")),
-            _dangling(
-                "reversal_target",
-                _per_key(reversals, "reversal_transaction_id"),
-                ledger.select("transaction_id"),
-            ),
-            _dangling("transfer_account", _per_key(transfers, "related_account_id"), account_ids),
-        ]
-    )
+    member_ids = sources.members.select("member_id")
+    owners = sources.accounts.select("account_id", F.col("member_id").alias("owner_id"))
+    ledger = sources.transactions
+
+    accounts = _per_key(sources.accounts, "account_id", "member_id")
+    entries = _per_key(ledger, "transaction_id", "account_id", "member_id")
+    entries = _follow(_follow(entries, "account_id", owners), "member_id", member_ids)
+    undone, related = "reversal_transaction_id", "related_account_id"
+    reversals = _per_key(ledger.dropna(subset=undone), "transaction_id", undone)
+    transfers = _per_key(ledger.where("is_internal_transfer"), "transaction_id", related)
+    reports = [
+        _lines(_follow(accounts, "member_id", member_ids), account_member=_dangles("member_id")),
+        _lines(
+            entries,
+            txn_member=_dangles("member_id"),
+            txn_account=_dangles("account_id"),
+            txn_owner=F.col("member_id") != F.col("owner_id"),
+        ),
+        _lines(
+            _follow(reversals, undone, ledger.select("transaction_id")),
+            reversal_target=_dangles(undone),
+        ),
+        _lines(_follow(transfers, related, owners), transfer_account=_dangles(related)),
+    ]
+    return union_all(reports)
 
 
-def _per_key(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("rows"), F.min("row_id").alias("first_id"))
+def _per_key(rows: DataFrame, row_id: str, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("rows"), F.min(row_id).alias("first_id"))
 
 
-def _dangling(rule_name: str, links: DataFrame, targets: DataFrame) -> DataFrame:
-    """The report line for links, in the first column, that are not among ``targets``."""
-    found = F.col(links.columns[0]) == F.col("target")
-    checked = links.join(targets.toDF("target"), found, "left")
-    return _rule_line(rule_name, checked, F.isnull("target"))
+def _follow(rows: DataFrame, link: str, targets: DataFrame) -> DataFrame:
+    """Left join the target that the ``link`` column names by the targets' first column."""
+    targets = targets.withColumnRenamed(targets.columns[0], f"found_{link}")
+    return rows.join(targets, F.col(link) == F.col(f"found_{link}"), "left")
 
 
-def _rule_line(rule_name: str, checked: DataFrame, is_broken: Column) -> DataFrame:
-    return checked.agg(
-        F.lit(rule_name).alias("rule_name"),
-        F.zeroifnull(F.sum("rows")).alias("checked_count"),
-        F.zeroifnull(F.sum(F.when(is_broken, F.col("rows")))).alias("broken_count"),
-        F.min(F.when(is_broken, F.col("first_id"))).alias("first_broken_id"),
-    )
+def _dangles(link: str) -> Column:
+    return F.isnull(f"found_{link}")
+
+
+def _lines(counted: DataFrame, **is_broken: Column) -> DataFrame:
+    """A report line per named rule. A rule does not apply to the rows for which it is null."""
+    lines = [
+        F.struct(
+            F.lit(name).alias("rule_name"),
+            F.zeroifnull(F.sum(F.when(broken.isNotNull(), F.col("rows")))).alias("checked_count"),
+            F.zeroifnull(F.sum(F.when(broken, F.col("rows")))).alias("broken_count"),
+            F.min(F.when(broken, F.col("first_id"))).alias("first_broken_id"),
+        )
+        for name, broken in is_broken.items()
+    ]
+    return counted.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def reconcile_extracts(
@@ -141,7 +148,8 @@ def _first_run_from(column: str) -> Column:
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: exact counts of nulls and blanks, and an estimate of its variety."""
     return union_all(
-        _profile(rows).select(F.lit(name).alias("source_table"), "*") for name, rows in tables.items()
+        _profile(rows).select(F.lit(name).alias("source_table"), "*")
+        for name, rows in tables.items()
     )
 
 

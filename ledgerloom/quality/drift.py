@@ -1,11 +1,11 @@
-"""How far each feature's distribution has moved from the earliest snapshot's."""
+"""How far the features move: from snapshot to snapshot, or under other definitions."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.features.table import NUMERIC_FEATURES
+from ledgerloom.features.table import FEATURES, NUMERIC_FEATURES
 from ledgerloom.operators import ranks
 from ledgerloom.session import materialize
 
@@ -29,7 +29,9 @@ def feature_drift(snapshots: DataFrame, features: Sequence[str] = NUMERIC_FEATUR
     summaries = materialize(
         ranks.ranked_values(values, _DISTRIBUTION)
         .groupBy(*_DISTRIBUTION)
-        .agg(ranks.median_of_ranked().alias("median_value"), F.array_distinct(deciles).alias("cuts"))
+        .agg(
+            ranks.median_of_ranked().alias("median_value"), F.array_distinct(deciles).alias("cuts")
+        )
     )
 
     baseline_date = snapshots.agg(F.min("feature_date")).first()[0]
@@ -47,6 +49,32 @@ def feature_drift(snapshots: DataFrame, features: Sequence[str] = NUMERIC_FEATUR
     )
 
 
+def redefinition_impact(
+    old: DataFrame, new: DataFrame, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Per feature, for two tables of the same members: how many values differ, and the means.
+
+    Flags count as 0 and 1. A model whose inputs change has to be trained again before the switch.
+    """
+    before, after = F.col("old_value"), F.col("new_value")
+
+    def stacked(table: DataFrame, name: str) -> DataFrame:
+        return ranks.stack_columns(table, features, ["member_id"]).withColumnRenamed("value", name)
+
+    return (
+        stacked(old, "old_value")
+        .join(stacked(new, "new_value"), ["member_id", "feature"])
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("member_count"),
+            F.count_if(~before.eqNullSafe(after)).alias("changed_count"),
+            F.avg(before).alias("old_mean"),
+            F.avg(after).alias("new_mean"),
+            F.max(F.abs(after - before)).alias("largest_change"),
+        )
+    )
+
+
 def _shares_per_bin(values: DataFrame) -> DataFrame:
     """A value's bin is the number of ``cuts`` below it. Without values, the shares are null."""
     value = F.col("value")

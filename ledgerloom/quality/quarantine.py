@@ -19,8 +19,11 @@ class Quarantine:
         self.clean = DatedTable(spark, f"{root}/clean", "feature_date")
         self.failing = DatedTable(spark, f"{root}/quarantine", "feature_date")
 
-    def sort_out(self, snapshots: DataFrame, checks: Sequence[Check] = FEATURE_CHECKS) -> None:
-        """Put every row in exactly one of the tables, replacing these dates in both."""
+    def sort_out(self, snapshots: DataFrame, checks: Sequence[Check] = FEATURE_CHECKS) -> DataFrame:
+        """Put every row in exactly one of the tables, replacing these dates in both.
+
+        Returns what the quarantine then holds for these dates.
+        """
         marked = materialize(with_violations(snapshots, checks, by=["feature_date"]))
         dates, is_clean = rows_per_date(marked), F.size("violations") == 0
         writes = [
@@ -28,3 +31,4 @@ class Quarantine:
             lambda: self.failing.replace(marked.where(~is_clean), dates),
         ]
         concurrently(self._spark, writes)
+        return self.failing.read(list(dates)) if dates else marked

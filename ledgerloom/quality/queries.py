@@ -1,16 +1,18 @@
 """Quality queries over a folder of source tables."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.features.queries import archived_snapshots, member_features
+from ledgerloom.features.table import CLASSIC, CORRECTED, features_from_sources
 from ledgerloom.functions.clock import DEFAULT_AS_OF, LONG_LOOKBACK_DAYS
 from ledgerloom.quality import audits, drift
 from ledgerloom.quality.checks import check_report
 from ledgerloom.quality.quarantine import Quarantine
-from ledgerloom.session import new_workspace
+from ledgerloom.session import concurrently, new_workspace
 from ledgerloom.sources.extracts import transaction_extract
 from ledgerloom.sources.tables import read_sources, read_table, read_tables
 
@@ -29,9 +31,9 @@ def validate_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each check that a rebuilt feature row breaks, read back from the quarantine it was put in."""
-    sorted_rows = Quarantine(spark, new_workspace(spark, "sorted-features"))
-    sorted_rows.sort_out(archived_snapshots(spark, data_dir))
-    reasons = sorted_rows.failing.read().select("*", F.inline("violations"))
+    quarantine = Quarantine(spark, new_workspace(spark, "sorted-features"))
+    failing = quarantine.sort_out(archived_snapshots(spark, data_dir))
+    reasons = failing.select("*", F.inline("violations"))
     return reasons.select("row_id", "check_name", "feature_date", "member_id", "bad_value")
 
 
@@ -40,6 +42,15 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_drift(archived_snapshots(spark, data_dir))
 
 
+def feature_correction_impact(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """What switching from the classic to the corrected definitions would do to each feature."""
+    build = partial(features_from_sources, read_sources(spark, data_dir), as_of)
+    classic, corrected = concurrently(spark, [lambda: build(CLASSIC), lambda: build(CORRECTED)])
+    return drift.redefinition_impact(classic, corrected)
+
+
 def source_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broken links among members, accounts and transactions, by kind."""
     return audits.broken_links(read_sources(spark, data_dir, with_logins=False))

@@ -1,4 +1,4 @@
-WITH judged (rule_name, id, is_sound) AS (
+WITH checked (rule_name, id, is_sound) AS (
     SELECT 'account_member', account_id, member_id IN (SELECT member_id FROM members) FROM accounts
     UNION ALL
     SELECT 'txn_member', transaction_id, member_id IN (SELECT member_id FROM members) FROM txns
@@ -22,5 +22,5 @@ SELECT rule_name, count(id) AS checked_count,
        min(id) FILTER (is_sound IS NOT TRUE) AS first_broken_id
 FROM (SELECT unnest(['account_member', 'txn_member', 'txn_account', 'txn_owner',
                      'reversal_target', 'transfer_account']) AS rule_name)
-LEFT JOIN judged USING (rule_name)
+LEFT JOIN checked USING (rule_name)
 GROUP BY ALL

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from threading import Lock
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +80,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="ledgerloom-")
-        if in_use is None:
+        if in_use is None or urlparse(folder).path.strip("./") not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -1,6 +1,6 @@
 """A Parquet table that is replaced one date at a time."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +26,17 @@ class DatedTable:
         newest = {day: write.folder for write in writes for day in dates.get(write.folder, ())}
         return {day: f"{newest[day]}/{_PARTITION}={day}" for day in sorted(newest)}
 
-    def replace(self, rows: DataFrame, dates: Iterable[str] = ()) -> None:
-        """Replace the dates that occur in ``rows``, all at once, and empty any further ``dates``."""
+    def obsolete(self) -> list[str]:
+        """The folders of writes that failed or whose dates have all been replaced."""
+        return self._writes.all_but(path.rsplit("/", 1)[0] for path in self.locations().values())
+
+    def replace(self, rows: DataFrame, dates: Collection[str]) -> None:
+        """Replace the ``dates``, which include those of all rows, at once. One may end up empty."""
         with self._writes.new("snapshots") as write:
             dated = rows.withColumn(_PARTITION, F.col(self._date_column))
+            if len(dates) > 1:
+                # Otherwise every task would write a small file for every date.
+                dated = dated.hint("rebalance", _PARTITION)
             dated.write.partitionBy(_PARTITION).parquet(write.folder)
             written = self._dates_by_folder(write.folder).get(write.folder, ())
             for day in set(dates).difference(written):

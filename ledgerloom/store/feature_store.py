@@ -61,7 +61,7 @@ class FeatureStore:
         if not counts:
             raise EmptySnapshotError("Refusing to publish a feature table without rows.")
         self._require_stored_types(features)
-        self._table.replace(features)
+        self._table.replace(features, counts)
 
         locations, columns = self._table.locations(), feature_columns(features)
         for day, rows in counts.items():
@@ -80,6 +80,10 @@ class FeatureStore:
         """Each stored date's Parquet folder, for readers other than Spark."""
         return self._table.locations()
 
+    def obsolete(self) -> list[str]:
+        """The folders that nothing is served from any more."""
+        return self._table.obsolete()
+
     def read(self, version: str | date = LATEST) -> DataFrame:
         """One snapshot: ``latest``, or a date, also as ``YYYY-MM-DD`` or ``YYYYMMDD``."""
         return self._table.read(self.dates()[-1:] if version == LATEST else [_iso_date(version)])

@@ -2,12 +2,12 @@
 
 Every write goes to a new folder, which is marked complete at the end; readers ignore unmarked
 folders. A job that stops halfway therefore leaves its table as it was and can simply be run again.
-Nothing is overwritten or deleted: folders that later writes have replaced are left to the storage's
-retention rules.
+Nothing is overwritten or deleted, so a reader is never cut off either. Each table can list its
+``obsolete`` folders for whatever job looks after retention.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -49,6 +49,11 @@ class WriteFolders:
             raise FileNotFoundError(f"Nothing complete is stored in {self._root}.")
         return writes[-1]
 
+    def all_but(self, in_use: Iterable[str]) -> list[str]:
+        """The other folders, complete or not. Ask while no job is writing."""
+        names = [path[-1] for path in find_paths(self._spark, f"{self._root}/[0-9]*-*-*")]
+        return sorted({f"{self._root}/{name}" for name in names}.difference(in_use))
+
     @contextmanager
     def new(self, label: str) -> Iterator[Write]:
         """An unused folder to write to. It counts once the block has ended without an error."""

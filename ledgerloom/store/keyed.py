@@ -86,6 +86,10 @@ class KeyedTable:
             current = self._untouched(current, changes.select(self._keys)).unionByName(newest)
         return current.where(~F.col(DELETED)).drop(DELETED, _WRITE)
 
+    def obsolete(self) -> list[str]:
+        """The folders of writes that failed or came before the last full copy."""
+        return self._writes.all_but(write.folder for write in self._current_writes())
+
     def _untouched(self, rows: DataFrame, changed_keys: DataFrame) -> DataFrame:
         """Changes mostly concern recent ids, so the rows below all of them skip the shuffle."""
         key = F.col(self._keys[0])

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import time_slot
+from ledgerloom.operators.keyed import join_null_safe
 from ledgerloom.sources.tables import distinct_dates
 from ledgerloom.store.landing import LandingTable
 
@@ -36,7 +37,7 @@ class Touched:
         near = F.explode(F.sequence(F.col("_slot") - slots_before, F.col("_slot") + 1))
         wanted = self.slots.withColumn("_slot", near).distinct()
         slotted = events.withColumn("_slot", time_slot(F.col(at), self.reach))
-        return slotted.join(wanted, wanted.columns, "left_semi").select(*events.columns)
+        return join_null_safe(slotted, wanted, wanted.columns, "left_semi").drop("_slot")
 
     def weeks(self) -> set[date]:
         """The Mondays of all weeks that a touched slot or one next to it can lie in."""

@@ -65,9 +65,10 @@ class ActivityFeatures(StreamJob):
             .where(reduce(or_, counters.values()))
             .select("member_id", *[rule.alias(name) for name, rule in counters.items()])
         )
-        login_events = logins.where(activity.LOGIN_PERIOD.holds(F.col("login_date"), as_of))
+        is_recent = activity.LOGIN_PERIOD.holds(F.col("login_date"), as_of)
+        login_events = logins.where(is_recent).select("member_id", F.lit(True).alias("logins"))
         features = (
-            union_all([ledger_events, login_events.select("member_id", F.lit(True).alias("logins"))])
+            union_all([ledger_events, login_events])
             .groupBy("member_id")
             .agg(*[F.count_if(name).alias(name) for name in (*counters, "logins")])
             .select("member_id", *activity.features_from_counters(*EVENT_FEATURES))

@@ -29,7 +29,7 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
-    """Ten times as many, which is enough to judge a model on held-out members."""
+    """Ten times as many, which is enough to measure a model on held-out members."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

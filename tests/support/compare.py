@@ -40,8 +40,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if actual:
         assert list(actual[0]) == list(expected[0]), f"{list(actual[0])} != {list(expected[0])}"
-    in_order = [sorted(rows, key=lambda row: _sort_key(row.values())) for rows in (actual, expected)]
-    for row, wanted in zip(*in_order, strict=True):
+    both = [sorted(rows, key=lambda row: _sort_key(row.values())) for rows in (actual, expected)]
+    for row, wanted in zip(*both, strict=True):
         assert all(map(_is_same, row.values(), wanted.values())), f"{row} instead of {wanted}"
 
 

@@ -9,8 +9,8 @@ from ledgerloom.session import build_session
 
 def local_session(scratch: Path) -> SparkSession:
     """A session that leaves its files in ``scratch``."""
-    # Tests run many short queries, on which the JVM's optimizing compiler costs more than it saves.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    # The tests compile thousands of plans in one JVM, which would fill its default code cache.
+    java_options = "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "shared"),

@@ -48,7 +48,7 @@ def test_counts_and_percentages(faulty):
     ]
 
 
-def test_groups_are_judged_apart(rows):
+def test_groups_are_checked_apart(rows):
     verdicts = set(tuples_of(check_report(rows, by=["feature_date"]), "feature_date", *VERDICT))
     assert verdicts == {("2024-01-30", 5, 5, True), ("2024-01-31", 1, 5, False)}
 

@@ -19,7 +19,8 @@ def tables(request) -> str:
 
 
 def test_approximate_fills_lie_in_the_middle(spark, tables):
-    filled = {row["member_id"]: row for row in rows_of(member_features_approx_median(spark, tables))}
+    features = member_features_approx_median(spark, tables)
+    filled = {row["member_id"]: row for row in rows_of(features)}
     unfilled = run_sql(load_sql("unfilled_tonight"), tables)
     assert len(filled) == len(unfilled)
     for name in NUMERIC_FEATURES:
@@ -56,7 +57,8 @@ def test_column_profile(spark, tables):
     for table, column, *counts, estimate in map(dict.values, profile):
         [exact] = run_sql(
             f"SELECT count(*), count(*) - count({column}), "
-            f"count(*) FILTER (trim({column}::TEXT, ' ') = ''), count(DISTINCT {column}) FROM {table}",
+            f"count(*) FILTER (trim({column}::TEXT, ' ') = ''), "
+            f"count(DISTINCT {column}) FROM {table}",
             tables,
         )
         *exact_counts, distinct = exact.values()

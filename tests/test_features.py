@@ -50,8 +50,8 @@ def test_extracts_may_hold_text_for_values(sources):
         names = [name for name in extract.columns if not name.endswith("_id")]
         return extract.withColumns({name: F.col(name).cast("string") for name in names})
 
-    extracts = map(as_text, take_extracts(sources, DEFAULT_AS_OF))
-    features = features_from_extracts(*extracts, as_of=DEFAULT_AS_OF, logins=as_text(sources.logins))
+    *extracts, logins = map(as_text, [*take_extracts(sources, DEFAULT_AS_OF), sources.logins])
+    features = features_from_extracts(*extracts, as_of=DEFAULT_AS_OF, logins=logins)
     assert_features(features, WORKED_OUT)
 
 
@@ -106,12 +106,13 @@ def test_a_night_does_not_depend_on_the_nights_built_with_it(spark, odd_dir):
 
 
 def test_classification(spark):
-    deposit, nsf, whole_word, swipe = "is_direct_deposit is_nsf is_nsf_whole_word is_debit_swipe".split()
+    flags = ("is_direct_deposit", "is_nsf", "is_nsf_whole_word", "is_debit_swipe")
+    deposit, nsf, whole_word, swipe = flags
     cases = [
         ("ACH", 1, None, {deposit}),
         ("ACH", 0, "Payroll", set()),
         ("ach", 1, "Refund", set()),
-        (None, 1, "direct  deposit", {deposit}),
+        (None, 1, "direct\u00a0 deposit", {deposit}),
         ("POS", -1, "Overdraft\nfee", {swipe, nsf, whole_word}),
         ("POS ", -1, None, set()),
         ("POS", None, "(nsf)", {nsf, whole_word}),
@@ -123,7 +124,7 @@ def test_classification(spark):
     rows = records("transaction_id channel_code amount description", *numbered)
     flagged = sorted(classify_transactions(table(spark, "txns", rows)).collect())
     for row, (*_, expected) in zip(flagged, cases, strict=True):
-        assert row[1:] == tuple(flag in expected for flag in (deposit, nsf, whole_word, swipe))
+        assert row[1:] == tuple(flag in expected for flag in flags)
 
 
 def test_every_nsf_term_has_the_letter_that_is_looked_for_first():

@@ -42,7 +42,9 @@ def events(spark):
 
 def test_running_totals_and_previous_values(events, at_any_size):
     value = F.col("value")
-    walked = with_running(events, ["key"], ["at", "id"], totals={"sum": value}, previous={"last": value})
+    walked = with_running(
+        events, ["key"], ["at", "id"], totals={"sum": value}, previous={"last": value}
+    )
 
     expected = []
     for own in EVENTS:
@@ -73,8 +75,12 @@ def test_count_up_to(spark, size):
 def test_medians(events, at_any_size):
     values = ranks.stack_columns(events, ["value"], keep=["key"])
     found = ranks.aggregate_with_median(values, ["key"], largest_group=len(EVENTS))
-    known = {e.key: [o.value for o in EVENTS if o.key == e.key and o.value is not None] for e in EVENTS}
-    assert dict(found.collect()) == {key: median(v) if v else None for key, v in known.items()}
+
+    def middle(key):
+        known = [event.value for event in EVENTS if event.key == key and event.value is not None]
+        return median(known) if known else None
+
+    assert dict(found.collect()) == {event.key: middle(event.key) for event in EVENTS}
 
 
 def test_trailing_totals(events, at_any_size):
@@ -97,7 +103,9 @@ def test_trailing_totals(events, at_any_size):
 def test_latest_event(spark, events, at_any_size):
     others = draw_events(seed=2, count=80)
     seen = spark.createDataFrame(others, SCHEMA).select("key", F.col("at").alias("seen_at"))
-    found = timeline.with_latest_event(events, seen, key="key", row_id="id", at="at", event_at="seen_at")
+    found = timeline.with_latest_event(
+        events, seen, key="key", row_id="id", at="at", event_at="seen_at"
+    )
 
     def latest(own):
         times = [e.at for e in others if e.key is not None and e.key == own.key and e.at <= own.at]
@@ -119,7 +127,8 @@ def test_latest_version_outlasts_missed_releases(spark, events):
     )
 
     def latest(own):
-        return max((v for key, since, v in versions if key == own.key and since <= own.at), default=None)
+        known = [version for key, since, version in versions if key == own.key and since <= own.at]
+        return known[-1] if known else None
 
     assert tuples_of(found, "id", "version") == [(own.id, latest(own)) for own in EVENTS]
 
@@ -128,5 +137,7 @@ def test_a_long_span_carries_its_session_past_those_inside_it(spark):
     minutes = [(0, 100), (10, 20), (130, 130), (161, 170)]
     spans = [(1, START + start * MINUTE, START + end * MINUTE) for start, end in minutes]
     spans = spark.createDataFrame(spans, ["key", "start", "end"])
-    merged = timeline.with_session_start(spans, "opened", key="key", start="start", end="end", gap=30 * MINUTE)
+    merged = timeline.with_session_start(
+        spans, "opened", key="key", start="start", end="end", gap=30 * MINUTE
+    )
     assert [opened.minute for _, opened in tuples_of(merged, "start", "opened")] == [0, 0, 0, 41]

@@ -30,6 +30,7 @@ def test_counts_ride_along(spark):
 
 def test_all_actions_finish_before_an_error_is_raised(spark):
     finished = []
+    actions = [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())]
     with pytest.raises(ZeroDivisionError):
-        session.concurrently(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
+        session.concurrently(spark, actions)
     assert finished == [3]

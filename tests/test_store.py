@@ -31,7 +31,7 @@ def store(spark, tmp_path):
 
 def test_a_rerun_replaces_its_date_and_a_backfill_is_not_latest(spark, store):
     store.publish(snapshot(spark, "2024-01-30"))
-    store.publish(snapshot(spark, "2024-01-31", members=3))
+    [replaced] = store.publish(snapshot(spark, "2024-01-31", members=3))
     store.publish(snapshot(spark, "2024-01-31", members=1, value=2.0))
     store.publish(snapshot(spark, "2024-01-29"))
 
@@ -40,6 +40,7 @@ def test_a_rerun_replaces_its_date_and_a_backfill_is_not_latest(spark, store):
         assert tuples_of(store.read(version)) == [(0, "2024-01-31", 2.0)]
     assert all("2024-01-30" in path for path in store.read("2024-01-30").inputFiles())
     assert store.read_all().count() == 5
+    assert store.obsolete() == [str(Path(replaced.location).parent)]
 
 
 def test_a_snapshot_is_plain_parquet_with_all_its_columns(spark, store):
@@ -117,6 +118,7 @@ def test_a_failed_update_stores_neither_rows_nor_progress(spark, tmp_path):
     with pytest.raises(SparkRuntimeException):
         table.upsert(failing_in_one_task(update, "id", "value"), step=2)
     assert (tuples_of(table.read()), table.progress) == ([(0, 1)], 1)
+    assert [folder.endswith("changes-2") for folder in table.obsolete()] == [True]
 
 
 def test_landing_table_takes_each_row_once(spark, tmp_path):

@@ -65,7 +65,8 @@ def test_shuffled_batches_with_a_crash_between(job, odd_rows, odd_dir, arrive, m
 
 def test_a_late_login_unites_two_sessions(arrive):
     query = queries.stream_login_sessions
-    assert arrive(query, logins=logins_at("05 10:00", "05 11:00", "05 11:30:00.000001")).count() == 3
+    too_far_apart = logins_at("05 10:00", "05 11:00", "05 11:30:00.000001")
+    assert arrive(query, logins=too_far_apart).count() == 3
     sessions = tuples_of(arrive(query, logins=logins_at("05 10:30", "05 10:30")))
     assert sessions[0] == (1, datetime(2024, 1, 5, 10), datetime(2024, 1, 5, 11), 4)
     assert len(sessions) == 2
@@ -100,7 +101,9 @@ def test_a_debit_finds_its_login_in_the_week_before_whenever_that_arrives(arrive
 def test_the_feed_lands_by_pull_date_and_rejects_keep_their_text(spark, odd_dir, tmp_path):
     job = FeedIngest(stream_table(spark, odd_dir, "txn_feed"), str(tmp_path))
     job.catch_up()
-    accepted = "SELECT * EXCLUDE (original, outcome) FROM ${typed_changes} WHERE outcome = 'accepted'"
+    accepted = """
+        SELECT * EXCLUDE (original, outcome) FROM ${typed_changes} WHERE outcome = 'accepted'
+    """
     rejected = "SELECT original.*, outcome FROM ${typed_changes} WHERE outcome <> 'accepted'"
     assert_matches_sql(job.landed.read(), expand_sql(accepted), odd_dir)
     assert_matches_sql(job.quarantine.read(), expand_sql(rejected), odd_dir)
