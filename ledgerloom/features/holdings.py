@@ -7,7 +7,7 @@ from ledgerloom.features.runs import Measure, Runs, Tally
 from ledgerloom.functions.clock import LOOKBACK_DAYS, Period, lookback, whole_days
 from ledgerloom.functions.money import positioned, total
 from ledgerloom.operators.keyed import look_up
-from ledgerloom.sources.tables import of_real_members
+from ledgerloom.sources.tables import real_member_ids
 
 DAYS_PER_YEAR = 365.25
 
@@ -30,8 +30,7 @@ def openings_from_ledger(ledger: DataFrame, members: DataFrame, runs: Runs) -> D
     The rows are reduced before they meet the members, so the ledger itself is never joined.
     """
     firsts = _first_values(runs, lookback(LOOKBACK_DAYS))
-    condensed = firsts.condense(ledger, "account_id", "member_id")
-    return _openings(firsts.finish(of_real_members(condensed, members), "account_id"))
+    return _openings(firsts.per_run(ledger, "account_id", only=real_member_ids(members)))
 
 
 def with_opening_balances(

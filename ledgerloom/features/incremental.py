@@ -13,6 +13,7 @@ from ledgerloom.features.activity import COUNTERS, LABELS
 from ledgerloom.functions import clock
 from ledgerloom.functions.rules import holds, is_unreversed
 from ledgerloom.ledger.feed import accepted_changes, type_changes
+from ledgerloom.operators.keyed import sift, union_all
 from ledgerloom.session import configure
 from ledgerloom.sources.tables import active_member_ids
 from ledgerloom.store.folders import Write, WriteFolders
@@ -78,7 +79,7 @@ class ActivityState:
             by_day = entries.withColumn("day", F.to_date("transaction_date"))
             by_day.sortWithinPartitions("day").write.parquet(f"{night.folder}/journal")
             tonight = _movements(self._journal([night]), as_of)
-            counters = reduce(DataFrame.unionByName, carried, tonight).groupBy("member_id")
+            counters = union_all([tonight, *carried]).groupBy("member_id")
             counters = counters.agg(*[F.sum(name).alias(name) for name in COUNTERS])
             counters.write.parquet(f"{night.folder}/counters")
 
@@ -98,7 +99,7 @@ def _as_entries(transactions: DataFrame) -> DataFrame:
 def _new_entries(feed: DataFrame, journal: DataFrame) -> DataFrame:
     """For each transaction with a change newer than the journal's: that one in, the old one out."""
     changes = _as_entries(accepted_changes(type_changes(feed)))
-    entered = journal.join(feed.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    entered = sift(journal, feed.select("transaction_id"), "left_semi")
     version, is_change = F.struct(*_ENTRY), F.isnull("sign")
     latest = (
         changes.unionByName(entered, allowMissingColumns=True)

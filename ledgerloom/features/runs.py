@@ -1,6 +1,6 @@
 """The instants that features are built for. One plan serves one night or many."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
@@ -89,47 +89,53 @@ class Tally:
     at: str
     measures: Mapping[str, Measure]
 
-    def per_run(self, events: DataFrame, key: str) -> DataFrame:
-        """The measures per run and key."""
-        prepare = self._values if self.runs.is_single else self.condense
-        return self.finish(prepare(events, key), key)
+    def per_run(self, events: DataFrame, key: str, only: DataFrame | None = None) -> DataFrame:
+        """The measures per key and run.
 
-    def condense(self, events: DataFrame, *keys: str) -> DataFrame:
-        """Combine a key's events that no run can tell apart: those between two edges of periods."""
-        runs, periods = self.runs.instants, {m.period for m in self.measures.values()} - {None}
-        edges = {edge for run in runs for period in periods for edge in period.edges(run)}
-        edges = sorted(edges | {run + TICK for run in runs if self.runs.exclude_future})
-        values = self._values(events, *keys)
-        combined = [m.combine(F.col(name)).alias(name) for name, m in self.measures.items()]
-        return (
-            with_count_up_to(values, "_stretch", instants(edges), F.col(self.at), len(edges))
-            .groupBy(*keys, "_stretch")
-            .agg(F.min(self.at).alias(self.at), *combined)
-        )
-
-    def finish(self, condensed: DataFrame, key: str) -> DataFrame:
-        """The measures per run and key from what ``condense`` left.
-
-        That is few rows even for the busiest key. So they can be brought together before each run
-        gets its copy, and the copies are added up without ever being shuffled.
+        Args:
+            only: Count just the events that match one of these rows in all its columns. Events are
+                condensed before they are joined to it.
         """
-        time, as_of = F.col(self.at), F.col("as_of")
+        keys = [key] if only is None else [key, *only.columns]
+        values = self._values(events, keys)
+        if only is not None:
+            values = self.condense(values, keys).join(only, only.columns, "left_semi")
         if not self.runs.is_single:
-            condensed = condensed.repartition(key)
-        copies = self.runs.assign(condensed)
+            # Even the busiest key is then few rows. Bringing those together before each run gets
+            # its copy means that the copies are added up without ever being shuffled.
+            values = self.condense(values, [key]).repartition(key)
+
+        time, as_of = F.col(self.at), F.col("as_of")
+        copies = self.runs.assign(values)
         if self.runs.exclude_future:
             copies = copies.where(time <= as_of)
-
         totals = []
         for name, measure in self.measures.items():
             counts = F.lit(True) if measure.period is None else measure.period.holds(time, as_of)
             totals.append(measure.combine(F.when(counts, F.col(name))).alias(name))
         return self.runs.aggregate(copies, key, *totals)
 
-    def _values(self, events: DataFrame, *keys: str) -> DataFrame:
+    def condense(self, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Combine a key's rows that no run can tell apart: those between two edges of periods."""
+        edges = self._edges()
+        combined = [each.combine(F.col(name)).alias(name) for name, each in self.measures.items()]
+        return (
+            with_count_up_to(values, "_stretch", instants(edges), F.col(self.at), len(edges))
+            .groupBy(*keys, "_stretch")
+            .agg(F.min(self.at).alias(self.at), *combined)
+        )
+
+    def _edges(self) -> list[datetime]:
+        """The instants at which what some run counts begins or ends."""
+        runs = self.runs.instants
+        periods = {measure.period for measure in self.measures.values()} - {None}
+        edges = {edge for run in runs for period in periods for edge in period.edges(run)}
+        return sorted(edges | {run + TICK for run in runs if self.runs.exclude_future})
+
+    def _values(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
         """A column per measure, for the events that may add to any."""
         time, measures = F.col(self.at), self.measures.values()
         in_reach = self.runs.can_see(time, *[measure.period for measure in measures])
-        adds = [self.runs.can_see(time, m.period) & m.value.isNotNull() for m in measures]
+        adds = [self.runs.can_see(time, each.period) & each.value.isNotNull() for each in measures]
         values = [measure.value.alias(name) for name, measure in self.measures.items()]
         return events.where(in_reach & reduce(or_, adds)).select(*keys, self.at, *values)

@@ -61,7 +61,7 @@ class StoredLedger:
     def load(self, transactions: DataFrame) -> None:
         """Store the first, full copy. Does nothing if there already is one."""
         if not self.transactions.exists:
-            self.transactions.upsert(transactions.withColumn("change_id", F.lit(None)))
+            self.transactions.replace(transactions.withColumn("change_id", F.lit(None)))
 
     def merge(self, feed: DataFrame) -> None:
         """Insert or replace the transactions that the feed has newer changes for.
@@ -70,7 +70,7 @@ class StoredLedger:
         the feed may be merged in any order, in any batches and any number of times.
         """
         changes = type_changes(feed)
-        applied = self.transactions.read(where=F.isnotnull("change_id"))
+        applied = self.transactions.read(feed.select("transaction_id"), F.isnotnull("change_id"))
         applied = applied.select("transaction_id", F.col("change_id").alias("applied_change_id"))
         newer = (
             winning_changes(changes)

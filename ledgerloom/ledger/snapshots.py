@@ -35,7 +35,8 @@ class AccountMaster:
     def merge_night(self, account_pulls: DataFrame, night: date) -> None:
         """Merge the rows pulled on ``night``; those without ``account_id`` are quarantined.
 
-        Nights may be merged in any order and more than once.
+        Nights may be merged in any order and more than once. A night updates or inserts nearly
+        every account, so the master is written anew.
         """
         pulled_at = F.col("pulled_at")
         pulled = account_pulls.where((pulled_at >= night) & (pulled_at < night + timedelta(days=1)))
@@ -48,7 +49,7 @@ class AccountMaster:
         )
         recency = ("last_seen", "row_id")
         merged = (
-            sightings.unionByName(self._accounts.read(matching=sightings.select("account_id")))
+            sightings.unionByName(self._accounts.read())
             .groupBy("account_id")
             .agg(
                 F.max(F.struct(*recency, *ACCOUNT_VALUES)).alias("newest"),
@@ -59,7 +60,7 @@ class AccountMaster:
         concurrently(
             self._spark,
             [
-                lambda: self._accounts.upsert(merged, step=int(f"{night:%Y%m%d}")),
+                lambda: self._accounts.replace(merged, step=int(f"{night:%Y%m%d}")),
                 lambda: self.quarantine.upsert(pulled.where(F.isnull("account_id"))),
             ],
         )

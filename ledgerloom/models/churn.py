@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.features.table import FEATURES
 from ledgerloom.models.logistic import LogisticModel, is_holdout
+from ledgerloom.models.scaling import Scaling
 from ledgerloom.quality.checks import Validation, validate
 from ledgerloom.session import materialize
 from ledgerloom.store.feature_store import FeatureStore
@@ -25,7 +26,7 @@ def with_churn_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
 def fit_churn_model(labelled: DataFrame) -> LogisticModel:
     """Learn from the ``train`` members alone."""
     training = labelled.where(F.col("member_set") == TRAIN)
-    return LogisticModel.fit(training, FEATURES, "churned", PENALTY)
+    return LogisticModel.fit(training, Scaling.fit(training, FEATURES), "churned", PENALTY)
 
 
 def with_churn_score(features: DataFrame, model: LogisticModel) -> DataFrame:

@@ -1,6 +1,5 @@
 """Logistic regression on scaled columns, with a holdout and a lift report to measure it by."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.models.scaling import Scaling
 from ledgerloom.operators.running import with_running
+from ledgerloom.session import materialize
 
 HOLDOUT_ONE_IN = 5
 DECILES = 10
@@ -33,14 +33,11 @@ class LogisticModel:
     weights: list[float] | None = None
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, columns: Sequence[str], label: str, penalty: float
-    ) -> "LogisticModel":
+    def fit(cls, rows: DataFrame, scaling: Scaling, label: str, penalty: float) -> "LogisticModel":
         """Minimise the mean log loss plus ``penalty`` times the sum of the squared weights.
 
         ``rows`` is read three times, so materialize it first if it is costly.
         """
-        scaling = Scaling.fit(rows, columns)
         row_count, positives = rows.agg(F.count("*"), F.count_if(label)).first()
         base_rate = positives / max(row_count, 1)
         if positives in (0, row_count):
@@ -71,12 +68,13 @@ def lift_by_decile(scored: DataFrame, score: str, label: str) -> DataFrame:
     """Per tenth of the members, best scores first: how many ``positives`` it catches.
 
     ``lift`` compares its share of positives with that of all members. ``captured_share`` is the
-    share of all positives up to it. ``scored`` is read several times.
+    share of all positives up to it.
     """
-    member_count, positives = scored.agg(F.count("*"), F.count_if(label)).first()
     ranking = scored.select("member_id", score, label, (-F.col(score)).alias("descending"))
+    ranking = materialize(ranking.withColumn("model", F.lit(score)))
+    member_count, positives = ranking.agg(F.count("*"), F.count_if(label)).first()
     ranked = with_running(
-        ranking.withColumn("model", F.lit(score)),
+        ranking,
         ["model"],
         ["descending", "member_id"],
         totals={"place": F.lit(1)},

@@ -18,6 +18,7 @@ from ledgerloom.functions.clock import instant, iso_date, utc_date
 from ledgerloom.functions.coerce import coerce_money
 from ledgerloom.functions.rules import ACCOUNT_TYPES, is_held_account
 from ledgerloom.models.logistic import LogisticModel, is_holdout
+from ledgerloom.models.scaling import Scaling
 from ledgerloom.session import concurrently, materialize
 from ledgerloom.sources.tables import Sources
 
@@ -40,7 +41,8 @@ class NextProductModel:
     @classmethod
     def fit(cls, lessons: DataFrame) -> "NextProductModel":
         """Learn from rows of ``past_lessons``."""
-        fit_one = partial(LogisticModel.fit, lessons, _INPUTS, penalty=PENALTY)
+        scaling = Scaling.fit(lessons, _INPUTS)
+        fit_one = partial(LogisticModel.fit, lessons, scaling, penalty=PENALTY)
         fits = [partial(fit_one, label) for label in _OPENED.values()]
         return cls(dict(zip(_OPENED, concurrently(lessons.sparkSession, fits), strict=True)))
 

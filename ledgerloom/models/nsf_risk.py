@@ -10,6 +10,7 @@ from ledgerloom.features.runs import MEMBER_AND_RUN, Measure, Runs, Tally
 from ledgerloom.functions import rules
 from ledgerloom.functions.clock import LONG_LOOKBACK_DAYS, Period, instant
 from ledgerloom.models.logistic import LogisticModel, is_holdout
+from ledgerloom.models.scaling import Scaling
 from ledgerloom.session import materialize
 from ledgerloom.sources.tables import Sources, active_member_ids
 
@@ -30,8 +31,8 @@ def nsf_risk_scores(sources: Sources, as_of: datetime) -> DataFrame:
     outcomes = _had_events(sources.transactions, after=then, until=as_of)
     labelled = materialize(signs.join(outcomes, "member_id", "left").fillna(False, "had_nsf"))
 
-    is_past = F.col("as_of") == instant(then)
-    model = LogisticModel.fit(labelled.where(is_past & ~is_holdout()), inputs, "had_nsf", PENALTY)
+    training = labelled.where((F.col("as_of") == instant(then)) & ~is_holdout())
+    model = LogisticModel.fit(training, Scaling.fit(training, inputs), "had_nsf", PENALTY)
     return (
         labelled.withColumn("score", model.probability())
         .groupBy("member_id", is_holdout().alias("is_holdout"), "had_nsf")

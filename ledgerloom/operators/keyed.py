@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.counting import materialize_counted
+
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -45,6 +47,25 @@ def broadcast_if_small(narrow_rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(narrow_rows) if row_count <= MAX_BROADCAST_ROWS else narrow_rows
 
 
+def sift(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) a large table's rows that have the ``keys``.
+
+    It is meant for the keys of changes, whose first column is an id or a time. Changes mostly
+    concern recent rows, with a few stragglers among all the older ones. So if the keys are too many
+    to broadcast, the lowest of them still are, and only the rows above those are shuffled.
+    """
+    keys, key_count = materialize_counted(keys.distinct())
+    if key_count <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(keys), keys.columns, how)
+
+    first = F.col(keys.columns[0])
+    cutoff = keys.agg(F.percentile_approx(first, MAX_BROADCAST_ROWS / 2 / key_count)).first()[0]
+    is_old = F.lit(False) if cutoff is None else first.isNotNull() & (first < cutoff)
+    stragglers = broadcast_if_small(*materialize_counted(keys.where(is_old)))
+    old = join_null_safe(rows.where(is_old), stragglers, keys.columns, how)
+    return old.unionByName(join_null_safe(rows.where(~is_old), keys, keys.columns, how))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the tables, by column name. A column is null where a table lacks it."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -68,13 +68,18 @@ def redefinition_impact(
         .agg(
             F.count("*").alias("member_count"),
             F.count_if(~before.eqNullSafe(after)).alias("changed_count"),
-            F.avg(before).alias("old_mean"),
-            F.avg(after).alias("new_mean"),
+            _exact_mean(before).alias("old_mean"),
+            _exact_mean(after).alias("new_mean"),
             F.max(F.abs(after - before)).alias("largest_change"),
         )
     )
 
 
+def _exact_mean(value: Column) -> Column:
+    """Summed as decimals, since large doubles that cancel out would swallow the small ones."""
+    return F.sum(value.cast("decimal(28,6)")).cast("double") / F.count(value)
+
+
 def _shares_per_bin(values: DataFrame) -> DataFrame:
     """A value's bin is the number of ``cuts`` below it. Without values, the shares are null."""
     value = F.col("value")

@@ -14,5 +14,6 @@ pairs AS (
 )
 SELECT feature, count(*) AS member_count,
        count(*) FILTER (old IS DISTINCT FROM new) AS changed_count,
-       avg(old) AS old_mean, avg(new) AS new_mean, max(abs(new - old)) AS largest_change
+       avg(old::TEXT::DECIMAL(28, 6)) AS old_mean, avg(new::TEXT::DECIMAL(28, 6)) AS new_mean,
+       max(abs(new - old)) AS largest_change
 FROM pairs GROUP BY feature

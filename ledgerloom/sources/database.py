@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import LONG_LOOKBACK_DAYS, LOOKBACK_DAYS, lookback
-from ledgerloom.schemas import TABLES
+from ledgerloom.schemas import INSTANT, TABLES
 from ledgerloom.session import concurrently, configure, materialize
 from ledgerloom.sources.extracts import transaction_extract
 from ledgerloom.sources.tables import Sources
@@ -28,8 +28,7 @@ TABLE_NAMES = {
     "txns": "dbo.tblTransaction",
 }
 
-# Timestamps without a zone are read as they stand and then taken as UTC.
-_DEFAULT_OPTIONS = {"numPartitions": "8", "fetchsize": "10000", "preferTimestampNTZ": "true"}
+_DEFAULT_OPTIONS = {"numPartitions": "8", "fetchsize": "10000"}
 
 
 class MissingSettingsError(RuntimeError):
@@ -115,7 +114,11 @@ class Database:
         low, high = self._read(bounds).collect()[0]
         # The outer ranges are open-ended, so the bounds balance the read but never filter it.
         rows = self._read(table, partitionColumn=key, lowerBound=low or 0, upperBound=high or 0)
-        return rows.select([F.col(spelling[f.name]).cast(f.dataType).alias(f.name) for f in schema])
+        rows = rows.select([F.col(spelling[f.name]).cast(f.dataType).alias(f.name) for f in schema])
+
+        # The database's timestamps have no zone and mean UTC, but JDBC took them for local times.
+        zone, instants = jvm_zone(self._spark), [f.name for f in schema if f.dataType == INSTANT]
+        return rows.withColumns({name: F.from_utc_timestamp(name, zone) for name in instants})
 
     def _spelling(self, table: str, names: Sequence[str]) -> dict[str, str]:
         """How the database spells each of the columns."""
@@ -129,6 +132,11 @@ class Database:
         return self._spark.read.format("jdbc").options(**options).load()
 
 
+def jvm_zone(spark: SparkSession) -> str:
+    """The local time zone of the JVM, which the executors are taken to share."""
+    return spark._jvm.java.time.ZoneId.systemDefault().toString()
+
+
 def _bare(name: str) -> str:
     return name.replace("_", "").lower()
 

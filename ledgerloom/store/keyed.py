@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.keyed import join_null_safe, newest_per_key
+from ledgerloom.operators.keyed import newest_per_key, sift
 from ledgerloom.store.folders import Write, WriteFolders, no_rows
 
 DELETED = "_deleted"
@@ -19,6 +19,7 @@ class KeyedTable:
 
     An update writes only its own rows, however large the table. After ``rewrite_after`` updates a
     new full copy is written, so that reading stays cheap. A table takes one writer at a time.
+    Its first key is an id or a time.
     """
 
     def __init__(
@@ -46,6 +47,10 @@ class KeyedTable:
         writes = self._writes.complete()
         return int(writes[-1].label.split("-")[1]) if writes else 0
 
+    def replace(self, rows: DataFrame, step: int = 0) -> None:
+        """Store ``rows`` as a new full copy, which beats ``upsert`` if most have changed."""
+        self._write(rows, _FULL, step)
+
     def upsert(self, rows: DataFrame, step: int = 0) -> None:
         """Replace the stored rows with the same keys, and insert the others, all at once.
 
@@ -54,10 +59,10 @@ class KeyedTable:
             step: A positive number that is stored together with the rows, so that a restarted
                 job can tell from ``progress`` whether it got this far.
         """
-        earlier, step = self._current_writes(), max(step, self.progress)
+        earlier = self._current_writes()
         self._write(rows, _CHANGES if earlier else _FULL, step)
         if len(earlier) >= self._rewrite_after:
-            self._write(self.read(), _FULL, step)
+            self.replace(self.read())
 
     def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, optionally narrowed before versions are compared.
@@ -73,7 +78,7 @@ class KeyedTable:
             if where is not None:
                 rows = rows.where(where)
             if matching is not None:
-                rows = join_null_safe(rows, matching.distinct(), matching.columns, "left_semi")
+                rows = sift(rows, matching, "left_semi")
             return rows
 
         writes = self._current_writes()
@@ -83,21 +88,13 @@ class KeyedTable:
         if len(writes) > 1:
             changes = scan(writes[1:])
             newest = newest_per_key(changes, self._keys, _WRITE)
-            current = self._untouched(current, changes.select(self._keys)).unionByName(newest)
+            current = sift(current, changes.select(self._keys), "left_anti").unionByName(newest)
         return current.where(~F.col(DELETED)).drop(DELETED, _WRITE)
 
     def obsolete(self) -> list[str]:
         """The folders of writes that failed or came before the last full copy."""
         return self._writes.all_but(write.folder for write in self._current_writes())
 
-    def _untouched(self, rows: DataFrame, changed_keys: DataFrame) -> DataFrame:
-        """Changes mostly concern recent ids, so the rows below all of them skip the shuffle."""
-        key = F.col(self._keys[0])
-        lowest = changed_keys.agg(F.min(key)).first()[0]
-        is_below = F.lit(False) if lowest is None else key.isNotNull() & (key < lowest)
-        others = join_null_safe(rows.where(~is_below), changed_keys, self._keys, "left_anti")
-        return rows.where(is_below).unionByName(others)
-
     def _current_writes(self) -> list[Write]:
         """The last full copy and the changes after it."""
         writes = self._writes.complete()
@@ -107,6 +104,6 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, step: int) -> None:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        with self._writes.new(f"{kind}-{step}") as write:
+        with self._writes.new(f"{kind}-{max(step, self.progress)}") as write:
             stored = rows.select(*typed, deleted.alias(DELETED), F.lit(write.number).alias(_WRITE))
             stored.write.parquet(write.folder)

@@ -49,7 +49,10 @@ class AccountBalances(StreamJob):
 
 
 class ActivityFeatures(StreamJob):
-    """The four features that count events, unfilled, for periods that end at a fixed ``as_of``."""
+    """The four features that count events, unfilled, for the periods of a fixed ``as_of``.
+
+    Everyone is counted and the members are chosen on reading, so one who returns has a history.
+    """
 
     def __init__(
         self,

@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerloom.operators import keyed
-from ledgerloom.session import ROWS_PER_TASK_SETTING
 from ledgerloom.sources.tables import Sources, read_sources
 from tests.support import example
 from tests.support.odd_tables import odd_tables
-from tests.support.session import local_session
+from tests.support.session import LARGE_TABLE_SETTINGS, local_session
 from tests.support.tables import write_tables
 
 
@@ -73,10 +72,10 @@ def set_option(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(set_option, monkeypatch) -> None:
-    """Makes small tables take the paths of large ones: groups are split and joins shuffled."""
-    set_option(ROWS_PER_TASK_SETTING, 3)
-    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", -1)
+    """Makes small tables take the paths of large ones."""
+    for name, value in LARGE_TABLE_SETTINGS.items():
+        set_option(name, value)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 0)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -4,7 +4,10 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from ledgerloom.session import build_session
+from ledgerloom.session import ROWS_PER_TASK_SETTING, build_session
+
+# With these, small tables take the paths of large ones: groups are split and joins shuffled.
+LARGE_TABLE_SETTINGS = {ROWS_PER_TASK_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def local_session(scratch: Path) -> SparkSession:

@@ -1,5 +1,6 @@
 """Reading over JDBC, from a database that lives inside the test's own JVM."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 
@@ -13,20 +14,32 @@ from ledgerloom.plans.nightly import Destination
 from ledgerloom.sources import database
 from ledgerloom.sources.database import Database, DatabaseSettings, MissingSettingsError
 from ledgerloom.sources.extracts import take_extracts, transaction_extract
-from ledgerloom.sources.tables import read_sources
+from ledgerloom.sources.tables import read_sources, read_table
 from ledgerloom.sql_text import load_sql
 from tests.support.compare import assert_matches_sql, tuples_of
 
 URL = "jdbc:derby:memory:banking"
 
 
+@contextmanager
+def jvm_in_zone(spark, zone):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(zone))
+    try:
+        yield
+    finally:
+        zones.setDefault(before)
+
+
 @pytest.fixture(scope="module")
 def settings(spark, odd_dir):
     """The odd tables under the banking system's names, such as ``dbo.tblMember.MemberID``."""
     for name, table in database.TABLE_NAMES.items():
-        rows = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        rows = read_table(spark, odd_dir, name)
         spelt = [column.title().replace("_Id", "ID").replace("_", "") for column in rows.columns]
-        rows.toDF(*spelt).write.jdbc(f"{URL};create=true", table)
+        with jvm_in_zone(spark, "UTC"):
+            rows.toDF(*spelt).write.jdbc(f"{URL};create=true", table)
     return DatabaseSettings({"url": URL})
 
 
@@ -40,8 +53,10 @@ def test_no_row_is_lost_doubled_or_changed(spark, odd_dir, settings, connections
     assert tuples_of(extract) == tuples_of(expected)
 
 
-def test_the_database_gives_the_same_extracts_as_files(spark, odd_dir, settings):
-    pulled = Database(spark, settings).sources(DEFAULT_AS_OF)
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_the_database_gives_the_same_extracts_as_files(spark, odd_dir, settings, zone):
+    with jvm_in_zone(spark, zone):
+        pulled = Database(spark, settings).sources(DEFAULT_AS_OF)
     from_database = take_extracts(pulled, DEFAULT_AS_OF)
     from_files = take_extracts(read_sources(spark, odd_dir), DEFAULT_AS_OF)
     assert list(map(tuples_of, from_database)) == list(map(tuples_of, from_files))

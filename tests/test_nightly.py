@@ -60,7 +60,7 @@ def test_without_members_the_store_is_not_touched(sources, destination, tmp_path
 
 @pytest.mark.parametrize("stop_after", ["csv", "parquet"])
 def test_a_stopped_run_is_simply_run_again(
-    sources, example_dir, destination, monkeypatch, caplog, stop_after
+    sources, example_dir, destination, tmp_path, monkeypatch, caplog, stop_after
 ):
     earlier = run_nightly(sources, destination, DEFAULT_AS_OF - timedelta(days=3)).snapshot
     write = getattr(DataFrameWriter, stop_after)
@@ -80,6 +80,7 @@ def test_a_stopped_run_is_simply_run_again(
     assert destination.features.locations()["2024-01-28"] == earlier.location
     assert_matches_sql(destination.features.read(), load_sql("member_features"), example_dir)
     saved = destination.raw.read_extracts(date(2024, 1, 31))._asdict()
+    assert len(list(tmp_path.glob("raw/*_20240131/*/_COMPLETE"))) == len(saved)
     assert {name: extract.count() for name, extract in saved.items()} == EXTRACTED
 
 

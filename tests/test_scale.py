@@ -11,7 +11,7 @@ from ledgerloom.features.runs import Measure, Runs, Tally
 from ledgerloom.features.table import FeatureInputs, unfilled_features
 from ledgerloom.functions.clock import DEFAULT_AS_OF, Period, nights_between
 from ledgerloom.insights.queries import top_spend_categories
-from ledgerloom.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small, look_up
+from ledgerloom.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small, look_up, sift
 from ledgerloom.sources.tables import of_real_members
 
 
@@ -55,7 +55,10 @@ def test_a_busy_member_is_a_few_rows_before_nights_are_copied(spark):
     events = spark.range(200_000).select(F.lit(1).alias("member_id"), at.alias("at"))
     runs = Runs.on_past_nights(nights_between(date(2024, 1, 25), date(2024, 1, 31)))
     tally = Tally(runs, "at", {"events": Measure(F.lit(1), Period(30))})
-    assert tally.condense(events, "member_id").count() == 13
+    condensed = tally.condense(events.withColumn("events", F.lit(1)), ["member_id"]).collect()
+    # Each run's period has two edges, and the events fill the stretch before each of them.
+    assert len(condensed) == 2 * len(runs.instants)
+    assert sum(row.events for row in condensed) == 200_000
     assert [row.events for row in tally.per_run(events, "member_id").collect()] == [43_201] * 7
 
 
@@ -84,5 +87,16 @@ def test_only_what_was_counted_to_be_small_is_broadcast(spark):
     assert "Broadcast" not in plan(MAX_BROADCAST_ROWS + 1)
 
 
+def test_a_few_old_changes_do_not_shuffle_the_old_rows(spark, monkeypatch):
+    monkeypatch.setattr("ledgerloom.operators.keyed.MAX_BROADCAST_ROWS", 20)
+    changed = [None, 3, 500, *range(900, 1100)]
+    keys = spark.createDataFrame(zip(changed), "id long")
+    rows = spark.createDataFrame(zip([None, *range(1000)]), "id long")
+    kept, others = (sift(rows, keys, how) for how in ("left_semi", "left_anti"))
+    assert {row.id for row in kept.collect()} == {None, 3, 500, *range(900, 1000)}
+    assert (kept.count(), others.count()) == (103, 898)
+    assert re.search(r"BroadcastHashJoin.* < 90\d\).*SortMergeJoin.* >= 90\d", plan_of(kept), re.S)
+
+
 def test_lesser_categories_are_dropped_before_the_shuffle(spark, example_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(top_spend_categories(spark, example_dir)))

@@ -91,7 +91,7 @@ def test_reading_what_is_not_there_fails(spark, store):
 
 
 @pytest.mark.parametrize("rewrite_after", [2, 30])
-def test_keyed_table_follows_a_dictionary(spark, tmp_path, rewrite_after):
+def test_keyed_table_follows_a_dictionary(spark, tmp_path, rewrite_after, at_any_size):
     schema = "key long, value string"
     table = KeyedTable(spark, str(tmp_path), ["key"], schema, rewrite_after)
     assert not table.exists and table.read().isEmpty()
