@@ -20,7 +20,7 @@ class Scaling:
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
         """Measure the columns in one pass."""
         logs = [_signed_log(name) for name in columns]
-        measures = [F.array(*map(measure, logs)) for measure in (F.avg, F.stddev_pop)]
+        measures = [F.array(*map(measure, logs)) for measure in (F.avg, _deviation)]
         means, deviations = rows.agg(*measures).first()
         return cls(list(columns), [*map(_repeatable, means)], [*map(_repeatable, deviations)])
 
@@ -41,6 +41,11 @@ def _signed_log(column: str) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
+def _deviation(value: Column) -> Column:
+    """Aggregate: null for equal values, whose computed deviation can be a hair above 0."""
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+
+
 def _repeatable(measure: float | None) -> float:
     """Drop the last digits, which depend on the order in which partitions were added up."""
     return float(f"{measure or 0:.12g}")

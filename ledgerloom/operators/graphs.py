@@ -75,21 +75,26 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``edges`` holds both directions and is read once per hop, so materialize it. A neighbour of the
     frontier is either new or in one of the last two levels, so older levels are never read again.
     """
-    node = F.col("node")
+    node, hops = F.col("node"), F.col("hops")
     start = sources.select(node, F.lit(0).alias("hops"), node.alias("source"))
     frontier, size = materialize_counted(start)
-    levels, recent, recent_size = [frontier], frontier, size
+    levels, recent = [frontier], [frontier]
     while size:
+        steps = edges.join(broadcast_if_small(frontier, size), "node").select(
+            F.col("neighbour").alias("node"), (hops + 1).alias("hops"), "source"
+        )
+        # A node that is already known joins the aggregate as a row without hops.
         reached = (
-            edges.join(broadcast_if_small(frontier, size), "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-            .join(broadcast_if_small(recent.select(node), recent_size), "node", "left_anti")
+            union_all([steps, *[level.select(node) for level in recent]])
+            .groupBy(node)
+            .agg(
+                F.when(F.bool_and(hops.isNotNull()), F.min(hops)).alias("hops"),
+                F.min("source").alias("source"),
+            )
         )
-        reached, reached_size = materialize_counted(reached)
-        recent, recent_size = frontier.unionByName(reached), size + reached_size
-        frontier, size = reached, reached_size
-        levels.append(reached)
+        frontier, size = materialize_counted(reached.dropna(subset="hops"))
+        recent = [recent[-1], frontier]
+        levels.append(frontier)
         if len(levels) == _LEVELS_PER_UNION:
             levels = [materialize(union_all(levels))]
     return union_all(levels)
