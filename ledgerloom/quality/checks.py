@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, NumericType, StructType
+from pyspark.sql.types import AtomicType, NumericType
 
 from ledgerloom.operators.keyed import join_null_safe, union_all
 
@@ -34,17 +34,25 @@ class Check(ABC):
         """Whether a row counts among those that were checked."""
         return F.isnotnull(self.column)
 
+    def evidence(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The table that ``applies`` and ``is_broken`` are asked of."""
+        return rows
+
     def bad_value(self) -> Column:
         """The number to show for an unexpected row, if there is one."""
         return F.lit(None).cast("double")
 
-    def obstacle(self, schema: StructType) -> tuple[str, str] | None:
-        """The status and the reason if the check cannot run on such a table."""
-        if self.column not in schema.names:
+    def obstacle(self, rows: DataFrame) -> tuple[str, str] | None:
+        """The status and the reason if the check cannot run on these rows. Reads none of them."""
+        if self.column not in rows.columns:
             return SKIP if self.optional else ERROR, f"column {self.column} is missing"
-        data_type = schema[self.column].dataType
+        data_type = rows.schema[self.column].dataType
         if not isinstance(data_type, self._accepted_types):
             return ERROR, f"column {self.column} has the type {data_type.simpleString()}"
+        try:
+            self.evidence(rows).where(self.applies() & self.is_broken())
+        except Exception as error:
+            return ERROR, f"{type(error).__name__}: {error}".splitlines()[0]
         return None
 
 
@@ -63,9 +71,12 @@ class Unique(Check):
 
     @property
     def occurrences(self) -> str:
-        """The column in which ``is_broken`` expects the number of rows with the row's value."""
+        """The column of the ``evidence`` that holds the number of rows with a value."""
         return f"_rows_with_{self.column}"
 
+    def evidence(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        return rows.groupBy(*by, self.column).agg(F.count("*").alias(self.occurrences))
+
     def is_broken(self) -> Column:
         return F.isnotnull(self.column) & (F.col(self.occurrences) > 1)
 
@@ -106,7 +117,7 @@ def check_report(
     One unexpected row fails a check. A check that cannot run is an ``ERROR``, with a ``reason``;
     it counts as failed, and the others still run.
     """
-    obstacles = {check: check.obstacle(rows.schema) for check in checks}
+    obstacles = {check: check.obstacle(rows) for check in checks}
     runnable = [check for check in checks if obstacles[check] is None]
 
     lines = [_unrun_line(check, *obstacle) for check, obstacle in obstacles.items() if obstacle]
@@ -115,7 +126,7 @@ def check_report(
     for check in runnable:
         if isinstance(check, Unique):
             line = _line(check, F.col(check.occurrences))
-            values = _count_values(rows, check, by)
+            values = check.evidence(rows, by)
             parts.append(values.groupBy(*by).agg(F.array(line).alias("lines")))
 
     suites = union_all(parts).groupBy(*by)
@@ -183,23 +194,19 @@ def with_violations(
     """
     marked, violations = rows, []
     for check in checks:
-        status, reason = check.obstacle(rows.schema) or (None, None)
+        status, reason = check.obstacle(rows) or (None, None)
         if status == ERROR:
             raise ValueError(f"Cannot run {check.name}: {reason}.")
         if status == SKIP:
             continue
         if isinstance(check, Unique):
-            repeated = _count_values(rows, check, by).where(check.is_broken())
+            repeated = check.evidence(rows, by).where(check.is_broken())
             marked = join_null_safe(marked, repeated, [*by, check.column], "left")
         found = [F.lit(check.name).alias("check_name"), check.bad_value().alias("bad_value")]
         violations.append(F.when(check.is_broken(), F.struct(*found)))
     return marked.select(*rows.columns, F.array_compact(F.array(*violations)).alias("violations"))
 
 
-def _count_values(rows: DataFrame, check: Unique, by: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*by, check.column).agg(F.count("*").alias(check.occurrences))
-
-
 def _line(check: Check, weight: Column) -> Column:
     """Aggregate: the report line of a check, over rows that each stand for ``weight`` rows."""
     unexpected = F.zeroifnull(F.sum(F.when(check.is_broken(), weight)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from secrets import randbits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,7 +40,9 @@ class LandingTable:
         stored = self.read(periods).select(*self._keys)
         new = rows.select(*self._schema.names).distinct().join(stored, self._keys, "left_anti")
         by_period = new.withColumn(self._partition, self._period).hint("rebalance", self._partition)
-        by_period.write.mode("append").partitionBy(self._partition).parquet(self._root)
+        # With the default attempt number, the commit would also adopt what a killed job left.
+        writer = by_period.write.option("mapreduce.job.application.attempt.id", randbits(31))
+        writer.mode("append").partitionBy(self._partition).parquet(self._root)
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given periods, or all. Other periods' files are not even listed."""

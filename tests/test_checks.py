@@ -5,7 +5,7 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.quality.checks import InRange, check_report, validate
+from ledgerloom.quality.checks import FEATURE_CHECKS, Check, InRange, check_report, validate
 from ledgerloom.quality.quarantine import Quarantine
 from tests.support.compare import tuples_of
 
@@ -79,6 +79,17 @@ def test_own_checks(sound):
     assert validate(sound, checks).failed_checks() == ["several_products"]
 
 
+def test_a_mistake_in_an_own_check_stops_no_other(sound):
+    class Misspelt(Check):
+        def is_broken(self):
+            return F.col(self.column) > F.col("no_such_column")
+
+    report = check_report(sound, [Misspelt("a_mistake", "product_count"), *FEATURE_CHECKS])
+    (_, status, reason), *others = tuples_of(report, "check_name", "status", "reason")
+    assert status == "ERROR" and "no_such_column" in reason
+    assert [status for _, status, _ in others] == ["PASS"] * 5
+
+
 def test_every_row_ends_up_clean_or_quarantined(spark, tmp_path, rows, sound):
     quarantine = Quarantine(spark, str(tmp_path))
     quarantine.sort_out(rows)

@@ -129,3 +129,13 @@ def test_landing_table_takes_each_row_once(spark, tmp_path):
     table.append_new(rows, days)
     assert tuples_of(table.read()) == [(1, days[0]), (2, days[1])]
     assert tuples_of(table.read(days[1:])) == [(2, days[1])]
+
+
+def test_what_a_killed_append_left_behind_is_not_landed_too(spark, tmp_path):
+    day = date(2024, 1, 1)
+    rows = spark.createDataFrame([(1, day)], "id long, day date")
+    # Made up: where a finished task's file stays if its job is killed before it can commit.
+    rows.write.parquet(f"{tmp_path}/_temporary/0/task_202401010000_0000_m_000000/landed_on={day}")
+    table = LandingTable(spark, str(tmp_path), ["id"], rows.schema, "landed_on", F.col("day"))
+    table.append_new(rows, [day])
+    assert tuples_of(table.read()) == [(1, day)]
