@@ -21,6 +21,7 @@ from ledgerloom.sources.tables import Sources, of_real_members
 
 log = logging.getLogger(__name__)
 
+# The feature columns, in the order in which they are published.
 FEATURES = (
     "tenure_years",
     "product_count",

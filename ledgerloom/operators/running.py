@@ -9,7 +9,7 @@ changes the result.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.counting import materialize_counted
@@ -59,6 +59,12 @@ def with_running(
     return joined.withColumns(combined).drop("_slice", "_is_cut", "_carry")
 
 
+def slice_count(spark: SparkSession) -> int:
+    """A group is worth cutting if it holds more than one in this many of a large input's rows."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+
+
 def with_count_up_to(
     rows: DataFrame, name: str, ascending: Column, value: Column, max_size: int
 ) -> DataFrame:
@@ -97,8 +103,7 @@ def _slice_large_groups(
     spark = rows.sparkSession
     if row_count <= rows_per_task(spark):
         return None
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    slices = slice_count(spark)
     draws = DRAWS_PER_SLICE * slices
 
     position = F.struct(*order)

@@ -10,10 +10,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.clock import instants, interval
+from ledgerloom.functions.clock import TICK, instants, interval
 from ledgerloom.operators.counting import materialize_counted
-from ledgerloom.operators.keyed import look_up, union_all
-from ledgerloom.operators.running import with_count_up_to, with_running
+from ledgerloom.operators.keyed import join_null_safe, look_up, union_all
+from ledgerloom.operators.running import slice_count, with_count_up_to, with_running
+from ledgerloom.session import materialize, rows_per_task
 
 
 @dataclass(frozen=True)
@@ -36,28 +37,21 @@ def with_trailing_totals(
 ) -> DataFrame:
     """Give each event the totals of its key's events in windows that end at its own time.
 
-    An event adds its value when it enters a window and takes it back when it leaves, so one
-    running total answers all events, however many a window holds. ``events`` should be
-    materialized, and ``event_count`` be about their number.
+    The cost does not depend on how many events a window holds. Ordinary keys take one pass each;
+    busy ones take a way that shuffles more but can be spread over tasks. ``events`` should be
+    materialized and dated, and ``event_count`` be their number or a little more.
     """
-    edges = sorted({edge for window in windows.values() for edge in (window.since, window.until)})
-
-    def step_at(age: timedelta) -> Column:
-        changes = [
-            (window.value * ((age == window.since) - (age == window.until))).alias(name)
-            for name, window in windows.items()
-        ]
-        return F.struct((F.col(at) + interval(age)).alias(at), *changes)
-
-    steps = events.select(key, row_id, F.inline(F.array(*map(step_at, edges))))
-    walked = with_running(
-        _interleave(events, steps),
-        [key],
-        [at, "_asks", row_id],
-        totals={name: F.col(name) for name in windows},
-        row_count=event_count * (1 + len(edges)),
+    spark = events.sparkSession
+    if event_count <= rows_per_task(spark):
+        return _trailing_in_one_pass(events, key, at, windows)
+
+    # No more keys than there are slices can be this busy, so they are safe to broadcast.
+    busy = events.groupBy(key).count().where(F.col("count") > event_count / slice_count(spark))
+    busy = F.broadcast(materialize(busy.select(key)))
+    ordinary, crowded = (join_null_safe(events, busy, [key], how) for how in ("anti", "semi"))
+    return _trailing_in_one_pass(ordinary, key, at, windows).unionByName(
+        _trailing_from_steps(crowded, key, row_id, at, windows)
     )
-    return walked.where("_asks").select(*events.columns, *windows)
 
 
 def with_latest_event(
@@ -121,6 +115,48 @@ def with_session_start(
     return spans.withColumn(name, opening).withColumn(name, F.max(name).over(by_start))
 
 
+def _trailing_in_one_pass(
+    events: DataFrame, key: str, at: str, windows: Mapping[str, Trailing]
+) -> DataFrame:
+    """As differences of running totals, because Spark adds up a sliding frame anew for each row."""
+    by_time = Window.partitionBy(key).orderBy("_micros")
+
+    def total_from(age: timedelta, value: Column) -> Column:
+        old_enough = by_time.rangeBetween(Window.unboundedPreceding, -(age // TICK))
+        return F.zeroifnull(F.sum(value).over(old_enough))
+
+    totals = {
+        name: total_from(window.since, window.value) - total_from(window.until, window.value)
+        for name, window in windows.items()
+    }
+    return events.withColumn("_micros", F.unix_micros(at)).withColumns(totals).drop("_micros")
+
+
+def _trailing_from_steps(
+    events: DataFrame, key: str, row_id: str, at: str, windows: Mapping[str, Trailing]
+) -> DataFrame:
+    """An event adds its value when it enters a window and takes it back when it leaves."""
+    edges = sorted({edge for window in windows.values() for edge in (window.since, window.until)})
+
+    def step_at(age: timedelta) -> Column:
+        changes = [
+            (window.value * ((age == window.since) - (age == window.until))).alias(name)
+            for name, window in windows.items()
+        ]
+        return F.struct((F.col(at) + interval(age)).alias(at), *changes)
+
+    events, event_count = materialize_counted(events)
+    steps = events.select(key, row_id, F.inline(F.array(*map(step_at, edges))))
+    walked = with_running(
+        _interleave(events, steps),
+        [key],
+        [at, "_asks", row_id],
+        totals={name: F.zeroifnull(name) for name in windows},
+        row_count=event_count * (1 + len(edges)),
+    )
+    return walked.where("_asks").select(*events.columns, *windows)
+
+
 def _interleave(rows: DataFrame, answers: DataFrame) -> DataFrame:
     """Both in one table; ``_asks`` sorts a row behind the answers at its own time."""
     return union_all(

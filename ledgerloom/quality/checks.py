@@ -100,6 +100,7 @@ class InRange(Check):
         return F.col(self.column).cast("double")
 
 
+# What every feature snapshot is expected to meet. More than 15 account types is implausible.
 FEATURE_CHECKS = (
     NotNull("member_id_not_null", "member_id"),
     Unique("member_id_unique", "member_id"),
