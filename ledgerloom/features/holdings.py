@@ -27,7 +27,7 @@ def openings_from_extract(transactions: DataFrame, runs: Runs) -> DataFrame:
 def openings_from_ledger(ledger: DataFrame, members: DataFrame, runs: Runs) -> DataFrame:
     """The same, from the unreversed ``ledger`` rows of real members in each run's lookback.
 
-    The rows are reduced before they meet the members, so the ledger itself is never joined.
+    The rows are reduced before they meet the members, so the ledger itself is never shuffled.
     """
     firsts = _first_values(runs, lookback(LOOKBACK_DAYS))
     return _openings(firsts.per_run(ledger, "account_id", only=real_member_ids(members)))

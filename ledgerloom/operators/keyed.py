@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.counting import materialize_counted
 
 MAX_BROADCAST_ROWS = 500_000
+# Fine enough to mark off the lowest few hundred thousand among ten billion keys.
+_CUTOFF_ACCURACY = 100_000
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -58,8 +60,8 @@ def sift(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     if key_count <= MAX_BROADCAST_ROWS:
         return join_null_safe(rows, F.broadcast(keys), keys.columns, how)
 
-    first = F.col(keys.columns[0])
-    cutoff = keys.agg(F.percentile_approx(first, MAX_BROADCAST_ROWS / 2 / key_count)).first()[0]
+    first, share = F.col(keys.columns[0]), MAX_BROADCAST_ROWS / 2 / key_count
+    cutoff = keys.agg(F.percentile_approx(first, share, _CUTOFF_ACCURACY)).first()[0]
     is_old = F.lit(False) if cutoff is None else first.isNotNull() & (first < cutoff)
     stragglers = broadcast_if_small(*materialize_counted(keys.where(is_old)))
     old = join_null_safe(rows.where(is_old), stragglers, keys.columns, how)
