@@ -15,6 +15,9 @@ from ledgerloom.session import concurrently, materialize
 SEGMENTS = 6
 # K-means can settle in a poor division, so the best of several starts is kept.
 STARTS = 4
+# Among few distinct points that happens far more often, and a start ends within a few steps.
+FEW_POINTS = 50
+STARTS_FOR_FEW_POINTS = 36
 # A start ends when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.005
 MAX_ITERATIONS = 100
@@ -40,10 +43,13 @@ class SegmentModel:
         They are numbered in order of their least ``member_id``.
         """
         scaling = Scaling.fit(features, FEATURES)
-        if features.isEmpty():
-            return cls(scaling, [], [])
         points = features.select("member_id", F.array(*scaling.values()).alias("point"))
-        centres, means = _divide(points, _best_centres(features.select(scaling.vector()), segments))
+        distinct = points.agg(F.approx_count_distinct("point")).first()[0]
+        if distinct == 0:
+            return cls(scaling, [], [])
+        starts = STARTS_FOR_FEW_POINTS if distinct <= FEW_POINTS else STARTS
+        centres = _best_centres(features.select(scaling.vector()), segments, starts)
+        centres, means = _divide(points, centres)
         while len(centres) < segments:
             # K-means left a segment empty, so the worst-served point starts one of its own.
             worst = F.max(F.struct(_nearest(centres)["distance"], "point"))
@@ -66,11 +72,11 @@ class SegmentModel:
         )
 
 
-def _best_centres(vectors: DataFrame, segments: int) -> list[Point]:
+def _best_centres(vectors: DataFrame, segments: int, starts: int) -> list[Point]:
     vectors = materialize(vectors)
     k_means = partial(KMeans, k=segments, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
-    starts = [partial(k_means(seed=seed).fit, vectors) for seed in range(STARTS)]
-    fits = concurrently(vectors.sparkSession, starts)
+    attempts = [partial(k_means(seed=seed).fit, vectors) for seed in range(starts)]
+    fits = concurrently(vectors.sparkSession, attempts)
     best = min(fits, key=lambda fitted: fitted.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

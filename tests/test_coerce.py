@@ -1,7 +1,8 @@
 """Lenient typing. The damaged texts are made up for these tests."""
 
-from datetime import date, datetime
-from decimal import Decimal
+import random
+from datetime import date, datetime, timedelta
+from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,43 @@ def test_money_is_read_exactly(spark):
     assert parsed(spark, coerce.parse_money, expected) == expected
 
 
+def test_random_numbers_are_read_as_python_reads_them(spark):
+    draw = random.Random(0)
+
+    def digits():
+        return "".join(draw.choices("0001459999", k=draw.choice([0, 1, 2, 3, 13, 14, 45])))
+
+    def exactly(text):
+        try:
+            return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP, Context(prec=15))
+        except InvalidOperation:
+            return None
+
+    expected = {}
+    for _ in range(20_000):
+        exponent = draw.choice(["", f"e{draw.randrange(-50, 50)}", f"E+{draw.randrange(20):03}"])
+        text = draw.choice(["", "+", "-"]) + digits() + draw.choice(["", "."]) + digits() + exponent
+        expected[text] = exactly(text)
+    assert parsed(spark, coerce.parse_money, expected) == expected
+
+
+def test_random_instants_are_read_as_python_reads_them(spark):
+    draw, expected = random.Random(0), {}
+    for _ in range(20_000):
+        year = draw.choice([2, 1500, 1900, 2000, 2023, 2024, 9998])
+        fields = [year, *map(draw.randrange, (14, 33, 26, 62, 62))]
+        sign, hours, minutes = draw.choice("+-"), draw.randrange(20), draw.choice([0, 1, 59])
+        text = "{:04}-{:02}-{:02}T{:02}:{:02}:{:02}".format(*fields)
+        text += f"{sign}{hours:02}:{minutes:02}"
+        offset = int(f"{sign}1") * timedelta(hours=hours, minutes=minutes)
+        try:
+            in_utc = datetime(*fields) - offset
+        except ValueError:
+            in_utc = None
+        expected[text] = in_utc if abs(offset) <= timedelta(hours=18) else None
+    assert parsed(spark, coerce.parse_instant, expected) == expected
+
+
 def test_flags(spark):
     expected = {" TRUE ": True, "1": True, "False": False, "0": False}
     expected |= dict.fromkeys([None, "", "yes", "t", "10", "true1"])
