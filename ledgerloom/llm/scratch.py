@@ -1,0 +1,53 @@
+"""Intermediate tables in the shared folder, where losing an executor cannot lose them."""
+
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerloom.operators.keyed import broadcast_if_small
+from ledgerloom.session import configure, new_workspace
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+class Scratch:
+    """A new folder for one operator's intermediate tables. A ``with`` block removes it at its end.
+
+    The tables are Parquet, which is far smaller than a checkpoint and lets readers skip columns.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        configure(spark)
+        self._spark = spark
+        self._folder = new_workspace(spark, label)
+        self._numbers = count()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        files, folder = hadoop_path(self._spark, self._folder)
+        files.delete(folder, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, and free the shuffle files that this took."""
+        path = f"{self._folder}/{next(self._numbers)}"
+        settings = self._spark.conf
+        before = settings.get(_FREE_SHUFFLE_FILES)
+        settings.set(_FREE_SHUFFLE_FILES, "true")
+        try:
+            rows.write.parquet(path)
+        finally:
+            settings.set(_FREE_SHUFFLE_FILES, before)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def lookup_table(self, narrow_rows: DataFrame) -> DataFrame:
+        """Like ``table``, and marked for broadcast if the rows are counted to be few."""
+        table = self.table(narrow_rows)
+        return broadcast_if_small(table, table.count())
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that Spark would use for ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
