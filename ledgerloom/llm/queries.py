@@ -10,15 +10,24 @@ Each query takes ``(spark, data_dir)``. The folder holds ``<name>.parquet`` for
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.embedding_dedup import find_similar_vectors
 from ledgerloom.llm.exact_dedup import find_exact_duplicates
 from ledgerloom.llm.minhash import find_near_duplicates
 from ledgerloom.llm.mixing import cycling_weights, plan_mix
 from ledgerloom.llm.packing import pack_documents
+from ledgerloom.llm.passages import remove_repeated_passages
+from ledgerloom.llm.pii import replace_personal_data
+from ledgerloom.llm.toxicity import ToxicityModel, score_documents, train_toxicity_model
 from ledgerloom.llm.url_rules import ALLOW, BLOCK, judge_urls
+from ledgerloom.llm.warc import read_archives, resolve_revisits, write_archives
+from ledgerloom.session import materialize, new_workspace
 
+PII_KEY_SETTING = "spark.ledgerloom.pii.secret"
+SEGMENT_BYTES = 8192
+TOXICITY_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_NAME = "byte_bpe_50k.json"
 # Host, path prefix and verdict.
@@ -75,3 +84,50 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict under ``URL_RULES``. A page that no rule fits is allowed."""
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its personal data replaced, under the key in ``PII_KEY_SETTING``."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return replace_personal_data(documents, spark.conf.get(PII_KEY_SETTING, None))
+
+
+def warc_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages in the new ``folder``, and report each page as the archives give it back."""
+    folder = folder or new_workspace(spark, "archives")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder, SEGMENT_BYTES)
+    measures = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    captures = read_archives(spark, folder).withColumns(measures).drop("payload", "record_id", "url")
+    return resolve_revisits(materialize(captures), *measures).select(
+        "page_id", *measures, "record_type", "refers_to", "segments", "fault"
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class of near duplicates, and how many lie at a cosine of 0.95 or more."""
+    return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The model has not seen the labels of those that are held out."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    scored = score_documents(documents, toxicity_model(spark, data_dir), TOXICITY_THRESHOLD)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labelled documents, less a quarter that is held out to measure it."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity_model(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier document has."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
