@@ -17,14 +17,21 @@ _FIRST_FACTOR_SIZE = 0.05
 
 @dataclass(frozen=True)
 class FitOptions:
-    """``sparsity`` (L1, on weights) and ``shrinkage`` (L2, on factors) weigh against summed loss."""
+    """How a machine is fitted. Both penalties weigh against the summed log loss.
+
+    Attributes:
+        rank: The number of factors per feature. With 0, the model is additive.
+        sparsity: The L1 penalty on a weight's distance from its prior.
+        shrinkage: The L2 penalty on the factors.
+    """
 
     rank: int = 4
     steps: int = 400
     batch_rows: int = 4096
-    step_size: float = 0.3
-    sparsity: float = 0.1
-    shrinkage: float = 1.0
+    weight_step: float = 0.3
+    factor_step: float = 0.1
+    sparsity: float = 0.2
+    shrinkage: float = 3.0
     seed: int = 0
 
 
@@ -60,30 +67,45 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, width: int, options: FitOptions
+    features: np.ndarray,
+    bounds: np.ndarray,
+    labels: np.ndarray,
+    prior_weights: np.ndarray,
+    options: FitOptions,
 ) -> FactorizationMachine:
-    """Fit to rows of both labels by proximal Adam, with a step that falls to zero."""
-    random = np.random.default_rng(options.seed)
+    """Fit to rows of both labels by proximal Adam, with steps that fall to zero."""
+    random, count, sizes = np.random.default_rng(options.seed), len(labels), np.diff(bounds)
     machine = FactorizationMachine(
         np.log([labels.mean() / (1 - labels.mean())]),
-        np.zeros(width),
-        random.normal(0, _FIRST_FACTOR_SIZE, (options.rank, width)),
+        prior_weights.copy(),
+        random.normal(0, _FIRST_FACTOR_SIZE, (options.rank, len(prior_weights))),
     )
-    parameters = (machine.bias, machine.weights, machine.factors)
-    penalties = np.array([(0, 0), (options.sparsity, 0), (0, options.shrinkage)]) / len(labels)
-    moments = [np.zeros((2, *values.shape)) for values in parameters]
-    sizes = np.diff(bounds)
+    descents = [
+        _Descent(machine.bias, options.weight_step),
+        _Descent(machine.weights, options.weight_step, l1=options.sparsity / count),
+        _Descent(machine.factors, options.factor_step, l2=options.shrinkage / count),
+    ]
     for step in range(1, options.steps + 1):
-        rows = random.permutation(len(labels))[: options.batch_rows]
+        rows = random.permutation(count)[: options.batch_rows]
         batch = features[ranges(bounds[rows], sizes[rows])], bounds_from(sizes[rows]), labels[rows]
-        step_size = options.step_size * (1 - step / (options.steps + 1))
-        for values, gradient, (mean, square), (l1, l2) in zip(
-            parameters, machine.gradients(*batch), moments, penalties, strict=True
-        ):
-            gradient = gradient + l2 * values
-            mean += (1 - _MOMENTUM) * (gradient - mean)
-            square += (1 - _SQUARE_MOMENTUM) * (gradient**2 - square)
-            pace = step_size / (np.sqrt(square / (1 - _SQUARE_MOMENTUM**step)) + l1 + l2 + 1e-12)
-            values -= pace * mean / (1 - _MOMENTUM**step)
-            values -= np.clip(values, -pace * l1, pace * l1)
+        for descent, gradient in zip(descents, machine.gradients(*batch), strict=True):
+            descent.advance(gradient, step, options.steps)
     return machine
+
+
+class _Descent:
+    """Changes ``values`` in place. ``l1`` draws them to where they began, and ``l2`` to zero."""
+
+    def __init__(self, values: np.ndarray, step_size: float, l1: float = 0.0, l2: float = 0.0):
+        self._values, self._start = values, values.copy()
+        self._step_size, self._l1, self._l2 = step_size, l1, l2
+        self._mean, self._square = np.zeros((2, *values.shape))
+
+    def advance(self, gradient: np.ndarray, step: int, steps: int) -> None:
+        gradient = gradient + self._l2 * self._values
+        self._mean += (1 - _MOMENTUM) * (gradient - self._mean)
+        self._square += (1 - _SQUARE_MOMENTUM) * (gradient**2 - self._square)
+        scale = np.sqrt(self._square / (1 - _SQUARE_MOMENTUM**step)) + self._l1 + self._l2 + 1e-12
+        pace = self._step_size * (1 - step / (steps + 1)) / scale
+        self._values -= pace * self._mean / (1 - _MOMENTUM**step)
+        self._values -= np.clip(self._values - self._start, -pace * self._l1, pace * self._l1)

@@ -16,18 +16,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import bounds_from, byte_buffer, cut_bytes, owners, text_slices
 from ledgerloom.llm.factorization import FactorizationMachine, FitOptions, fit_machine
 from ledgerloom.llm.rows import text_or_empty
 from ledgerloom.llm.scratch import Scratch
-from ledgerloom.llm.words import WHITE_SPACE, distinct_per_text, split_words
+from ledgerloom.llm.words import WHITE_SPACE, distinct_per_text, min_hashes, split_words
 from ledgerloom.operators.keyed import broadcast_if_small
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 6, 8)
+_COPY_SHINGLE_WORDS = 5
 # The G statistic that chance exceeds for one term in a thousand.
 _LEAST_EVIDENCE = 10.83
 _COUNTED_AT_ONCE = 4 << 20
@@ -63,9 +64,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of labelled documents.
 
-    Labels that are null or name no document are ignored, and copies of a text count once. Where
-    labels disagree, toxic wins. Without examples of both kinds there is nothing to learn, and the
-    model scores every text 0. Other columns are ignored.
+    Labels that are null or name no document are ignored, and where those of an id disagree, toxic
+    wins. Copies and most near copies of a text count once. Without examples of both kinds there is
+    nothing to learn, and the model scores every text 0. Other columns are ignored.
 
     Args:
         documents: Rows with ``doc_id`` and ``text``.
@@ -83,35 +84,42 @@ def train_toxicity_model(
         .limit(max_rows)
     )
     with Scratch(documents.sparkSession, "toxicity") as scratch:
-        examples = (
-            documents.select("doc_id", text_or_empty())
-            .join(broadcast_if_small(scratch.table(drawn), max_rows), "doc_id")
-            .groupBy(F.xxhash64("text").alias("order"), "text")
-            .agg(F.max("toxic").alias("toxic"))
+        labelled = documents.select("doc_id", text_or_empty()).join(
+            broadcast_if_small(scratch.table(drawn), max_rows), "doc_id"
         )
-        examples = scratch.table(examples)
+        examples = scratch.table(_without_copies(labelled.select("toxic", "text")))
         count, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         if toxic in (0, count):
             never = FactorizationMachine(np.array([-np.inf]), np.zeros(0), np.zeros((0, 0)))
             return ToxicityModel(np.zeros(0, np.int64), never)
-        terms = _telling_terms(examples, count, toxic, max_terms)
-        reduced = examples.mapInArrow(partial(_bits, terms=terms), "order long, toxic int, bits binary")
-        rows = reduced.orderBy("order").limit(max_rows).toArrow().combine_chunks().to_batches()[0]
 
-    bits = byte_buffer(rows["bits"])[0].reshape(len(rows), -1)
+        counts = examples.mapInArrow(_count_terms, "term long, holders long, hits long")
+        counts = counts.groupBy("term").sum("holders", "hits").toDF(*counts.columns)
+        recurring = scratch.table(counts.where("holders > 1"))
+        terms, prior_weights = _telling_terms(recurring, count, toxic, max_terms)
+        reduced = examples.withColumn("order", F.xxhash64("toxic", "text")).mapInArrow(
+            partial(_bits, terms=terms), "order long, toxic int, bits binary"
+        )
+        rows = reduced.orderBy("order").limit(max_rows).toArrow()
+
+    bits = byte_buffer(rows["bits"].combine_chunks())[0].reshape(len(rows), -1)
     features = [np.flatnonzero(np.unpackbits(row)).astype(np.int32) for row in bits]
     machine = fit_machine(
         np.concatenate(features),
         bounds_from(list(map(len, features))),
         rows["toxic"].to_numpy(),
-        len(terms),
+        prior_weights,
         options or FitOptions(),
     )
     return ToxicityModel(terms, machine)
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """For each row, repeated or not: ``doc_id, score, predicted``, which is 1 from ``threshold``."""
+    """For each row: ``doc_id``, ``score``, and ``predicted``, which is 1 from ``threshold`` up.
+
+    Texts of any length are scored whole, and null as empty. Repeated rows and rows without an id
+    each get their row. Other columns are ignored, and no rows give no rows.
+    """
     scored = documents.select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -136,24 +144,54 @@ def _features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct_per_text(numbers[found], np.searchsorted(found, bounds))
 
 
-def _telling_terms(examples: DataFrame, count: int, toxic: int, max_terms: int) -> np.ndarray:
-    """The terms whose presence depends most on the label, by a likelihood-ratio test."""
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One of the examples with the same label and min-hash, under two hash functions in turn.
+
+    Otherwise every rare word of a much-copied toxic text would look like an insult.
+    """
+
+    def with_min_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = split_words(batch["text"])
+            first, sizes, bounds = words.shingles(_COPY_SHINGLE_WORDS, or_shorter=True)
+            least = min_hashes(words.run_hashes(first, sizes), bounds, 2).view(np.int64)
+            one, other = map(pa.array, least.T)
+            yield batch.append_column("one", one).append_column("other", other)
+
+    rows = examples.mapInArrow(with_min_hashes, "toxic int, text string, one long, other long")
+    for min_hash in ("one", "other"):
+        alike = Window.partitionBy(min_hash, "toxic").orderBy("text")
+        rows = rows.withColumn("number", F.row_number().over(alike)).where("number = 1")
+    return rows.select("toxic", "text")
+
+
+def _telling_terms(
+    counts: DataFrame, examples: int, toxic: int, max_terms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose presence depends most on the label, and a prior weight for each.
+
+    Insults come in company, so a fit alone would give each too little weight to tell by itself. The
+    prior is what a term says alone, times the chance that its evidence is no fluke among so many.
+    """
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         parts = [F.zeroifnull(n * F.log(F.try_divide(n, trials))) for n in (hits, trials - hits)]
         return parts[0] + parts[1]
 
-    hits, holders = F.sum("toxic"), F.sum("holders")
-    apart = log_likelihood(hits, holders) + log_likelihood(toxic - hits, count - holders)
+    hits, holders, rate = F.col("hits"), F.col("holders"), toxic / examples
+    apart = log_likelihood(hits, holders) + log_likelihood(toxic - hits, examples - holders)
+    evidence = 2 * (apart - log_likelihood(F.lit(toxic), F.lit(examples)))
+    odds_ratio = (hits / rate + 1) / ((holders - hits) / (1 - rate) + 1)
+    is_real = 1 / (1 + counts.count() * F.exp(-F.col("evidence") / 2))
     telling = (
-        examples.mapInArrow(_count_terms, "term long, holders long, toxic long")
-        .groupBy("term")
-        .agg((2 * (apart - log_likelihood(F.lit(toxic), F.lit(count)))).alias("evidence"))
+        counts.withColumn("evidence", evidence)
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
+        .select("term", (is_real * F.log(F.greatest(odds_ratio, F.lit(1.0)))).alias("prior"))
+        .toArrow()
     )
-    return np.array([row.term for row in telling.collect()], np.int64)
+    return telling["term"].to_numpy(), telling["prior"].to_numpy()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +203,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             {
                 "term": numbered.dictionary,
                 "holders": np.bincount(numbers),
-                "toxic": np.bincount(numbers, labels).astype(np.int64),
+                "hits": np.bincount(numbers, labels).astype(np.int64),
             }
         )
 

@@ -104,6 +104,15 @@ def multipliers(count: int) -> np.ndarray:
     return scramble(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(_GOLDEN)) | np.uint64(1)
 
 
+def min_hashes(shingles: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
+    """For each text and each of ``count`` orders, a hash of the order and the first shingle in it."""
+    orders, filled = multipliers(count), np.flatnonzero(np.diff(bounds))
+    least = np.zeros((len(bounds) - 1, count), np.uint64)
+    for coordinate, order in enumerate(orders):
+        least[filled, coordinate] = np.minimum.reduceat(shingles * order, bounds[filled])
+    return scramble(least + orders)
+
+
 def distinct_per_text(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's ``values`` as a sorted set, and the new bounds."""
     values = values.copy()
