@@ -100,10 +100,12 @@ def warc_archive(spark: SparkSession, data_dir: str, folder: str | None = None)
         "payload_bytes": F.length("payload").cast("long"),
         "payload_digest": F.sha2("payload", 256),
     }
-    captures = read_archives(spark, folder).withColumns(measures).drop("payload", "record_id", "url")
-    return resolve_revisits(materialize(captures), *measures).select(
-        "page_id", *measures, "record_type", "refers_to", "segments", "fault"
-    )
+    captures = read_archives(spark, folder).withColumns(measures)
+    captures = materialize(captures.drop("payload", "record_id", "url"))
+    if damaged := captures.dropna(subset="fault").first():
+        raise OSError(f"Page {damaged.page_id} did not come back from {folder}: {damaged.fault}.")
+    resolved = resolve_revisits(captures, *measures)
+    return resolved.select("page_id", *measures, "record_type", "refers_to")
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
