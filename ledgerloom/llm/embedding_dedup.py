@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import byte_buffer, cut_bytes, cut_list
-from ledgerloom.llm.scratch import Scratch
 from ledgerloom.llm.tiles import LINKS, components, into_tiles, map_tiles, unite, with_component
 from ledgerloom.operators.keyed import look_up
+from ledgerloom.scratch import Scratch
 from ledgerloom.session import materialize
 
 # Rotated coordinates are rounded to whole steps. Distances between them are then exact in single
@@ -79,22 +79,14 @@ def find_similar_vectors(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
     )
     with Scratch(embeddings.sparkSession, "embedding-dedup") as scratch:
-        # Numbered while being read back: a scan, unlike a shuffle, repeats its order on a retry.
         nodes = scratch.table(distinct).withColumn("node", F.monotonically_increasing_id())
         place = partial(_place, subspaces=subspaces, grids=_grids(nodes, subspaces, cell_rows))
         nodes = scratch.table(
             nodes.mapInArrow(place, f"{nodes.schema.toDDL()}, steps binary, places {_PLACES}")
         )
-        members = nodes.select("*", F.inline("places")).select(
-            F.xxhash64(F.size("embedding"), "subspace", "cell").alias("group"),
-            *("node", "copies", "embedding", "steps", "subspace"),
-            F.col("is_home").alias("is_inner"),
-            (F.when(F.col("is_home"), 1).otherwise(1 / _VISITORS_PER_HOME) / (2 * cell_rows)).alias(
-                "load"
-            ),
-        )
+        tiled = into_tiles(_cell_members(nodes, block_rows=2 * cell_rows), scratch)
         compare = partial(_compare_tiles, subspaces=subspaces)
-        found = scratch.table(map_tiles(into_tiles(members, scratch), compare, f"{LINKS}, links long"))
+        found = scratch.table(map_tiles(tiled, compare, f"{LINKS}, links long"))
 
         linked = components(found.where("node != neighbour").drop("links"), scratch)
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -173,6 +165,17 @@ def _cells_in_reach(
     return point[is_due], cell[is_due], (cell == home[point])[is_due]
 
 
+def _cell_members(nodes: DataFrame, block_rows: int) -> DataFrame:
+    """Each cell as a group, in which the vectors at home have to meet all the others."""
+    room = F.when(F.col("is_home"), block_rows).otherwise(_VISITORS_PER_HOME * block_rows)
+    return nodes.select("*", F.inline("places")).select(
+        F.xxhash64(F.size("embedding"), "subspace", "cell").alias("group"),
+        *("node", "copies", "embedding", "steps", "subspace"),
+        F.col("is_home").alias("is_inner"),
+        (1 / room).alias("load"),
+    )
+
+
 def _compare_tiles(
     rows: pa.RecordBatch, bounds: np.ndarray, subspaces: _Subspaces
 ) -> Iterator[pa.RecordBatch]:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.rows import row_key, text_or_empty
-from ledgerloom.llm.scratch import Scratch
 from ledgerloom.operators.keyed import look_up
+from ledgerloom.scratch import Scratch
 from ledgerloom.session import materialize
 
 

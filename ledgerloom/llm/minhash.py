@@ -32,10 +32,10 @@ from ledgerloom.llm.batches import (
     text_slices,
 )
 from ledgerloom.llm.rows import row_key, text_or_empty
-from ledgerloom.llm.scratch import Scratch
 from ledgerloom.llm.tiles import connect_within_groups, star_links, unite, with_component
 from ledgerloom.llm.words import distinct_per_text, multipliers, scramble, split_words
 from ledgerloom.operators.keyed import look_up
+from ledgerloom.scratch import Scratch
 from ledgerloom.session import materialize
 
 # A block of texts has room for this many shingles per row; longer texts take several rows' room.

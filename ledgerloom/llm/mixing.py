@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import text_slices
 from ledgerloom.llm.rows import one_row_per_key, row_key, text_or_empty
-from ledgerloom.llm.scratch import Scratch
 from ledgerloom.llm.words import split_words
 from ledgerloom.operators.keyed import join_null_safe
 from ledgerloom.operators.running import with_running
+from ledgerloom.scratch import Scratch
 from ledgerloom.session import materialize
 
 # Probabilities are kept this far from 0 and 1, so that all odds are finite.

@@ -27,8 +27,8 @@ from ledgerloom.llm.batches import (
     whole_groups,
 )
 from ledgerloom.llm.rows import text_or_empty
-from ledgerloom.llm.scratch import Scratch
 from ledgerloom.llm.tokenizing import Encoder
+from ledgerloom.scratch import Scratch
 
 # The more text is encoded at once, the more of its words are repeats.
 _TEXT_BYTES_AT_ONCE = 32 << 20

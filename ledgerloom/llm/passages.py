@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import windows
 from ledgerloom.llm.rows import row_key, text_or_empty
-from ledgerloom.llm.scratch import Scratch
 from ledgerloom.llm.windows import PassageOptions
 from ledgerloom.operators.keyed import look_up
+from ledgerloom.scratch import Scratch
 from ledgerloom.session import materialize
 
 
@@ -108,13 +108,10 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         "row_key", F.struct("start", "end", "source", excerpt).alias("candidate")
     )
     full = candidates.where(F.isnull("source")).select(
-        "row_key", F.struct("start", "end").alias("interval")
-    )
-    return (
-        sourced.unionByName(full, allowMissingColumns=True)
-        .groupBy("row_key")
-        .agg(F.collect_list("candidate").alias("candidates"), F.collect_list("interval").alias("full"))
+        "row_key", F.struct("start", "end").alias("full")
     )
+    lists = [F.collect_list("candidate").alias("candidates"), F.collect_list("full").alias("full")]
+    return sourced.unionByName(full, allowMissingColumns=True).groupBy("row_key").agg(*lists)
 
 
 def _passages_by_document(verified: DataFrame, scratch: Scratch) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.pii_entities import kind_of, mention_pattern, names_in, parts_of, value_of
 from ledgerloom.llm.pii_surrogates import invent, written_like
 from ledgerloom.llm.rows import row_key
-from ledgerloom.llm.scratch import Scratch
 from ledgerloom.operators.keyed import look_up, union_all
+from ledgerloom.scratch import Scratch
 from ledgerloom.session import materialize
 
 _MAX_ATTEMPTS = 64
@@ -38,16 +38,17 @@ def replace_personal_data(documents: DataFrame, key: str | None = None) -> DataF
     with Scratch(documents.sparkSession, "pii") as scratch:
         found = scratch.table(_mentions(texts))
         parts = scratch.table(_parts(found))
-        entities = parts.dropna(subset="kind").groupBy("kind", "value").agg(F.min("role").alias("role"))
-        entities = scratch.table(entities)
+        by_entity = parts.dropna(subset="kind").groupBy("kind", "value")
+        entities = scratch.table(by_entity.agg(F.min("role").alias("role")))
         surrogates = _assign(entities, _corpus_key(entities) if key is None else key, scratch)
         edits = materialize(_edits(found, parts, surrogates))
 
     between = F.split("text", mention_pattern(F.col("names")))
     pieces = F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new))
+    rewritten = F.when(F.isnotnull("replacements"), F.array_join(pieces, ""))
     return texts.join(edits, "row_key", "left").select(
         "row_key.doc_id",
-        F.when(F.isnull("replacements"), F.col("text")).otherwise(F.array_join(pieces, "")).alias("text"),
+        F.coalesce(rewritten, "text").alias("text"),
         F.zeroifnull("n_replaced").alias("n_replaced"),
         F.coalesce("kinds", F.array()).alias("kinds"),
     )
@@ -118,11 +119,12 @@ def _edits(found: DataFrame, parts: DataFrame, surrogates: DataFrame) -> DataFra
     new_surface = written_like(*map(F.col, ("surrogate", "surface", "kind")))
     replaced = look_up(parts.dropna(subset="kind"), surrogates, ["kind", "value"])
     new_parts = replaced.withColumn("surface", new_surface).select(*parts.columns)
+    new_mention = F.array_join(in_order("place", "surface"), "")
     return (
         new_parts.unionByName(parts.where(F.isnull("kind")))
         .repartition("row_key")
         .groupBy("row_key", "number")
-        .agg(F.array_join(in_order("place", "surface"), "").alias("new"), F.max("kind").alias("kind"))
+        .agg(new_mention.alias("new"), F.max("kind").alias("kind"))
         .groupBy("row_key")
         .agg(
             in_order("number", "new").alias("replacements"),

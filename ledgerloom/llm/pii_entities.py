@@ -34,14 +34,15 @@ _BEGIN, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[oprsu]_|sk-)"
+_IN_SECRET = r"[\w+/!@#$%^&*-]"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 
 # The first kind that fits a mention is its kind.
 _PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "secret": (
-        _KEY_PREFIX + r"[A-Za-z0-9]{16,256}|"
-        + _SECRET_LABEL + r"(?=[\w+/!@#$%^&*-]{0,255}\d)[\w+/!@#$%^&*-]{5,255}\w"
+        rf"{_KEY_PREFIX}[A-Za-z0-9]{{16,256}}|"
+        rf"{_SECRET_LABEL}(?={_IN_SECRET}{{0,255}}\d){_IN_SECRET}{{5,255}}\w"
     ),
     "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
     "card": r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
@@ -71,8 +72,8 @@ _FEMININE_ENDING = "(?:[аяαάηή]|ο[υύ])$"
 
 def mention_pattern(names: Column | None = None) -> Column:
     """The pattern of all mentions. Any of a text's own ``names`` is then one even by itself."""
-    own = [] if names is None else [names]
-    return F.concat(F.lit(_BEGIN), F.concat_ws("|", F.lit(f"(?:{_ANY_KIND}"), *own), F.lit(f"){_END}"))
+    choices = F.concat_ws("|", F.lit(_ANY_KIND), F.lit(names))
+    return F.concat(F.lit(f"{_BEGIN}(?:"), choices, F.lit(f"){_END}"))
 
 
 def names_in(mentions: Column) -> Column:
@@ -100,11 +101,6 @@ def parts_of(mention: Column, kind: Column) -> Column:
 
     Only names have a role: ``female``, ``male``, ``given``, ``surname`` or ``surname_female``.
     """
-
-    def part(surface: Column, part_kind: Column | None = None, role: Column | None = None) -> Column:
-        fields = {"surface": surface, "kind": part_kind, "role": role}
-        return F.struct(*[F.lit(value).cast("string").alias(name) for name, value in fields.items()])
-
     words = F.split(mention, r"(?<=[ .])|(?=[ .])")
 
     def name_part(word: Column, index: Column) -> Column:
@@ -118,12 +114,12 @@ def parts_of(mention: Column, kind: Column) -> Column:
             .when(F.arrays_overlap(words, F.lit(MALE_TITLES + MALE_NAMES)), "male")
             .otherwise("given")
         )
-        return part(word, F.when(~word.isin(" ", ".", *TITLES), "name"), role)
+        return _part(word, F.when(~word.isin(" ", ".", *TITLES), "name"), role)
 
     lead = F.lit("")
     for name, pattern in _LEADS.items():
         lead = F.when(kind == name, F.regexp_extract(mention, pattern, 0)).otherwise(lead)
-    lead_and_entity = F.array(part(lead), part(F.substr(mention, F.length(lead) + 1), kind))
+    lead_and_entity = F.array(_part(lead), _part(F.substr(mention, F.length(lead) + 1), kind))
     return F.when(kind == "name", F.transform(words, name_part)).otherwise(lead_and_entity)
 
 
@@ -159,5 +155,10 @@ def iban_remainder(iban: Column) -> Column:
     return F.aggregate(F.split(rotated, ""), F.lit(0), append)
 
 
+def _part(surface: Column, kind: Column | None = None, role: Column | None = None) -> Column:
+    fields = {"surface": surface, "kind": kind, "role": role}
+    return F.struct(*[F.lit(value).cast("string").alias(name) for name, value in fields.items()])
+
+
 def _alphanumeric(text: Column) -> Column:
     return F.regexp_replace(text, "[^A-Z0-9]", "")

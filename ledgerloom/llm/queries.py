@@ -26,6 +26,7 @@ from ledgerloom.llm.warc import read_archives, resolve_revisits, write_archives
 from ledgerloom.session import materialize, new_workspace
 
 PII_KEY_SETTING = "spark.ledgerloom.pii.secret"
+# Small enough that no archive file can exceed some 400 MB, however long the pages are.
 SEGMENT_BYTES = 8192
 TOXICITY_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -77,7 +78,8 @@ def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -
     """The packed pieces with ``ids_crc32``. The vocabulary is in ``$TOKENIZER_DIR`` by default."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = pack_documents(documents, os.path.join(folder, TOKENIZER_NAME))
-    return pieces.select(*pieces.columns[:3], F.crc32("ids").alias("ids_crc32"), *pieces.columns[3:])
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Archive all pages in the new ``folder``, and report each page as the archives give it back."""
+    """Archive all pages in the new ``folder``, and report each as the archives give it back."""
     folder = folder or new_workspace(spark, "archives")
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder, SEGMENT_BYTES)
     measures = {

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import whole_groups
-from ledgerloom.llm.scratch import Scratch
 from ledgerloom.operators.graphs import connected_components
 from ledgerloom.operators.keyed import broadcast_if_small, look_up
+from ledgerloom.scratch import Scratch
 from ledgerloom.session import rows_per_task
 
 LINKS = "node long, neighbour long"

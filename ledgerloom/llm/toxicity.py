@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.batches import bounds_from, byte_buffer, cut_bytes, owners, text_slices
 from ledgerloom.llm.factorization import FactorizationMachine, FitOptions, fit_machine
 from ledgerloom.llm.rows import text_or_empty
-from ledgerloom.llm.scratch import Scratch
 from ledgerloom.llm.words import WHITE_SPACE, distinct_per_text, min_hashes, split_words
 from ledgerloom.operators.keyed import broadcast_if_small
+from ledgerloom.scratch import Scratch
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _STEM_BYTES = (4, 6, 8)

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm import warc_format as warc
-from ledgerloom.llm.scratch import Scratch, hadoop_path
 from ledgerloom.operators.keyed import join_null_safe, look_up
+from ledgerloom.scratch import Scratch
+from ledgerloom.store.files import Files
 
 _SEGMENTS = pa.schema(
     {
@@ -45,7 +46,6 @@ _CAPTURES = pa.schema(
     }
 )
 _BATCH_BYTES, _BATCH_ROWS = 4 << 20, 4096
-_FILE_BYTES = 256 << 20
 
 
 def write_archives(
@@ -54,6 +54,7 @@ def write_archives(
     segment_bytes: int = 1 << 20,
     chunk_bytes: int = 4096,
     min_revisit_bytes: int = 100,
+    records_per_file: int = 50_000,
 ) -> None:
     """Write a record for each row into new ``.warc.gz`` files. ``folder`` must not exist yet.
 
@@ -67,6 +68,7 @@ def write_archives(
         segment_bytes: The most content in one record.
         chunk_bytes: The size of the HTTP chunks that a payload is framed in.
         min_revisit_bytes: Shorter payloads are always stored, as a revisit would save nothing.
+        records_per_file: Each task writes a file of its own, and begins another after this many.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
@@ -84,14 +86,12 @@ def write_archives(
         revisits = scratch.table(_revisits(scratch.table(digests)))
         records = join_null_safe(captures, revisits, ["page_id", "digest"], "left")
         members = records.mapInArrow(encode, "member binary").select(F.col("member").cast("string"))
-        members.write.option("maxRecordsPerFile", max(1, _FILE_BYTES // segment_bytes)).text(
-            folder, lineSep=warc.LAST_BYTE.decode(), compression="none"
-        )
-    files, parts = hadoop_path(spark, f"{folder}/part-*.txt")
-    for part in files.globStatus(parts):
-        name = part.getPath().toString().removesuffix(".txt") + ".warc.gz"
-        if not files.rename(part.getPath(), hadoop_path(spark, name)[1]):
-            raise OSError(f"Could not name the archive {name}.")
+        writer = members.write.option("maxRecordsPerFile", records_per_file)
+        writer.text(folder, lineSep=warc.LAST_BYTE.decode(), compression="none")
+    files = Files(spark, folder)
+    for name in files.names(folder):
+        if name.endswith(".txt"):
+            files.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20) -> DataFrame:

@@ -130,7 +130,8 @@ def join_intervals(
         yield candidates
 
         low, high = overlaps(starts, stops, options.hashes)
-        full = [rows["row_key"].take(bounds[low >> 32]), low.astype(np.int32), high.astype(np.int32)]
+        holders = rows["row_key"].take(bounds[low >> 32])
+        full = [holders, low.astype(np.int32), high.astype(np.int32)]
         no_source = [pa.nulls(len(low), column.type) for column in candidates.columns[len(full) :]]
         yield pa.record_batch(full + no_source, schema=candidates.schema)
 
@@ -179,7 +180,7 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         removed_words = np.zeros(len(batch), np.int64)
         for row, passages in enumerate(listed):
             if passages:
-                texts[row], removed_words[row], listed[row] = _without(texts[row].encode(), passages)
+                texts[row], removed_words[row], listed[row] = _without(texts[row], passages)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -300,12 +301,12 @@ def _by_text(spans: dict, words: Words) -> pa.Array:
     return cut_list(pa.record_batch(spans).to_struct_array(), bounds)
 
 
-def _without(text: bytes, passages: list[dict]) -> tuple[str, int, list[dict]]:
+def _without(original: str, passages: list[dict]) -> tuple[str, int, list[dict]]:
     """The rest of the text, the words removed, and the merged passages in code points.
 
     A merged passage has the source and the similarity of the longest one that went into it.
     """
-    groups, reach = [], -1
+    text, groups, reach = original.encode(), [], -1
     for passage in passages:
         if passage["start"] > reach:
             groups.append([])

@@ -105,7 +105,7 @@ def multipliers(count: int) -> np.ndarray:
 
 
 def min_hashes(shingles: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
-    """For each text and each of ``count`` orders, a hash of the order and the first shingle in it."""
+    """For each text and each of ``count`` orders, a hash of the order and its first shingle."""
     orders, filled = multipliers(count), np.flatnonzero(np.diff(bounds))
     least = np.zeros((len(bounds) - 1, count), np.uint64)
     for coordinate, order in enumerate(orders):

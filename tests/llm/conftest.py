@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ledgerloom.llm.queries import TOKENIZER_NAME
-from ledgerloom.llm.scratch import Scratch
+from ledgerloom.scratch import Scratch
 
 
 @pytest.fixture(scope="package", autouse=True)

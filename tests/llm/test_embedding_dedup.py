@@ -45,7 +45,9 @@ def clustered_and_odd_rows():
     return [*rows, rows[0], rows[0], (None, vectors[1]), (None, [1.0] * 5), (-1, vectors[300])]
 
 
-@pytest.mark.parametrize(("threshold", "width", "cell_rows"), [(0.95, 8, 8192), (0.95, 4, 4), (0.8, 8, 30)])
+@pytest.mark.parametrize(
+    ("threshold", "width", "cell_rows"), [(0.95, 8, 8192), (0.95, 4, 4), (0.8, 8, 30)]
+)
 def test_links_are_those_of_all_pairs(spark, threshold, width, cell_rows):
     rows = clustered_and_odd_rows()
     found = find_similar_vectors(table(spark, rows, SCHEMA), threshold, width, cell_rows)

@@ -1,6 +1,7 @@
 """Tokenizing and packing, against the tokenizer itself."""
 
 from collections import defaultdict
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -54,8 +55,8 @@ def test_the_pieces_spell_every_row(pieces, tokenizer_file, separator):
         so_far = spelt[piece.doc_position, piece.doc_id, piece.doc_tokens]
         assert (piece.start, 4 * piece.length) == (len(so_far), len(piece.ids))
         so_far += np.frombuffer(piece.ids, "<u4").tolist()
-    encode = Tokenizer.from_file(tokenizer_file).encode
-    expected = [(i, [*encode(text or "", add_special_tokens=False).ids, separator]) for i, text in ROWS]
+    encode = partial(Tokenizer.from_file(tokenizer_file).encode, add_special_tokens=False)
+    expected = [(doc_id, [*encode(text or "").ids, separator]) for doc_id, text in ROWS]
     assert in_order((doc_id, ids) for (_, doc_id, _), ids in spelt.items()) == in_order(expected)
     assert all(count == len(ids) for (*_, count), ids in spelt.items())
 

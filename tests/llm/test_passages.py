@@ -30,7 +30,7 @@ def removed_words(text, passages):
 
 
 @patiently
-@given(st.lists(st.lists(st.integers(0, 9), max_size=30), min_size=1, max_size=3), st.integers(1, 6))
+@given(st.lists(st.lists(st.integers(0, 9), max_size=30), min_size=1), st.integers(1, 6))
 def test_each_stretch_lies_in_exactly_one_window_which_has_its_minimum(texts, span):
     values = np.array(sum(texts, []), np.uint64) << np.uint64(32)
     bounds = np.cumsum([0, *map(len, texts)])
@@ -51,7 +51,8 @@ def test_each_stretch_lies_in_exactly_one_window_which_has_its_minimum(texts, sp
 def test_overlaps_are_where_enough_intervals_lie(intervals, depth):
     starts, sizes = np.array(intervals, int).reshape(-1, 2).T
     found = [at for ends in zip(*overlaps(starts, starts + sizes, depth)) for at in range(*ends)]
-    assert found == [at for at in range(30) if ((starts <= at) & (at < starts + sizes)).sum() >= depth]
+    depths = [((starts <= at) & (at < starts + sizes)).sum() for at in range(30)]
+    assert found == [at for at in range(30) if depths[at] >= depth]
 
 
 def test_passages_and_odd_rows(spark):
@@ -77,8 +78,8 @@ def test_passages_and_odd_rows(spark):
     rows = [(doc_id, before + cut + after) for doc_id, before, cut, after, _ in cases]
     found = remove_repeated_passages(table(spark, [*rows, (8, None)])).collect()
     expected = [
-        (i, before + after, len(cut.split()), [(len(before), len(before + cut), source)] * bool(cut))
-        for i, before, cut, after, source in cases
+        (i, head + tail, len(cut.split()), [(len(head), len(head + cut), source)] if cut else [])
+        for i, head, cut, tail, source in cases
     ]
     assert in_order(
         (row.doc_id, row.text, row.removed_words, [passage[:3] for passage in row.passages])

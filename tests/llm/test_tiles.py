@@ -7,8 +7,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import owners
-from ledgerloom.llm.scratch import Scratch
 from ledgerloom.llm.tiles import components, connect_within_groups, into_tiles, star_links
+from ledgerloom.scratch import Scratch
 from tests.support.compare import tuples_of
 
 
@@ -27,7 +27,8 @@ def test_each_pair_with_an_inner_member_meets_exactly_once(spark):
         for left, right in combinations(tile, 2)
         if low == high or left.block != right.block
     )
-    assert met == Counter((a, b) for a, b in combinations(range(90), 2) if a < 44 and a % 3 == b % 3)
+    pairs = combinations(range(90), 2)
+    assert met == Counter((a, b) for a, b in pairs if a < 44 and a % 3 == b % 3)
     assert max(map(len, tiles.values())) < 20
 
 

@@ -14,11 +14,11 @@ PAGES, RULES = "page_id long, url string", "host string, path string, verdict st
 
 def test_hosts_paths_and_odd_urls(spark):
     long = "/en/" + "x" * 500_000
-    blocked = ("example.com/en/", "block")
+    blocked, allowed = ("example.com/en/", "block"), ("www.example.com/en/", "allow")
     cases = [
         (1, "http://EXAMPLE.com/en/a?b#c", "example.com", "/en/a", *blocked),
         (1, "http://EXAMPLE.com/en/a?b#c", "example.com", "/en/a", *blocked),
-        (2, "x://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        (2, "x://a.www.example.com/en/", "a.www.example.com", "/en/", *allowed),
         (3, "http://wwww.example.com/en/", "wwww.example.com", "/en/", *blocked),
         (4, "http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         (5, "http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),

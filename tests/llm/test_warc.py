@@ -52,7 +52,8 @@ def test_every_page_comes_back(spark, tmp_path):
     pages = table(spark, [case[:3] for case in cases], PAGES)
     write_archives(pages, str(folder), segment_bytes=120, chunk_bytes=17)
     read = resolve_revisits(read_archives(spark, str(folder)), "payload")
-    assert tuples_of(read, "page_id", "url", "payload", "record_type", "refers_to", "fault") == in_order(
+    columns = ("page_id", "url", "payload", "record_type", "refers_to", "fault")
+    assert tuples_of(read, *columns) == in_order(
         (page_id, url, (html or "").encode(), *kind, None) for page_id, url, html, *kind in cases
     )
 

@@ -13,7 +13,8 @@ from ledgerloom.llm.words import distinct_per_text, split_words
 from tests.llm.support import least_reachable, runs_of, words_of
 
 PIECES = ["a", "A", "b", "É", "é", "\0", "x" * 7, "y" * 30, " ", "\t", "\n", "\x0b", "\x1c", "\xa0"]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=20).map("".join), max_size=6)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=20).map("".join)
+TEXTS = st.lists(st.none() | TEXT, max_size=6)
 patiently = settings(deadline=None, derandomize=True)
 
 
