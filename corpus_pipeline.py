@@ -16,8 +16,8 @@ from ledgerloom.llm.exact_dedup import find_exact_duplicates
 from ledgerloom.llm.minhash import find_near_duplicates
 from ledgerloom.llm.mixing import apply_mix, cycling_weights, plan_mix
 from ledgerloom.llm.rows import kept_rows
-from ledgerloom.llm.scratch import Scratch
 from ledgerloom.llm.toxicity import drop_toxic
+from ledgerloom.scratch import Scratch
 from ledgerloom.session import build_session
 
 
@@ -37,7 +37,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows until the sources have their target weights. Copies keep their id."""
+    """Repeat or leave out rows until the sources have their weights. Copies keep their id."""
     return apply_mix(docs, plan_mix(docs, cycling_weights(*queries.SOURCE_WEIGHTS)))
 
 
