@@ -33,7 +33,7 @@ from ledgerloom.llm.batches import (
 )
 from ledgerloom.llm.rows import row_key, text_or_empty
 from ledgerloom.llm.tiles import connect_within_groups, star_links, unite, with_component
-from ledgerloom.llm.words import distinct_per_text, multipliers, scramble, split_words
+from ledgerloom.llm.words import distinct_per_text, min_hashes, split_words
 from ledgerloom.operators.keyed import look_up
 from ledgerloom.scratch import Scratch
 from ledgerloom.session import materialize
@@ -82,9 +82,10 @@ def find_near_duplicates(
             .groupBy("fingerprint")
             .agg(F.min("node").alias("node"), F.min("row_key.doc_id").alias("least_id"))
         )
-        nodes = signed.join(sets.select("node"), "node", "left_semi")
+        copies = scratch.lookup_table(signed.select("node").join(sets, "node", "left_anti"))
+        nodes = signed.join(copies, "node", "left_anti")
 
-        prefixes = scratch.table(_prefixes(nodes, needed))
+        prefixes = scratch.table(_prefixes(nodes, needed, scratch))
         lists = prefixes.select(
             F.explode("prefix").alias("group"),
             "node",
@@ -116,16 +117,11 @@ def _sign(
     batches: Iterator[pa.RecordBatch], shingle_words: int, coordinates: int
 ) -> Iterator[pa.RecordBatch]:
     """``postings`` name the coordinate-value pairs, and ``signature`` keeps a byte of each."""
-    orders = multipliers(coordinates)
     for batch in text_slices(batches):
         words = split_words(batch["text"])
         first, sizes, bounds = words.shingles(shingle_words, or_shorter=True)
         shingles, bounds = distinct_per_text(words.run_hashes(first, sizes), bounds)
-        filled = np.flatnonzero(np.diff(bounds))
-        least = np.zeros((len(batch), coordinates), np.uint64)
-        for coordinate, order in enumerate(orders):
-            least[filled, coordinate] = np.minimum.reduceat(shingles * order, bounds[filled])
-        postings = scramble(least + orders).ravel()
+        postings = min_hashes(shingles, bounds, coordinates).ravel()
         rows = np.arange(len(batch) + 1) * coordinates
         yield pa.record_batch(
             {
@@ -138,10 +134,10 @@ def _sign(
         )
 
 
-def _prefixes(nodes: DataFrame, needed: int) -> DataFrame:
+def _prefixes(nodes: DataFrame, needed: int, scratch: Scratch) -> DataFrame:
     """``node, prefix, signature``: a node's shared lists, less the ``needed - 1`` longest."""
     postings = nodes.select("node", F.explode("postings").alias("list"))
-    shared = postings.groupBy("list").count().where("count > 1")
+    shared = scratch.table(postings.groupBy("list").count().where("count > 1"))
     by_length = (
         look_up(postings, shared, ["list"])
         .dropna(subset="count")
