@@ -23,6 +23,7 @@ from ledgerloom.session import rows_per_task
 
 LINKS = "node long, neighbour long"
 _TILE = ("group", "low_block", "high_block")
+_SMALLEST_BLOCK = 32
 
 # Takes the rows of some whole tiles, and the bounds between those.
 TileFunction = Callable[[pa.RecordBatch, np.ndarray], Iterator[pa.RecordBatch]]
@@ -56,8 +57,7 @@ def map_tiles(tiled: DataFrame, compare: TileFunction, schema: str) -> DataFrame
             yield from compare(rows, bounds)
 
     # A tile is much work for its bytes, so Spark must not merge partitions by their size.
-    partitions = int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    together = tiled.repartition(partitions, *_TILE).sortWithinPartitions(*_TILE)
+    together = tiled.repartition(_partitions(tiled), *_TILE).sortWithinPartitions(*_TILE)
     return together.mapInArrow(compare_all, schema)
 
 
@@ -68,6 +68,9 @@ def connect_within_groups(members: DataFrame, link: TileFunction, scratch: Scrat
     inside random blocks, two per member, which connects a crowd of copies in linear time. Then
     only the members left outside its largest component are compared with all the others.
     """
+    # A block that is larger than a task's share of all members would keep the others waiting.
+    fair_share = max(members.count() / _partitions(members), _SMALLEST_BLOCK)
+    members = members.withColumn("load", F.greatest("load", F.lit(1 / fair_share)))
     blocks = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
     large = scratch.lookup_table(blocks.where("blocks > 1"))
     draws = [F.zeroifnull(F.pmod(F.xxhash64("node", "group", F.lit(n)), "blocks")) for n in (1, 2)]
@@ -125,6 +128,10 @@ def star_links(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[moved], "neighbour": nodes[roots][moved]})
 
 
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if ends := [np.column_stack(batch.columns) for batch in batches]:
         nodes, numbers = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
