@@ -120,17 +120,19 @@ def _tokenize(
     encoder, tokens_so_far = None, 0
     for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
         encoder = encoder or Encoder(definition.value)
-        ids, bounds = encoder.encode(batch["text"], id_type)
-        ids, bounds = np.insert(ids, bounds[1:], separator_id), bounds + np.arange(len(bounds))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "place": tokens_so_far + bounds[:-1],
-                "doc_tokens": np.diff(bounds),
-                "ids": cut_bytes(ids, bounds * id_type.itemsize),
-            }
-        )
-        tokens_so_far += len(ids)
+        slices = list(text_slices([batch]))
+        encoded = encoder.encode([rows["text"] for rows in slices], id_type)
+        for rows, (ids, bounds) in zip(slices, encoded, strict=True):
+            ids, bounds = np.insert(ids, bounds[1:], separator_id), bounds + np.arange(len(bounds))
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "place": tokens_so_far + bounds[:-1],
+                    "doc_tokens": np.diff(bounds),
+                    "ids": cut_bytes(ids, bounds * id_type.itemsize),
+                }
+            )
+            tokens_so_far += len(ids)
 
 
 def _partition_starts(tokenized: DataFrame) -> np.ndarray:

@@ -1,5 +1,8 @@
 """Token ids for batches of texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import os
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -9,7 +12,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerloom.llm.batches import bounds_from, byte_buffer, cut_bytes, run_bounds
 
-_BYTES_PER_CALL = 1 << 14
+_BYTES_PER_CALL = 1 << 16
+_BYTES_PER_LINE = 1 << 10
 # The first bytes in UTF-8 of all white space beyond ASCII.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -18,10 +22,12 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level BPE never merges across the end of a word. For such a tokenizer, texts are cut
-    there and each distinct word of a batch is encoded once, which is several times faster.
+    there and each distinct word of all slices is encoded once, which is several times faster.
     """
 
     def __init__(self, definition: str):
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
@@ -32,33 +38,56 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
+            and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
             and not any(
-                token.rstrip or token.content.split() != [token.content]
+                token.lstrip or token.rstrip or not all("!" <= c <= "~" for c in token.content)
                 for token in tokenizer.get_added_tokens_decoder().values()
             )
         )
 
-    def encode(self, texts: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one text after another, and the bounds between the texts."""
+    def encode(
+        self, slices: Sequence[pa.Array], id_type: np.dtype
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each slice of texts: their ids, one text after another, and the bounds between."""
         if not self._by_word:
-            return self._encode_each(texts, id_type)
-        data, offsets = byte_buffer(texts)
-        cuts = _word_cuts(data, offsets)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        ids, bounds = self._encode_each(words.dictionary.cast(pa.string()), id_type)
-        ids, bounds = byte_buffer(cut_bytes(ids, bounds * id_type.itemsize).take(words.indices))
-        return ids.view(id_type), bounds[np.searchsorted(cuts, offsets)] // id_type.itemsize
+            yield from (self._encode_each(texts, id_type) for texts in slices)
+            return
+        words, first_words = zip(*map(_into_words, slices), strict=True)
+        numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        ids, bounds = self._encode_words(numbered.dictionary, id_type)
+        ids_of_word = cut_bytes(ids, bounds * id_type.itemsize)
+        for done, firsts in zip(bounds_from(list(map(len, words))), first_words, strict=False):
+            ids, bounds = byte_buffer(ids_of_word.take(numbered.indices[done : done + firsts[-1]]))
+            yield ids.view(id_type), bounds[firsts] // id_type.itemsize
+
+    def _encode_words(self, words: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """Words that cannot merge are encoded as one line, and parted by their tokens' sizes."""
+        data, offsets = byte_buffer(words)
+        ends_line = ~np.isin(offsets, _word_cuts(data, offsets[:1]))
+        ends_line[run_bounds(offsets[:-1] // _BYTES_PER_LINE)] = True
+        ids, _ = self._encode_each(cut_bytes(data, offsets[ends_line]).cast(pa.string()), id_type)
+        return ids, np.searchsorted(bounds_from(self._token_bytes[ids]), offsets)
 
     def _encode_each(self, texts: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.zeros(0, id_type)], np.zeros(len(texts), np.int64)
+        ids = []
         for start, stop in pairwise(run_bounds(byte_buffer(texts)[1][:-1] // _BYTES_PER_CALL)):
-            # Each element of a pre-tokenized input is encoded on its own.
-            encoded = self._tokenizer.encode(
-                texts[start:stop].to_pylist(), is_pretokenized=True, add_special_tokens=False
-            )
-            ids.append(np.array(encoded.ids, id_type))
-            counts[start:stop] = np.bincount(np.array(encoded.word_ids, int), None, stop - start)
-        return np.concatenate(ids), bounds_from(counts)
+            some = texts[start:stop].to_pylist()
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [np.array(each.ids, id_type) for each in encoded]
+        return np.concatenate([np.zeros(0, id_type), *ids]), bounds_from(list(map(len, ids)))
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level token is spelt with one character for each of its bytes."""
+        tokens = map(self._tokenizer.id_to_token, range(self.vocabulary_size))
+        return np.array(list(map(len, tokens)), np.uint16)
+
+
+def _into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words with the white space before them, and the bounds between the texts."""
+    data, offsets = byte_buffer(texts)
+    cuts = _word_cuts(data, offsets)
+    return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

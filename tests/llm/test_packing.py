@@ -34,9 +34,13 @@ def encoder_and_tokenizer(tokenizer_file, request):
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=15).map("".join), max_size=5))
 def test_encoding_word_by_word_changes_no_id(encoder_and_tokenizer, texts):
     encoder, tokenizer = encoder_and_tokenizer
-    ids, bounds = encoder.encode(pa.array(texts, pa.string()), np.dtype("<u2"))
-    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [ids[start:stop].tolist() for start, stop in pairwise(bounds)] == expected
+    slices = [pa.array(some, pa.string()) for some in (texts[:2], texts[2:])]
+    found = [
+        ids[start:stop].tolist()
+        for ids, bounds in encoder.encode(slices, np.dtype("<u2"))
+        for start, stop in pairwise(bounds)
+    ]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 @pytest.fixture(scope="module", params=[0, 70_000])
