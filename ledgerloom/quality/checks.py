@@ -2,14 +2,17 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType
 
 from ledgerloom.operators.keyed import join_null_safe, union_all
+from ledgerloom.session import Result, materialize
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +55,7 @@ class Check(ABC):
         try:
             self.evidence(rows).where(self.applies() & self.is_broken())
         except Exception as error:
-            return ERROR, f"{type(error).__name__}: {error}".splitlines()[0]
+            return _as_obstacle(error)
         return None
 
 
@@ -115,31 +118,10 @@ def check_report(
 ) -> DataFrame:
     """One row per group and check, with its status and the verdict of the group's whole suite.
 
-    One unexpected row fails a check. A check that cannot run is an ``ERROR``, with a ``reason``;
-    it counts as failed, and the others still run.
+    One unexpected row fails a check. A check that cannot run, or that raises on the data, is an
+    ``ERROR`` with a ``reason``; it counts as failed, and the others still run.
     """
-    obstacles = {check: check.obstacle(rows) for check in checks}
-    runnable = [check for check in checks if obstacles[check] is None]
-
-    lines = [_unrun_line(check, *obstacle) for check, obstacle in obstacles.items() if obstacle]
-    lines += [_line(check, F.lit(1)) for check in runnable if not isinstance(check, Unique)]
-    parts = [rows.groupBy(*by).agg(F.array(*lines).alias("lines"))] if lines else []
-    for check in runnable:
-        if isinstance(check, Unique):
-            line = _line(check, F.col(check.occurrences))
-            values = check.evidence(rows, by)
-            parts.append(values.groupBy(*by).agg(F.array(line).alias("lines")))
-
-    suites = union_all(parts).groupBy(*by)
-    passed = F.size(F.filter("lines", lambda line: line["status"] == PASS))
-    total = F.size(F.filter("lines", lambda line: line["status"] != SKIP))
-    return suites.agg(F.flatten(F.collect_list("lines")).alias("lines")).select(
-        *by,
-        F.inline("lines"),
-        passed.alias("checks_passed"),
-        total.alias("checks_total"),
-        (passed == total).alias("suite_passed"),
-    )
+    return _run_suite(rows, checks, by, materialize)
 
 
 @dataclass(frozen=True)
@@ -166,7 +148,7 @@ def validate(
     rows: DataFrame, checks: Sequence[Check] = FEATURE_CHECKS, by: Sequence[str] = ()
 ) -> Validation:
     """Run the checks now and log each result and the verdict. ``by`` should have few values."""
-    validation = Validation(check_report(rows, checks, by).collect())
+    validation = Validation(_run_suite(rows, checks, by, lambda report: report.collect()))
     for result in validation.results:
         subject = " ".join([result.check_name, *(str(result[key]) for key in by)])
         detail = result.reason or (
@@ -208,6 +190,53 @@ def with_violations(
     return marked.select(*rows.columns, F.array_compact(F.array(*violations)).alias("violations"))
 
 
+def _run_suite(
+    rows: DataFrame, checks: Sequence[Check], by: Sequence[str], run: Callable[[DataFrame], Result]
+) -> Result:
+    """All checks share one job. If that fails, each is tried alone to find those that raise."""
+    obstacles = {check: check.obstacle(rows) for check in checks}
+    try:
+        return run(_report(rows, obstacles, by))
+    except (PySparkException, Py4JJavaError):
+        log.warning("The checks failed together, so each is tried alone")
+    for check in [check for check in checks if obstacles[check] is None]:
+        try:
+            run(_report(rows, {check: None}, by))
+        except (PySparkException, Py4JJavaError) as error:
+            obstacles[check] = _as_obstacle(error)
+    return run(_report(rows, obstacles, by))
+
+
+def _report(
+    rows: DataFrame, obstacles: Mapping[Check, tuple[str, str] | None], by: Sequence[str]
+) -> DataFrame:
+    runnable = [check for check, obstacle in obstacles.items() if obstacle is None]
+
+    lines = [_unrun_line(check, *obstacle) for check, obstacle in obstacles.items() if obstacle]
+    lines += [_line(check, F.lit(1)) for check in runnable if not isinstance(check, Unique)]
+    parts = [rows.groupBy(*by).agg(F.array(*lines).alias("lines"))] if lines else []
+    for check in runnable:
+        if isinstance(check, Unique):
+            line = _line(check, F.col(check.occurrences))
+            values = check.evidence(rows, by)
+            parts.append(values.groupBy(*by).agg(F.array(line).alias("lines")))
+
+    suites = union_all(parts).groupBy(*by)
+    passed = F.size(F.filter("lines", lambda line: line["status"] == PASS))
+    total = F.size(F.filter("lines", lambda line: line["status"] != SKIP))
+    return suites.agg(F.flatten(F.collect_list("lines")).alias("lines")).select(
+        *by,
+        F.inline("lines"),
+        passed.alias("checks_passed"),
+        total.alias("checks_total"),
+        (passed == total).alias("suite_passed"),
+    )
+
+
+def _as_obstacle(error: Exception) -> tuple[str, str]:
+    return ERROR, f"{type(error).__name__}: {error}".splitlines()[0]
+
+
 def _line(check: Check, weight: Column) -> Column:
     """Aggregate: the report line of a check, over rows that each stand for ``weight`` rows."""
     unexpected = F.zeroifnull(F.sum(F.when(check.is_broken(), weight)))

@@ -108,3 +108,16 @@ def test_every_row_ends_up_clean_or_quarantined(spark, tmp_path, rows, sound):
 def test_no_row_is_called_clean_if_a_check_cannot_run(spark, tmp_path, sound):
     with pytest.raises(ValueError, match="tenure_years_min"):
         Quarantine(spark, str(tmp_path)).sort_out(sound.drop("tenure_years"))
+
+
+def test_a_check_that_raises_on_the_data_stops_no_other(sound):
+    class DateIsPositive(Check):
+        def is_broken(self):
+            return F.col(self.column).cast("int") < 0
+
+    checks = [DateIsPositive("raises", "feature_date"), *FEATURE_CHECKS]
+    validation = validate(sound, checks)
+    assert not validation.passed and validation.failed_checks() == ["raises"]
+    assert sorted(result.status for result in validation.results) == ["ERROR"] + ["PASS"] * 5
+    assert any("CAST_INVALID_INPUT" in str(result.reason) for result in validation.results)
+    assert set(tuples_of(check_report(sound, checks), *VERDICT)) == {(5, 6, False)}
