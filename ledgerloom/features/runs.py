@@ -100,13 +100,14 @@ class Tally:
         values = self._values(events, keys)
         if only is not None:
             values = self.condense(values, keys).join(only, only.columns, "left_semi")
-        if not self.runs.is_single:
+        if self.runs.is_single:
+            copies = self.runs.assign(values)
+        else:
             # Even the busiest key is then few rows. Bringing those together before each run gets
             # its copy means that the copies are added up without ever being shuffled.
-            values = self.condense(values, [key]).repartition(key)
+            copies = self.copy_to_runs(self.condense(values, [key]).repartition(key))
 
         time, as_of = F.col(self.at), F.col("as_of")
-        copies = self.runs.assign(values)
         if self.runs.exclude_future:
             copies = copies.where(time <= as_of)
         totals = []
@@ -125,6 +126,21 @@ class Tally:
             .agg(F.min(self.at).alias(self.at), *combined)
         )
 
+    def copy_to_runs(self, values: DataFrame) -> DataFrame:
+        """Add ``as_of``, with a copy of each row for just the runs whose periods can hold it."""
+        runs, time = self.runs.instants, F.col(self.at)
+        periods = [measure.period for measure in self.measures.values()]
+        ends = [run + TICK for run in runs if self.runs.exclude_future]
+        values = with_count_up_to(values, "_over", instants(ends), time, len(ends))
+        if None in periods:
+            values = values.withColumn("_begun", F.lit(len(runs)))
+        else:
+            starts = [min(period.start(run) for period in periods) for run in runs]
+            values = with_count_up_to(values, "_begun", instants(starts), time, len(runs))
+        over, begun = F.col("_over"), F.col("_begun")
+        holding = F.slice(instants(runs), over + 1, begun - over)
+        return values.withColumn("as_of", F.explode(holding)).drop("_over", "_begun")
+
     def _edges(self) -> list[datetime]:
         """The instants at which what some run counts begins or ends."""
         runs = self.runs.instants

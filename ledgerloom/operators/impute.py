@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.counting import materialize_counted
+from ledgerloom.operators.keyed import join_null_safe
 from ledgerloom.operators.ranks import aggregate_with_median, stack_columns
 
 log = logging.getLogger(__name__)
@@ -67,13 +68,14 @@ def fill_missing(
     for line in sorted(report, key=lambda line: rules.columns.index(line.feature)):
         _log(line, by)
 
-    fills = {name: _median_fill(report, name, by) for name in rules.medians}
+    columns, rows = rows.columns, _with_medians(rows, report, rules, by)
+    fills = {name: F.col("_medians")[index] for index, name in enumerate(rules.medians)}
     fills |= {name: F.lit(0.0) for name in rules.zeros}
     fills |= {name: F.lit(False) for name in rules.flags}
     if count_as:
         filled = [(F.isnull(name) & fill.isNotNull()).cast("int") for name, fill in fills.items()]
-        rows = rows.withColumn(count_as, sum(filled, F.lit(0)))
-    return rows.withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})
+        columns, rows = [*columns, count_as], rows.withColumn(count_as, sum(filled, F.lit(0)))
+    return rows.withColumns({name: F.coalesce(name, fills[name]) for name in fills}).select(columns)
 
 
 def _prepare(rows: DataFrame, rules: FillRules) -> tuple[DataFrame, int]:
@@ -104,13 +106,21 @@ def _report(rows: DataFrame, row_count: int, rules: FillRules, by: str | None) -
     return measured.withColumns({"action": action, "fill_value": fill_value}).drop("median")
 
 
-def _median_fill(report: Sequence[Row], name: str, by: str | None) -> Column:
-    lines = [line for line in report if line.feature == name and line.action == "median"]
-    if not lines:
-        return F.lit(None).cast("double")
-    if by is None:
-        return F.lit(lines[0].fill_value)
-    return F.coalesce(*[F.when(F.col(by).eqNullSafe(line[by]), line.fill_value) for line in lines])
+def _with_medians(
+    rows: DataFrame, report: Sequence[Row], rules: FillRules, by: str | None
+) -> DataFrame:
+    """Add ``_medians``: what fills each of the ``rules.medians`` in the row's group."""
+    values = {(by and line[by], line.feature): line.fill_value for line in report}
+    groups = list({group for group, _ in values}) or [None]
+
+    def medians(group: object) -> Column:
+        return F.lit([values.get((group, name)) for name in rules.medians]).cast("array<double>")
+
+    if len(groups) == 1:
+        return rows.withColumn("_medians", medians(groups[0]))
+    lines = [F.struct(F.lit(group).alias(by), medians(group).alias("_medians")) for group in groups]
+    table = rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*lines)))
+    return join_null_safe(rows, F.broadcast(table), [by], "left")
 
 
 def _log(line: Row, by: str | None) -> None:
