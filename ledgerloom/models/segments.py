@@ -2,27 +2,27 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from math import dist
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.features.table import FEATURES
 from ledgerloom.models.scaling import Scaling
-from ledgerloom.session import concurrently, materialize
+from ledgerloom.session import materialize
 
 SEGMENTS = 6
-# K-means can settle in a poor division, so the best of several starts is kept.
-STARTS = 4
-# Among few distinct points that happens far more often, and a start ends within a few steps.
-FEW_POINTS = 50
-STARTS_FOR_FEW_POINTS = 36
-# A start ends when no centre moves by more than this many standard deviations.
+# K-means can settle in a poor division. So it is started this many times on a draw of members, and
+# the best start is then continued on all of them.
+STARTS = 100
+DRAWN_MEMBERS = 2000
+# It ends when no centre moves by more than this many standard deviations, however long that takes.
 TOLERANCE = 0.005
-MAX_ITERATIONS = 100
 
 Point = list[float]
+# The mean of equal points may differ from them by a rounding error.
+_SAME_POINT = 1e-12
 
 
 @dataclass(frozen=True)
@@ -37,27 +37,31 @@ class SegmentModel:
     means: list[Point]
 
     @classmethod
-    def fit(cls, features: DataFrame, segments: int = SEGMENTS) -> "SegmentModel":
+    def fit(
+        cls, features: DataFrame, segments: int = SEGMENTS, drawn_members: int = DRAWN_MEMBERS
+    ) -> "SegmentModel":
         """Find that many non-empty segments, or one per distinct point if there are fewer.
 
         They are numbered in order of their least ``member_id``.
         """
         scaling = Scaling.fit(features, FEATURES)
-        points = features.select("member_id", F.array(*scaling.values()).alias("point"))
-        distinct = points.agg(F.approx_count_distinct("point")).first()[0]
-        if distinct == 0:
+        scaled = F.array(*scaling.values()).alias("point")
+        points = materialize(features.select("member_id", scaled))
+        drawn = points.orderBy(F.xxhash64("member_id")).limit(drawn_members).collect()
+        if not drawn:
             return cls(scaling, [], [])
-        starts = STARTS_FOR_FEW_POINTS if distinct <= FEW_POINTS else STARTS
-        centres = _best_centres(features.select(scaling.vector()), segments, starts)
-        centres, means = _divide(points, centres)
-        while len(centres) < segments:
-            # K-means left a segment empty, so the worst-served point starts one of its own.
-            worst = F.max(F.struct(_nearest(centres)["distance"], "point"))
-            distance, point = points.select(worst).first()[0]
-            if distance == 0:
-                break
-            centres, means = _divide(points, [*centres, point])
-        return cls(scaling, centres, means)
+        means = _best_start(np.array([member.point for member in drawn]), segments)
+        while True:
+            centres, means = _divide(points, means)
+            if len(centres) < segments:
+                # A segment is empty, so the worst-served point starts one of its own.
+                worst = F.max(F.struct(_nearest(centres)["distance"], "point"))
+                distance, point = points.select(worst).first()[0]
+                if distance > _SAME_POINT:
+                    means = [*centres, point]
+                    continue
+            if max(map(dist, centres, means)) <= TOLERANCE:
+                return cls(scaling, centres, means)
 
     def assign(self, features: DataFrame) -> DataFrame:
         """Each member's ``segment``, from 1, and the ``distance`` to that segment's mean."""
@@ -72,13 +76,26 @@ class SegmentModel:
         )
 
 
-def _best_centres(vectors: DataFrame, segments: int, starts: int) -> list[Point]:
-    vectors = materialize(vectors)
-    k_means = partial(KMeans, k=segments, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
-    attempts = [partial(k_means(seed=seed).fit, vectors) for seed in range(starts)]
-    fits = concurrently(vectors.sparkSession, attempts)
-    best = min(fits, key=lambda fitted: fitted.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+def _best_start(points: np.ndarray, segments: int) -> list[Point]:
+    draw = np.random.default_rng(0)
+    return min(_k_means(points, segments, draw) for _ in range(STARTS))[1]
+
+
+def _k_means(points: np.ndarray, segments: int, draw: np.random.Generator) -> tuple[float, list]:
+    """The cost and the centres that Lloyd's method reaches from a k-means++ start."""
+    centres, costs = [], np.ones(len(points))
+    while len(centres) < segments and costs.any():
+        centres.append(draw.choice(points, p=costs / costs.sum()))
+        costs = np.min([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+    means = np.array(centres)
+    while True:
+        centres = means
+        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        used = np.unique(nearest)
+        belongs = nearest == used[:, None]
+        means = belongs @ points / belongs.sum(axis=1, keepdims=True)
+        if np.linalg.norm(means - centres[used], axis=1).max() <= TOLERANCE:
+            return ((points - centres[nearest]) ** 2).sum(), means.tolist()
 
 
 def _divide(points: DataFrame, centres: Sequence[Point]) -> tuple[list[Point], list[Point]]:
