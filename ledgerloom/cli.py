@@ -11,18 +11,20 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.features.table import CLASSIC, CORRECTED
-from ledgerloom.functions.clock import as_utc
+from ledgerloom.functions.clock import LOOKBACK_DAYS, as_utc
 from ledgerloom.ledger.feed import StoredLedger
-from ledgerloom.models.churn import publish_scored
+from ledgerloom.models.churn import score_snapshots
 from ledgerloom.models.logistic import LogisticModel
 from ledgerloom.models.saved import load_model
 from ledgerloom.plans.backfill import backfill_nights
 from ledgerloom.plans.nightly import Destination, resume_from_raw, run_nightly
 from ledgerloom.quality.checks import validate
+from ledgerloom.scratch import Scratch
 from ledgerloom.session import build_session
 from ledgerloom.sources.database import Database
+from ledgerloom.sources.pulls import PULLS, pull_and_save
 from ledgerloom.sources.tables import read_sources, read_table
-from ledgerloom.store.feature_store import LATEST
+from ledgerloom.store.dated import LATEST
 
 QUERY_PACKAGES = "sources features quality plans ledger insights streaming models".split()
 
@@ -31,7 +33,7 @@ _QUERY_OPTIONS = ("as_of", "archive_dir", "state_dir", "model_dir")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if ``validate`` finds a failed check."""
+    """Run one command. The exit status is 1 if ``validate`` fails or ``score`` refuses a date."""
     command = _parser().parse_args(arguments).command
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
@@ -58,17 +60,26 @@ def folder_queries() -> dict[str, Callable[..., DataFrame]]:
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract, archive, build the features, publish and validate."""
     as_of = options.as_of or datetime.now(timezone.utc)
-    if options.source:
-        sources = read_sources(spark, options.source, with_logins=False)
-    else:
-        sources = Database(spark).sources(as_of)
-    run_nightly(
-        replace(sources, logins=_logins(spark, options)),
-        Destination.at(spark, options.destination),
-        as_of,
-        options=options.features,
-        require_valid=options.require_valid,
-    )
+    with Scratch(spark, "pulls") as scratch:
+        if options.source:
+            sources = read_sources(spark, options.source, with_logins=False)
+        else:
+            sources = Database(spark, scratch=scratch).sources(as_of)
+        run_nightly(
+            replace(sources, logins=_logins(spark, options)),
+            Destination.at(spark, options.destination),
+            as_of,
+            options=options.features,
+            require_valid=options.require_valid,
+        )
+
+
+def _pull(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Pull one extract alone from the database, and save its raw snapshot."""
+    as_of = options.as_of or datetime.now(timezone.utc)
+    archive = Destination.at(spark, options.destination).raw
+    with Scratch(spark, "pulls") as scratch:
+        pull_and_save(Database(spark, scratch=scratch), options.table, archive, as_of, options.days)
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -96,10 +107,11 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if validate(snapshot).passed else 1
 
 
-def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish a snapshot again with the scores of a saved churn model."""
+def _score(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Publish snapshots again with the scores of a saved churn model, if they suit it."""
     store = Destination.at(spark, options.destination).features
-    publish_scored(store.read(options.date), load_model(spark, LogisticModel, options.model), store)
+    outcomes = score_snapshots(store, load_model(spark, LogisticModel, options.model), options.date)
+    return 1 if any(outcome.refusal for outcome in outcomes) else 0
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,6 +121,15 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     ledger.merge(read_table(spark, options.source, "txn_feed"))
 
 
+def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that failed or were replaced, which a retention job may remove."""
+    nightly = Destination.at(spark, options.destination)
+    ledger = StoredLedger(spark, options.destination)
+    for table in (nightly.raw, nightly.features, ledger.transactions, ledger.quarantine):
+        for folder in table.obsolete():
+            print(folder)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any query over a folder of source tables, and show or write its result."""
     query = folder_queries()[options.name]
@@ -139,16 +160,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    actions = (_nightly, _resume, _backfill, _validate, _score, _merge, _query)
-    nightly, resume, backfill, check, score, merge, query = map(command, actions)
+    actions = (_nightly, _pull, _resume, _backfill, _validate, _score, _merge, _obsolete, _query)
+    nightly, pull, resume, backfill, check, score, merge, obsolete, query = map(command, actions)
 
     query.add_argument("name", choices=sorted(folder_queries()), metavar="NAME", help="%(choices)s")
     nightly.add_argument("--source", help="folder of source tables (default: the database)")
     for each in (backfill, merge, query):
         each.add_argument("--source", required=True, help="folder of source tables")
-    for each in (nightly, resume, backfill, check, score, merge):
+    for each in (nightly, pull, resume, backfill, check, score, merge, obsolete):
         each.add_argument("--destination", required=True, help="folder that the jobs write to")
-    for each in (nightly, resume, query):
+    for each in (nightly, pull, resume, query):
         each.add_argument("--as-of", type=_instant, required=each is resume, help="run instant")
     for each in (nightly, resume, backfill):
         each.add_argument("--logins", help="folder that holds logins.parquet")
@@ -162,8 +183,10 @@ def _parser() -> argparse.ArgumentParser:
         )
     for each in (nightly, resume):
         each.add_argument("--require-valid", action="store_true", help="publish only if valid")
-    for each in (check, score):
-        each.add_argument("--date", default=LATEST, help="snapshot (default: latest)")
+    pull.add_argument("table", choices=PULLS)
+    pull.add_argument("--days", type=int, default=LOOKBACK_DAYS, help="lookback of transactions")
+    check.add_argument("--date", default=LATEST, help="snapshot (default: latest)")
+    score.add_argument("--date", nargs="+", default=[LATEST], help="snapshots (default: latest)")
     for night in ("--first", "--last"):
         backfill.add_argument(night, type=date.fromisoformat, required=True, help="a night's date")
     score.add_argument("--model", required=True, help="folder of the saved model")

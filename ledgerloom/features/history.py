@@ -1,6 +1,8 @@
 """Past feature snapshots: rebuilding them, looking them up in time, and comparing them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from ledgerloom.features.table import (
     FeatureOptions,
     build_features,
 )
-from ledgerloom.functions.clock import NIGHTLY_RUN_TIME, interval, run_instant
+from ledgerloom.functions.clock import NIGHTLY_RUN_TIME, instant, interval, midnight, run_instant
 from ledgerloom.operators.keyed import newest_per_key
 from ledgerloom.operators.timeline import join_latest_version
 from ledgerloom.sources.tables import Sources, distinct_dates, read_tables
@@ -37,22 +39,26 @@ def read_pulls(spark: SparkSession, data_dir: str) -> Pulls:
 
 
 def rebuild_from_archive(
-    pulls: Pulls, sources: Sources, options: FeatureOptions = CLASSIC
+    pulls: Pulls,
+    sources: Sources,
+    options: FeatureOptions = CLASSIC,
+    nights: Sequence[date] | None = None,
 ) -> DataFrame:
-    """A feature snapshot for each archived night, with that night's membership and balances.
+    """A snapshot for the given ``nights`` or all, with each night's membership and balances.
 
     The night's transactions and logins come from the current ``sources``. Every archived member
     row gives one feature row, with its ``row_id``: missing and repeated ids are passed on for
     validation to find.
     """
+    nights = distinct_dates(pulls.members, "pulled_at") if nights is None else nights
+    is_wanted = F.col("pulled_at") >= instant(midnight(min(nights, default=date.max)))
     inputs = replace(
         FeatureInputs.from_sources(sources, options),
-        members=with_run_of_pull(pulls.members),
-        accounts=with_run_of_pull(pulls.accounts),
+        members=with_run_of_pull(pulls.members.where(is_wanted)),
+        accounts=with_run_of_pull(pulls.accounts.where(is_wanted)),
         ids_repeat=True,
     )
-    runs = Runs.on_past_nights(distinct_dates(pulls.members, "pulled_at"))
-    return build_features(inputs, runs, options)
+    return build_features(inputs, Runs.on_past_nights(nights), options)
 
 
 def with_run_of_pull(pulls: DataFrame) -> DataFrame:
@@ -85,10 +91,10 @@ def one_row_per_member(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def newest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """The rebuilt snapshot of the greatest date, with one row per known member."""
-    newest_date = snapshots.agg(F.max("feature_date")).scalar()
-    return one_row_per_member(snapshots.where(F.col("feature_date") == newest_date))
+def newest_snapshot(pulls: Pulls, sources: Sources) -> DataFrame:
+    """The last archived night alone, rebuilt with one row per known member."""
+    nights = distinct_dates(pulls.members, "pulled_at")[-1:]
+    return one_row_per_member(rebuild_from_archive(pulls, sources, nights=nights))
 
 
 def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:

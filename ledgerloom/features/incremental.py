@@ -1,8 +1,7 @@
 """The ledger's three features, carried from night to night without recounting the lookback."""
 
-from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +12,11 @@ from ledgerloom.features.activity import COUNTERS, LABELS
 from ledgerloom.functions import clock
 from ledgerloom.functions.rules import holds, is_unreversed
 from ledgerloom.ledger.feed import accepted_changes, type_changes
-from ledgerloom.operators.keyed import sift, union_all
-from ledgerloom.session import configure
+from ledgerloom.operators.keyed import newest_per_key, union_all
+from ledgerloom.session import concurrently, configure
 from ledgerloom.sources.tables import active_member_ids
 from ledgerloom.store.folders import Write, WriteFolders
+from ledgerloom.store.keyed import DELETED, KeyedTable
 
 _ENTRY = ("change_id", "member_id", "transaction_date", *LABELS)
 _JOURNAL_SCHEMA = (
@@ -25,7 +25,7 @@ _JOURNAL_SCHEMA = (
 )
 _COUNTERS_SCHEMA = ", ".join(f"{name} long" for name in ("member_id", *COUNTERS))
 _FEATURES = ("has_direct_deposit", "nsf_count_6m", "debit_swipe_delta")
-_NIGHT_FORMAT = "%Y%m%dT%H%M%S.%f"
+_DAY_AND_ID = ("day", "transaction_id")
 
 
 class ActivityState:
@@ -35,21 +35,28 @@ class ActivityState:
     that it replaces is entered again with sign -1. A night adds its own entries to the counters,
     and moves the older ones that have crossed a period's edge since the night before. Its entries
     and counters are stored together or not at all.
+
+    The entries in force are also kept by transaction and by day. A night opens only the parts of
+    those two tables that its changes and the periods' edges fall in, and no older journal.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         configure(spark)
         self._spark = spark
-        self._nights = WriteFolders(spark, root)
+        self._nights = WriteFolders(spark, f"{root}/nights")
+        self._by_id = KeyedTable(spark, f"{root}/by_id", ["transaction_id"], _JOURNAL_SCHEMA)
+        self._by_day = KeyedTable(
+            spark, f"{root}/by_day", _DAY_AND_ID, _JOURNAL_SCHEMA, F.unix_date("day")
+        )
 
     @property
     def as_of(self) -> datetime:
         """The last night that was completed. Fails if the state was never started."""
-        return clock.as_utc(datetime.strptime(self._nights.newest().label, _NIGHT_FORMAT))
+        return datetime.fromisoformat(self._nights.newest().notes["as_of"])
 
     def start(self, transactions: DataFrame, as_of: datetime) -> None:
         """Count the ledger, unless that was done. Rows that count for nothing now never will."""
-        if self._nights.complete():
+        if self._nights.count():
             return
         entries = _as_entries(transactions.withColumn("change_id", F.lit(None).cast("long")))
         counting = entries.where(reduce(or_, activity.counter_rules(as_of).values()))
@@ -60,13 +67,17 @@ class ActivityState:
 
         A night that was already completed changes nothing.
         """
-        last_night, nights = self.as_of, self._nights.complete()
-        if clock.as_utc(as_of) <= last_night:
+        counted_at, last_night = self.as_of, self._nights.newest()
+        if clock.as_utc(as_of) <= counted_at:
             return
-        journal = self._journal(nights)
-        ageing = journal.where(_near_period_edge(last_night, as_of))
-        carried = [self._counters(nights[-1]), _movements(ageing, as_of, counted_at=last_night)]
-        self._store_night(as_of, _new_entries(feed, journal), carried)
+        self._file_entries(last_night)
+        look_ups = [
+            lambda: self._by_id.read(matching=feed.select("transaction_id")),
+            lambda: self._by_day.read(matching=_days_passed(self._spark, counted_at, as_of)),
+        ]
+        entered, ageing = concurrently(self._spark, look_ups)
+        carried = [self._counters(last_night), _movements(ageing, as_of, counted_at)]
+        self._store_night(as_of, _new_entries(feed, entered), carried)
 
     def features(self, members: DataFrame) -> DataFrame:
         """The three features of every active member, unfilled, as of the last night."""
@@ -75,17 +86,30 @@ class ActivityState:
         return per_member.select("member_id", *activity.features_from_counters(*_FEATURES))
 
     def _store_night(self, as_of: datetime, entries: DataFrame, carried: list[DataFrame]) -> None:
-        with self._nights.new(clock.as_utc(as_of).strftime(_NIGHT_FORMAT)) as night:
-            by_day = entries.withColumn("day", F.to_date("transaction_date"))
-            by_day.sortWithinPartitions("day").write.parquet(f"{night.folder}/journal")
-            tonight = _movements(self._journal([night]), as_of)
+        with self._nights.new(as_of=clock.as_utc(as_of).isoformat()) as night:
+            dated = entries.withColumn("day", F.to_date("transaction_date"))
+            dated.write.parquet(f"{night.folder}/journal")
+            tonight = _movements(self._journal(night), as_of)
             counters = union_all([tonight, *carried]).groupBy("member_id")
             counters = counters.agg(*[F.sum(name).alias(name) for name in COUNTERS])
             counters.write.parquet(f"{night.folder}/counters")
+        self._file_entries(night)
+
+    def _file_entries(self, night: Write) -> None:
+        """Apply a completed night to the entries in force, unless that was done before a stop."""
+        due = [table for table in (self._by_id, self._by_day) if table.progress < night.number]
+        if not due:
+            return
+        journal, is_new = self._journal(night), F.col("sign") == 1
+        can_age = journal.where(F.isnotnull("day") & reduce(or_, map(F.col, LABELS)))
+        updates = {
+            self._by_id: journal.where(is_new),
+            self._by_day: newest_per_key(can_age, _DAY_AND_ID, "sign").withColumn(DELETED, ~is_new),
+        }
+        concurrently(self._spark, [partial(t.upsert, updates[t], night.number) for t in due])
 
-    def _journal(self, nights: Sequence[Write]) -> DataFrame:
-        folders = [f"{night.folder}/journal" for night in nights]
-        return self._spark.read.schema(_JOURNAL_SCHEMA).parquet(*folders)
+    def _journal(self, night: Write) -> DataFrame:
+        return self._spark.read.schema(_JOURNAL_SCHEMA).parquet(f"{night.folder}/journal")
 
     def _counters(self, night: Write) -> DataFrame:
         return self._spark.read.schema(_COUNTERS_SCHEMA).parquet(f"{night.folder}/counters")
@@ -96,10 +120,9 @@ def _as_entries(transactions: DataFrame) -> DataFrame:
     return activity.label_events(transactions).withColumns(labels).select("transaction_id", *_ENTRY)
 
 
-def _new_entries(feed: DataFrame, journal: DataFrame) -> DataFrame:
-    """For each transaction with a change newer than the journal's: that one in, the old one out."""
+def _new_entries(feed: DataFrame, entered: DataFrame) -> DataFrame:
+    """For each transaction with a change newer than its entry: that one in, the old one out."""
     changes = _as_entries(accepted_changes(type_changes(feed)))
-    entered = sift(journal, feed.select("transaction_id"), "left_semi")
     version, is_change = F.struct(*_ENTRY), F.isnull("sign")
     latest = (
         changes.unionByName(entered, allowMissingColumns=True)
@@ -129,11 +152,11 @@ def _movements(
     return entries.select("member_id", *[moved[name].alias(name) for name in COUNTERS])
 
 
-def _near_period_edge(last_night: datetime, as_of: datetime) -> Column:
-    """Dated where a period's edge has passed; plain ranges, so that the scan skips the rest."""
+def _days_passed(spark: SparkSession, last_night: datetime, as_of: datetime) -> DataFrame:
+    """The days over which any period's edge has moved."""
     passed = [
-        F.col("day").between(before.date(), now.date())
+        F.sequence(F.lit(before.date()), F.lit(now.date()))
         for _, period in COUNTERS.values()
         for before, now in zip(period.edges(last_night), period.edges(as_of), strict=True)
     ]
-    return reduce(or_, passed)
+    return spark.range(1, numPartitions=1).select(F.explode(F.concat(*passed)).alias("day"))

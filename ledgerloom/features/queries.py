@@ -22,7 +22,13 @@ from ledgerloom.functions.rules import is_active_member, is_held_account, is_unr
 from ledgerloom.operators.impute import FillRules, fill_missing, fill_report
 from ledgerloom.session import concurrently, new_workspace
 from ledgerloom.sources.extracts import account_extract, take_extracts
-from ledgerloom.sources.tables import active_member_ids, read_sources, read_table, read_tables
+from ledgerloom.sources.tables import (
+    active_member_ids,
+    read_activity,
+    read_sources,
+    read_table,
+    read_tables,
+)
 
 CREDIT_PROFILE = FillRules(
     medians=("credit_score", "annual_income", "debt_to_income_ratio"),
@@ -147,7 +153,7 @@ def impute_member_profile(
 def archived_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature snapshots of all archived nights, rebuilt but not stored."""
     pulls = history.read_pulls(spark, data_dir)
-    return history.rebuild_from_archive(pulls, read_sources(spark, data_dir))
+    return history.rebuild_from_archive(pulls, read_activity(spark, data_dir))
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,14 +167,12 @@ def feature_changes(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Who joined, who left and what moved since the newest archived snapshot."""
-    archived, tonight = concurrently(
-        spark,
-        [
-            lambda: archived_snapshots(spark, data_dir),
-            lambda: member_features(spark, data_dir, as_of),
-        ],
-    )
-    return history.compare_snapshots(history.newest_snapshot(archived), tonight)
+    pulls, sources = history.read_pulls(spark, data_dir), read_sources(spark, data_dir)
+    builds = [
+        lambda: history.newest_snapshot(pulls, sources),
+        lambda: features_from_sources(sources, as_of),
+    ]
+    return history.compare_snapshots(*concurrently(spark, builds))
 
 
 def incremental_activity_features(

@@ -1,7 +1,7 @@
 """The member feature table: seven features per active member, filled and stamped."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,12 @@ from ledgerloom.features.activity import LABELS, label_events, ledger_features,
 from ledgerloom.features.runs import MEMBER_AND_RUN, Runs
 from ledgerloom.functions.clock import LOOKBACK_DAYS, iso_date, iso_instant, lookback
 from ledgerloom.functions.coerce import coerce_instants, coerce_money
-from ledgerloom.functions.rules import is_active_member, is_held_account, is_unreversed
+from ledgerloom.functions.rules import in_lookback, is_active_member, is_held_account, is_unreversed
 from ledgerloom.operators.counting import Counted
 from ledgerloom.operators.impute import FillRules, fill_missing
 from ledgerloom.operators.keyed import look_up, union_all
 from ledgerloom.session import configure
+from ledgerloom.sources.extracts import Extracts
 from ledgerloom.sources.tables import Sources, of_real_members
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,10 @@ class FeatureOptions:
     absent_counts_as_zero: bool = False
     approximate_medians: bool = False
 
+    def definition(self, has_logins: bool = True) -> dict[str, bool]:
+        """All that must agree between a snapshot and the features that its model learnt from."""
+        return asdict(self) | {"has_logins": has_logins}
+
     def fill_rules(self, has_logins: bool = True) -> FillRules:
         """How each feature is filled. Without a logins table, no logins is unknown and not 0."""
         zeros = COUNT_FEATURES if self.absent_counts_as_zero else ()
@@ -91,7 +96,7 @@ class FeatureInputs:
         ledger = sources.transactions.where(is_unreversed())
         return cls(
             members=sources.members.where(is_active_member()),
-            accounts=sources.accounts.where(is_held_account()),
+            accounts=sources.accounts and sources.accounts.where(is_held_account()),
             transactions=ledger,
             events=label_events(ledger, options.nsf_whole_word),
             logins=sources.logins,
@@ -133,6 +138,17 @@ def features_from_extracts(
     return build_features(inputs, Runs.at(as_of), options)
 
 
+def nightly_inputs(
+    extracts: Extracts, as_of: datetime, logins: DataFrame | None, options: FeatureOptions
+) -> FeatureInputs:
+    """For typed extracts whose 90 days are part of their 180: one pass gives all the counters."""
+    events = label_events(extracts.transactions_180d, options.nsf_whole_word)
+    is_recent_deposit = in_lookback(as_of, LOOKBACK_DAYS) & F.col("is_direct_deposit")
+    events = events.withColumn("is_direct_deposit", is_recent_deposit)
+    members, accounts, transactions, _ = extracts
+    return FeatureInputs(members, accounts, transactions, events, logins)
+
+
 def build_features(inputs: FeatureInputs, runs: Runs, options: FeatureOptions) -> DataFrame:
     """Compute the features once, fill them with each date's own medians, and log the row counts."""
     period = None if inputs.source_members is None else lookback(LOOKBACK_DAYS)
@@ -145,12 +161,13 @@ def build_features(inputs: FeatureInputs, runs: Runs, options: FeatureOptions) -
     fill_rules = options.fill_rules(has_logins=inputs.logins is not None)
     features = fill_missing(unfilled.rows, fill_rules, by="feature_date")
     log.info(
-        "Built %d rows of %d features from %d members, %d accounts and %d transactions",
+        "Built %d rows of %d features from %d members, %d accounts and %d transactions%s",
         unfilled.count(),
         len(FEATURES),
         members.count(),
         accounts.count(),
         transactions.count(),
+        "" if period is None else " (source rows, before the check of their member)",
     )
     return features
 

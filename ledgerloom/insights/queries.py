@@ -9,7 +9,7 @@ from ledgerloom.functions.clock import DEFAULT_AS_OF, LONG_LOOKBACK_DAYS, LOOKBA
 from ledgerloom.functions.rules import in_lookback, is_unreversed
 from ledgerloom.insights import engagement, network, portfolio, spending
 from ledgerloom.sources.extracts import transaction_extract
-from ledgerloom.sources.tables import read_sources, read_table, read_tables
+from ledgerloom.sources.tables import read_activity, read_table, read_tables
 
 
 def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def member_recency(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """When each active member was last seen, and who has gone quiet."""
-    return engagement.member_recency(read_sources(spark, data_dir), as_of)
+    return engagement.member_recency(read_activity(spark, data_dir), as_of)
 
 
 def direct_deposit_lapse(
@@ -63,7 +63,7 @@ def cohort_activity(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The share of members who were active in each of the last nine months, by year of joining."""
-    return engagement.cohort_activity(read_sources(spark, data_dir), as_of)
+    return engagement.cohort_activity(read_activity(spark, data_dir), as_of)
 
 
 def active_member_counts(
@@ -72,7 +72,7 @@ def active_member_counts(
     """Daily, 30-day and 90-day counts of active members, for each full day of the lookback."""
     today = utc_date(as_of)
     first, last = today - timedelta(days=LOOKBACK_DAYS), today - timedelta(days=1)
-    return engagement.active_member_counts(read_sources(spark, data_dir), first, last)
+    return engagement.active_member_counts(read_activity(spark, data_dir), first, last)
 
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

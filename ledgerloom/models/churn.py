@@ -1,20 +1,37 @@
 """Who is likely to leave, learnt from the seven features."""
 
+import logging
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.features.table import FEATURES
 from ledgerloom.models.logistic import LogisticModel, is_holdout
+from ledgerloom.models.saved import SavedModel
 from ledgerloom.models.scaling import Scaling
 from ledgerloom.quality.checks import Validation, validate
 from ledgerloom.session import materialize
 from ledgerloom.store.feature_store import FeatureStore
 
+log = logging.getLogger(__name__)
+
 PENALTY = 0.005
 
 TRAIN, HOLDOUT, UNLABELLED = "train", "holdout", "unlabelled"
 
 
+@dataclass(frozen=True)
+class Scoring:
+    """What became of a snapshot: why it was refused, or else the checks on it with its scores."""
+
+    feature_date: str
+    refusal: str | None = None
+    validation: Validation | None = None
+
+
 def with_churn_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``churned``, and ``member_set``: ``train``, ``holdout`` or ``unlabelled``."""
     is_unknown = F.isnull("churned")
@@ -34,12 +51,34 @@ def with_churn_score(features: DataFrame, model: LogisticModel) -> DataFrame:
     return features.withColumn("churn_score", model.probability())
 
 
-def publish_scored(features: DataFrame, model: LogisticModel, store: FeatureStore) -> Validation:
-    """Publish one date's features with their churn scores, and validate what was stored."""
-    [snapshot] = store.publish(with_churn_score(features, model))
+def publish_scored(features: DataFrame, saved: SavedModel, store: FeatureStore) -> Validation:
+    """Publish one date's features, built as the model's were, with their scores; then validate."""
+    [snapshot] = store.publish(with_churn_score(features, saved.model), saved.definition)
     return validate(store.read(snapshot.feature_date))
 
 
+def score_snapshots(
+    store: FeatureStore,
+    saved: SavedModel,
+    versions: Iterable[str | date],
+    into: FeatureStore | None = None,
+) -> list[Scoring]:
+    """Publish stored snapshots again with their churn scores, or ``into`` another store.
+
+    A snapshot that was not built as the model's features were is refused, since its scores would
+    be wrong and still pass every check. Nothing is stored for it, and the other dates go on.
+    """
+    outcomes = []
+    for day in [store.stored_date(version) for version in versions]:
+        if objection := saved.objection_to(store.definition(day)):
+            log.error("Not scoring the snapshot of %s: %s", day, objection)
+            outcomes.append(Scoring(day, refusal=objection))
+        else:
+            validation = publish_scored(store.read(day), saved, into or store)
+            outcomes.append(Scoring(day, validation=validation))
+    return outcomes
+
+
 def weights_report(spark: SparkSession, model: LogisticModel) -> DataFrame:
     """A row per term. All features are on one scale, and a positive weight means more churn."""
     terms = [

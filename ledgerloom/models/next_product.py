@@ -1,146 +1,182 @@
 """Which account type to offer each member next.
 
-Every archived night is a lesson: what members held and did then, and what they opened in the 30
-days after. One model per account type learns from these how likely a member is to open it.
+Every account that a member ever added to earlier ones is a lesson: what they held the day before,
+and which type they chose. Where a night before it is archived, the lesson also has that night's
+features. One model per account type learns from these how likely that type is to be the next.
 """
 
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.features import history
-from ledgerloom.features.history import Pulls
-from ledgerloom.features.table import CORRECTED, FEATURES, features_from_sources
-from ledgerloom.functions.clock import instant, iso_date, utc_date
-from ledgerloom.functions.coerce import coerce_money
-from ledgerloom.functions.rules import ACCOUNT_TYPES, is_held_account
+from ledgerloom.features.history import with_run_of_pull
+from ledgerloom.features.runs import Runs
+from ledgerloom.features.table import (
+    CORRECTED,
+    FEATURES,
+    FeatureInputs,
+    build_features,
+    features_from_sources,
+)
+from ledgerloom.functions.clock import iso_date, utc_date
+from ledgerloom.functions.rules import holds, is_held_account, is_real_member
 from ledgerloom.models.logistic import LogisticModel, is_holdout
 from ledgerloom.models.scaling import Scaling
+from ledgerloom.operators.counting import materialize_counted
+from ledgerloom.operators.keyed import look_up
+from ledgerloom.operators.running import with_count_up_to
 from ledgerloom.session import concurrently, materialize
-from ledgerloom.sources.tables import Sources
+from ledgerloom.sources.tables import Sources, distinct_dates, of_real_members
 
-HORIZON_DAYS = 30
-# Openings are rare, so the log loss is small, and the penalty must be smaller still.
-PENALTY = 0.0001
+PENALTY = 0.001
+# Rarer types, which include mistyped codes, are never offered. So there are at most 100 models.
+LEAST_SHARE_OF_OPENINGS = 0.01
 
-_HOLDS = {code: f"holds_{code}" for code in ACCOUNT_TYPES}
-_OPENED = {code: f"opened_{code}" for code in ACCOUNT_TYPES}
-_INPUTS = (*FEATURES, *_HOLDS.values(), "total_balance", "age_years")
-_MEMBER_AND_DATE = ["member_id", "feature_date"]
+_TYPE = "account_type_code"
+
+
+@dataclass(frozen=True)
+class Lessons:
+    """The ``types`` worth offering, most opened first, and past openings with their inputs."""
+
+    types: list[str]
+    openings: DataFrame
 
 
 @dataclass(frozen=True)
 class NextProductModel:
-    """For each account type, the model of opening one within 30 days."""
+    """For each account type, the model of its being the next that a member opens."""
 
     by_type: dict[str, LogisticModel]
 
     @classmethod
-    def fit(cls, lessons: DataFrame) -> "NextProductModel":
-        """Learn from rows of ``past_lessons``."""
-        scaling = Scaling.fit(lessons, _INPUTS)
-        fit_one = partial(LogisticModel.fit, lessons, scaling, penalty=PENALTY)
-        fits = [partial(fit_one, label) for label in _OPENED.values()]
-        return cls(dict(zip(_OPENED, concurrently(lessons.sparkSession, fits), strict=True)))
+    def fit(cls, lessons: Lessons) -> "NextProductModel":
+        """Learn from the result of ``past_openings``."""
+        inputs = [*FEATURES, "age_years", *_holding_columns(lessons.types).values()]
+        scaling = Scaling.fit(lessons.openings, inputs)
+
+        def fit_one(code: str) -> LogisticModel:
+            labelled = lessons.openings.withColumn("is_chosen", F.col(_TYPE) == code)
+            return LogisticModel.fit(labelled, scaling, "is_chosen", PENALTY)
+
+        fits = [partial(fit_one, code) for code in lessons.types]
+        models = concurrently(lessons.openings.sparkSession, fits)
+        return cls(dict(zip(lessons.types, models, strict=True)))
 
     def best_offer(self) -> Column:
-        """The likeliest ``account_type_code``, its ``probability``, and whether it ``is_new``."""
+        """The likeliest type, its ``probability`` and whether it is ``already_held``.
+
+        It is null if there was nothing to learn from.
+        """
+        offer = f"struct<probability: double, {_TYPE}: string, already_held: boolean>"
         offers = [
-            F.struct(
-                model.probability().alias("probability"),
-                (~F.col(_HOLDS[code])).alias("is_new"),
-                F.lit(code).alias("account_type_code"),
-            )
-            for code, model in self.by_type.items()
+            F.struct(self.by_type[code].probability(), F.lit(code), F.col(is_held)).cast(offer)
+            for code, is_held in _holding_columns(list(self.by_type)).items()
         ]
-        return F.greatest(*offers)
+        return F.array_max(F.array(*offers).cast(f"array<{offer}>"))
 
-    def most_opened(self) -> str:
+    def most_opened(self) -> str | None:
         """The type that would be offered to everyone without a model."""
-        return max(self.by_type, key=lambda code: self.by_type[code].base_rate)
+        return max(self.by_type, key=lambda code: self.by_type[code].base_rate, default=None)
 
 
-def suggest_products(pulls: Pulls, sources: Sources, as_of: datetime) -> DataFrame:
+def suggest_products(account_pulls: DataFrame, sources: Sources, as_of: datetime) -> DataFrame:
     """The type that each active member is likeliest to open, which may be a second of its kind."""
-    steps = [lambda: past_lessons(pulls, sources, as_of), lambda: profiles_now(sources, as_of)]
-    lessons, profiles = concurrently(sources.members.sparkSession, steps)
-    return profiles.withColumn("offer", NextProductModel.fit(lessons).best_offer()).select(
-        "member_id",
-        "offer.account_type_code",
-        "offer.probability",
-        (~F.col("offer.is_new")).alias("already_held"),
+    steps = [
+        lambda: past_openings(account_pulls, sources, as_of),
+        lambda: features_from_sources(sources, as_of, CORRECTED),
+    ]
+    lessons, features = concurrently(sources.members.sparkSession, steps)
+    tomorrow = features.withColumn("day", F.date_add(F.lit(utc_date(as_of)), 1))
+    offers = _with_profile(tomorrow, sources, lessons.types).withColumn(
+        "offer", NextProductModel.fit(lessons).best_offer()
     )
+    return offers.select("member_id", f"offer.{_TYPE}", "offer.probability", "offer.already_held")
 
 
-def backtest_suggestions(pulls: Pulls, sources: Sources, as_of: datetime) -> DataFrame:
+def backtest_suggestions(lessons: Lessons, is_tested: Column | None = None) -> DataFrame:
     """Per type that held-out members opened: how often the model had suggested just that.
 
     ``baseline_hits`` is the same for offering everyone the type that is opened most.
     """
-    lessons = past_lessons(pulls, sources, as_of)
-    model = NextProductModel.fit(lessons.where(~is_holdout()))
-    opened = F.array(*[F.when(F.col(name), code) for code, name in _OPENED.items()])
-    actual = F.col("account_type_code")
+    is_tested, actual = is_holdout() if is_tested is None else is_tested, F.col(_TYPE)
+    model = NextProductModel.fit(replace(lessons, openings=lessons.openings.where(~is_tested)))
     return (
-        lessons.where(is_holdout())
+        lessons.openings.where(is_tested)
         .withColumn("offer", model.best_offer())
-        .withColumn("account_type_code", F.explode(F.array_compact(opened)))
         .groupBy(actual)
         .agg(
             F.count("*").alias("openings"),
-            F.count_if(actual == F.col("offer.account_type_code")).alias("hits"),
+            F.count_if(actual == F.col(f"offer.{_TYPE}")).alias("hits"),
             F.count_if(actual == model.most_opened()).alias("baseline_hits"),
         )
     )
 
 
-def past_lessons(pulls: Pulls, sources: Sources, as_of: datetime) -> DataFrame:
-    """Each member on each archived night whose 30 days are over, with the types opened in them."""
-    last_night = utc_date(as_of) - timedelta(days=HORIZON_DAYS)
-    snapshots = history.rebuild_from_archive(pulls, sources, CORRECTED)
-    features = history.one_row_per_member(snapshots.where(F.col("feature_date") <= str(last_night)))
-    held = coerce_money(pulls.accounts, "current_balance")
-    profiles = _profiles(features, held, iso_date("pulled_at"), sources.members)
-
-    opened_on = F.col("open_date")
-    nights_before = F.explode(F.sequence(opened_on - HORIZON_DAYS, opened_on - 1))
-    first_night = snapshots.agg(F.to_date(F.min("feature_date"))).scalar()
-    openings = (
-        sources.accounts.where(opened_on > first_night)
-        .select("member_id", "account_type_code", nights_before.alias("night"))
-        .withColumn("feature_date", iso_date("night"))
-        .join(snapshots.select("feature_date").distinct(), "feature_date", "left_semi")
-        .groupBy(*_MEMBER_AND_DATE)
-        .agg(*_any_of_type(_OPENED))
+def past_openings(account_pulls: DataFrame, sources: Sources, as_of: datetime) -> Lessons:
+    """Every account that a real member opened up to ``as_of``, after the day of their first."""
+    day = F.col("day")
+    accounts = sources.accounts.select("member_id", _TYPE, F.col("open_date").alias("day"))
+    first_days = accounts.groupBy("member_id").agg(F.min(day).alias("first_day"))
+    added = look_up(accounts.dropna(), first_days, ["member_id"]).where(
+        (day > F.col("first_day")) & (day <= utc_date(as_of))
     )
-    lessons = profiles.join(openings, _MEMBER_AND_DATE, "left")
-    return materialize(lessons.fillna(False, list(_OPENED.values())))
-
-
-def profiles_now(sources: Sources, as_of: datetime) -> DataFrame:
-    """Each active member with the model's inputs as they are at ``as_of``."""
-    features = features_from_sources(sources, as_of, CORRECTED)
-    held = sources.accounts.where(is_held_account())
-    return _profiles(features, held, iso_date(instant(as_of)), sources.members)
+    openings, count = materialize_counted(of_real_members(added, sources.members))
+    is_common = F.col("count") >= LEAST_SHARE_OF_OPENINGS * count
+    common = openings.groupBy(_TYPE).count().where(is_common).orderBy(F.desc("count"), _TYPE)
+    types = [code for code, _ in common.collect()]
+
+    nights = distinct_dates(account_pulls, "pulled_at")
+    archived = F.lit(nights).cast("array<date>")
+    dated = with_count_up_to(openings, "nights_before", archived, day - 1, len(nights)).withColumn(
+        "feature_date", iso_date(F.get(archived, F.col("nights_before") - 1))
+    )
+    features = _features_on(nights, account_pulls, sources)
+    known = look_up(dated, features, ["member_id", "feature_date"])
+    return Lessons(types, materialize(_with_profile(known, sources, types)))
 
 
-def _profiles(
-    features: DataFrame, held: DataFrame, held_on: Column, members: DataFrame
-) -> DataFrame:
-    holdings = held.groupBy("member_id", held_on.alias("feature_date")).agg(
-        *_any_of_type(_HOLDS), F.sum("current_balance").alias("total_balance")
-    )
-    return (
-        features.join(members.select("member_id", "date_of_birth"), "member_id", "left")
-        .join(holdings, _MEMBER_AND_DATE, "left")
-        .withColumn("age_years", F.months_between("feature_date", "date_of_birth") / 12)
-        .fillna(False, list(_HOLDS.values()))
-        .select(*_MEMBER_AND_DATE, *_INPUTS)
+def _features_on(nights: Sequence[date], account_pulls: DataFrame, sources: Sources) -> DataFrame:
+    inputs = replace(
+        FeatureInputs.from_sources(sources, CORRECTED),
+        members=sources.members.where(is_real_member()),
+        accounts=with_run_of_pull(account_pulls),
+        ids_repeat=True,
     )
+    return build_features(inputs, Runs.on_past_nights(nights), CORRECTED)
+
 
+def _with_profile(rows: DataFrame, sources: Sources, types: Sequence[str]) -> DataFrame:
+    """Add the member's age, tenure and types held, as they were when the row's ``day`` began.
 
-def _any_of_type(names: dict[str, str]) -> list[Column]:
-    return [F.bool_or(F.col("account_type_code") == code).alias(names[code]) for code in names]
+    A type counts as held from its first opening to its last closing.
+    """
+    day, columns = F.col("day"), _holding_columns(types)
+    always, never = (F.to_date(F.lit(str(end))) for end in (date.min, date.max))
+    since = F.coalesce("open_date", always)
+    until = F.when(is_held_account(), never).otherwise(F.col("close_date"))
+    spans = [
+        F.struct(
+            F.min(F.when(F.col(_TYPE) == code, since)).alias("since"),
+            F.max(F.when(F.col(_TYPE) == code, until)).alias("until"),
+        ).alias(name)
+        for code, name in columns.items()
+    ]
+    holdings = sources.accounts.groupBy("member_id").agg(F.count("*").alias("accounts"), *spans)
+    profiles = sources.members.select("member_id", "date_of_birth", "membership_open_date")
+    inputs = {
+        "age_years": F.months_between(day, "date_of_birth") / 12,
+        "tenure_years": F.months_between(day, "membership_open_date") / 12,
+    }
+    for name in columns.values():
+        inputs[name] = holds((F.col(name)["since"] < day) & (F.col(name)["until"] >= day))
+    profiles = profiles.join(holdings, "member_id", "left")
+    return look_up(rows, profiles, ["member_id"]).withColumns(inputs)
+
+
+def _holding_columns(types: Sequence[str]) -> dict[str, str]:
+    return {code: f"holds_{number}" for number, code in enumerate(types)}

@@ -8,15 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.features.history import read_pulls
 from ledgerloom.features.queries import member_features_corrected
+from ledgerloom.features.table import CORRECTED
 from ledgerloom.functions.clock import DEFAULT_AS_OF
 from ledgerloom.models import churn, next_product, nsf_risk, unusual
 from ledgerloom.models.logistic import lift_by_decile
-from ledgerloom.models.saved import save_model
+from ledgerloom.models.saved import SavedModel, save_model
 from ledgerloom.models.segments import SegmentModel
 from ledgerloom.session import new_workspace
-from ledgerloom.sources.tables import read_sources, read_table
+from ledgerloom.sources.tables import read_activity, read_sources, read_table
 from ledgerloom.store.feature_store import FeatureStore
 
 
@@ -29,11 +29,11 @@ def churn_scores(
     """
     model_dir = model_dir or new_workspace(spark, "churn")
     labelled = _labelled_features(spark, data_dir, as_of)
-    model = churn.fit_churn_model(labelled)
-    save_model(spark, model, f"{model_dir}/model")
+    saved = SavedModel(churn.fit_churn_model(labelled), CORRECTED.definition())
+    save_model(spark, saved, f"{model_dir}/model")
     store = FeatureStore(spark, f"{model_dir}/features")
-    churn.publish_scored(labelled.drop("churned", "member_set"), model, store)
-    scored = churn.with_churn_score(labelled, model)
+    churn.publish_scored(labelled.drop("churned", "member_set"), saved, store)
+    scored = churn.with_churn_score(labelled, saved.model)
     return scored.select("member_id", "member_set", "churned", "churn_score")
 
 
@@ -58,7 +58,7 @@ def nsf_risk_scores(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each active member's risk of an insufficient-funds event in 30 days, with a backtest."""
-    return nsf_risk.nsf_risk_scores(read_sources(spark, data_dir), as_of)
+    return nsf_risk.nsf_risk_scores(read_activity(spark, data_dir), as_of)
 
 
 def member_segments(
@@ -66,16 +66,16 @@ def member_segments(
 ) -> DataFrame:
     """Each active member's behavioural segment. The segments are saved in ``model_dir``."""
     features = member_features_corrected(spark, data_dir, as_of)
-    model = SegmentModel.fit(features)
-    save_model(spark, model, model_dir or new_workspace(spark, "segments"))
-    return model.assign(features)
+    saved = SavedModel(SegmentModel.fit(features), CORRECTED.definition())
+    save_model(spark, saved, model_dir or new_workspace(spark, "segments"))
+    return saved.model.assign(features)
 
 
 def next_product_suggestions(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The account type that each active member is likeliest to open next."""
-    pulls, sources = read_pulls(spark, data_dir), read_sources(spark, data_dir)
+    pulls, sources = read_table(spark, data_dir, "account_pulls"), read_sources(spark, data_dir)
     return next_product.suggest_products(pulls, sources, as_of)
 
 
@@ -83,13 +83,13 @@ def next_product_backtest(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """How often the suggestion was what held-out members went on to open, by account type."""
-    pulls, sources = read_pulls(spark, data_dir), read_sources(spark, data_dir)
-    return next_product.backtest_suggestions(pulls, sources, as_of)
+    pulls, sources = read_table(spark, data_dir, "account_pulls"), read_sources(spark, data_dir)
+    return next_product.backtest_suggestions(next_product.past_openings(pulls, sources, as_of))
 
 
 def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with a score for how far it departs from its member's habits."""
-    return unusual.score_transactions(read_sources(spark, data_dir))
+    return unusual.score_transactions(read_activity(spark, data_dir))
 
 
 def _labelled_features(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:

@@ -1,11 +1,9 @@
 """Fitted models as JSON, so that later snapshots can be scored without learning again."""
 
-import json
-from dataclasses import asdict
-from typing import TypeVar
+from dataclasses import asdict, dataclass
+from typing import Generic, TypeVar
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.models.logistic import LogisticModel
 from ledgerloom.models.scaling import Scaling
@@ -15,14 +13,35 @@ from ledgerloom.store.folders import WriteFolders
 Model = TypeVar("Model", LogisticModel, SegmentModel)
 
 
-def save_model(spark: SparkSession, model: Model, root: str) -> None:
+@dataclass(frozen=True)
+class SavedModel(Generic[Model]):
+    """A model, and the ``FeatureOptions.definition`` of the features that it learnt from."""
+
+    model: Model
+    definition: dict
+
+    def objection_to(self, definition: dict | None) -> str | None:
+        """Why features of that definition would get wrong scores, if they would."""
+        if definition is None:
+            return "it does not say how its features were built"
+        differences = [
+            f"{name} is {definition.get(name)} but was {self.definition.get(name)} in training"
+            for name in sorted(definition | self.definition)
+            if definition.get(name) != self.definition.get(name)
+        ]
+        return "; ".join(differences) or None
+
+
+def save_model(spark: SparkSession, saved: SavedModel, root: str) -> None:
     """Store the model as the newest one under ``root``. Earlier ones are kept."""
-    document = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(model))))
-    with WriteFolders(spark, root).new("model") as write:
-        document.write.text(write.folder)
+    writes = WriteFolders(spark, root)
+    with writes.new() as write:
+        writes.files.write_json(f"{write.folder}/model.json", asdict(saved))
 
 
-def load_model(spark: SparkSession, kind: type[Model], root: str) -> Model:
+def load_model(spark: SparkSession, kind: type[Model], root: str) -> SavedModel[Model]:
     """The newest model under ``root``."""
-    fields = json.loads(spark.read.text(WriteFolders(spark, root).newest().folder).first().value)
-    return kind(Scaling(**fields.pop("scaling")), **fields)
+    writes = WriteFolders(spark, root)
+    saved = writes.files.read_json(f"{writes.newest().folder}/model.json")
+    fields = saved["model"]
+    return SavedModel(kind(Scaling(**fields.pop("scaling")), **fields), saved["definition"])

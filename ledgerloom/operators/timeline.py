@@ -103,13 +103,13 @@ def join_latest_version(
 
 
 def with_session_start(
-    spans: DataFrame, name: str, *, key: str, start: str, end: str, gap: timedelta
+    spans: DataFrame, name: str, *, keys: Sequence[str], start: str, end: str, gap: timedelta
 ) -> DataFrame:
     """Add the start of each span's session: a chain of spans no more than ``gap`` apart.
 
     A key's spans pass through one task, so reduce its events to one span per ``gap`` of time first.
     """
-    by_start = Window.partitionBy(key).orderBy(start, end)
+    by_start = Window.partitionBy(*keys).orderBy(start, end)
     reach = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1)) + interval(gap)
     opening = F.when(reach.isNull() | (F.col(start) > reach), F.col(start))
     return spans.withColumn(name, opening).withColumn(name, F.max(name).over(by_start))

@@ -31,14 +31,16 @@ def backfill_nights(
     are today's, because the sources keep no others; ``backfill_from_archive`` has the old ones.
     """
     runs = Runs.on_past_nights(nights_between(first, last))
-    return store.publish(features_from_sources(sources, runs, options))
+    definition = options.definition(has_logins=sources.logins is not None)
+    return store.publish(features_from_sources(sources, runs, options), definition)
 
 
 def backfill_from_archive(
     pulls: Pulls, sources: Sources, store: FeatureStore, options: FeatureOptions = CLASSIC
 ) -> list[Snapshot]:
     """Publish every archived night, with the membership and balances of that night."""
-    return store.publish(rebuild_from_archive(pulls, sources, options))
+    definition = options.definition(has_logins=sources.logins is not None)
+    return store.publish(rebuild_from_archive(pulls, sources, options), definition)
 
 
 def publish_valid_dates(

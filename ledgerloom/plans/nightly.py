@@ -9,20 +9,21 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.features import table
+from ledgerloom.features.runs import Runs
 from ledgerloom.features.table import CLASSIC, FeatureOptions, features_from_extracts
 from ledgerloom.functions.clock import LOOKBACK_DAYS, as_utc, utc_date
 from ledgerloom.functions.rules import in_lookback
 from ledgerloom.operators.keyed import union_all
 from ledgerloom.quality.checks import Validation, validate
-from ledgerloom.session import concurrently, materialize
-from ledgerloom.sources import raw_archive
+from ledgerloom.scratch import Scratch
+from ledgerloom.session import concurrently
 from ledgerloom.sources.extracts import Extracts, take_extracts
-from ledgerloom.sources.raw_archive import NIGHTLY_TABLES, RawArchive
+from ledgerloom.sources.raw_archive import RAW_ACCOUNTS, RAW_MEMBERS, RawArchive
 from ledgerloom.sources.tables import Sources
 from ledgerloom.store.feature_store import FeatureStore, Snapshot, feature_columns
 
@@ -73,16 +74,30 @@ def run_nightly(
         InvalidFeaturesError: A check failed and ``require_valid`` is set. Likewise.
     """
     spark, as_of = sources.members.sparkSession, as_utc(as_of or datetime.now(timezone.utc))
-    with _logged_run(as_of):
-        extracts = pull_extracts(sources, as_of)
+    raw, night = destination.raw, utc_date(as_of)
+    with _logged_run(as_of), Scratch(spark, "nightly") as scratch:
+        # The features are built from the very rows that are archived. The members come back from
+        # their snapshot, so that no other copy of their personal data is made.
+        taken = take_extracts(sources, as_of)
+        pulls = [
+            lambda: raw.save(RAW_MEMBERS, taken.members, night),
+            lambda: scratch.table(taken.accounts),
+            lambda: scratch.table(taken.transactions_180d),
+        ]
+        member_rows, accounts, ledger = concurrently(spark, pulls)
+        recent = ledger.where(in_lookback(as_of, LOOKBACK_DAYS))
+        extracts = Extracts(raw.read(RAW_MEMBERS, night), accounts, recent, ledger)
+        inputs = table.nightly_inputs(extracts, as_of, sources.logins, options)
         steps = [
-            lambda: save_extracts(extracts, destination.raw, as_of),
-            lambda: features_from_extracts(
-                *extracts, as_of=as_of, logins=sources.logins, options=options
-            ),
+            lambda: raw.save(RAW_ACCOUNTS, accounts, night),
+            lambda: raw.save_lookbacks(ledger, as_of),
+            lambda: table.build_features(inputs, Runs.at(as_of), options),
         ]
-        saved_rows, features = concurrently(spark, steps)
-        return RunReport(saved_rows, *_publish(features, destination.features, require_valid))
+        account_rows, ledger_rows, features = concurrently(spark, steps)
+
+        saved = {RAW_MEMBERS.name: member_rows, RAW_ACCOUNTS.name: account_rows} | ledger_rows
+        definition = options.definition(has_logins=sources.logins is not None)
+        return RunReport(saved, *_publish(features, definition, destination, require_valid))
 
 
 def resume_from_raw(
@@ -101,55 +116,41 @@ def resume_from_raw(
     with _logged_run(as_of):
         extracts = destination.raw.read_extracts(utc_date(as_of))
         features = features_from_extracts(*extracts, as_of=as_of, logins=logins, options=options)
-        return RunReport({}, *_publish(features, destination.features, require_valid))
+        definition = options.definition(has_logins=logins is not None)
+        return RunReport({}, *_publish(features, definition, destination, require_valid))
 
 
-def pull_extracts(sources: Sources, as_of: datetime) -> Extracts:
-    """The four extracts, sorted for the archive and computed once.
+def summarise_run(sources: Sources, as_of: datetime) -> DataFrame:
+    """The row count of each extract and of the features, and the number of feature columns.
 
-    So the raw snapshots hold exactly the rows that the features are built from. The 90 days are a
-    filter on the 180, which saves a second read, join and sort of the ledger.
+    The ledger is read once: no feature value has to be worked out to count the feature rows.
     """
-    lazy = take_extracts(sources, as_of)
-    in_order = [
-        raw_archive.RAW_MEMBERS.sort(lazy.members),
-        raw_archive.RAW_ACCOUNTS.sort(lazy.accounts),
-        raw_archive.RAW_TRANSACTIONS_180D.sort(lazy.transactions_180d),
+    extracts, rows = take_extracts(sources, as_of), F.count("*")
+    inputs = table.nightly_inputs(extracts, as_of, sources.logins, CLASSIC)
+    features = table.unfilled_features(inputs, Runs.at(as_of))
+    recent_rows = F.count_if(in_lookback(as_of, LOOKBACK_DAYS)).alias("transactions_90d")
+    counts = [
+        extracts.members.agg(rows.alias("members")),
+        extracts.accounts.agg(rows.alias("accounts")),
+        extracts.transactions_180d.agg(recent_rows, rows.alias("transactions_180d")),
+        features.agg(rows.alias("features")),
     ]
-    pulls = [partial(materialize, extract) for extract in in_order]
-    members, accounts, ledger = concurrently(sources.members.sparkSession, pulls)
-    return Extracts(members, accounts, ledger.where(in_lookback(as_of, LOOKBACK_DAYS)), ledger)
-
-
-def save_extracts(pulled: Extracts, archive: RawArchive, as_of: datetime) -> dict[str, int]:
-    """Save what ``pull_extracts`` returned as raw snapshots, and return their row counts."""
-    saves = {
-        table.name: partial(archive.save_sorted, table, extract, utc_date(as_of))
-        for table, extract in zip(NIGHTLY_TABLES, pulled, strict=True)
-    }
-    return dict(zip(saves, concurrently(pulled.members.sparkSession, saves.values()), strict=True))
-
-
-def summarise_run(extracts: Extracts, features: DataFrame) -> DataFrame:
-    """The row count of each extract and of the features, and the number of feature columns."""
-    counts = union_all(
-        rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
-        for name, rows in {**extracts._asdict(), "features": features}.items()
-    )
+    lines = union_all(count.unpivot([], None, "dataset", "row_count") for count in counts)
     width = F.when(F.col("dataset") == "features", len(feature_columns(features)))
-    return counts.withColumn("feature_columns", width)
+    return lines.withColumn("feature_columns", width)
 
 
 def _publish(
-    features: DataFrame, store: FeatureStore, require_valid: bool
+    features: DataFrame, definition: dict, destination: Destination, require_valid: bool
 ) -> tuple[Snapshot, Validation]:
+    store = destination.features
     if not require_valid:
-        [snapshot] = store.publish(features)
+        [snapshot] = store.publish(features, definition)
         return snapshot, validate(store.read(snapshot.feature_date))
     validation = validate(features)
     if failed := validation.failed_checks():
         raise InvalidFeaturesError(f"Not published, because {', '.join(failed)} failed.")
-    [snapshot] = store.publish(features)
+    [snapshot] = store.publish(features, definition)
     return snapshot, validation
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ledgerloom.features.history import read_pulls
 from ledgerloom.features.queries import archived_snapshots
 from ledgerloom.features.runs import Runs
-from ledgerloom.features.table import CORRECTED, features_from_extracts, features_from_sources
+from ledgerloom.features.table import CLASSIC, CORRECTED, features_from_sources
 from ledgerloom.functions.clock import DEFAULT_AS_OF, utc_date
 from ledgerloom.plans import backfill, nightly
 from ledgerloom.plans.nightly import Destination
 from ledgerloom.session import concurrently, new_workspace
 from ledgerloom.sources.extracts import take_extracts
-from ledgerloom.sources.tables import read_sources
+from ledgerloom.sources.tables import read_activity, read_sources
 from ledgerloom.store.feature_store import FeatureStore
 
 DEFAULT_NIGHT = utc_date(DEFAULT_AS_OF)
@@ -35,15 +35,14 @@ def features_from_raw_snapshots(
     """The latest snapshot after a night whose second stage saw only the saved CSV files."""
     sources = read_sources(spark, data_dir)
     destination = Destination.at(spark, new_workspace(spark, "nightly"))
-    nightly.save_extracts(nightly.pull_extracts(sources, as_of), destination.raw, as_of)
+    destination.raw.save_extracts(take_extracts(sources, as_of), as_of)
     nightly.resume_from_raw(destination, as_of, sources.logins)
     return destination.features.read()
 
 
 def run_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The row counts of a nightly run's four extracts and of its features."""
-    extracts = take_extracts(read_sources(spark, data_dir, with_logins=False), as_of)
-    return nightly.summarise_run(extracts, features_from_extracts(*extracts, as_of=as_of))
+    return nightly.summarise_run(read_sources(spark, data_dir, with_logins=False), as_of)
 
 
 def nightly_snapshot_series(
@@ -58,7 +57,7 @@ def nightly_snapshot_series(
 def archive_feature_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole store after every archived night was rebuilt into it."""
     store, pulls = _new_store(spark), read_pulls(spark, data_dir)
-    backfill.backfill_from_archive(pulls, read_sources(spark, data_dir), store)
+    backfill.backfill_from_archive(pulls, read_activity(spark, data_dir), store)
     return store.read_all()
 
 
@@ -84,7 +83,7 @@ def feature_store_versions(
     past, tonight, rerun = concurrently(spark, builds)
     last_night, earlier = (past.where(F.col("feature_date") == str(day)) for day in past_nights)
     for features in (last_night, tonight, rerun, earlier):
-        store.publish(features)
+        store.publish(features, (CORRECTED if features is rerun else CLASSIC).definition())
     return store.read_all().withColumn("is_latest", F.col("feature_date") == store.latest_date())
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerloom.quality.checks import FEATURE_CHECKS, Check, with_violations
 from ledgerloom.session import concurrently, materialize
 from ledgerloom.store.dated import DatedTable
-from ledgerloom.store.feature_store import rows_per_date
 
 
 class Quarantine:
@@ -16,8 +15,8 @@ class Quarantine:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self.clean = DatedTable(spark, f"{root}/clean", "feature_date")
-        self.failing = DatedTable(spark, f"{root}/quarantine", "feature_date")
+        self.clean = DatedTable(spark, f"{root}/clean", "member_features", "feature_date")
+        self.failing = DatedTable(spark, f"{root}/quarantine", "failing_features", "feature_date")
 
     def sort_out(self, snapshots: DataFrame, checks: Sequence[Check] = FEATURE_CHECKS) -> DataFrame:
         """Put every row in exactly one of the tables, replacing these dates in both.
@@ -25,10 +24,12 @@ class Quarantine:
         Returns what the quarantine then holds for these dates.
         """
         marked = materialize(with_violations(snapshots, checks, by=["feature_date"]))
-        dates, is_clean = rows_per_date(marked), F.size("violations") == 0
+        dates = [day for (day,) in marked.select("feature_date").distinct().collect()]
+        is_clean = F.size("violations") == 0
+        clean, failing = marked.where(is_clean).drop("violations"), marked.where(~is_clean)
         writes = [
-            lambda: self.clean.replace(marked.where(is_clean).drop("violations"), dates),
-            lambda: self.failing.replace(marked.where(~is_clean), dates),
+            lambda: self.clean.replace(clean, self.clean.describe(clean, or_empty=dates)),
+            lambda: self.failing.replace(failing, self.failing.describe(failing, or_empty=dates)),
         ]
         concurrently(self._spark, writes)
-        return self.failing.read(list(dates)) if dates else marked
+        return self.failing.read(dates) if dates else marked

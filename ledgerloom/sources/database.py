@@ -2,17 +2,21 @@
 
 import logging
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
+from string import Template
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerloom.functions.clock import LONG_LOOKBACK_DAYS, LOOKBACK_DAYS, lookback
-from ledgerloom.schemas import INSTANT, TABLES
+from ledgerloom.functions.clock import LONG_LOOKBACK_DAYS, LOOKBACK_DAYS, TICK, lookback
+from ledgerloom.functions.rules import in_lookback, is_held_account
+from ledgerloom.schemas import ACCOUNT_COLUMNS, INSTANT, TABLES, TRANSACTION_COLUMNS
+from ledgerloom.scratch import Scratch
 from ledgerloom.session import concurrently, configure, materialize
-from ledgerloom.sources.extracts import transaction_extract
+from ledgerloom.sources.extracts import member_extract, stamped
 from ledgerloom.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -30,6 +34,13 @@ TABLE_NAMES = {
 
 _DEFAULT_OPTIONS = {"numPartitions": "8", "fetchsize": "10000"}
 
+# Conditions in SQL that any database takes: 'false' suits bits and booleans, and LIKE any text.
+_IS_REAL = "$is_test_account = 'false'"
+_IS_ACTIVE = f"$membership_status LIKE 'A' AND {_IS_REAL}"
+_IS_HELD = "($account_status LIKE 'O' OR $account_status LIKE 'D')"
+_SECOND_OF_DAY = Template("{fn HOUR($time)} * 3600 + {fn MINUTE($time)} * 60 + {fn SECOND($time)}")
+_SECOND, _DAY = timedelta(seconds=1) // TICK, timedelta(days=1) // TICK
+
 
 class MissingSettingsError(RuntimeError):
     """No database connection is configured."""
@@ -64,77 +75,112 @@ class DatabaseSettings:
 class Database:
     """Pulls each table once into the shared folder, so later steps neither burden nor race it.
 
-    Columns are matched whatever their case and underscores: ``MemberID`` is ``member_id``.
-    Errors are logged and raised; nothing is tried again beyond Spark's own task attempts.
+    The database applies an extract's conditions first. It may compare text more loosely than they
+    mean, so Spark applies them again. Columns are matched whatever their case and underscores:
+    ``MemberID`` is ``member_id``. Errors are logged and raised; nothing is tried again beyond
+    Spark's own task attempts.
+
+    Args:
+        scratch: Where to keep the pulls, which hold personal data, if not in checkpoints.
     """
 
-    def __init__(self, spark: SparkSession, settings: DatabaseSettings | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: DatabaseSettings | None = None,
+        scratch: Scratch | None = None,
+    ):
         configure(spark)
         self._spark = spark
         self._settings = settings or DatabaseSettings.from_configuration(spark)
+        self._keep = scratch.table if scratch else materialize
 
     def sources(self, as_of: datetime, days: int = LONG_LOOKBACK_DAYS) -> Sources:
-        """Members, accounts, and as much of the ledger as a run with that lookback needs."""
+        """As much of the members, accounts and ledger as a run with that lookback needs."""
         pulls = [
-            lambda: self._pull("members"),
-            lambda: self._pull("accounts"),
-            lambda: self._pull("txns", since=lookback(days).start(as_of)),
+            lambda: self._pull("members", _IS_REAL),
+            lambda: self._pull("accounts", _IS_HELD),
+            lambda: self._pull("txns", _is_recent(as_of, days)),
         ]
         return Sources(*concurrently(self._spark, pulls))
 
+    def member_extract(self, as_of: datetime) -> DataFrame:
+        """The member extract, without touching any other table."""
+        return member_extract(self._pull("members", _IS_ACTIVE), as_of)
+
+    def account_extract(self, as_of: datetime) -> DataFrame:
+        """The account extract, without the ledger or any member's profile."""
+        accounts = self._pull("accounts", _IS_HELD, of_real_members=True)
+        return stamped(accounts.where(is_held_account()), ACCOUNT_COLUMNS, as_of)
+
     def transaction_extract(self, as_of: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
-        """The transaction extract alone, for which two columns of the members are enough."""
-        pulls = [
-            lambda: self._pull("txns", since=lookback(days).start(as_of)),
-            lambda: self._pull("members", columns=["member_id", "is_test_account"]),
-        ]
-        return transaction_extract(*concurrently(self._spark, pulls), as_of, days)
+        """The transaction extract, without the accounts or any member's profile."""
+        ledger = self._pull("txns", _is_recent(as_of, days), of_real_members=True)
+        return stamped(ledger.where(in_lookback(as_of, days)), TRANSACTION_COLUMNS, as_of)
 
-    def _pull(
-        self, name: str, columns: Sequence[str] = ("*",), since: datetime | None = None
-    ) -> DataFrame:
+    def _pull(self, name: str, condition: str, of_real_members: bool = False) -> DataFrame:
         try:
-            return materialize(self._scan(name, since).select(*columns))
+            table, columns = self._settings.tables[name], self._quoted_columns(name)
+            rows = f"{table} WHERE {Template(condition).substitute(columns)}"
+            if of_real_members:
+                ids = f"SELECT $member_id FROM {self._settings.tables['members']} WHERE {_IS_REAL}"
+                ids = Template(ids).substitute(self._quoted_columns("members"))
+                rows += f" AND {columns['member_id']} IN ({ids})"
+            return self._keep(self._scan(rows, columns, TABLES[name]))
         except Exception:
             log.exception("Could not pull %s from the database", self._settings.tables[name])
             raise
 
-    def _scan(self, name: str, since: datetime | None) -> DataFrame:
-        """The table with its declared schema, read in ranges of its key, the first column."""
-        table, schema = self._settings.tables[name], TABLES[name]
-        spelling = self._spelling(table, schema.names)
-        if since:
-            # JDBC's own form of a timestamp literal, which every database understands.
-            start = f"{{ts '{since:%Y-%m-%d %H:%M:%S}'}}"
-            dated = spelling["transaction_date"]
-            table = f'(SELECT * FROM {table} WHERE "{dated}" >= {start}) recent'
-
-        key = spelling[schema.names[0]]
-        bounds = f'(SELECT MIN("{key}") AS low_id, MAX("{key}") AS high_id FROM {table}) bounds'
+    def _scan(self, rows: str, columns: Mapping[str, str], schema: StructType) -> DataFrame:
+        """The rows with their declared schema, read in ranges of the key, the first column."""
+        key = columns[schema.names[0]]
+        bounds = f"(SELECT MIN({key}) AS low_id, MAX({key}) AS high_id FROM {rows}) bounds"
         low, high = self._read(bounds).collect()[0]
-        # The outer ranges are open-ended, so the bounds balance the read but never filter it.
-        rows = self._read(table, partitionColumn=key, lowerBound=low or 0, upperBound=high or 0)
-        rows = rows.select([F.col(spelling[f.name]).cast(f.dataType).alias(f.name) for f in schema])
 
-        # The database's timestamps have no zone and mean UTC, but JDBC took them for local times.
-        zone, instants = jvm_zone(self._spark), [f.name for f in schema if f.dataType == INSTANT]
-        return rows.withColumns({name: F.from_utc_timestamp(name, zone) for name in instants})
-
-    def _spelling(self, table: str, names: Sequence[str]) -> dict[str, str]:
-        """How the database spells each of the columns."""
-        stored = {_bare(name): name for name in self._read(table).columns}
-        if missing := [name for name in names if _bare(name) not in stored]:
+        selected = [f'{quoted} AS "{name}"' for name, quoted in columns.items()]
+        typed = {column.name: F.col(column.name).cast(column.dataType) for column in schema}
+        for name in (column.name for column in schema if column.dataType == INSTANT):
+            second = _SECOND_OF_DAY.substitute(time=columns[name])
+            selected.append(f'{second} AS "{name}_second"')
+            typed[name] = _as_stored(typed[name], F.col(f"{name}_second"))
+        # The outer ranges are open-ended, so the bounds balance the read but never filter it.
+        pulled = self._read(
+            f"(SELECT {', '.join(selected)} FROM {rows}) pulled",
+            partitionColumn=schema.names[0],
+            lowerBound=low or 0,
+            upperBound=high or 0,
+        )
+        pulled = pulled.withColumn("zone", F.expr("reflect('java.time.ZoneId', 'systemDefault')"))
+        return pulled.select([value.alias(name) for name, value in typed.items()])
+
+    def _quoted_columns(self, name: str) -> dict[str, str]:
+        """How to write each of a table's declared columns in the database's SQL."""
+        table, declared = self._settings.tables[name], TABLES[name].names
+        stored = {_bare(column): column for column in self._read(table).columns}
+        if missing := [column for column in declared if _bare(column) not in stored]:
             raise ValueError(f"{table} has no column for {', '.join(missing)}.")
-        return {name: stored[_bare(name)] for name in names}
+        return {column: f'"{stored[_bare(column)]}"' for column in declared}
 
     def _read(self, table: str, **options: object) -> DataFrame:
         options = {**_DEFAULT_OPTIONS, **self._settings.options, **options, "dbtable": table}
         return self._spark.read.format("jdbc").options(**options).load()
 
 
-def jvm_zone(spark: SparkSession) -> str:
-    """The local time zone of the JVM, which the executors are taken to share."""
-    return spark._jvm.java.time.ZoneId.systemDefault().toString()
+def _is_recent(as_of: datetime, days: int) -> str:
+    # JDBC's own form of a timestamp literal, which every database understands.
+    start = f"{{ts '{lookback(days).start(as_of):%Y-%m-%d %H:%M:%S}'}}"
+    return f"$transaction_date >= {start} AND $is_reversed = 'false'"
+
+
+def _as_stored(time: Column, second_of_day: Column) -> Column:
+    """The database's times have no zone and mean UTC, but JDBC takes them for the executor's.
+
+    It also moves a time forward that the clocks of that ``zone`` skip in spring. The second of the
+    day, which the database works out itself, shows by how much.
+    """
+    on_the_clock = F.from_utc_timestamp(time, F.col("zone"))
+    moved_by = F.pmod(F.unix_micros(on_the_clock) - F.floor(second_of_day) * _SECOND, _DAY)
+    return F.timestamp_add("SECOND", -F.floor(moved_by / _SECOND).cast("long"), on_the_clock)
 
 
 def _bare(name: str) -> str:

@@ -39,13 +39,13 @@ def take_extracts(sources: Sources, as_of: datetime) -> Extracts:
 
 def member_extract(members: DataFrame, as_of: datetime) -> DataFrame:
     """Active members with their whole profile."""
-    return _stamped(members.where(is_active_member()), MEMBER_COLUMNS, as_of)
+    return stamped(members.where(is_active_member()), MEMBER_COLUMNS, as_of)
 
 
 def account_extract(accounts: DataFrame, members: DataFrame, as_of: datetime) -> DataFrame:
     """Open and dormant accounts of real members, whatever the member's status."""
     held = of_real_members(accounts.where(is_held_account()), members)
-    return _stamped(held, ACCOUNT_COLUMNS, as_of)
+    return stamped(held, ACCOUNT_COLUMNS, as_of)
 
 
 def transaction_extract(
@@ -53,9 +53,10 @@ def transaction_extract(
 ) -> DataFrame:
     """Unreversed transactions of real members from midnight ``days`` days ago, without an end."""
     recent = transactions.where(in_lookback(as_of, days) & is_unreversed())
-    return _stamped(of_real_members(recent, members), TRANSACTION_COLUMNS, as_of)
+    return stamped(of_real_members(recent, members), TRANSACTION_COLUMNS, as_of)
 
 
-def _stamped(rows: DataFrame, columns: Iterable[str], as_of: datetime) -> DataFrame:
+def stamped(rows: DataFrame, columns: Iterable[str], as_of: datetime) -> DataFrame:
+    """The columns of an extract, and the run's instant as ``pulled_at``."""
     configure(rows.sparkSession)
     return rows.select(*columns, iso_instant(instant(as_of)).alias("pulled_at"))

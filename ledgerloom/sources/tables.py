@@ -13,10 +13,13 @@ from ledgerloom.session import configure
 
 @dataclass(frozen=True)
 class Sources:
-    """The unfiltered tables of the banking system, and optionally the online banking logins."""
+    """The unfiltered tables of the banking system, and the online banking logins.
+
+    Accounts and logins are None for the jobs that do without them.
+    """
 
     members: DataFrame
-    accounts: DataFrame
+    accounts: DataFrame | None
     transactions: DataFrame
     logins: DataFrame | None = None
 
@@ -38,6 +41,12 @@ def read_sources(spark: SparkSession, data_dir: str, with_logins: bool = True) -
     return Sources(*read_tables(spark, data_dir, "members", "accounts", "txns"), logins)
 
 
+def read_activity(spark: SparkSession, data_dir: str) -> Sources:
+    """The members and what they did, from a folder that need not hold the accounts."""
+    members, transactions, logins = read_tables(spark, data_dir, "members", "txns", "logins")
+    return Sources(members, None, transactions, logins)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:

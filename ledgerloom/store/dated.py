@@ -1,60 +1,115 @@
 """A Parquet table that is replaced one date at a time."""
 
-from collections.abc import Collection, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.store.folders import WriteFolders, find_paths
+from ledgerloom.store.names import FixedNames, fingerprint
+
+LATEST = "latest"
 
 # The files keep the date column too, so each date's folder is a whole table to any Parquet reader.
 _PARTITION = "snapshot"
+_DESCRIPTION = "_snapshot.json"
 
 
 class DatedTable:
-    """A ``snapshot=YYYY-MM-DD`` folder per date, of which the one in the newest write counts."""
+    """``<name>_YYYYMMDD.parquet`` for each date, and ``<name>_latest.parquet`` for the greatest."""
 
-    def __init__(self, spark: SparkSession, root: str, date_column: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, date_column: str):
         self._spark = spark
-        self._root = root.rstrip("/")
+        self._name = name
         self._date_column = date_column
-        self._writes = WriteFolders(spark, root)
+        self._served = FixedNames(spark, root)
+
+    def dates(self) -> list[str]:
+        """The stored dates as ``YYYY-MM-DD``, oldest first."""
+        dated = re.compile(rf"{self._name}_(\d{{8}})\.parquet")
+        matches = map(dated.fullmatch, self._served.names())
+        return [as_iso_date(found[1]) for found in matches if found]
+
+    def location(self, day: str) -> str:
+        """The fixed path of a date, or of ``latest``."""
+        return f"{self._served.root}/{self._file_name(day)}"
 
-    def locations(self) -> dict[str, str]:
-        """The folder that holds each stored date's Parquet files, oldest date first."""
-        writes, dates = self._writes.complete(), self._dates_by_folder(f"{self._root}/*")
-        newest = {day: write.folder for write in writes for day in dates.get(write.folder, ())}
-        return {day: f"{newest[day]}/{_PARTITION}={day}" for day in sorted(newest)}
+    def description(self, day: str) -> dict | None:
+        """What was stored with a date, or with ``latest``."""
+        return self._served.files.read_json(f"{self.location(day)}/{_DESCRIPTION}")
 
     def obsolete(self) -> list[str]:
         """The folders of writes that failed or whose dates have all been replaced."""
-        return self._writes.all_but(path.rsplit("/", 1)[0] for path in self.locations().values())
-
-    def replace(self, rows: DataFrame, dates: Collection[str]) -> None:
-        """Replace the ``dates``, which include those of all rows, at once. One may end up empty."""
-        with self._writes.new("snapshots") as write:
-            dated = rows.withColumn(_PARTITION, F.col(self._date_column))
-            if len(dates) > 1:
-                # Otherwise every task would write a small file for every date.
-                dated = dated.hint("rebalance", _PARTITION)
-            dated.write.partitionBy(_PARTITION).parquet(write.folder)
-            written = self._dates_by_folder(write.folder).get(write.folder, ())
-            for day in set(dates).difference(written):
-                rows.limit(0).write.parquet(f"{write.folder}/{_PARTITION}={day}")
+        return self._served.obsolete()
+
+    def describe(self, rows: DataFrame, or_empty: Iterable[str] = ()) -> dict[str, dict]:
+        """The ``rows``, ``columns`` and ``fingerprint`` of each date that occurs, oldest first."""
+        measures = rows.groupBy(self._date_column).agg(F.count("*"), fingerprint(rows)).collect()
+        found = dict.fromkeys(or_empty, (0, None)) | {day: rest for day, *rest in measures}
+        for day in found:
+            if not isinstance(day, str) or as_iso_date(day) != day:
+                raise ValueError(f"{self._date_column} must be text like 2024-01-31, not {day!r}.")
+        return {
+            day: {"rows": count, "columns": rows.schema.simpleString(), "fingerprint": hashed}
+            for day, (count, hashed) in sorted(found.items())
+        }
+
+    def replace(self, rows: DataFrame, descriptions: Mapping[str, dict]) -> None:
+        """Replace each of the dates whole, unless it is stored with that very description.
+
+        ``descriptions`` are those of ``describe``, with anything added that readers should know.
+        """
+        changed = [day for day in descriptions if descriptions[day] != self.description(day)]
+        for day, folder in self._write(rows, changed).items():
+            self._served.files.write_json(f"{folder}/{_DESCRIPTION}", descriptions[day])
+            self._served.serve(self._file_name(day), folder)
+        for newest in self.dates()[-1:]:
+            self._serve_as_latest(newest)
 
     def read(self, dates: Sequence[str] | None = None) -> DataFrame:
         """The given dates, or all, as one table. A column is null on dates written without it."""
-        locations = self.locations()
-        if not locations:
-            raise FileNotFoundError(f"Nothing complete is stored in {self._root}.")
-        dates = list(locations) if dates is None else dates
-        if missing := [day for day in dates if day not in locations]:
-            raise FileNotFoundError(f"{self._root} holds no snapshot of {', '.join(missing)}.")
-        folders = [locations[day] for day in dates]
-        return self._spark.read.parquet(*folders, mergeSchema=len(folders) > 1)
-
-    def _dates_by_folder(self, folders: str) -> dict[str, list[str]]:
-        dates: dict[str, list[str]] = {}
-        for *_, name, partition in find_paths(self._spark, f"{folders}/{_PARTITION}=*"):
-            dates.setdefault(f"{self._root}/{name}", []).append(partition.split("=")[1])
-        return dates
+        stored, root = self.dates(), self._served.root
+        if not stored:
+            raise FileNotFoundError(f"Nothing complete is stored in {root}.")
+        dates = stored if dates is None else dates
+        if missing := sorted(set(dates).difference(stored)):
+            raise FileNotFoundError(f"{root} holds no snapshot of {', '.join(missing)}.")
+        return self._spark.read.parquet(*map(self._folder, dates), mergeSchema=len(dates) > 1)
+
+    def _file_name(self, day: str) -> str:
+        return f"{self._name}_{day.replace('-', '')}.parquet"
+
+    def _folder(self, day: str) -> str:
+        return self._served.folder(self._file_name(day))
+
+    def _write(self, rows: DataFrame, dates: Sequence[str]) -> dict[str, str]:
+        """Write the rows of the dates in one job, and return each date's folder."""
+        if not dates:
+            return {}
+        version, day = self._served.new_version(), F.col(self._date_column)
+        dated = rows.where(day.isin(*dates)).withColumn(_PARTITION, day)
+        if len(dates) > 1:
+            # Otherwise every task would write a small file for every date.
+            dated = dated.hint("rebalance", _PARTITION)
+        dated.write.partitionBy(_PARTITION).parquet(version)
+        folders = {day: f"{version}/{_PARTITION}={day}" for day in dates}
+        for folder in folders.values():
+            if not self._served.files.exists(folder):
+                rows.limit(0).write.parquet(folder)
+        return folders
+
+    def _serve_as_latest(self, day: str) -> None:
+        folder, description = self._folder(day), self.description(day)
+        if description == self.description(LATEST):
+            return
+        if not self._served.are_links:
+            folder = self._served.new_version()
+            self.read([day]).write.parquet(folder)
+            self._served.files.write_json(f"{folder}/{_DESCRIPTION}", description)
+        self._served.serve(self._file_name(LATEST), folder)
+
+
+def as_iso_date(day: str | date) -> str:
+    """``YYYY-MM-DD``, also from ``YYYYMMDD``."""
+    return date.fromisoformat(str(day)).isoformat()

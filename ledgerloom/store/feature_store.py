@@ -6,11 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.store.dated import DatedTable
+from ledgerloom.store.dated import LATEST, DatedTable, as_iso_date
 
 log = logging.getLogger(__name__)
 
-LATEST = "latest"
 KEYS_AND_STAMPS = ("row_id", "member_id", "feature_date", "pulled_at")
 
 
@@ -33,60 +32,73 @@ def feature_columns(features: DataFrame) -> list[str]:
     return [name for name in features.columns if name not in KEYS_AND_STAMPS]
 
 
-def rows_per_date(features: DataFrame) -> dict[str, int]:
-    """The number of rows of each ``feature_date``, oldest first."""
-    counts = dict(features.groupBy("feature_date").count().collect())
-    for day in counts:
-        if not isinstance(day, str) or _iso_date(day) != day:
-            raise ValueError(f"feature_date must be text such as 2024-01-31, not {day!r}.")
-    return dict(sorted(counts.items()))
-
-
 class FeatureStore:
-    """One Parquet snapshot per UTC date. ``latest`` is the greatest date, not the last write."""
+    """One Parquet snapshot per UTC date, at ``root/member_features_YYYYMMDD.parquet``.
+
+    ``root/member_features_latest.parquet`` serves the greatest date, not the last write.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = DatedTable(spark, root, "feature_date")
+        self._table = DatedTable(spark, root, "member_features", "feature_date")
 
-    def publish(self, features: DataFrame) -> list[Snapshot]:
+    def publish(self, features: DataFrame, definition: dict | None = None) -> list[Snapshot]:
         """Store each ``feature_date`` in the table, replacing that date whole and no other.
 
-        Extra feature columns are kept. On either error the store has not been touched.
+        A date that is already stored just so is not written again. Extra feature columns are kept.
+        On either error the store has not been touched.
+
+        Args:
+            definition: How the features were built, from ``FeatureOptions.definition``. No saved
+                model scores a snapshot without one.
 
         Raises:
             EmptySnapshotError: There are no rows.
             ValueError: A column has another type than in the latest snapshot.
         """
-        counts = rows_per_date(features)
-        if not counts:
+        found = self._table.describe(features)
+        if not found:
             raise EmptySnapshotError("Refusing to publish a feature table without rows.")
         self._require_stored_types(features)
-        self._table.replace(features, counts)
+        described = {day: measures | {"definition": definition} for day, measures in found.items()}
+        self._table.replace(features, described)
 
-        locations, columns = self._table.locations(), feature_columns(features)
-        for day, rows in counts.items():
-            log.info("Published %d rows to %s: %s", rows, locations[day], ", ".join(columns))
-        return [Snapshot(day, locations[day], rows, columns) for day, rows in counts.items()]
+        columns, published = feature_columns(features), []
+        for day, measures in found.items():
+            rows, location = measures["rows"], self.location(day)
+            log.info("Published %d rows to %s: %s", rows, location, ", ".join(columns))
+            published.append(Snapshot(day, location, rows, columns))
+        return published
 
     def dates(self) -> list[str]:
         """The stored dates as ``YYYY-MM-DD``, oldest first."""
-        return list(self._table.locations())
+        return self._table.dates()
 
     def latest_date(self) -> str | None:
         """The date that is served as ``latest``, if any is stored."""
         return max(self.dates(), default=None)
 
-    def locations(self) -> dict[str, str]:
-        """Each stored date's Parquet folder, for readers other than Spark."""
-        return self._table.locations()
+    def stored_date(self, version: str | date = LATEST) -> str:
+        """The date that a version names: ``latest``, a date, ``YYYY-MM-DD`` or ``YYYYMMDD``."""
+        day = self.latest_date() if version == LATEST else as_iso_date(version)
+        if day not in self.dates():
+            raise FileNotFoundError(f"No snapshot of {version} is at {self.location(version)}.")
+        return day
+
+    def location(self, version: str | date = LATEST) -> str:
+        """The fixed path at which any Parquet reader finds a snapshot."""
+        return self._table.location(str(version))
+
+    def definition(self, version: str | date = LATEST) -> dict | None:
+        """How a snapshot's features were built, if that was published with it."""
+        return self._table.description(self.stored_date(version))["definition"]
 
     def obsolete(self) -> list[str]:
         """The folders that nothing is served from any more."""
         return self._table.obsolete()
 
     def read(self, version: str | date = LATEST) -> DataFrame:
-        """One snapshot: ``latest``, or a date, also as ``YYYY-MM-DD`` or ``YYYYMMDD``."""
-        return self._table.read(self.dates()[-1:] if version == LATEST else [_iso_date(version)])
+        """One snapshot, without opening the others."""
+        return self._table.read([self.stored_date(version)])
 
     def read_all(self) -> DataFrame:
         """Every snapshot as one table; a column is null on the dates published without it."""
@@ -98,7 +110,3 @@ class FeatureStore:
         for name, data_type in features.dtypes:
             if stored.get(name, data_type) != data_type:
                 raise ValueError(f"{name} is stored as {stored[name]}, not as {data_type}.")
-
-
-def _iso_date(day: str | date) -> str:
-    return date.fromisoformat(str(day)).isoformat()

@@ -1,13 +1,13 @@
-"""Numbered output folders, so that a write appears completely or not at all.
+"""Numbered writes, each of which appears completely or not at all.
 
-Every write goes to a new folder, which is marked complete at the end; readers ignore unmarked
-folders. A job that stops halfway therefore leaves its table as it was and can simply be run again.
-Nothing is overwritten or deleted, so a reader is never cut off either. Each table can list its
-``obsolete`` folders for whatever job looks after retention.
+Every write goes to a new folder, and counts once it has an entry in ``_log``. A job that stops
+halfway therefore leaves its table as it was and can simply be run again. Nothing is overwritten or
+deleted, so a reader is never cut off either. Each table can list its ``obsolete`` folders for
+whatever job looks after retention.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,67 +15,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_MARKER = "_COMPLETE"
+from ledgerloom.store.files import Files
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Write:
-    """A complete write: its place in the order of writes, its folder, and the writer's label."""
+    """A write's place in the order of writes, its folder, and what the writer noted with it."""
 
     number: int
     folder: str
-    label: str
+    notes: dict
 
 
 class WriteFolders:
-    """The writes of one table, as ``root/<number>-<random>-<label>``."""
+    """The writes of one table, as ``root/<number>-<random>``. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._root = root.rstrip("/")
-
-    def complete(self) -> list[Write]:
-        """The writes that were finished, oldest first."""
-        writes = []
-        for *_, name, _ in find_paths(self._spark, f"{self._root}/*/{_MARKER}"):
-            number, _, label = name.split("-", 2)
-            writes.append(Write(int(number), f"{self._root}/{name}", label))
-        return sorted(writes)
+        self.root = root.rstrip("/")
+        self.files = Files(spark, root)
+
+    def count(self) -> int:
+        """How many writes were finished. Their numbers have no gaps, so bisection finds it."""
+        logged, step = 0, 1
+        while self.files.exists(self._entry(logged + step)):
+            logged, step = logged + step, 2 * step
+        while step := step // 2:
+            logged += step * self.files.exists(self._entry(logged + step))
+        return logged
 
     def newest(self) -> Write:
         """The last write that was finished."""
-        writes = self.complete()
-        if not writes:
-            raise FileNotFoundError(f"Nothing complete is stored in {self._root}.")
-        return writes[-1]
+        if not (number := self.count()):
+            raise FileNotFoundError(f"Nothing complete is stored in {self.root}.")
+        entry = self.files.read_json(self._entry(number))
+        return Write(number, f"{self.root}/{entry['folder']}", entry["notes"])
 
-    def all_but(self, in_use: Iterable[str]) -> list[str]:
-        """The other folders, complete or not. Ask while no job is writing."""
-        names = [path[-1] for path in find_paths(self._spark, f"{self._root}/[0-9]*-*-*")]
-        return sorted({f"{self._root}/{name}" for name in names}.difference(in_use))
+    def all_folders(self) -> list[str]:
+        """The folders of all writes ever begun."""
+        return [f"{self.root}/{name}" for name in self.files.names(self.root) if name[0].isdigit()]
 
     @contextmanager
-    def new(self, label: str) -> Iterator[Write]:
-        """An unused folder to write to. It counts once the block has ended without an error."""
-        number = 1 + max((write.number for write in self.complete()), default=0)
-        write = Write(number, f"{self._root}/{number:06d}-{uuid.uuid4().hex[:8]}-{label}", label)
-        yield write
-        files, marker = _locate(self._spark, f"{write.folder}/{_MARKER}")
-        files.create(marker, False).close()
-
+    def new(self, **notes: object) -> Iterator[Write]:
+        """An unused folder. It counts, with its ``notes``, if the block ends without an error."""
+        number = self.count() + 1
+        name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
+        yield Write(number, f"{self.root}/{name}", notes)
+        self.files.write_json(self._entry(number), {"folder": name, "notes": notes})
 
-def find_paths(spark: SparkSession, pattern: str) -> list[list[str]]:
-    """The paths that match a glob on any file system that Spark reaches, split at the slashes."""
-    files, glob = _locate(spark, pattern)
-    return [found.getPath().toString().split("/") for found in files.globStatus(glob) or ()]
+    def _entry(self, number: int) -> str:
+        return f"{self.root}/_log/{number:06d}.json"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer removes from any join or union."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(*nulls).limit(0)
-
-
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -1,25 +1,48 @@
-"""A Parquet table that is updated by key."""
+"""A Parquet table that is updated by key, at a cost that follows the update and not the table."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.keyed import newest_per_key, sift
-from ledgerloom.store.folders import Write, WriteFolders, no_rows
+from ledgerloom.operators.running import with_count_up_to
+from ledgerloom.store.folders import WriteFolders, no_rows
 
 DELETED = "_deleted"
-_WRITE = "_write"
-_FULL, _CHANGES = "full", "changes"
+PARTITION_BYTES_SETTING = "spark.ledgerloom.partitionBytes"
+DEFAULT_PARTITION_BYTES = 1 << 30
+
+_WRITE, _PARTITION = "_write", "partition"
+_LOWEST = -(1 << 63)
+
+
+@dataclass
+class _Partition:
+    """The positions from ``start`` up to the next partition's: its folders' sizes, oldest first."""
+
+    start: int
+    folders: dict[str, int] = field(default_factory=dict)
+
+    def has_outgrown(self, size: int) -> bool:
+        """Whether it is twice that size, and new or grown enough to be worth writing again."""
+        first, *newer = self.folders.values()
+        return first + sum(newer) >= 2 * size and (not newer or 2 * sum(newer) >= first)
 
 
 class KeyedTable:
-    """A full copy plus the rows that changed since, of which the newest per key counts.
+    """Rows in partitions by ranges of their keys, of which the newest row per key counts.
 
-    An update writes only its own rows, however large the table. After ``rewrite_after`` updates a
-    new full copy is written, so that reading stays cheap. A table takes one writer at a time.
-    Its first key is an id or a time.
+    An update adds a folder to each partition that it touches, and a look-up opens only the
+    partitions of its keys. When a partition has more than ``max_folders``, its newer ones are
+    merged, and a large one only once comparably much has changed. Partitions split as they grow.
+
+    Args:
+        position: The whole number, worked out from the keys, that partitions are ranges of. By
+            default it is the first key.
     """
 
     def __init__(
@@ -28,28 +51,30 @@ class KeyedTable:
         root: str,
         keys: Sequence[str],
         schema: StructType | str,
-        rewrite_after: int = 30,
+        position: Column | None = None,
+        max_folders: int = 10,
     ):
         self._spark = spark
         self._keys = list(keys)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._rewrite_after = rewrite_after
+        self._position = (F.col(keys[0]) if position is None else position).cast("long")
+        self._max_folders = max_folders
         self._writes = WriteFolders(spark, root)
 
     @property
     def exists(self) -> bool:
         """Whether anything, even no rows, was ever written."""
-        return bool(self._writes.complete())
+        return self._writes.count() > 0
 
     @property
     def progress(self) -> int:
         """The greatest step that was stored with an update, or 0."""
-        writes = self._writes.complete()
-        return int(writes[-1].label.split("-")[1]) if writes else 0
+        return self._state()[1]
 
     def replace(self, rows: DataFrame, step: int = 0) -> None:
-        """Store ``rows`` as a new full copy, which beats ``upsert`` if most have changed."""
-        self._write(rows, _FULL, step)
+        """Store ``rows`` in place of all others, which beats ``upsert`` if most have changed."""
+        partitions, progress = self._state()
+        self._update([_Partition(each.start) for each in partitions], rows, max(step, progress))
 
     def upsert(self, rows: DataFrame, step: int = 0) -> None:
         """Replace the stored rows with the same keys, and insert the others, all at once.
@@ -59,51 +84,124 @@ class KeyedTable:
             step: A positive number that is stored together with the rows, so that a restarted
                 job can tell from ``progress`` whether it got this far.
         """
-        earlier = self._current_writes()
-        self._write(rows, _CHANGES if earlier else _FULL, step)
-        if len(earlier) >= self._rewrite_after:
-            self.replace(self.read())
+        partitions, progress = self._state()
+        self._update(partitions, rows, max(step, progress))
 
     def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, optionally narrowed before versions are compared.
 
         Args:
-            matching: Keep rows that equal one of these in all its columns, which must be keys.
+            matching: Keep rows that equal one of these in all its columns. Those must be keys, and
+                enough of them to give the position.
             where: Keep rows that meet it. Once true for a key, updates must leave it true.
         """
-
-        def scan(writes: Sequence[Write]) -> DataFrame:
-            stored = StructType([*self._schema]).add(DELETED, "boolean").add(_WRITE, "integer")
-            rows = self._spark.read.schema(stored).parquet(*[write.folder for write in writes])
-            if where is not None:
-                rows = rows.where(where)
-            if matching is not None:
-                rows = sift(rows, matching, "left_semi")
-            return rows
-
-        writes = self._current_writes()
-        if not writes:
+        partitions, _ = self._state()
+        if matching is not None and len(partitions) > 1:
+            numbers = self._located(matching, partitions).select(_PARTITION).distinct().collect()
+            partitions = [partitions[number] for (number,) in numbers]
+        oldest = [folder for each in partitions for folder in list(each.folders)[:1]]
+        newer = [folder for each in partitions for folder in list(each.folders)[1:]]
+        if not oldest:
             return no_rows(self._spark, self._schema)
-        current = scan(writes[:1])
-        if len(writes) > 1:
-            changes = scan(writes[1:])
-            newest = newest_per_key(changes, self._keys, _WRITE)
-            current = sift(current, changes.select(self._keys), "left_anti").unionByName(newest)
-        return current.where(~F.col(DELETED)).drop(DELETED, _WRITE)
 
-    def obsolete(self) -> list[str]:
-        """The folders of writes that failed or came before the last full copy."""
-        return self._writes.all_but(write.folder for write in self._current_writes())
+        if matching is not None:
+            rows = sift(self._scan(oldest + newer, where), matching, "left_semi")
+            rows = newest_per_key(rows, self._keys, _WRITE) if newer else rows
+        elif newer:
+            changes = self._scan(newer, where)
+            unchanged = sift(self._scan(oldest, where), changes.select(self._keys), "left_anti")
+            rows = unchanged.unionByName(newest_per_key(changes, self._keys, _WRITE))
+        else:
+            rows = self._scan(oldest, where)
+        return rows.where(~F.col(DELETED)).drop(DELETED, _WRITE)
 
-    def _current_writes(self) -> list[Write]:
-        """The last full copy and the changes after it."""
-        writes = self._writes.complete()
-        copies = [index for index, write in enumerate(writes) if write.label.startswith(_FULL)]
-        return writes[copies[-1] :] if copies else []
-
-    def _write(self, rows: DataFrame, kind: str, step: int) -> None:
+    def obsolete(self) -> list[str]:
+        """The folders that failed or were merged into others. Ask while no job is writing."""
+        writes, obsolete = self._writes, []
+        in_use = {f"{writes.root}/{name}" for each in self._state()[0] for name in each.folders}
+        for write in writes.all_folders():
+            parts = {f"{write}/{name}" for name in writes.files.names(write) if "=" in name}
+            obsolete += sorted(parts - in_use) if parts & in_use else [write]
+        return obsolete
+
+    def _state(self) -> tuple[list[_Partition], int]:
+        """The partitions and the progress, which every write notes in full."""
+        try:
+            notes = self._writes.newest().notes
+        except FileNotFoundError:
+            return [_Partition(_LOWEST)], 0
+        return [_Partition(**each) for each in notes["partitions"]], notes["progress"]
+
+    def _update(self, partitions: list[_Partition], rows: DataFrame, progress: int) -> None:
+        """Each of the three writes leaves a whole table, so a stop between them does no harm."""
+        size = int(self._spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
+        touched = self._write(partitions, rows, progress)
+        if large := [each for each in touched if each.has_outgrown(size)]:
+            starts, rows = self._take_for_splitting(large, size)
+            added = map(_Partition, starts.difference(each.start for each in partitions))
+            partitions = sorted([*partitions, *added], key=lambda each: each.start)
+            self._write(partitions, rows, progress)
+        if crowded := [each for each in touched if len(each.folders) > self._max_folders]:
+            self._write(partitions, self._take_newer_folders(crowded, partitions), progress)
+
+    def _take_for_splitting(self, large: list[_Partition], size: int) -> tuple[set[int], DataFrame]:
+        """Empty the ``large`` partitions; return where to cut them, and their rows."""
+        has_versions = any(len(each.folders) > 1 for each in large)
+        taken = dict(each.folders.popitem() for each in large for _ in list(each.folders))
+        rows, pieces = self._scan(list(taken)), sum(taken.values()) // size
+        shares = [piece / pieces for piece in range(1, pieces)]
+        cuts = rows.agg(F.percentile_approx(self._position, shares, 100 * pieces)).first()[0]
+        rows = newest_per_key(rows, self._keys, _WRITE) if has_versions else rows
+        return set(cuts or ()), rows.where(~F.col(DELETED))
+
+    def _take_newer_folders(
+        self, crowded: list[_Partition], partitions: list[_Partition]
+    ) -> DataFrame:
+        """Take the folders worth merging from the ``crowded`` partitions; return their rows."""
+        taken = []
+        for partition in crowded:
+            sizes = list(partition.folders.values())
+            small = (at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :]))
+            for _ in sizes[next(small, -2) :]:
+                taken.append(partition.folders.popitem()[0])
+        rows = self._located(newest_per_key(self._scan(taken), self._keys, _WRITE), partitions)
+        # A deletion must be remembered for as long as an older folder may hold its key.
+        has_older = _constants([len(each.folders) for each in partitions])[F.col(_PARTITION)] > 0
+        return rows.where(has_older | ~F.col(DELETED))
+
+    def _write(
+        self, partitions: list[_Partition], rows: DataFrame, progress: int
+    ) -> list[_Partition]:
+        """Add the rows to the partitions and make those the table. Returns the ones touched."""
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        with self._writes.new(f"{kind}-{max(step, self.progress)}") as write:
+        typed = [F.col(column.name).cast(column.dataType) for column in self._schema]
+        files, touched = self._writes.files, []
+        with self._writes.new(progress=progress) as write:
             stored = rows.select(*typed, deleted.alias(DELETED), F.lit(write.number).alias(_WRITE))
-            stored.write.parquet(write.folder)
+            if len(partitions) == 1:
+                stored.write.parquet(f"{write.folder}/{_PARTITION}=0")
+            else:
+                dealt = self._located(stored, partitions).hint("rebalance", _PARTITION)
+                dealt.write.partitionBy(_PARTITION).parquet(write.folder)
+            for name in files.names(write.folder):
+                if name.startswith(_PARTITION):
+                    folder = f"{write.folder}/{name}"
+                    touched.append(partitions[int(name.split("=")[1])])
+                    touched[-1].folders["/".join(folder.split("/")[-2:])] = files.size(folder)
+            write.notes["partitions"] = list(map(asdict, partitions))
+        return touched
+
+    def _located(self, rows: DataFrame, partitions: list[_Partition]) -> DataFrame:
+        cuts = [each.start for each in partitions[1:]]
+        return with_count_up_to(rows, _PARTITION, _constants(cuts), self._position, len(cuts))
+
+    def _scan(self, folders: list[str], where: Column | None = None) -> DataFrame:
+        stored = StructType([*self._schema]).add(DELETED, "boolean").add(_WRITE, "integer")
+        paths = [f"{self._writes.root}/{folder}" for folder in folders]
+        rows = self._spark.read.schema(stored).parquet(*paths)
+        return rows if where is None else rows.where(where)
+
+
+def _constants(numbers: list[int]) -> Column:
+    """An array literal, sent to Spark in one piece rather than element by element."""
+    return F.from_json(F.lit(json.dumps(numbers)), "array<long>")

@@ -7,7 +7,8 @@ from secrets import randbits
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.store.folders import find_paths, no_rows
+from ledgerloom.store.files import Files
+from ledgerloom.store.folders import no_rows
 
 
 class LandingTable:
@@ -46,10 +47,12 @@ class LandingTable:
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given periods, or all. Other periods' files are not even listed."""
-        names = {path[-1] for path in find_paths(self._spark, f"{self._root}/{self._partition}=*")}
-        if periods is not None:
-            names &= {f"{self._partition}={period}" for period in periods}
-        if not names:
+        files, prefix = Files(self._spark, self._root), f"{self._root}/{self._partition}="
+        if periods is None:
+            paths = (f"{self._root}/{name}" for name in files.names(self._root))
+            folders = [path for path in paths if path.startswith(prefix)]
+        else:
+            folders = sorted(filter(files.exists, {f"{prefix}{period}" for period in periods}))
+        if not folders:
             return no_rows(self._spark, self._schema)
-        folders = [f"{self._root}/{name}" for name in sorted(names)]
         return self._spark.read.schema(self._schema).parquet(*folders)

@@ -2,16 +2,29 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
-from math import ceil
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.clock import time_slot
+from ledgerloom.functions.clock import TICK, time_slot
 from ledgerloom.operators.keyed import join_null_safe
-from ledgerloom.sources.tables import distinct_dates
-from ledgerloom.store.landing import LandingTable
+from ledgerloom.store.keyed import KeyedTable
+
+MEMBER_DAY = ("day", "member_id")
+_PLACES_PER_DAY = 1 << 24
+
+
+def table_by_member_day(
+    spark: SparkSession, root: str, more_keys: Sequence[str], schema: str
+) -> KeyedTable:
+    """A table with a ``day`` added, partitioned by that, and within a busy day by member.
+
+    So a late row costs its batch one more partition, however late it is.
+    """
+    within_day = F.pmod(F.xxhash64("member_id"), _PLACES_PER_DAY)
+    position = F.unix_date("day").cast("long") * _PLACES_PER_DAY + within_day
+    return KeyedTable(spark, root, [*MEMBER_DAY, *more_keys], f"day date, {schema}", position)
 
 
 @dataclass(frozen=True)
@@ -23,14 +36,12 @@ class Touched:
     """
 
     slots: DataFrame
-    days: Sequence[date]
     reach: timedelta
 
     @classmethod
     def by(cls, batch: DataFrame, at: Column, reach: timedelta) -> "Touched":
-        """The slots and days of the rows of a materialized batch."""
-        slots = batch.select("member_id", time_slot(at, reach).alias("_slot"))
-        return cls(slots, distinct_dates(batch, at), reach)
+        """The slots of the rows of a materialized batch."""
+        return cls(batch.select("member_id", time_slot(at, reach).alias("_slot")), reach)
 
     def keep_near(self, events: DataFrame, at: str, slots_before: int) -> DataFrame:
         """The events in a touched slot, in the one after it, or in ``slots_before`` before it."""
@@ -39,31 +50,36 @@ class Touched:
         slotted = events.withColumn("_slot", time_slot(F.col(at), self.reach))
         return join_null_safe(slotted, wanted, wanted.columns, "left_semi").drop("_slot")
 
-    def weeks(self) -> set[date]:
-        """The Mondays of all weeks that a touched slot or one next to it can lie in."""
-        margin = ceil(2 * self.reach / timedelta(days=1))
-        shifts = range(-margin, margin + 1)
-        ordinals = {day.toordinal() + shift for day in self.days for shift in shifts}
-        days = [date.fromordinal(day) for day in ordinals if 0 < day <= date.max.toordinal()]
-        return {day - timedelta(days=day.weekday()) for day in days}
+    def member_days(self, slots_before: int) -> DataFrame:
+        """The days and members of all events that ``keep_near`` can keep."""
+        slot, ticks = F.col("_slot"), self.reach // TICK
+        ends = ((slot - slots_before) * ticks, (slot + 2) * ticks - 1)
+        days = F.sequence(*[F.to_date(F.timestamp_micros(end)) for end in ends])
+        return self.slots.select(F.explode(days).alias("day"), "member_id")
 
 
 class EventHistory:
-    """Events like those of a stream, stored once each and by the week of their time ``at``."""
+    """Events like those of a stream, stored once for each member and ``key``."""
 
-    def __init__(self, like: DataFrame, root: str, keys: Sequence[str], at: str):
+    def __init__(self, like: DataFrame, root: str, key: str, at: str):
         self._at = at
-        week = F.trunc(at, "week")
-        self._table = LandingTable(like.sparkSession, root, keys, like.schema, "week", week)
+        self._columns = like.columns
+        schema = ", ".join(map(" ".join, like.dtypes))
+        self._table = table_by_member_day(like.sparkSession, root, [key], schema)
 
-    def add(self, events: DataFrame, touched: Touched) -> None:
-        """Store those of a batch's events that are new."""
-        self._table.append_new(events, touched.weeks())
+    def add(self, events: DataFrame) -> None:
+        """Store a batch's events, without reading any stored ones."""
+        distinct = events.select(*self._columns).distinct()
+        self._table.upsert(distinct.withColumn("day", F.to_date(self._at)))
 
     def affected(self, touched: Touched) -> DataFrame:
         """The stored events whose results the batch may change."""
-        return touched.keep_near(self._table.read(touched.weeks()), self._at, slots_before=0)
+        return self._near(touched, slots_before=0)
 
     def context(self, touched: Touched) -> DataFrame:
         """The stored events that the results of the ``affected`` ones can depend on."""
-        return touched.keep_near(self._table.read(touched.weeks()), self._at, slots_before=1)
+        return self._near(touched, slots_before=1)
+
+    def _near(self, touched: Touched, slots_before: int) -> DataFrame:
+        stored = self._table.read(matching=touched.member_days(slots_before)).drop("day")
+        return touched.keep_near(stored, self._at, slots_before)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.session import configure
+from ledgerloom.store.files import Files
 
 
 class StreamJob(ABC):
@@ -14,13 +15,22 @@ class StreamJob(ABC):
 
     A job that is started on the same ``root`` again goes on where it stopped. Spark then offers the
     unfinished batch a second time, so ``store_batch`` must give the same tables if it is repeated.
+
+    Args:
+        settings: What the stored state depends on. It cannot be continued with other values.
     """
 
-    def __init__(self, stream: DataFrame, root: str):
+    def __init__(self, stream: DataFrame, root: str, **settings: str):
         self._spark = stream.sparkSession
         self._stream = stream
         self._root = root
         configure(self._spark)
+        files, path = Files(self._spark, root), f"{root}/settings.json"
+        settings = {"job": type(self).__name__, **settings}
+        if (stored := files.read_json(path)) is None:
+            files.write_json(path, settings)
+        elif stored != settings:
+            raise ValueError(f"The state in {root} is that of {stored}, not of {settings}.")
 
     @abstractmethod
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -37,14 +37,14 @@ class NsfAlerts(StreamJob):
         events = transactions.where(rules.is_nsf_event()).select(_ID, "member_id", _AT).dropna()
         super().__init__(events, root)
         self._members = members
-        self._events = EventHistory(events, f"{root}/events", [_ID], _AT)
+        self._events = EventHistory(events, f"{root}/events", _ID, _AT)
         schema = f"{_TRANSACTION}, events_7d long"
         self._alerts = KeyedTable(self._spark, f"{root}/alerts", [_ID], schema)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(of_active_members(batch, self._members))
         touched = Touched.by(arrived, F.col(_AT), ALERT_PERIOD)
-        self._events.add(arrived, touched)
+        self._events.add(arrived)
 
         events, event_count = materialize_counted(self._events.context(touched))
         week = {"events_7d": Trailing(F.lit(1), until=ALERT_PERIOD)}
@@ -69,8 +69,8 @@ class WebDebitLogins(StreamJob):
         debits = debits.select(_ID, "member_id", _AT, "amount").dropna()
         logins = logins.select("member_id", "login_date").dropna()
         super().__init__(union_all([debits, logins]), root)
-        self._debits = EventHistory(debits, f"{root}/debits", [_ID], _AT)
-        self._logins = EventHistory(logins, f"{root}/logins", logins.columns, "login_date")
+        self._debits = EventHistory(debits, f"{root}/debits", _ID, _AT)
+        self._logins = EventHistory(logins, f"{root}/logins", "login_date", "login_date")
         schema = f"{_TRANSACTION}, amount decimal(15,2), login_date timestamp"
         self._matches = KeyedTable(self._spark, f"{root}/matches", [_ID], schema)
 
@@ -78,8 +78,8 @@ class WebDebitLogins(StreamJob):
         arrived, login = materialize(batch), F.col("login_date")
         touched = Touched.by(arrived, F.coalesce(_AT, login), LOGIN_VALID_FOR)
         additions = [
-            lambda: self._debits.add(arrived.where(login.isNull()), touched),
-            lambda: self._logins.add(arrived.where(login.isNotNull()), touched),
+            lambda: self._debits.add(arrived.where(login.isNull())),
+            lambda: self._logins.add(arrived.where(login.isNotNull())),
         ]
         concurrently(self._spark, additions)
 

@@ -1,20 +1,22 @@
 """Online banking visits, pieced together from logins that arrive in any order."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import interval, time_slot
 from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.timeline import with_session_start
 from ledgerloom.session import materialize
-from ledgerloom.store.keyed import DELETED, KeyedTable
+from ledgerloom.store.keyed import DELETED
+from ledgerloom.streaming.history import MEMBER_DAY, table_by_member_day
 from ledgerloom.streaming.job import StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
 
-_KEYS = ("member_id", "session_start")
+_START, _END = "session_start", "session_end"
 _SCHEMA = "member_id long, session_start timestamp, session_end timestamp, login_count long"
 
 
@@ -24,56 +26,49 @@ class LoginSessions(StreamJob):
     Spark's session windows either drop late rows or emit all sessions with every batch, and sort a
     member's logins in one task. Here a batch is first reduced to one span per member and ``gap`` of
     time. These are merged with the stored sessions, and only what has changed is written.
+
+    A session that runs past midnight is stored as one row per day, which ``read`` joins up. So a
+    batch needs only its own members' days, even if a session never ends.
     """
 
     def __init__(self, logins: DataFrame, root: str, gap: timedelta = SESSION_GAP):
-        super().__init__(logins.select("member_id", "login_date").dropna(), root)
+        super().__init__(logins.select("member_id", "login_date").dropna(), root, gap=str(gap))
         self._gap = gap
-        self._table = KeyedTable(self._spark, f"{root}/sessions", _KEYS, _SCHEMA)
+        self._table = table_by_member_day(self._spark, f"{root}/sessions", [_START], _SCHEMA)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._table.progress > batch_id:
             return
-        arrived = materialize(self._spans(batch))
-        reach = arrived.agg(F.min("session_start") - interval(self._gap)).scalar()
-        stored = self._table.read(arrived.select("member_id"), where=F.col("session_end") >= reach)
-        spans = with_session_start(
-            union_all([arrived, stored.withColumn("is_stored", F.lit(True))]),
-            "merged_start",
-            key="member_id",
-            start="session_start",
-            end="session_end",
-            gap=self._gap,
-        )
-        self._table.upsert(_changed_sessions(spans), step=batch_id + 1)
+        arrived, is_stored = materialize(self._spans(batch)), F.isnotnull("is_stored")
+        stored = self._table.read(arrived.select(*MEMBER_DAY)).withColumn("is_stored", F.lit(True))
+        spans = self._chained(union_all([arrived, stored]), MEMBER_DAY)
+        grown = _merged(spans, MEMBER_DAY, F.bool_or(~is_stored).alias("grew")).where("grew")
+        swallowed = spans.where(is_stored & (F.col(_START) != F.col("merged_start")))
+        changes = union_all([grown, swallowed]).withColumn(DELETED, F.isnull("grew"))
+        self._table.upsert(changes, step=batch_id + 1)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        stored, gap = self._table.read().drop("day"), interval(self._gap)
+        is_near_midnight = F.to_date(F.col(_START) - gap) < F.to_date(F.col(_END) + gap)
+        chained = self._chained(stored.where(is_near_midnight), ["member_id"])
+        return stored.where(~is_near_midnight).unionByName(_merged(chained, ["member_id"]))
 
     def _spans(self, logins: DataFrame) -> DataFrame:
         """Logins within one ``gap`` of time always share a session."""
         at = F.col("login_date")
-        spans = logins.groupBy("member_id", time_slot(at, self._gap).alias("slot")).agg(
-            F.min(at).alias("session_start"),
-            F.max(at).alias("session_end"),
-            F.count("*").alias("login_count"),
+        slotted = logins.withColumns({"day": F.to_date(at), "slot": time_slot(at, self._gap)})
+        spans = slotted.groupBy(*MEMBER_DAY, "slot").agg(
+            F.min(at).alias(_START), F.max(at).alias(_END), F.count("*").alias("login_count")
         )
         return spans.drop("slot")
 
-
-def _changed_sessions(spans: DataFrame) -> DataFrame:
-    """The sessions that gained logins, and as ``DELETED`` the stored ones that they swallowed."""
-    is_stored = F.isnotnull("is_stored")
-    grown = (
-        spans.groupBy("member_id", F.col("merged_start").alias("session_start"))
-        .agg(
-            F.max("session_end").alias("session_end"),
-            F.sum("login_count").alias("login_count"),
-            F.bool_and(is_stored).alias("is_unchanged"),
+    def _chained(self, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return with_session_start(
+            spans, "merged_start", keys=keys, start=_START, end=_END, gap=self._gap
         )
-        .where(~F.col("is_unchanged"))
-    )
-    swallowed = spans.where(is_stored & (F.col("session_start") != F.col("merged_start")))
-    return union_all(
-        [grown.withColumn(DELETED, F.lit(False)), swallowed.withColumn(DELETED, F.lit(True))]
-    )
+
+
+def _merged(spans: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """One row for each chain of spans."""
+    chains = spans.groupBy(*keys, F.col("merged_start").alias(_START))
+    return chains.agg(F.max(_END).alias(_END), F.sum("login_count").alias("login_count"), *more)

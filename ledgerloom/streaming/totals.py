@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.features import activity
+from ledgerloom.functions.clock import as_utc
 from ledgerloom.functions.money import LEDGER_ORDER, total_credits, total_debits
 from ledgerloom.functions.rules import is_unreversed
 from ledgerloom.operators.keyed import union_all
@@ -76,7 +77,7 @@ class ActivityFeatures(StreamJob):
             .agg(*[F.count_if(name).alias(name) for name in (*counters, "logins")])
             .select("member_id", *activity.features_from_counters(*EVENT_FEATURES))
         )
-        super().__init__(features, root)
+        super().__init__(features, root, as_of=as_utc(as_of).isoformat())
         self._members = members
         self._table = KeyedTable(self._spark, f"{root}/features", ["member_id"], features.schema)
 
@@ -106,7 +107,8 @@ class ChannelTotals(StreamJob):
         day = F.to_date("transaction_date").alias("txn_day")
         super().__init__(dated.select("member_id", day, "channel_code", "amount"), root)
         self._members = members
-        self._table = KeyedTable(self._spark, f"{root}/totals", self._KEYS, self._SCHEMA)
+        by_day = F.unix_date("txn_day")
+        self._table = KeyedTable(self._spark, f"{root}/totals", self._KEYS, self._SCHEMA, by_day)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._table.progress > batch_id:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from ledgerloom.operators import keyed
 from ledgerloom.sources.tables import Sources, read_sources
+from ledgerloom.store.files import Files
 from tests.support import example
 from tests.support.odd_tables import odd_tables
 from tests.support.session import LARGE_TABLE_SETTINGS, local_session
@@ -23,13 +24,13 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Realistic source tables of 700 members."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
     """Ten times as many, which is enough to measure a model on held-out members."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -83,3 +84,16 @@ def at_any_size(request) -> None:
     """Runs a test on both paths."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture(params=["links", "moves"])
+def on_any_file_system(request, monkeypatch) -> None:
+    """Runs a test as on a mounted file system, and as on one that has no links."""
+    if request.param == "moves":
+        monkeypatch.setattr(Files, "local_path", lambda files, path: None)
+
+
+def _given_tables(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))

@@ -38,6 +38,14 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def only_tables(data_dir: str, names: Iterable[str], folder: Path) -> str:
+    """Fill ``folder`` with links to just these tables of ``data_dir``."""
+    folder.mkdir(exist_ok=True)
+    for name in names:
+        (folder / f"{name}.parquet").symlink_to(Path(data_dir, f"{name}.parquet").resolve())
+    return str(folder)
+
+
 def land(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Add one more file to a table that is a folder of files."""
     files = folder / f"{name}.parquet"

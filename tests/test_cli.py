@@ -10,7 +10,7 @@ from ledgerloom.sql_text import load_sql
 from tests.support.compare import assert_matches_sql
 
 
-def test_a_night_from_start_to_scores(spark, example_dir, tmp_path):
+def test_a_night_from_start_to_scores(spark, example_dir, tmp_path, caplog, capsys):
     source, target = f"--source={example_dir}", f"--destination={tmp_path}"
     night, store = "--as-of=2024-01-30T21:00-05:00", Destination.at(spark, str(tmp_path)).features
 
@@ -25,9 +25,18 @@ def test_a_night_from_start_to_scores(spark, example_dir, tmp_path):
     assert store.dates() == ["2024-01-29", "2024-01-30", "2024-01-31"]
 
     cli.run(spark, ["query", "churn_scores", source, f"--model-dir={tmp_path}/churn"])
-    cli.run(spark, ["score", target, f"--model={tmp_path}/churn/model", "--date=20240130"])
-    assert "churn_score" in store.read("2024-01-30").columns
-    assert "churn_score" not in store.read().columns
+    score = ["score", target, f"--model={tmp_path}/churn/model"]
+    assert cli.run(spark, [*score, "--date", "20240130", "latest"]) == 1
+    assert "snapshot of 2024-01-30: absent_counts_as_zero is False but was True" in caplog.text
+    assert "has_logins is False but was True in training" in caplog.text
+    assert "churn_score" not in store.read("2024-01-30").columns
+    assert "churn_score" in store.read().columns
+    assert cli.run(spark, score) == 0
+
+    capsys.readouterr()
+    cli.run(spark, ["obsolete", target])
+    assert capsys.readouterr().out.splitlines() == store.obsolete()
+    assert len(store.obsolete()) == 2
 
 
 def test_merge(spark, odd_dir, tmp_path):

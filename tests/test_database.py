@@ -2,7 +2,7 @@
 
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -14,9 +14,11 @@ from ledgerloom.plans.nightly import Destination
 from ledgerloom.sources import database
 from ledgerloom.sources.database import Database, DatabaseSettings, MissingSettingsError
 from ledgerloom.sources.extracts import take_extracts, transaction_extract
+from ledgerloom.sources.raw_archive import RAW_ACCOUNTS
 from ledgerloom.sources.tables import read_sources, read_table
 from ledgerloom.sql_text import load_sql
 from tests.support.compare import assert_matches_sql, tuples_of
+from tests.support.tables import records, table
 
 URL = "jdbc:derby:memory:banking"
 
@@ -35,11 +37,11 @@ def jvm_in_zone(spark, zone):
 @pytest.fixture(scope="module")
 def settings(spark, odd_dir):
     """The odd tables under the banking system's names, such as ``dbo.tblMember.MemberID``."""
-    for name, table in database.TABLE_NAMES.items():
+    for name, stored_as in database.TABLE_NAMES.items():
         rows = read_table(spark, odd_dir, name)
         spelt = [column.title().replace("_Id", "ID").replace("_", "") for column in rows.columns]
         with jvm_in_zone(spark, "UTC"):
-            rows.toDF(*spelt).write.jdbc(f"{URL};create=true", table)
+            rows.toDF(*spelt).write.jdbc(f"{URL};create=true", stored_as)
     return DatabaseSettings({"url": URL})
 
 
@@ -62,10 +64,35 @@ def test_the_database_gives_the_same_extracts_as_files(spark, odd_dir, settings,
     assert list(map(tuples_of, from_database)) == list(map(tuples_of, from_files))
 
 
-def test_older_rows_never_leave_the_database(spark, settings):
+def test_older_and_reversed_rows_never_leave_the_database(spark, settings):
     ledger = Database(spark, settings).sources(DEFAULT_AS_OF, days=30).transactions
     [(oldest,)] = tuples_of(ledger.agg(F.min("transaction_date")))
     assert str(oldest) == "2024-01-01 00:00:00"
+    assert set(tuples_of(ledger, "is_reversed")) == {(False,)}
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Australia/Lord_Howe"])
+def test_members_alone_keep_the_times_that_the_zone_skips(spark, zone):
+    times = ["2023-03-12 02:30:59.999999", "2023-10-01 02:10", "2023-11-05 01:30", "0001-01-01"]
+    rows = records("member_id created_date", *enumerate(times), membership_status="A")
+    rows += records("member_id membership_status", (8, "a"), (9, "A "))
+    members = table(spark, "members", [row | {"is_test_account": False} for row in rows])
+    url = f"jdbc:derby:memory:{zone.split('/')[1]}"
+    with jvm_in_zone(spark, "UTC"):
+        members.write.jdbc(f"{url};create=true", database.TABLE_NAMES["members"])
+    with jvm_in_zone(spark, zone):
+        extract = Database(spark, DatabaseSettings({"url": url})).member_extract(DEFAULT_AS_OF)
+    expected = list(enumerate(map(datetime.fromisoformat, times)))
+    assert tuples_of(extract, "member_id", "created_date") == expected
+
+
+def test_the_pull_command_saves_one_extract(spark, odd_dir, settings, tmp_path, monkeypatch):
+    monkeypatch.setenv(database.URL_VARIABLE, URL)
+    cli.run(spark, ["pull", "accounts", f"--destination={tmp_path}", "--as-of=2024-01-31T02:00"])
+    saved = Destination.at(spark, str(tmp_path)).raw.read(RAW_ACCOUNTS, DEFAULT_AS_OF.date())
+    expected = take_extracts(read_sources(spark, odd_dir), DEFAULT_AS_OF).accounts
+    assert tuples_of(saved) == tuples_of(expected.replace("", None))
+    assert [path.name for path in tmp_path.glob("raw/[!_]*")] == ["accounts_20240131"]
 
 
 def test_an_empty_lookback(spark, settings):

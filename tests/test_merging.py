@@ -41,8 +41,9 @@ def test_nights_may_be_merged_in_any_order_and_twice(spark, odd_dir, tmp_path):
     assert tuples_of(master.quarantine.read()) == tuples_of(pulls.where("account_id IS NULL"))
 
 
+@pytest.mark.parametrize(("stop_before", "nights_done"), [("/counters", 0), ("/by_day/", 1)])
 def test_carried_features_survive_stops_repeats_and_missed_nights(
-    spark, odd_dir, tmp_path, monkeypatch
+    spark, odd_dir, tmp_path, monkeypatch, stop_before, nights_done
 ):
     members, transactions, feed = read_tables(spark, odd_dir, "members", "txns", "txn_feed")
     batches = newest_first_and_overlapping(feed)
@@ -51,15 +52,15 @@ def test_carried_features_survive_stops_repeats_and_missed_nights(
     state.start(transactions, DEFAULT_AS_OF)
     write = DataFrameWriter.parquet
 
-    def stop_before_counters(writer, path):
-        if path.endswith("counters"):
+    def write_or_stop(writer, path):
+        if stop_before in path:
             raise ConnectionError("made-up outage")
         write(writer, path)
 
     with monkeypatch.context() as outage, pytest.raises(ConnectionError):
-        outage.setattr(DataFrameWriter, "parquet", stop_before_counters)
+        outage.setattr(DataFrameWriter, "parquet", write_or_stop)
         state.advance(batches[0], nights[0])
-    assert state.as_of == DEFAULT_AS_OF
+    assert state.as_of == DEFAULT_AS_OF + timedelta(days=nights_done)
 
     for batch, night in zip(batches, nights, strict=True):
         state = ActivityState(spark, str(tmp_path))

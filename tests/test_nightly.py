@@ -3,6 +3,7 @@
 import logging
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,6 +13,7 @@ from ledgerloom import CORRECTED, Destination, backfill_nights, resume_from_raw,
 from ledgerloom.functions.clock import DEFAULT_AS_OF
 from ledgerloom.plans.backfill import publish_valid_dates
 from ledgerloom.plans.nightly import InvalidFeaturesError
+from ledgerloom.session import shared_folder
 from ledgerloom.sql_text import load_sql
 from ledgerloom.store.feature_store import EmptySnapshotError
 from tests.support.compare import assert_matches_sql, tuples_of
@@ -34,6 +36,16 @@ def test_failed_checks_are_reported_but_leave_the_snapshot(sources, destination,
     assert "Validation failed: 2 of 4 checks passed" in caplog.text
 
 
+def test_reruns_add_no_file_and_leave_no_copy(spark, sources, destination, tmp_path):
+    listings = []
+    for _ in range(2):
+        assert run_nightly(sources, destination, DEFAULT_AS_OF).saved_rows == EXTRACTED
+        backfill_nights(sources, destination.features, date(2024, 1, 29), date(2024, 1, 30))
+        listings.append(sorted(tmp_path.rglob("*")))
+    assert listings[0] == listings[1]
+    assert not list(Path(shared_folder(spark)).glob("nightly-*/[0-9]"))
+
+
 def test_the_run_instant_defaults_to_now(sources, destination):
     started = datetime.now(timezone.utc)
     run_nightly(sources, destination)
@@ -63,11 +75,13 @@ def test_a_stopped_run_is_simply_run_again(
     sources, example_dir, destination, tmp_path, monkeypatch, caplog, stop_after
 ):
     earlier = run_nightly(sources, destination, DEFAULT_AS_OF - timedelta(days=3)).snapshot
+    earlier_files = sorted(Path(earlier.location).iterdir())
     write = getattr(DataFrameWriter, stop_after)
 
     def write_and_stop(writer, path):
         write(writer, path)
-        raise ConnectionError("made-up outage")
+        if path.startswith(str(tmp_path)):
+            raise ConnectionError("made-up outage")
 
     with monkeypatch.context() as outage, pytest.raises(ConnectionError):
         outage.setattr(DataFrameWriter, stop_after, write_and_stop)
@@ -77,10 +91,10 @@ def test_a_stopped_run_is_simply_run_again(
 
     run_nightly(sources, destination, DEFAULT_AS_OF)
     assert destination.features.dates() == ["2024-01-28", "2024-01-31"]
-    assert destination.features.locations()["2024-01-28"] == earlier.location
+    assert sorted(Path(earlier.location).iterdir()) == earlier_files
     assert_matches_sql(destination.features.read(), load_sql("member_features"), example_dir)
     saved = destination.raw.read_extracts(date(2024, 1, 31))._asdict()
-    assert len(list(tmp_path.glob("raw/*_20240131/*/_COMPLETE"))) == len(saved)
+    assert len(list(tmp_path.glob("raw/*_20240131"))) == len(saved)
     assert {name: extract.count() for name, extract in saved.items()} == EXTRACTED
 
 

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.features import history, table
+from ledgerloom.features.queries import feature_changes
 from ledgerloom.features.runs import Measure, Runs, Tally
 from ledgerloom.features.table import FeatureInputs, unfilled_features
 from ledgerloom.functions.clock import DEFAULT_AS_OF, Period, nights_between
 from ledgerloom.insights.queries import top_spend_categories
 from ledgerloom.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small, look_up, sift
+from ledgerloom.plans.nightly import Destination, run_nightly, summarise_run
 from ledgerloom.sources.tables import of_real_members
 
 
@@ -39,6 +42,45 @@ def test_dates_and_columns_are_limited_in_the_scans(feature_plan):
     assert "merchant_name" not in feature_plan and "first_name" not in feature_plan
 
 
+def test_the_nightly_features_read_only_their_columns(spark, sources, tmp_path, monkeypatch):
+    plans = []
+
+    def note_plan(inputs, runs):
+        plans.append(plan_of(features := unfilled_features(inputs, runs)))
+        return features
+
+    monkeypatch.setattr(table, "unfilled_features", note_plan)
+    run_nightly(sources, Destination.at(spark, str(tmp_path)), DEFAULT_AS_OF)
+    [plan] = plans
+    ledger_scans = re.findall(r"FileScan parquet \[([^]]*amount[^]]*)", plan)
+    assert [len(columns.split(",")) for columns in ledger_scans] == [5, 5]
+    assert not re.search("ExistingRDD|first_name|merchant_name", plan)
+
+
+def test_the_run_summary_scans_the_ledger_once(sources):
+    assert plan_of(summarise_run(sources, DEFAULT_AS_OF)).count("txns.parquet") == 1
+
+
+def test_changes_are_measured_against_one_rebuilt_night(spark, odd_dir, monkeypatch):
+    nights = []
+
+    def note_runs(inputs, runs, options):
+        nights.extend(runs.instants)
+        return table.build_features(inputs, runs, options)
+
+    monkeypatch.setattr(history, "build_features", note_runs)
+    feature_changes(spark, odd_dir)
+    assert len(nights) == 1
+
+
+def test_an_event_is_copied_only_to_the_nights_that_count_it(spark):
+    runs = Runs.on_past_nights(nights_between(date(2023, 1, 1), date(2023, 12, 31)))
+    event = spark.sql("SELECT TIMESTAMP '2023-06-01 02:00:00' AS at")
+    copies = Tally(runs, "at", {"events": Measure(F.lit(1), Period(30))}).copy_to_runs(event)
+    nights = [day for (day,) in copies.select(F.to_date("as_of")).collect()]
+    assert nights == nights_between(date(2023, 6, 1), date(2023, 7, 1))
+
+
 def test_features_need_no_python_no_global_sort_and_no_single_task(feature_plan):
     assert not re.search("Python|rangepartitioning|SinglePartition|Cartesian|Nested", feature_plan)
 

@@ -1,6 +1,8 @@
 """The stored tables: what a write replaces, and what a failed one leaves."""
 
+import random
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +11,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ledgerloom.store.feature_store import EmptySnapshotError, FeatureStore
-from ledgerloom.store.keyed import DELETED, KeyedTable
+from ledgerloom.store.files import Files
+from ledgerloom.store.folders import WriteFolders
+from ledgerloom.store.keyed import DELETED, PARTITION_BYTES_SETTING, KeyedTable
 from ledgerloom.store.landing import LandingTable
 from tests.support.compare import tuples_of
 
@@ -24,23 +28,70 @@ def failing_in_one_task(rows, key, column):
     return rows.withColumn(column, F.when(F.col(key) == 1, stop).otherwise(F.col(column)))
 
 
+def plainly(store, version):
+    """What a reader gets who knows only the store's folder and the fixed name."""
+    path = Path(store.location()).with_name(f"member_features_{version}.parquet")
+    return sorted(tuple(row.values()) for row in pq.read_table(path).to_pylist())
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return FeatureStore(spark, f"{tmp_path}/feature store/")
 
 
-def test_a_rerun_replaces_its_date_and_a_backfill_is_not_latest(spark, store):
+def test_a_rerun_replaces_its_date_and_a_backfill_is_not_latest(on_any_file_system, spark, store):
     store.publish(snapshot(spark, "2024-01-30"))
-    [replaced] = store.publish(snapshot(spark, "2024-01-31", members=3))
+    store.publish(snapshot(spark, "2024-01-31", members=3))
     store.publish(snapshot(spark, "2024-01-31", members=1, value=2.0))
     store.publish(snapshot(spark, "2024-01-29"))
 
     assert store.dates() == ["2024-01-29", "2024-01-30", "2024-01-31"]
     for version in ("latest", "20240131", "2024-01-31", date(2024, 1, 31)):
         assert tuples_of(store.read(version)) == [(0, "2024-01-31", 2.0)]
-    assert all("2024-01-30" in path for path in store.read("2024-01-30").inputFiles())
+    assert all("20240130" in path.replace("-", "") for path in store.read("20240130").inputFiles())
     assert store.read_all().count() == 5
-    assert store.obsolete() == [str(Path(replaced.location).parent)]
+    assert plainly(store, "latest") == plainly(store, "20240131") == [(0, "2024-01-31", 2.0)]
+    assert [len(pq.read_table(folder)) for folder in store.obsolete()].count(3) in (1, 2)
+
+
+def test_an_identical_rerun_writes_nothing(on_any_file_system, spark, store, tmp_path):
+    nights = snapshot(spark, "2024-01-30").union(snapshot(spark, "2024-01-31"))
+    published = store.publish(nights)
+    files = sorted(tmp_path.rglob("*"))
+    assert store.publish(nights.repartition(3)) == published
+    assert sorted(tmp_path.rglob("*")) == files
+
+    store.publish(nights, definition={"has_logins": True})
+    assert store.definition() == {"has_logins": True}
+
+
+def test_latest_is_one_whole_snapshot_wherever_a_rerun_stops(
+    on_any_file_system, spark, store, monkeypatch
+):
+    def stopping(step, steps_left):
+        def take_or_stop(*arguments):
+            if next(steps_left) == 0:
+                raise ConnectionError("made-up outage")
+            return step(*arguments)
+
+        return take_or_stop
+
+    store.publish(before := snapshot(spark, "2024-01-31", members=3))
+    for steps_taken in count():
+        rerun = snapshot(spark, "2024-01-31", value=steps_taken / 9)
+        steps_left = count(steps_taken, -1)
+        try:
+            with monkeypatch.context() as outage:
+                outage.setattr(Files, "rename", stopping(Files.rename, steps_left))
+                outage.setattr(Path, "replace", stopping(Path.replace, steps_left))
+                store.publish(rerun)
+            break
+        except ConnectionError:
+            assert plainly(store, "latest") == tuples_of(before)
+            assert plainly(store, "20240131") in (tuples_of(before), tuples_of(rerun))
+        store.publish(before := rerun)
+        assert plainly(store, "latest") == plainly(store, "20240131") == tuples_of(rerun)
+    assert steps_taken >= 3
 
 
 def test_a_snapshot_is_plain_parquet_with_all_its_columns(spark, store):
@@ -57,7 +108,7 @@ def test_a_new_column_leaves_earlier_snapshots_alone(spark, store):
     [later] = store.publish(snapshot(spark, "2024-01-31", members=1).withColumn("score", F.lit(7)))
 
     assert later.feature_columns == ["tenure_years", "score"]
-    assert sorted(Path(store.locations()["2024-01-30"]).iterdir()) == files
+    assert sorted(Path(store.location("2024-01-30")).iterdir()) == files
     assert tuples_of(store.read_all()) == [(0, "2024-01-30", 1.0, None), (0, "2024-01-31", 1.0, 7)]
 
 
@@ -90,10 +141,10 @@ def test_reading_what_is_not_there_fails(spark, store):
         store.read("2024-01-31")
 
 
-@pytest.mark.parametrize("rewrite_after", [2, 30])
-def test_keyed_table_follows_a_dictionary(spark, tmp_path, rewrite_after, at_any_size):
+@pytest.mark.parametrize("max_folders", [2, 30])
+def test_keyed_table_follows_a_dictionary(spark, tmp_path, max_folders, at_any_size):
     schema = "key long, value string"
-    table = KeyedTable(spark, str(tmp_path), ["key"], schema, rewrite_after)
+    table = KeyedTable(spark, str(tmp_path), ["key"], schema, max_folders=max_folders)
     assert not table.exists and table.read().isEmpty()
 
     expected = {}
@@ -118,7 +169,42 @@ def test_a_failed_update_stores_neither_rows_nor_progress(spark, tmp_path):
     with pytest.raises(SparkRuntimeException):
         table.upsert(failing_in_one_task(update, "id", "value"), step=2)
     assert (tuples_of(table.read()), table.progress) == ([(0, 1)], 1)
-    assert [folder.endswith("changes-2") for folder in table.obsolete()] == [True]
+    assert [Path(folder).name[:6] for folder in table.obsolete()] == ["000002"]
+
+
+def test_partitions_split_and_only_changed_ones_are_merged(spark, tmp_path, set_option):
+    set_option(PARTITION_BYTES_SETTING, 20_000)
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id long, value long", max_folders=2)
+    rows = spark.range(20_000, numPartitions=1).withColumn("value", F.xxhash64("id"))
+    table.upsert(rows)
+    expected, draw = dict(rows.collect()), random.Random(0)
+    old_files = table.read(spark.range(5000, 5001)).inputFiles()
+    assert len(old_files) == 1 and len(table.read().inputFiles()) > 8
+
+    for newest in range(21_000, 27_000, 1000):
+        ids = [3, None, *range(newest - 1500, newest)]
+        update = {key: draw.getrandbits(63) if draw.random() < 0.7 else None for key in ids}
+        changes = spark.createDataFrame(list(update.items()), "id long, value long")
+        table.upsert(changes.withColumn(DELETED, F.isnull("value")))
+        expected |= update
+    assert dict(table.read().collect()) == {key: value for key, value in expected.items() if value}
+    assert table.read(spark.range(5000, 5001)).inputFiles() == old_files
+    in_use, obsolete = table.read().inputFiles(), table.obsolete()
+    assert obsolete and not any(f"{folder}/" in file for folder in obsolete for file in in_use)
+
+
+def test_the_newest_write_is_found_without_listing_the_others(spark, tmp_path, monkeypatch):
+    writes, asked = WriteFolders(spark, str(tmp_path)), []
+    (tmp_path / "_log").mkdir()
+    for number in range(1, 3000):
+        (tmp_path / "_log" / f"{number:06d}.json").touch()
+    with writes.new(colour="green"):
+        pass
+    monkeypatch.setattr(Files, "exists", lambda _, path: asked.append(path) or Path(path).exists())
+    monkeypatch.delattr(Files, "names")
+    newest = writes.newest()
+    assert (newest.number, newest.notes) == (3000, {"colour": "green"})
+    assert len(asked) < 30
 
 
 def test_landing_table_takes_each_row_once(spark, tmp_path):

@@ -72,6 +72,21 @@ def test_a_late_login_unites_two_sessions(arrive):
     assert len(sessions) == 2
 
 
+def test_a_session_may_run_for_days(arrive):
+    times = [datetime(2024, 1, 5, 23) + timedelta(minutes=30 * step) for step in range(110)]
+    logins = records("login_date", *zip(times), member_id=1)
+    midnights = [logins.pop(step) for step in (50, 2)]
+    assert arrive(queries.stream_login_sessions, logins=logins).count() == 3
+    sessions = arrive(queries.stream_login_sessions, logins=midnights)
+    assert tuples_of(sessions) == [(1, times[0], times[-1], 110)]
+
+
+def test_counts_cannot_be_continued_for_another_instant(spark, example_dir, tmp_path):
+    queries.stream_activity_features(spark, example_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="2024-01-31.*2024-03-01"):
+        queries.stream_activity_features(spark, example_dir, str(tmp_path), datetime(2024, 3, 1))
+
+
 def test_a_late_event_creates_and_raises_later_alerts(arrive):
     def fees(*days):
         rows = [(day, f"2024-01-{day}") for day in days]
