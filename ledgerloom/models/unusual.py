@@ -23,12 +23,13 @@ HOURS_PER_BAND = 4
 # Log amounts are taken to follow Student's t, and never to vary by less than about 10%.
 DEGREES_OF_FREEDOM = 8
 SMALLEST_VARIANCE = 0.01
-# About one in 20,000 against the member's most usual transaction.
-UNUSUAL_FROM = 10.0
+# About one in 1,000 against the member's most usual transaction.
+UNUSUAL_FROM = 7.0
 
 REASONS = ("amount", "channel", "hour", "merchant")
 
 _LOGIN = "login"
+_MERCHANT = ["member_id", "merchant_name"]
 _CELL = ["member_id", "kind", "band"]
 _SHOWN = ("transaction_id", "member_id", "transaction_date", "channel_code", "amount")
 
@@ -49,7 +50,7 @@ def score_transactions(sources: Sources) -> DataFrame:
     greatest = F.greatest(*surprises.values())
     main_reason = F.coalesce(*[F.when(surprises[name] == greatest, name) for name in REASONS])
     return (
-        entries.join(_only_visits(visits), "transaction_id", "left")
+        look_up(entries, _merchant_surprises(visits), _MERCHANT)
         .transform(join_null_safe, _habits(cells), _CELL, "inner")
         .withColumn("amount_surprise", _amount_surprise())
         .withColumn("merchant_surprise", F.zeroifnull("merchant_surprise"))
@@ -136,23 +137,27 @@ def _amount_surprise() -> Column:
 
 
 def _merchant_visits(entries: DataFrame) -> DataFrame:
-    return (
-        entries.dropna(subset="merchant_name")
-        .groupBy("member_id", "merchant_name")
-        .agg(F.count("*").alias("visits"), F.min("transaction_id").alias("transaction_id"))
-        .drop("merchant_name")
-    )
+    named = entries.dropna(subset="merchant_name")
+    return named.groupBy(*_MERCHANT).agg(F.count("*").alias("visits"))
 
 
-def _only_visits(visits: DataFrame) -> DataFrame:
-    """A member's only visits to a merchant, which surprise the more, the fewer such there are."""
-    is_only = F.col("visits") == 1
-    only, every = F.count_if(is_only), F.sum("visits")
-    habits = visits.groupBy("member_id").agg(only.alias("only"), every.alias("every"))
-    share = _blend(F.col("only") - 1, F.col("every") - 1, visits.agg(only / every).scalar())
-    return look_up(visits.where(is_only), habits, ["member_id"]).select(
-        "transaction_id", F.ln(1 / share).alias("merchant_surprise")
+def _merchant_surprises(merchants: DataFrame) -> DataFrame:
+    """A merchant surprises the more, the fewer of a member's other visits go to ones as rare.
+
+    So a second charge at a strange merchant lowers the surprise, but does not clear it.
+    """
+    visits, member = F.col("visits"), Window.partitionBy("member_id")
+    # A member has fewer rows here than the square root of twice their visits.
+    rarities = merchants.groupBy("member_id", visits).agg(F.sum(visits).alias("rows"))
+    rarities = rarities.withColumns(
+        {"as_rare": F.sum("rows").over(member.orderBy(visits)), "all": F.sum("rows").over(member)}
     )
+    only_visits = merchants.agg((F.count_if(visits == 1) + 1) / (F.sum(visits) + 1)).scalar()
+    common_share = F.least(visits * only_visits, F.lit(1.0))
+    share = _blend(F.col("as_rare") - visits, F.col("all") - visits, common_share)
+    share = F.when(F.col("as_rare") < F.col("all"), share).otherwise(1.0)
+    surprises = rarities.select("member_id", visits, F.ln(1 / share).alias("merchant_surprise"))
+    return look_up(merchants, surprises, ["member_id", "visits"]).drop("visits")
 
 
 def _blend(own_sum: Column, own_rows: Column, common_mean: Column) -> Column:
