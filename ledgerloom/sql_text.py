@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, which the tests compare them with.
 
 Each package keeps its statements in a ``sql`` folder, in DuckDB's dialect, over views named like
-the source tables, and for the default run instant. ``${name}`` stands for ``name.sql``.
+the source tables, and for the default run instant. ``${name}`` stands for ``name.sql``. The
+statements are part of the source tree, but not of an installed copy.
 """
 
 import re
