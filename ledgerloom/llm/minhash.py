@@ -6,7 +6,9 @@
    shortest lists of each. Only those prefixes are merged. The long lists, which boilerplate makes,
    are skipped, and collisions there are counted by probing the two signatures (Li, Lu and Lu,
    "Efficient Merging and Filtering Algorithms for Approximate String Searches", 2008).
-3. Pairs with enough collisions tie nodes into clusters. Within those, links are confirmed on the
+3. Pages made from one template have long lists even in their prefixes. Those with too many
+   shingles of their own to reach the threshold are taken off such lists.
+4. Pairs with enough collisions tie nodes into clusters. Within those, links are confirmed on the
    full sets of shingles, compared by their words.
 """
 
@@ -86,15 +88,16 @@ def find_near_duplicates(
         nodes = signed.join(copies, "node", "left_anti")
 
         prefixes = scratch.table(_prefixes(nodes, needed, scratch))
+        keys = scratch.lookup_table(prefixes.drop("prefix", "signature"))
+        posted = scratch.table(texts.join(keys, "row_key").drop("row_key").dropDuplicates(["node"]))
         lists = prefixes.select(
-            F.explode("prefix").alias("group"),
-            "node",
-            "signature",
-            F.lit(1 / block_rows).alias("load"),
+            F.explode("prefix").alias("group"), "node", "centrality", "signature"
         )
+        lists = _thin_out(lists, posted, shingle_words, threshold, block_rows, scratch)
+        lists = lists.withColumn("load", F.lit(1 / block_rows))
         clusters = connect_within_groups(lists, partial(_merge_lists, needed=needed), scratch)
 
-        members = scratch.table(_cluster_texts(clusters, signed, texts, scratch))
+        members = scratch.table(posted.join(_memberships(clusters), "node"))
         load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_ROW, F.lit(1.0)) / block_rows
         confirm = partial(_confirm, shingle_words=shingle_words, threshold=threshold)
         linked = connect_within_groups(members.withColumn("load", load), confirm, scratch)
@@ -113,14 +116,18 @@ def collisions_needed(coordinates: int, threshold: float, miss_rate: float) -> i
     return needed
 
 
+def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(texts)
+    first, sizes, bounds = words.shingles(shingle_words, or_shorter=True)
+    return distinct_per_text(words.run_hashes(first, sizes), bounds)
+
+
 def _sign(
     batches: Iterator[pa.RecordBatch], shingle_words: int, coordinates: int
 ) -> Iterator[pa.RecordBatch]:
     """``postings`` name the coordinate-value pairs, and ``signature`` keeps a byte of each."""
     for batch in text_slices(batches):
-        words = split_words(batch["text"])
-        first, sizes, bounds = words.shingles(shingle_words, or_shorter=True)
-        shingles, bounds = distinct_per_text(words.run_hashes(first, sizes), bounds)
+        shingles, bounds = _shingle_sets(batch["text"], shingle_words)
         postings = min_hashes(shingles, bounds, coordinates).ravel()
         rows = np.arange(len(batch) + 1) * coordinates
         yield pa.record_batch(
@@ -135,18 +142,70 @@ def _sign(
 
 
 def _prefixes(nodes: DataFrame, needed: int, scratch: Scratch) -> DataFrame:
-    """``node, prefix, signature``: a node's shared lists, less the ``needed - 1`` longest."""
+    """The nodes with a ``prefix``: their shared lists, less the ``needed - 1`` longest.
+
+    The original of a crowd of changed copies is in the longest lists, which is its ``centrality``.
+    """
     postings = nodes.select("node", F.explode("postings").alias("list"))
     shared = scratch.table(postings.groupBy("list").count().where("count > 1"))
-    by_length = (
-        look_up(postings, shared, ["list"])
-        .dropna(subset="count")
+    by_length = F.sort_array(F.collect_list(F.struct("count", "list")))["list"]
+    prefix = F.slice("lists", 1, F.size("lists") - needed + 1).alias("prefix")
+    return (
+        postings.join(shared, "list")
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "list")))["list"].alias("lists"))
+        .agg(by_length.alias("lists"), F.sum("count").alias("centrality"))
         .where(F.size("lists") >= needed)
+        .select("node", "centrality", prefix)
+        .join(nodes.select("node", "row_key", "n_shingles", "signature"), "node")
     )
-    prefix = F.slice("lists", 1, F.size("lists") - needed + 1).alias("prefix")
-    return by_length.select("node", prefix).join(nodes.select("node", "signature"), "node")
+
+
+def _thin_out(
+    lists: DataFrame,
+    posted: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    block_rows: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """Take from the lists that outgrow a block those nodes that cannot link with any other there.
+
+    A node's intersection with another lacks its own shingles. Their union has all of its shingles,
+    the other's own ones, and whatever more the other has than it could share.
+    """
+    long = scratch.lookup_table(lists.groupBy("group").count().where(F.col("count") > block_rows))
+    if long.isEmpty():
+        return lists
+    crowded = lists.join(long, "group", "left_semi")
+    holders = partial(_holders, shingle_words=shingle_words)
+    owned = (
+        posted.join(crowded.select("node").distinct(), "node")
+        .mapInArrow(holders, "shingle long, node long, n long")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.sum("n").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    sizes = posted.select("node", "n_shingles").join(owned, "node", "left").fillna(0, "own")
+    crowded = crowded.join(scratch.lookup_table(sizes), "node")
+    least = crowded.groupBy("group").agg(
+        F.min("own").alias("least_own"), F.min("n_shingles").alias("least_size")
+    )
+    common = F.col("n_shingles") - F.col("own")
+    either = F.col("n_shingles") + F.greatest("least_own", F.col("least_size") - common)
+    hopeful = crowded.join(scratch.lookup_table(least), "group").where(common / either >= threshold)
+    short = lists.join(long, "group", "left_anti")
+    return scratch.table(short.unionByName(hopeful.select(lists.columns)))
+
+
+def _holders(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    """For each shingle of a slice of texts: one node that has it, and how many do."""
+    for batch in text_slices(batches):
+        shingles, bounds = _shingle_sets(batch["text"], shingle_words)
+        shingles, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+        nodes = batch["node"].take(owners(bounds)[first])
+        yield pa.record_batch({"shingle": shingles.view(np.int64), "node": nodes, "n": counts})
 
 
 def _merge_lists(rows: pa.RecordBatch, bounds: np.ndarray, needed: int) -> Iterator[pa.RecordBatch]:
@@ -171,16 +230,10 @@ def _merge_lists(rows: pa.RecordBatch, bounds: np.ndarray, needed: int) -> Itera
     yield star_links(nodes, roots)
 
 
-def _cluster_texts(
-    clusters: DataFrame, signed: DataFrame, texts: DataFrame, scratch: Scratch
-) -> DataFrame:
-    """``group, node, n_shingles, text`` for each node in a cluster of several."""
-    members = clusters.select(
-        F.col("component").alias("group"), F.explode(F.array("node", "component")).alias("node")
-    )
-    keys = signed.select("node", "row_key", "n_shingles").join(members.distinct(), "node")
-    joined = texts.join(scratch.lookup_table(keys), "row_key").drop("row_key")
-    return joined.dropDuplicates(["node"])
+def _memberships(clusters: DataFrame) -> DataFrame:
+    """``group, node`` for each node in a cluster of several."""
+    nodes = F.explode(F.array("node", "component")).alias("node")
+    return clusters.select(F.col("component").alias("group"), nodes).distinct()
 
 
 def _confirm(

@@ -65,18 +65,22 @@ def connect_within_groups(members: DataFrame, link: TileFunction, scratch: Scrat
     """The ``components`` that linking every pair in every group would give.
 
     Two members that are already connected need not be compared. So a large group is first linked
-    inside random blocks, two per member, which connects a crowd of copies in linear time. Then
-    only the members left outside its largest component are compared with all the others.
+    inside random blocks, two per member, which all include the member of greatest ``centrality``.
+    That connects a crowd of copies in linear time, even if they only resemble their original. Then
+    just the members left outside its largest component are compared with all the others.
     """
     # A block that is larger than a task's share of all members would keep the others waiting.
     fair_share = max(members.count() / _partitions(members), _SMALLEST_BLOCK)
     members = members.withColumn("load", F.greatest("load", F.lit(1 / fair_share)))
-    blocks = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
+    blocks = members.groupBy("group").agg(
+        F.ceil(F.sum("load")).alias("blocks"), F.max_by("node", "centrality").alias("centre")
+    )
     large = scratch.lookup_table(blocks.where("blocks > 1"))
     draws = [F.zeroifnull(F.pmod(F.xxhash64("node", "group", F.lit(n)), "blocks")) for n in (1, 2)]
+    all_blocks = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = members.join(large, "group", "left").select(
         *members.columns,
-        F.explode(F.array_distinct(F.array(*draws))).alias("low_block"),
+        F.explode(all_blocks.otherwise(F.array_distinct(F.array(*draws)))).alias("low_block"),
         F.lit(0).alias("high_block"),
     )
     found = components(map_tiles(dealt.drop("load"), link, LINKS), scratch)
@@ -96,12 +100,12 @@ def connect_within_groups(members: DataFrame, link: TileFunction, scratch: Scrat
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node, component``: the least node that each node can reach, unless that is itself.
 
-    Tasks contract a bounded share of the links each. Shares are then merged by repeated joins.
+    Each task turns a bounded share of the links into stars. Repeated joins then merge the shares.
     """
     links = scratch.table(links.distinct())
     link_count = links.count()
     shares = max(1, ceil(link_count / rows_per_task(links.sparkSession)))
-    stars = links.repartition(shares).mapInArrow(_contract, LINKS)
+    stars = links.repartition(shares).mapInArrow(_into_stars, LINKS)
     if shares > 1:
         stars = connected_components(stars)
     return broadcast_if_small(scratch.table(stars.toDF("node", "component")), link_count)
@@ -132,7 +136,7 @@ def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if ends := [np.column_stack(batch.columns) for batch in batches]:
         nodes, numbers = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
         yield star_links(nodes, unite(np.arange(len(nodes)), numbers[::2], numbers[1::2]))

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from ledgerloom.llm import tiles
 from ledgerloom.llm.minhash import collisions_needed, find_near_duplicates
 from tests.llm.support import edited, in_order, least_reachable, prose, runs_of, table, words_of
 from tests.support.compare import tuples_of
@@ -46,6 +47,23 @@ def test_classes_are_those_of_all_pairs(spark, width, percent, block_rows):
     assert tuples_of(found, *COLUMNS) == by_brute_force(rows, width, percent)
 
 
+def test_templates_and_changed_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    left_over, into_tiles = [], tiles.into_tiles
+
+    def count_and_tile(members, scratch):
+        left_over.append(members.where("is_inner").count())
+        return into_tiles(members, scratch)
+
+    monkeypatch.setattr(tiles, "into_tiles", count_and_tile)
+    # The copies link with their original but not with each other, and the pages with nothing.
+    copies = [edited(prose(1, 300), 5, seed) for seed in range(1500)]
+    pages = [" ".join(prose(2, 200) + prose(seed, 30)) for seed in range(10, 1510)]
+    texts = [*copies, " ".join(prose(1, 300)), *pages]
+    found = find_near_duplicates(table(spark, enumerate(texts)))
+    assert [row.doc_id for row in sorted(found.collect()) if row.kept] == [0, *range(1501, 3001)]
+    assert left_over == [0, 0]
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_near_duplicates(table(spark, [])).collect() == []
 

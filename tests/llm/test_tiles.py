@@ -40,11 +40,12 @@ def test_a_crowd_of_copies_is_connected_in_linear_work(spark):
         seen.add(len(rows))
         yield star_links(rows["node"].to_numpy(), bounds[owners(bounds)])
 
-    crowd = spark.range(20_000).toDF("node").withColumns({"group": F.lit(1), "load": F.lit(0.01)})
+    alike = {"group": F.lit(1), "load": F.lit(0.01), "centrality": F.lit(0)}
+    crowd = spark.range(20_000).toDF("node").withColumns(alike)
     with Scratch(spark, "test") as scratch:
         found = connect_within_groups(crowd, link_all, scratch)
         assert tuples_of(found.groupBy("component").count()) == [(0, 19_999)]
-    assert seen.value <= 2 * 20_000
+    assert seen.value < 2.1 * 20_000
 
 
 def test_links_too_many_for_one_task_give_the_same_components(spark, set_option):
