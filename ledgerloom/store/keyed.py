@@ -1,6 +1,7 @@
 """A Parquet table that is updated by key, at a cost that follows the update and not the table."""
 
 import json
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -137,9 +138,12 @@ class KeyedTable:
         size = int(self._spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
         touched = self._write(partitions, rows, progress)
         if large := [each for each in touched if each.has_outgrown(size)]:
-            starts, rows = self._take_for_splitting(large, size)
-            added = map(_Partition, starts.difference(each.start for each in partitions))
-            partitions = sorted([*partitions, *added], key=lambda each: each.start)
+            cuts, rows = self._take_for_splitting(large, size)
+            for cut in sorted(cuts):
+                after = bisect_right(partitions, cut, key=lambda each: each.start)
+                # Quantiles of huge numbers are inexact, and may fall in a partition that stays.
+                if partitions[after - 1].start < cut and not partitions[after - 1].folders:
+                    partitions.insert(after, _Partition(cut))
             self._write(partitions, rows, progress)
         if crowded := [each for each in touched if len(each.folders) > self._max_folders]:
             self._write(partitions, self._take_newer_folders(crowded, partitions), progress)

@@ -11,11 +11,13 @@ from ledgerloom.insights.spending import QUANTILES
 from ledgerloom.quality.queries import source_column_profile
 from ledgerloom.sql_text import expand_sql, load_sql
 from tests.support.compare import rows_of, run_sql
+from tests.support.tables import only_tables
 
 
 @pytest.fixture(params=["odd_dir", "large_data_dir"])
-def tables(request) -> str:
-    return request.getfixturevalue(request.param)
+def tables(request, tmp_path) -> str:
+    names = ["members", "accounts", "txns", "logins"]
+    return only_tables(request.getfixturevalue(request.param), names, tmp_path)
 
 
 def test_approximate_fills_lie_in_the_middle(spark, tables):
