@@ -29,8 +29,8 @@ from ledgerloom.scratch import Scratch
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _STEM_BYTES = (4, 6, 8)
 _COPY_SHINGLE_WORDS = 5
-# The G statistic that chance exceeds for one term in a thousand.
-_LEAST_EVIDENCE = 10.83
+# The G statistic that chance exceeds for one term in a hundred.
+_LEAST_EVIDENCE = 6.63
 _COUNTED_AT_ONCE = 4 << 20
 
 
