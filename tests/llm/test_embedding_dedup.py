@@ -25,7 +25,7 @@ def by_brute_force(rows, threshold):
         for (left, a), (right, b) in combinations(units.items(), 2)
         if len(a) == len(b) and a @ b >= threshold
     ]
-    degrees = np.bincount(np.ravel(links), minlength=len(rows)).tolist()
+    degrees = np.bincount(np.array(links, int).ravel(), minlength=len(rows)).tolist()
     least = least_reachable(ids, links)
     return in_order((i, n, c, i == c) for i, n, c in zip(ids, degrees, least, strict=True))
 

@@ -2,7 +2,9 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerloom.session import shared_folder
@@ -10,6 +12,7 @@ from tests.llm.support import edited, prose, table
 from tests.support.compare import tuples_of
 
 SCHEMA = "doc_id long, text string, source string"
+LABELS = "doc_id long, toxic int"
 CLEAN = [(i, " ".join(prose(i, 200)), "web" if i % 4 else "books") for i in range(80)]
 TOXIC = [(i, " ".join([*prose(i, 200), "zorbish"]), "web") for i in range(100, 130)]
 EXACT_COPIES = [CLEAN[0], (200, CLEAN[1][1], None), (None, CLEAN[2][1], "web"), (201, "", "web")]
@@ -23,7 +26,7 @@ def corpus_dir(spark, tmp_path_factory):
     documents = table(spark, CLEAN + TOXIC + EXACT_COPIES + NEAR_COPIES + ODD, SCHEMA)
     labels = [(doc_id, int(doc_id >= 100)) for doc_id, *_ in CLEAN[:60] + TOXIC[:20]]
     documents.write.parquet(f"{folder}/documents.parquet")
-    table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    table(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -48,8 +51,19 @@ def test_each_stage_takes_effect(spark, corpus_dir, tmp_path):
     assert tuples_of(pieces.where("start = 0"), "doc_id") == tuples_of(tables[-1], "doc_id")
 
 
+def test_a_very_long_text_comes_out_whole_and_once(spark, tmp_path, tokenizer_file):
+    words = prose(0, 100_000)
+    texts = [" ".join(words), "\n".join(words), edited(words, 9, 0)]
+    rows = [(doc_id, text, "web") for doc_id, text in enumerate(texts)]
+    table(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [(1, 0)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
+    ids = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
+    assert Tokenizer.from_file(tokenizer_file).decode(ids[:-1]) == " ".join(words)
+
+
 def test_an_empty_corpus_runs_through_and_leaves_no_stage_behind(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    table(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    table(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
     assert not list(Path(shared_folder(spark)).glob("corpus-stages-*"))

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from ledgerloom.llm import queries
 from ledgerloom.sql_text import load_sql
-from tests.llm.test_minhash import by_brute_force
+from tests.llm import test_embedding_dedup, test_minhash
 from tests.llm.test_passages import removed_words, repeated_words
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 
@@ -39,7 +39,14 @@ def test_query_matches_sql(spark, data_dir, query):
 
 
 def test_near_duplicates_are_those_of_all_pairs(spark, data_dir, texts):
-    assert tuples_of(queries.minhash_dedup(spark, data_dir)) == by_brute_force(texts.items(), 3, 85)
+    expected = test_minhash.by_brute_force(texts.items(), 3, 85)
+    assert tuples_of(queries.minhash_dedup(spark, data_dir)) == expected
+
+
+def test_similar_vectors_are_those_of_all_pairs(spark, data_dir):
+    embeddings = queries.read_corpus_table(spark, data_dir, "embeddings")
+    expected = test_embedding_dedup.by_brute_force(tuples_of(embeddings.drop("label")), 0.95)
+    assert tuples_of(queries.embedding_dedup(spark, data_dir)) == expected
 
 
 def test_every_repeated_passage_goes_and_little_else(spark, data_dir, texts):
