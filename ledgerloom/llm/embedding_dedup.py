@@ -30,7 +30,9 @@ from ledgerloom.session import materialize
 # precision, so all tasks agree on which subspace finds a pair first.
 _STEPS = 1024
 _GRID_SAMPLE = 4096
+# The product of two sets of this many points stays in the processor's cache.
 _ROWS_AT_ONCE = 256
+_FINGERPRINT = ("high_hash", "low_hash")
 # A block takes this many times as many visitors as vectors at home, who must also meet each other.
 _VISITORS_PER_HOME = 4
 _PLACES = "array<struct<subspace: int, cell: long, is_home: boolean>>"
@@ -71,15 +73,19 @@ def find_similar_vectors(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     subspaces = _Subspaces(threshold, subspace_width)
-    rows = embeddings.select("vec_id", "embedding")
+    # Equal vectors are told by 128 bits, which are far cheaper to shuffle and compare.
+    halves = [F.xxhash64(F.lit(name), "embedding").alias(name) for name in _FINGERPRINT]
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    distinct = (
-        rows.where(is_finite & F.exists("embedding", lambda value: value != 0))
-        .groupBy("embedding")
-        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
+    usable = F.when(is_finite & F.exists("embedding", lambda value: value != 0), F.col("embedding"))
+    rows = embeddings.select("vec_id", usable.alias("embedding")).select("*", *halves)
+    distinct = rows.groupBy(*_FINGERPRINT).agg(
+        F.first("embedding").alias("embedding"),
+        F.count("*").alias("copies"),
+        F.min("vec_id").alias("least_id"),
     )
     with Scratch(embeddings.sparkSession, "embedding-dedup") as scratch:
-        nodes = scratch.table(distinct).withColumn("node", F.monotonically_increasing_id())
+        numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+        nodes = scratch.table(numbered.dropna(subset="embedding"))
         place = partial(_place, subspaces=subspaces, grids=_grids(nodes, subspaces, cell_rows))
         nodes = scratch.table(
             nodes.mapInArrow(place, f"{nodes.schema.toDDL()}, steps binary, places {_PLACES}")
@@ -200,7 +206,7 @@ def _links(tile: pa.RecordBatch, subspaces: _Subspaces) -> Iterator[tuple[np.nda
     *earlier, (axes, budget) = subspaces.of(steps.shape[1])[: tile["subspace"][0].as_py() + 1]
     low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     lows, highs = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    targets = steps[highs, axes]
+    targets = _as_targets(steps[highs, axes])
     for start in range(0, len(lows), _ROWS_AT_ONCE):
         done = start if low == high else 0
         left, right = lows[start : start + _ROWS_AT_ONCE], highs[done:]
@@ -209,26 +215,40 @@ def _links(tile: pa.RecordBatch, subspaces: _Subspaces) -> Iterator[tuple[np.nda
             is_link[:, : len(left)] &= left[:, None] < left
         has_left, has_right = is_link.any(axis=1), is_link.any(axis=0)
         left, right, is_link = left[has_left], right[has_right], is_link[has_left][:, has_right]
-        for other_axes, other_budget in earlier:
-            is_link &= ~_within(steps[left, other_axes], steps[right, other_axes], other_budget)
         cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-        from_left, from_right = np.nonzero(is_link & (cosines >= subspaces.threshold))
+        is_link &= cosines >= subspaces.threshold
+        if not is_link.any():
+            continue
+        for other_axes, other_budget in earlier:
+            others = _as_targets(steps[right, other_axes])
+            is_link &= ~_within(steps[left, other_axes], others, other_budget)
+        from_left, from_right = np.nonzero(is_link)
         yield left[from_left], right[from_right]
 
 
-def _within(left: np.ndarray, right: np.ndarray, budget: float) -> np.ndarray:
-    """Whether each left point lies within a squared distance of each right one."""
-    closeness = 2 * left @ right.T
-    closeness -= np.einsum("ij,ij->i", right, right)
-    return closeness >= (np.einsum("ij,ij->i", left, left) - int(budget))[:, None]
+def _as_targets(points: np.ndarray) -> np.ndarray:
+    """With two more columns, so that one product tells how much of the budget a pair leaves."""
+    squares = (points**2).sum(axis=1)
+    return np.column_stack((2 * points, -squares, np.ones_like(squares)))
+
+
+def _within(points: np.ndarray, targets: np.ndarray, budget: float) -> np.ndarray:
+    """Whether each point lies within a squared distance of each target."""
+    room = int(budget) - (points**2).sum(axis=1)
+    probes = np.vstack((points.T, np.ones_like(room), room))
+    is_within = np.empty((len(targets), len(points)), bool)
+    for start in range(0, len(targets), _ROWS_AT_ONCE):
+        some = slice(start, start + _ROWS_AT_ONCE)
+        np.greater_equal(targets[some] @ probes, 0, out=is_within[some])
+    return is_within.T
 
 
 def _decisions(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     least = nodes.groupBy("component").agg(F.min("least_id").alias("component_id"))
     links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-    named = look_up(nodes, least, ["component"]).select("embedding", links, "component_id")
+    named = look_up(nodes, least, ["component"]).select(*_FINGERPRINT, links, "component_id")
     component_id = F.coalesce("component_id", "vec_id")
-    return look_up(rows, named, ["embedding"]).select(
+    return look_up(rows, named, _FINGERPRINT).select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),
