@@ -56,9 +56,11 @@ def map_tiles(tiled: DataFrame, compare: TileFunction, schema: str) -> DataFrame
         for rows, bounds in whole_groups(batches, _TILE):
             yield from compare(rows, bounds)
 
-    # A tile is much work for its bytes, so Spark must not merge partitions by their size.
-    together = tiled.repartition(_partitions(tiled), *_TILE).sortWithinPartitions(*_TILE)
-    return together.mapInArrow(compare_all, schema)
+    # A group's tiles are dealt to the tasks in turn, where hashing would give some several.
+    group, low, high = (F.col(name).cast("long") for name in _TILE)
+    turn, tasks = F.hash(group) + F.shiftright(high * (high + 1), 1) + low, _partitions(tiled)
+    together = tiled.repartitionById(tasks, F.pmod(turn, tasks).cast("int"))
+    return together.sortWithinPartitions(*_TILE).mapInArrow(compare_all, schema)
 
 
 def connect_within_groups(members: DataFrame, link: TileFunction, scratch: Scratch) -> DataFrame:
