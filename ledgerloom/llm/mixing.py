@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import text_slices
-from ledgerloom.llm.rows import one_row_per_key, row_key, text_or_empty
+from ledgerloom.llm.rows import decided_rows, row_key, text_or_empty
 from ledgerloom.llm.words import split_words
 from ledgerloom.operators.keyed import join_null_safe
 from ledgerloom.operators.running import with_running
@@ -90,7 +90,7 @@ def plan_mix(
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``documents``, with all its columns, as often as ``plan_mix`` takes it."""
     copies = plan.where("copies > 0").groupBy("row_key").agg(F.sum("copies").alias("copies"))
-    taken = one_row_per_key(documents, row_key("source")).join(copies, "row_key")
+    taken = decided_rows(documents, row_key("source"), copies)
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -21,13 +21,18 @@ def row_key(*more_columns: str) -> Column:
 
 def kept_rows(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """One whole row of ``documents`` for each ``row_key`` that ``decisions`` mark as ``kept``."""
-    kept = decisions.where("kept").select("row_key")
-    return one_row_per_key(documents, row_key()).join(kept, "row_key", "left_semi").select("row.*")
+    kept = decisions.where("kept").select("row_key").distinct()
+    return decided_rows(documents, row_key(), kept).select("row.*")
 
 
-def one_row_per_key(documents: DataFrame, key: Column) -> DataFrame:
-    """``row_key, row``, the latter with all columns. Repeats are dropped before the shuffle."""
-    rows = documents.select(key, F.struct("*").alias("row"))
+def decided_rows(documents: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """Each of the ``decisions`` with one whole ``row`` that has its key.
+
+    The texts are shuffled once, and repeats are dropped before that.
+    """
+    # Were the join left to cast the key, it would shuffle the rows a second time.
+    key = key.cast(decisions.schema["row_key"].dataType).alias("row_key")
     other_columns = F.col("row").dropFields("text").cast("string")
     number = F.row_number().over(Window.partitionBy("row_key").orderBy(other_columns))
-    return rows.withColumn("number", number).where("number = 1").drop("number")
+    rows = documents.select(key, F.struct("*").alias("row")).withColumn("number", number)
+    return rows.where("number = 1").join(decisions, "row_key")

@@ -42,9 +42,11 @@ def test_groups_are_right_even_if_all_hashes_collide(spark, hash_bytes, staged_p
     assert not any(name in plan for plan in staged_plans for name in ("Python", "Arrow", "Window"))
 
 
-def test_the_smallest_id_can_be_kept_with_all_its_columns(spark):
+def test_the_smallest_id_can_be_kept_with_all_its_columns(spark, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
     documents = table(spark, [(2, "a  b"), (1, "ab"), (1, "ab"), (3, None)])
     kept = kept_rows(documents, find_exact_duplicates(documents, prefer_longest=False))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     assert kept.dtypes == documents.dtypes
     assert tuples_of(kept, "doc_id", "text", "kept") == [(1, "ab", "extra"), (3, None, "extra")]
 
