@@ -138,6 +138,6 @@ def test_a_long_span_carries_its_session_past_those_inside_it(spark):
     spans = [(1, START + start * MINUTE, START + end * MINUTE) for start, end in minutes]
     spans = spark.createDataFrame(spans, ["key", "start", "end"])
     merged = timeline.with_session_start(
-        spans, "opened", key="key", start="start", end="end", gap=30 * MINUTE
+        spans, "opened", keys=["key"], start="start", end="end", gap=30 * MINUTE
     )
     assert [opened.minute for _, opened in tuples_of(merged, "start", "opened")] == [0, 0, 0, 41]
