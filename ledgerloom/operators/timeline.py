@@ -85,21 +85,23 @@ def join_latest_version(
     """Give each row the other columns of its key's last version that was known ``at`` its time.
 
     Every version is ``known_at`` one of the few ``releases``, and a key has at most one in each.
-    A version is repeated for the releases that its key missed, which leaves an equi-join on key
-    and release, so the rows need no sorting by time.
+    The version in force is found once for each key and release that has rows. That leaves an
+    equi-join, so the rows need no sorting by time, and a key that has gone quiet costs nothing.
     """
     times = instants(sorted(releases))
-    release = F.array_position(times, F.col(known_at)).cast("int")
-    by_release = Window.partitionBy(key).orderBy(known_at)
-    replaced_in = F.lead(release, default=len(releases) + 1).over(by_release)
+    placed = with_count_up_to(rows, "_release", times, F.col(at), max_size=len(releases))
+    known = versions.select(
+        key,
+        F.array_position(times, F.col(known_at)).cast("int").alias("_release"),
+        F.struct(*versions.drop(key, known_at).columns).alias("_version"),
+    )
+    so_far = Window.partitionBy(key).orderBy("_release", "_asks")
     in_force = (
-        versions.dropna(subset=key)
-        .withColumn("_replaced_in", replaced_in)
-        .withColumn("_release", F.explode(F.sequence(release, F.col("_replaced_in") - 1)))
-        .drop(known_at, "_replaced_in")
+        _interleave(placed.select(key, "_release").distinct(), known)
+        .withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
+        .where("_asks")
     )
-    rows = with_count_up_to(rows, "_release", times, F.col(at), max_size=len(releases))
-    return look_up(rows, in_force, [key, "_release"]).drop("_release")
+    return look_up(placed, in_force, [key, "_release"]).select(*rows.columns, "_version.*")
 
 
 def with_session_start(

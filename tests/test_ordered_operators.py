@@ -9,6 +9,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import ranks, timeline
+from ledgerloom.operators.keyed import look_up
 from ledgerloom.operators.running import with_count_up_to, with_running
 from ledgerloom.operators.timeline import Trailing
 from tests.support.compare import tuples_of
@@ -133,6 +134,24 @@ def test_latest_version_outlasts_missed_releases(spark, events):
     assert tuples_of(found, "id", "version") == [(own.id, latest(own)) for own in EVENTS]
 
 
+def test_a_version_is_repeated_only_for_the_releases_with_rows(spark, monkeypatch):
+    releases = [START + minutes * MINUTE for minutes in range(200)]
+    versions = spark.range(50).select("id", F.lit(START).alias("since"), -F.col("id"))
+    rows = spark.createDataFrame([(7, releases[150])] * 3, ["id", "at"])
+    sizes = []
+
+    def note_size(rows, table, keys):
+        sizes.append(table.count())
+        return look_up(rows, table, keys)
+
+    monkeypatch.setattr(timeline, "look_up", note_size)
+    found = timeline.join_latest_version(
+        rows, versions, key="id", at="at", known_at="since", releases=releases
+    )
+    assert tuples_of(found.drop("at")) == [(7, -7)] * 3
+    assert sizes == [1]
+
+
 def test_a_long_span_carries_its_session_past_those_inside_it(spark):
     minutes = [(0, 100), (10, 20), (130, 130), (161, 170)]
     spans = [(1, START + start * MINUTE, START + end * MINUTE) for start, end in minutes]
