@@ -1,7 +1,8 @@
 """Exact duplicates: rows are grouped by a 128-bit hash, then compared byte for byte.
 
-Built from SQL functions alone. Groups are reduced by aggregates, so a text with millions of copies
-collapses before the shuffle, and the joins back to its copies are ones that Spark can split.
+Built from SQL functions alone. Bytes are compared by an aggregate, so a text with millions of
+copies collapses before the shuffle. The joins back to its copies carry no text, and are ones that
+Spark can split. Only where two different texts share a hash are rows joined by their bytes.
 """
 
 from collections.abc import Callable
@@ -10,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.rows import row_key, text_or_empty
-from ledgerloom.operators.keyed import look_up
 from ledgerloom.scratch import Scratch
 from ledgerloom.session import materialize
 
@@ -38,36 +38,28 @@ def find_exact_duplicates(
         prefer_longest: Keep the text with the most code points, and let ids only break ties.
         hash_bytes: How much of the digest to group by. Collisions cost time, never correctness.
     """
-    content_hash = F.substring("digest", 1, hash_bytes).alias("hash")
+    group = {"hash": F.substring("digest", 1, hash_bytes), "variant": F.lit(0)}
 
-    def hashed(rows: DataFrame) -> DataFrame:
-        contents = rows.withColumn("content", normalize(F.col("text")).cast("binary"))
+    def hashed(texts: DataFrame) -> DataFrame:
+        contents = texts.withColumn("content", normalize(F.col("text")).cast("binary"))
         return contents.withColumn("digest", F.unhex(F.sha2("content", 256)))
 
     texts = documents.select(row_key(), text_or_empty())
     with Scratch(documents.sparkSession, "exact-dedup") as scratch:
-        digests = scratch.table(hashed(texts).select("row_key", "digest"))
-        shared = scratch.table(digests.groupBy(content_hash).count().where("count > 1"))
-        sharing = digests.select("row_key", content_hash).join(shared, "hash", "left_semi")
+        digests = hashed(texts).select("row_key", "digest", _precedence(prefer_longest))
+        rows = scratch.table(digests).withColumns(group)
+        groups = scratch.lookup_table(_groups_of_several(rows))
+        sharing = rows.join(groups, "hash", "left_semi")
         suspects = scratch.lookup_table(sharing.select("row_key").distinct())
 
         # Only the rows that share a hash have their bytes looked at again.
-        contents = hashed(texts.join(suspects, "row_key", "left_semi")).select(
-            "row_key", "digest", content_hash, "content", _precedence(prefer_longest)
-        )
-        compared = _compare_bytes(scratch.table(contents))
-        alone = digests.join(suspects, "row_key", "left_anti").withColumns(
-            {"keep_id": F.col("row_key.doc_id"), "group_size": F.lit(1), "kept": F.lit(True)}
-        )
-        decisions = compared.unionByName(alone).select(
-            "row_key.doc_id",
-            "keep_id",
-            "group_size",
-            "kept",
-            F.lower(F.hex("digest")).alias("text_sha256"),
-            "row_key",
-        )
-        return materialize(decisions)
+        contents = hashed(texts.join(suspects, "row_key", "left_semi")).withColumns(group)
+        different = contents.select("hash", "content").distinct().groupBy("hash").count()
+        collided = scratch.lookup_table(different.where("count > 1"))
+        if not collided.isEmpty():
+            rows = _split_by_bytes(rows, contents.join(collided, "hash", "left_semi"), scratch)
+            groups = scratch.lookup_table(_groups_of_several(rows))
+        return materialize(_decisions(rows, groups))
 
 
 def _precedence(prefer_longest: bool) -> Column:
@@ -80,14 +72,27 @@ def _precedence(prefer_longest: bool) -> Column:
     ).alias("precedence")
 
 
-def _compare_bytes(contents: DataFrame) -> DataFrame:
-    groups = contents.groupBy("hash", "content").agg(
-        F.min("precedence").alias("best"), F.count("*").alias("group_size")
-    )
-    return look_up(contents, groups, ["hash", "content"]).select(
+def _groups_of_several(rows: DataFrame) -> DataFrame:
+    best, size = F.min("precedence").alias("best"), F.count("*").alias("group_size")
+    return rows.groupBy("hash", "variant").agg(best, size).where("group_size > 1")
+
+
+def _split_by_bytes(rows: DataFrame, colliding: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each content among the ``colliding`` ones a ``variant`` of its own."""
+    colliding = scratch.table(colliding.select("row_key", "digest", "content").distinct())
+    number = F.monotonically_increasing_id()
+    numbered = scratch.table(colliding.select("content").distinct().withColumn("variant", number))
+    variants = scratch.lookup_table(colliding.join(numbered, "content").drop("content"))
+    return rows.drop("variant").join(variants, ["row_key", "digest"], "left").fillna(0, "variant")
+
+
+def _decisions(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    best = F.coalesce("best", "precedence")
+    return rows.join(groups, ["hash", "variant"], "left").select(
+        "row_key.doc_id",
+        best["doc_id"].alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (F.col("precedence.row") == best["row"]).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
         "row_key",
-        "digest",
-        F.col("best.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("precedence.row") == F.col("best.row")).alias("kept"),
     )

@@ -1,5 +1,6 @@
 """Exact duplicates."""
 
+import re
 from hashlib import sha256
 
 import pytest
@@ -42,6 +43,21 @@ def test_groups_are_right_even_if_all_hashes_collide(spark, hash_bytes, staged_p
     assert not any(name in plan for plan in staged_plans for name in ("Python", "Arrow", "Window"))
 
 
+def test_groups_are_right_where_only_some_hashes_collide(spark, at_any_size):
+    documents = table(spark, [(doc_id, f"text {doc_id % 200}") for doc_id in range(300)])
+    found = find_exact_duplicates(documents, hash_bytes=1)
+    assert tuples_of(found, "doc_id", "keep_id", "group_size", "kept") == [
+        (doc_id, doc_id % 200, 1 + (doc_id % 200 < 100), doc_id < 200) for doc_id in range(300)
+    ]
+
+
+def test_copies_collapse_before_their_bytes_are_shuffled(spark, staged_plans):
+    find_exact_duplicates(table(spark, [(doc_id, "a copy") for doc_id in range(100)]))
+    [plan] = [plan for plan in staged_plans if re.search(r"Exchange.*content#", plan)]
+    assert re.search(r"Exchange hashpartitioning\(hash#\d+, content#.*\n.*HashAggregate", plan)
+    assert not re.search(r"Join.*content#", plan)
+
+
 def test_the_smallest_id_can_be_kept_with_all_its_columns(spark, set_option):
     set_option("spark.sql.autoBroadcastJoinThreshold", -1)
     documents = table(spark, [(2, "a  b"), (1, "ab"), (1, "ab"), (3, None)])
