@@ -5,9 +5,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # The arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 19
+# A batch exists several times over outside the heap: in Arrow, on its way, and in Python.
+BATCH_BYTES = 8 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send tasks about ``BATCH_BYTES`` at a time, unless the session sets a size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def byte_buffer(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -29,6 +29,7 @@ from ledgerloom.llm.batches import (
     byte_buffer,
     cut_bytes,
     cut_list,
+    limit_batches,
     owners,
     run_bounds,
     text_slices,
@@ -68,6 +69,7 @@ def find_near_duplicates(
         miss_rate: The chance of overlooking a pair right at the threshold; it falls fast above it.
         block_rows: Lists and clusters with more members than this are split over tasks.
     """
+    limit_batches(documents.sparkSession)
     needed = collisions_needed(coordinates, threshold, miss_rate)
     texts = documents.select(row_key(), text_or_empty())
     sign = partial(_sign, shingle_words=shingle_words, coordinates=coordinates)

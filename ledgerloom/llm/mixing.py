@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import text_slices
+from ledgerloom.llm.batches import limit_batches, text_slices
 from ledgerloom.llm.rows import decided_rows, row_key, text_or_empty
 from ledgerloom.llm.words import split_words
 from ledgerloom.operators.keyed import join_null_safe
@@ -60,6 +60,7 @@ def plan_mix(
         priority: A document's relative chance of a copy beyond the certain ones. By default it is
             the logarithm of its size, so that stubs are the last to be repeated.
     """
+    limit_batches(documents.sparkSession)
     given = F.lit(None) if priority is None else F.greatest(priority, F.lit(0))
     texts = documents.select(
         row_key("source"), "source", given.cast("double").alias("priority"), text_or_empty()

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import (
+    BATCH_BYTES,
     bounds_from,
     byte_buffer,
     cut_bytes,
     cut_list,
+    limit_batches,
     owners,
     ranges,
     text_slices,
@@ -30,9 +32,6 @@ from ledgerloom.llm.rows import text_or_empty
 from ledgerloom.llm.tokenizing import Encoder
 from ledgerloom.scratch import Scratch
 
-# The more text is encoded at once, the more of its words are repeats.
-_TEXT_BYTES_AT_ONCE = 32 << 20
-
 
 def pack_documents(
     documents: DataFrame, tokenizer_file: str, sequence_length: int = 1024, separator_id: int = 0
@@ -49,6 +48,7 @@ def pack_documents(
     order in which they are read. Other columns are ignored, and no rows give no rows.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     greatest_id = max(Encoder(definition).vocabulary_size - 1, separator_id)
     id_type = np.dtype("<u2" if greatest_id < 1 << 16 else "<u4")
@@ -118,7 +118,7 @@ def _tokenize(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, separator_id: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     encoder, tokens_so_far = None, 0
-    for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
+    for batch in text_slices(batches, BATCH_BYTES):
         encoder = encoder or Encoder(definition.value)
         slices = list(text_slices([batch]))
         encoded = encoder.encode([rows["text"] for rows in slices], id_type)
@@ -133,6 +133,8 @@ def _tokenize(
                 }
             )
             tokens_so_far += len(ids)
+    # The worker outlives this task, and would keep the memory of its tables of words.
+    pa.default_memory_pool().release_unused()
 
 
 def _partition_starts(tokenized: DataFrame) -> np.ndarray:

@@ -19,7 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import bounds_from, byte_buffer, cut_bytes, owners, text_slices
+from ledgerloom.llm.batches import (
+    bounds_from,
+    byte_buffer,
+    cut_bytes,
+    limit_batches,
+    owners,
+    text_slices,
+)
 from ledgerloom.llm.factorization import FactorizationMachine, FitOptions, fit_machine
 from ledgerloom.llm.rows import text_or_empty
 from ledgerloom.llm.words import WHITE_SPACE, distinct_per_text, min_hashes, split_words
@@ -75,6 +82,7 @@ def train_toxicity_model(
         max_terms: The model keeps at most this many terms. The fit collects ``max_rows`` times
             ``max_terms`` bits, which is 20 MB by default.
     """
+    limit_batches(documents.sparkSession)
     drawn = (
         labels.select("doc_id", F.col("toxic").cast("int"))
         .where(F.isnotnull("doc_id") & F.col("toxic").isin(0, 1))
