@@ -6,29 +6,39 @@ any run of ``min_words`` words.
 
 1. Under a hash function, each node of a text's Cartesian tree is the min-hash of a whole interval
    of stretches: a compact window. There is one for about every ``min_words / 2`` words.
-2. Windows with the same min-hash are grouped, and each learns the first of its group. That takes
-   the place of all pairs, so a passage in millions of documents costs one comparison for each.
+2. Windows with the same min-hash are grouped, and each learns the first of its group. That settles
+   most repeats, so a passage in millions of documents costs one comparison for each.
 3. An interval join finds the stretches that have an earlier window under enough hash functions.
 4. Those are verified against the earlier windows' words.
 5. A group's first window may share only a few words with the rest. So stretches that collide under
    every hash function, but are in none of those windows, are also matched with each other.
+6. Any stretch that collides at all and is not yet removed is compared with every distinct earlier
+   window of its groups, in bounded tiles, unless too many of its shingles are in none of them.
 
 Every stretch that an earlier document has word for word is therefore removed. One that is merely
-similar is removed if it collides often enough and resembles the first window of one of its groups.
+similar, as ``stretches`` defines it, is removed if it shares a min-hash with any of its sources.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import windows
+from ledgerloom.llm import stretches, windows
+from ledgerloom.llm.batches import limit_batches
 from ledgerloom.llm.rows import row_key, text_or_empty
+from ledgerloom.llm.tiles import into_tiles, map_tiles
 from ledgerloom.llm.windows import PassageOptions
-from ledgerloom.operators.keyed import look_up
+from ledgerloom.llm.words import multipliers
+from ledgerloom.operators.keyed import look_up, union_all
 from ledgerloom.scratch import Scratch
 from ledgerloom.session import materialize
 
+# Most windows are shared with no other, and are dropped before those of the next pass are made.
+_HASHES_PER_PASS = 4
+_WINDOWS_PER_BLOCK = 1024
+
 
 def remove_repeated_passages(
     documents: DataFrame, options: PassageOptions | None = None
@@ -45,41 +55,150 @@ def remove_repeated_passages(
     columns are ignored, and no rows give no rows.
     """
     options = options or PassageOptions()
+    limit_batches(documents.sparkSession)
     texts = documents.select(row_key(), text_or_empty())
-    key_type = texts.schema["row_key"].dataType.simpleString()
-    id_type = documents.select("doc_id").dtypes[0][1]
-
-    def step(rows: DataFrame, task, columns: str) -> DataFrame:
-        return rows.mapInArrow(partial(task, options=options), f"row_key {key_type}, {columns}")
+    key_type, id_type = _key_type(texts), documents.select("doc_id").dtypes[0][1]
 
     with Scratch(documents.sparkSession, "passages") as scratch:
-        compact = step(texts, windows.compact_windows, "key long, start int, stop int, end int")
-        later = _after_first(scratch.table(compact), ["key"], scratch)
-        candidates = step(
+        shared = _shared_windows(texts, options, scratch)
+        later = scratch.table(_after_first(shared, ["key"]))
+        passages = _settled_passages(texts, later, options, scratch)
+        passages = passages.union(_other_passages(texts, shared, later, passages, options, scratch))
+        found = materialize(_passages_by_document(passages))
+
+    originals = documents.select(row_key(), "doc_id", F.col("text").cast("string"))
+    return originals.join(found, "row_key", "left").mapInArrow(
+        windows.cut_out,
+        f"doc_id {id_type}, text string, n_words long, removed_words long, shares_passage boolean, "
+        f"passages array<struct<start: int, end: int, source_id: {id_type}, similarity: double>>",
+    )
+
+
+def _key_type(rows: DataFrame) -> str:
+    return rows.schema["row_key"].dataType.simpleString()
+
+
+def _step(rows: DataFrame, task: Callable, options: PassageOptions, columns: str) -> DataFrame:
+    return rows.mapInArrow(partial(task, options=options), f"row_key {_key_type(rows)}, {columns}")
+
+
+def _shared_windows(texts: DataFrame, options: PassageOptions, scratch: Scratch) -> DataFrame:
+    """The windows whose min-hash another one has too."""
+    orders, passes = multipliers(options.hashes), []
+    for done in range(0, options.hashes, _HASHES_PER_PASS):
+        task = partial(windows.compact_windows, orders=orders[done : done + _HASHES_PER_PASS])
+        compact = _step(texts, task, options, "key long, start int, stop int, end int")
+        passes.append(_shared(compact, ["key"], scratch))
+    return union_all(passes)
+
+
+def _settled_passages(
+    texts: DataFrame, later: DataFrame, options: PassageOptions, scratch: Scratch
+) -> DataFrame:
+    """The passages that resemble a first window, and all that repeat word for word."""
+    key_type = _key_type(texts)
+    with Scratch(texts.sparkSession, "first-windows") as interim:
+        candidates = _step(
             _by_document(later),
             windows.join_intervals,
+            options,
             f"start int, end int, source {key_type}, source_start int, source_end int",
         )
-        verified = step(
-            texts.join(_with_excerpts(scratch.table(candidates), texts), "row_key"),
+        verified = _step(
+            texts.join(interim.table(_with_excerpts(interim.table(candidates), texts)), "row_key"),
             windows.verify,
+            options,
             f"passages array<struct<start: int, end: int, source: {key_type}, similarity: double>>,"
             "unmatched array<struct<key: long, opening: long, start: int, end: int>>",
         )
-        found = materialize(_passages_by_document(scratch.table(verified), scratch))
+        verified, keys = interim.table(verified), ["key", "opening"]
+        unmatched = _shared(verified.select("row_key", F.inline("unmatched")), keys, interim)
+        rematched = _after_first(unmatched, keys).select(
+            "row_key", "start", "end", F.col("first.row_key").alias("source"), F.lit(1.0)
+        )
+        passages = verified.select("row_key", F.inline("passages")).union(rematched)
+        return scratch.table(passages.where("row_key != source"))
 
-    originals = documents.select(row_key(), "doc_id", F.col("text").cast("string"))
-    return originals.join(found, "row_key", "left").mapInArrow(
-        windows.cut_out,
-        f"doc_id {id_type}, text string, n_words long, removed_words long, shares_passage boolean, "
-        f"passages array<struct<start: int, end: int, source_id: {id_type}, similarity: double>>",
+
+def _other_passages(
+    texts: DataFrame,
+    shared: DataFrame,
+    later: DataFrame,
+    settled: DataFrame,
+    options: PassageOptions,
+    scratch: Scratch,
+) -> DataFrame:
+    """The stretches beyond the ``settled`` passages that repeat any earlier window's words."""
+    removed = _listed(settled, "removed")
+    unsettled = (
+        _listed(later.where("row_key != first.row_key"), "windows", "key")
+        .join(removed, "row_key", "left")
+        .mapInArrow(stretches.unsettled_keys, "key long")
+    )
+    members = shared.join(scratch.lookup_table(unsettled.distinct()), "key", "left_semi")
+    holders = scratch.table(texts.join(_listed(members, "windows", "key"), "row_key"))
+
+    shingles = _step(holders, stretches.window_shingles, options, "key long, start int, end int")
+    known = _after_first(_shared(shingles, ["key"], scratch), ["key"])
+    known = _listed(known.where("row_key != first.row_key"), "known")
+    still_open = _step(
+        holders.join(known, "row_key").join(removed, "row_key", "left"),
+        stretches.open_windows,
+        options,
+        "group long, tokens array<long>, stretches array<struct<token: int, start: int, end: int>>",
     )
+    still_open = scratch.table(still_open)
+
+    keys = scratch.lookup_table(still_open.select(F.col("group").alias("key")).distinct())
+    partners = _listed(shared.join(keys, "key", "left_semi"), "windows", "key")
+    sources = _step(
+        holders.drop("windows").join(partners, "row_key"),
+        stretches.source_windows,
+        options,
+        "group long, tokens array<long>",
+    )
+    distinct = sources.groupBy("group", "tokens").agg(F.min("row_key").alias("row_key"))
+    return _first_sources(still_open, distinct, options, scratch)
 
 
-def _after_first(spans: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
+def _first_sources(
+    still_open: DataFrame, sources: DataFrame, options: PassageOptions, scratch: Scratch
+) -> DataFrame:
+    """Compare each open window with all sources of its group; a stretch names the first it fits."""
+    members = still_open.unionByName(sources, allowMissingColumns=True).withColumns(
+        {
+            "node": F.xxhash64("row_key", "tokens"),
+            "load": F.lit(1 / _WINDOWS_PER_BLOCK),
+            "is_inner": F.isnotnull("stretches"),
+        }
+    )
+    key = _key_type(sources)
+    matches = map_tiles(
+        into_tiles(scratch.table(members), scratch),
+        partial(stretches.match_in_tiles, options=options),
+        f"row_key {key}, source {key}, node long, start int, end int, similarity double",
+    )
+    first = F.min(F.struct("source", "node", "similarity")).alias("first")
+    place = ["row_key", "start", "end"]
+    return matches.groupBy(*place).agg(first).select(*place, "first.source", "first.similarity")
+
+
+def _listed(spans: DataFrame, name: str, *more_columns: str) -> DataFrame:
+    """``row_key``, and each document's spans as a list of that name."""
+    span = F.struct("start", "end", *more_columns)
+    return spans.groupBy("row_key").agg(F.collect_list(span).alias(name))
+
+
+def _shared(spans: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
+    """The spans whose keys another one has too. The rest take up no room afterwards."""
+    with Scratch(spans.sparkSession, "spans") as interim:
+        spans = interim.table(spans)
+        repeated = interim.table(spans.groupBy(*keys).count().where("count > 1").select(*keys))
+        return scratch.table(spans.join(repeated, keys, "left_semi"))
+
+
+def _after_first(spans: DataFrame, keys: list[str]) -> DataFrame:
     """The spans that are not the first with their keys, each with that ``first`` one."""
-    shared = scratch.table(spans.groupBy(*keys).count().where("count > 1").select(*keys))
-    spans = scratch.table(spans.join(shared, keys, "left_semi"))
     place = F.struct("row_key", "start", "end")
     firsts = spans.groupBy(*keys).agg(F.min(place).alias("first"))
     return look_up(spans, firsts, keys).where(place != F.col("first"))
@@ -114,15 +233,10 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return sourced.unionByName(full, allowMissingColumns=True).groupBy("row_key").agg(*lists)
 
 
-def _passages_by_document(verified: DataFrame, scratch: Scratch) -> DataFrame:
+def _passages_by_document(passages: DataFrame) -> DataFrame:
     """``row_key, passages``. A document that is only the source of others has an empty list."""
-    unmatched = verified.select("row_key", F.inline("unmatched"))
-    rematched = _after_first(unmatched, ["key", "opening"], scratch).select(
-        "row_key", "start", "end", F.col("first.row_key").alias("source"), F.lit(1.0)
-    )
-    passages = verified.select("row_key", F.inline("passages")).union(rematched)
     passage = F.struct("start", "end", F.col("source.doc_id").alias("source_id"), "similarity")
-    sides = passages.where("row_key != source").select(
+    sides = passages.select(
         passage.alias("passage"), F.posexplode(F.array("row_key", "source")).alias("side", "holder")
     )
     own = F.collect_set(F.when(F.col("side") == 0, F.col("passage")))

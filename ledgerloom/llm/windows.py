@@ -21,7 +21,7 @@ from ledgerloom.llm.batches import (
     text_slices,
     whole_groups,
 )
-from ledgerloom.llm.words import Words, multipliers, scramble, split_words
+from ledgerloom.llm.words import Words, scramble, split_words
 
 # Multiplying by this odd number shuffles 32-bit positions, and its inverse restores them.
 _SHUFFLE = 0x9E3779B1
@@ -35,15 +35,16 @@ class PassageOptions:
     Attributes:
         min_words: The shortest passage.
         threshold: The least Jaccard similarity of two passages' sets of shingles.
-        hashes: The number of hash functions.
-        collisions: Under how many of them a stretch must have an earlier window to be verified. By
-            default, 97% of the stretches right at the threshold do.
+        hashes: The number of hash functions. A stretch meets its source unless all of them differ,
+            which by default befalls three in a million of those right at the threshold.
+        collisions: Under how many of them a stretch must have an earlier window to be tried against
+            the first windows of its groups, ahead of the search among all.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
-    hashes: int = 4
+    hashes: int = 8
     collisions: int = 2
 
     def __post_init__(self):
@@ -85,14 +86,14 @@ def overlaps(starts: np.ndarray, stops: np.ndarray, depth: int) -> tuple[np.ndar
 
 
 def compact_windows(
-    batches: Iterator[pa.RecordBatch], options: PassageOptions
+    batches: Iterator[pa.RecordBatch], options: PassageOptions, orders: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """``row_key, key, start, stop, end``; the key names a hash function and a min-hash."""
     for batch in text_slices(batches):
         words = split_words(batch["text"])
         first_word, sizes, bounds = words.shingles(options.shingle_words)
         tokens = words.run_hashes(first_word, sizes)
-        for order in multipliers(options.hashes):
+        for order in orders:
             values = tokens * order
             left, centre, right = cartesian_nodes(values, bounds, options.span)
             by_place = np.argsort(centre)
@@ -107,7 +108,7 @@ def compact_windows(
             }
             key = scramble(values[centre] + order).view(np.int64)
             yield pa.record_batch(
-                {"row_key": batch["row_key"].take(text), "key": key} | _in_text(places, words, text)
+                {"row_key": batch["row_key"].take(text), "key": key} | in_text(places, words, text)
             )
 
 
@@ -146,7 +147,7 @@ def verify(batches: Iterator[pa.RecordBatch], options: PassageOptions) -> Iterat
         words = split_words(batch["text"])
         candidates = batch["candidates"].flatten()
         excerpts = split_words(candidates.field("excerpt"))
-        begins, ends = _word_numbers(batch["candidates"], words)
+        begins, ends = word_numbers(batch["candidates"], words)
 
         verbatim = _Matches.of(words, begins, ends, excerpts, stretch)
         found = _similar_runs(words, begins, ends, excerpts, options) + verbatim.runs()
@@ -158,7 +159,7 @@ def verify(batches: Iterator[pa.RecordBatch], options: PassageOptions) -> Iterat
             "similarity": similarity,
         }
 
-        begins, ends = _word_numbers(batch["full"], words)
+        begins, ends = word_numbers(batch["full"], words)
         is_open = np.zeros(len(words.starts), bool)
         is_open[ranges(begins, ends - begins)] = True
         is_open[verbatim.word[verbatim.place >= 0]] = False
@@ -282,21 +283,21 @@ def _merged(windows: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _word_numbers(spans: pa.Array, words: Words) -> list[np.ndarray]:
+def word_numbers(spans: pa.Array, words: Words) -> list[np.ndarray]:
     """For the spans in each text's list, the first words at or after their starts and ends."""
-    origin = np.repeat(words.offsets[:-1], spans.value_lengths().to_numpy())
+    origin = np.repeat(words.offsets[:-1], spans.value_lengths().fill_null(0).to_numpy())
     places = (spans.flatten().field(name).to_numpy() for name in ("start", "end"))
     return [np.searchsorted(words.starts, origin + place) for place in places]
 
 
-def _in_text(places: dict, words: Words, text: np.ndarray) -> dict:
+def in_text(places: dict, words: Words, text: np.ndarray) -> dict:
     return {name: (place - words.offsets[text]).astype(np.int32) for name, place in places.items()}
 
 
 def _by_text(spans: dict, words: Words) -> pa.Array:
     """Spans in order of text, with places in the batch's bytes, as one list per text."""
     text = np.searchsorted(words.offsets, spans["start"], "right") - 1
-    spans = spans | _in_text({name: spans[name] for name in ("start", "end")}, words, text)
+    spans = spans | in_text({name: spans[name] for name in ("start", "end")}, words, text)
     bounds = np.searchsorted(text, np.arange(len(words.offsets)))
     return cut_list(pa.record_batch(spans).to_struct_array(), bounds)
 

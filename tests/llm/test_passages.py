@@ -1,6 +1,7 @@
 """Repeated passages, against looking up every stretch of words."""
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -24,6 +25,26 @@ def repeated_words(texts, size):
         seen.update(stretches)
 
 
+def nearly_repeated_words(texts, options):
+    """Likewise for stretches that resemble any earlier run which has their two end shingles."""
+    span, seen = options.span, defaultdict(set)
+    for text in texts:
+        shingles = runs_of(words_of(text), options.shingle_words)
+        yield {
+            at + step
+            for at, stretch in enumerate(runs_of(shingles, span))
+            if any(
+                len(run.intersection(stretch)) / len(run.union(stretch)) >= options.threshold
+                for run in seen[stretch[0]] & seen[stretch[-1]]
+            )
+            for step in range(options.min_words)
+        }
+        for size in range(span, int(span / options.threshold) + 1):
+            for run in map(frozenset, runs_of(shingles, size)):
+                for shingle in run:
+                    seen[shingle].add(run)
+
+
 def removed_words(text, passages):
     edges = [[len(words_of(text[:end])) for end in (found.start, found.end)] for found in passages]
     return {word for first, stop in edges for word in range(first, stop)}
@@ -104,5 +125,35 @@ def test_no_repeat_hides_behind_a_first_window_that_shares_only_a_phrase(spark,
         assert all(passage.similarity >= threshold for passage in row.passages)
 
 
+@pytest.mark.parametrize("block", [3, 1024])
+def test_a_passage_that_drifts_away_from_its_first_holder_is_removed(spark, monkeypatch, block):
+    monkeypatch.setattr("ledgerloom.llm.passages._WINDOWS_PER_BLOCK", block, raising=False)
+    texts = []
+    for seed in range(20):
+        words = prose(seed, 50)
+        # Each made-up version is at 41/51 to the one before it, and at most 36/56 to the others.
+        for place in range(6, 42, 6):
+            words[place] = "changed"
+            texts.append(" ".join(words))
+    found = remove_repeated_passages(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.removed_words for row in found] == [0, 50, 50, 50, 50, 50] * 20
+    sources = {(row.doc_id - p.source_id, p.similarity) for row in found for p in row.passages}
+    assert sources == {(1, 41 / 51)}
+
+
+def test_near_repeats_are_those_of_all_pairs(spark):
+    draw, versions = random.Random(0), [prose(seed, 70) for seed in range(3)] + [prose(3, 20) * 4]
+    for seed in range(100, 180):
+        words, place = list(draw.choice(versions)), draw.randrange(60)
+        words[place : place + draw.randint(0, 2)] = prose(seed, draw.randint(0, 1))
+        versions.append(words)
+    texts = [" ".join(words) for words in draw.sample(versions, len(versions))]
+    found = remove_repeated_passages(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    expected = nearly_repeated_words(texts, PassageOptions())
+    for text, row, repeated in zip(texts, found, expected, strict=True):
+        assert removed_words(text, row.passages) >= repeated
+        assert all(p.source_id < row.doc_id and p.similarity >= 0.8 for p in row.passages)
+
+
 def test_no_rows_give_no_rows(spark):
     assert tuples_of(remove_repeated_passages(table(spark, []))) == []
