@@ -20,6 +20,8 @@ SLICES_PER_PARTITION = 8
 DRAWS_PER_SLICE = 8
 # Bounds both broadcasts: there are at most twice this many cuts, with two summary rows for each.
 MAX_SLICES = 50_000
+# A search of more steps is too large for Spark to write out as one expression.
+_MAX_INLINED_STEPS = 4
 
 
 def with_running(
@@ -70,13 +72,17 @@ def with_count_up_to(
 ) -> DataFrame:
     """Add how many elements of a sorted array of at most ``max_size`` are not above ``value``.
 
-    This is a binary search, with one projection per step so that it stays in generated code.
+    This is a binary search, with one projection per step so that it stays in generated code. To
+    plan a join or filter on the count, Spark would substitute the steps into each other, tripling
+    the expression with each. It does not look through an ``explode``, so a long search ends in one.
     """
     rows = rows.withColumns({name: F.lit(0), "_sought": F.when(ascending.isNotNull(), value)})
     for bit in reversed(range(max_size.bit_length())):
         further = F.col(name) + (1 << bit)
         is_reached = F.get(ascending, further - 1) <= F.col("_sought")
         rows = rows.withColumn(name, F.when(is_reached, further).otherwise(F.col(name)))
+    if max_size.bit_length() > _MAX_INLINED_STEPS:
+        rows = rows.withColumn(name, F.explode(F.array(name)))
     return rows.drop("_sought")
 
 

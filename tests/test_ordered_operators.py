@@ -73,6 +73,20 @@ def test_count_up_to(spark, size):
     assert tuples_of(counted) == [(n, min((n + 1) // 2, size)) for n in range(20)]
 
 
+def test_a_long_search_is_not_written_out_as_one_expression(spark):
+    rows = spark.range(600).withColumn("odd", F.sequence(F.lit(1), F.col("id") % 2 + 509, F.lit(2)))
+    found = with_count_up_to(rows, "count", F.col("odd"), F.col("id"), 255).where("count = 200")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("CASE WHEN") < 50
+    assert tuples_of(found, "id") == [(399,), (400,)]
+
+
+def test_a_median_can_be_planned_for_thousands_of_partitions(spark, as_if_large, set_option):
+    set_option("spark.sql.shuffle.partitions", 4000)
+    values = spark.range(1001, numPartitions=1).select(F.lit(1).alias("key"), F.col("id") * 1.0)
+    found = ranks.aggregate_with_median(values.toDF("key", "value"), ["key"], largest_group=1001)
+    assert tuples_of(found) == [(1, 500.0)]
+
+
 def test_medians(events, at_any_size):
     values = ranks.stack_columns(events, ["value"], keep=["key"])
     found = ranks.aggregate_with_median(values, ["key"], largest_group=len(EVENTS))
