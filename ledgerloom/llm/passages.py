@@ -21,6 +21,7 @@ similar, as ``stretches`` defines it, is removed if it shares a min-hash with an
 
 from collections.abc import Callable
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import stretches, windows
 from ledgerloom.llm.batches import limit_batches
 from ledgerloom.llm.rows import row_key, text_or_empty
+from ledgerloom.llm.shared_shingles import PACKS, known_shingles
 from ledgerloom.llm.tiles import into_tiles, map_tiles
 from ledgerloom.llm.windows import PassageOptions
 from ledgerloom.llm.words import multipliers
@@ -38,6 +40,10 @@ from ledgerloom.session import materialize
 # Most windows are shared with no other, and are dropped before those of the next pass are made.
 _HASHES_PER_PASS = 4
 _WINDOWS_PER_BLOCK = 1024
+_WINDOWS_PER_BUCKET = 20_000
+# Windows overlap, so with their shingles they outweigh the texts. Only a share is moved at a time.
+_GROUP_SHARES = 3
+_COPIES_PER_TURN = 2
 
 
 def remove_repeated_passages(
@@ -60,10 +66,13 @@ def remove_repeated_passages(
     key_type, id_type = _key_type(texts), documents.select("doc_id").dtypes[0][1]
 
     with Scratch(documents.sparkSession, "passages") as scratch:
-        shared = _shared_windows(texts, options, scratch)
-        later = scratch.table(_after_first(shared, ["key"]))
-        passages = _settled_passages(texts, later, options, scratch)
-        passages = passages.union(_other_passages(texts, shared, later, passages, options, scratch))
+        with Scratch(documents.sparkSession, "windows") as interim:
+            shared = _shared_windows(texts, options, interim)
+            later = interim.table(_after_first(shared, ["key"]), bulky=True)
+            settled = _settled_passages(texts, later, options, scratch)
+            unsettled = scratch.table(_unsettled_windows(shared, later, settled, interim))
+        sides = _open_and_source_windows(texts, unsettled, options, scratch)
+        passages = settled.union(_first_sources(*sides, options, scratch))
         found = materialize(_passages_by_document(passages))
 
     originals = documents.select(row_key(), "doc_id", F.col("text").cast("string"))
@@ -104,8 +113,9 @@ def _settled_passages(
             options,
             f"start int, end int, source {key_type}, source_start int, source_end int",
         )
+        excerpts = interim.table(_with_excerpts(interim.table(candidates), texts), bulky=True)
         verified = _step(
-            texts.join(interim.table(_with_excerpts(interim.table(candidates), texts)), "row_key"),
+            texts.join(excerpts, "row_key"),
             windows.verify,
             options,
             f"passages array<struct<start: int, end: int, source: {key_type}, similarity: double>>,"
@@ -120,15 +130,13 @@ def _settled_passages(
         return scratch.table(passages.where("row_key != source"))
 
 
-def _other_passages(
-    texts: DataFrame,
-    shared: DataFrame,
-    later: DataFrame,
-    settled: DataFrame,
-    options: PassageOptions,
-    scratch: Scratch,
+def _unsettled_windows(
+    shared: DataFrame, later: DataFrame, settled: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """The stretches beyond the ``settled`` passages that repeat any earlier window's words."""
+    """Each document's ``windows`` in groups where a later one is not wholly ``removed``.
+
+    The documents get a ``number`` that sorts like their key.
+    """
     removed = _listed(settled, "removed")
     unsettled = (
         _listed(later.where("row_key != first.row_key"), "windows", "key")
@@ -136,51 +144,86 @@ def _other_passages(
         .mapInArrow(stretches.unsettled_keys, "key long")
     )
     members = shared.join(scratch.lookup_table(unsettled.distinct()), "key", "left_semi")
-    holders = scratch.table(texts.join(_listed(members, "windows", "key"), "row_key"))
-
-    shingles = _step(holders, stretches.window_shingles, options, "key long, start int, end int")
-    known = _after_first(_shared(shingles, ["key"], scratch), ["key"])
-    known = _listed(known.where("row_key != first.row_key"), "known")
-    still_open = _step(
-        holders.join(known, "row_key").join(removed, "row_key", "left"),
-        stretches.open_windows,
-        options,
-        "group long, tokens array<long>, stretches array<struct<token: int, start: int, end: int>>",
-    )
-    still_open = scratch.table(still_open)
-
-    keys = scratch.lookup_table(still_open.select(F.col("group").alias("key")).distinct())
-    partners = _listed(shared.join(keys, "key", "left_semi"), "windows", "key")
-    sources = _step(
-        holders.drop("windows").join(partners, "row_key"),
-        stretches.source_windows,
-        options,
-        "group long, tokens array<long>",
-    )
-    distinct = sources.groupBy("group", "tokens").agg(F.min("row_key").alias("row_key"))
-    return _first_sources(still_open, distinct, options, scratch)
+    listed = scratch.table(_listed(members, "windows", "key").join(removed, "row_key", "left"))
+    return listed.orderBy("row_key").withColumn("number", F.monotonically_increasing_id())
+
+
+def _open_and_source_windows(
+    texts: DataFrame, unsettled: DataFrame, options: PassageOptions, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The windows that may still hold a repeat, and those that may hold its source."""
+    with Scratch(texts.sparkSession, "holders") as interim:
+        holders = interim.table(texts.join(unsettled, "row_key"), bulky=True)
+        window_count = unsettled.agg(F.sum(F.size("windows"))).first()[0] or 1
+        buckets = ceil(window_count / _WINDOWS_PER_BUCKET)
+        into_packs = partial(stretches.window_shingles, options=options, buckets=buckets)
+        packs = holders.select("number", "text", "windows").mapInArrow(into_packs, PACKS)
+        known = interim.table(known_shingles(packs))
+
+        stretch = "struct<token: int, start: int, end: int>"
+        still_open = _step(
+            holders.join(known, "number"),
+            stretches.open_windows,
+            options,
+            f"group long, tokens array<long>, stretches array<{stretch}>",
+        )
+        still_open = scratch.table(still_open, bulky=True)
+
+        keys = interim.lookup_table(still_open.select(F.col("group").alias("key")).distinct())
+        partners = (
+            unsettled.select("number", F.inline("windows"))
+            .join(keys, "key", "left_semi")
+            .groupBy("number")
+            .agg(F.collect_list(F.struct("start", "end", "key")).alias("windows"))
+        )
+        sources = _step(
+            holders.select("number", "row_key", "text").join(partners, "number"),
+            stretches.source_windows,
+            options,
+            "group long, tokens array<long>",
+        )
+        return still_open, scratch.table(sources, bulky=True)
 
 
 def _first_sources(
     still_open: DataFrame, sources: DataFrame, options: PassageOptions, scratch: Scratch
 ) -> DataFrame:
     """Compare each open window with all sources of its group; a stretch names the first it fits."""
-    members = still_open.unionByName(sources, allowMissingColumns=True).withColumns(
+    shares = [F.pmod("group", _GROUP_SHARES) == share for share in range(_GROUP_SHARES)]
+    matches = union_all(
+        _matches(still_open.where(share), sources.where(share), options, scratch)
+        for share in shares
+    )
+    return _first_matches(matches).drop("node")
+
+
+def _matches(
+    still_open: DataFrame, sources: DataFrame, options: PassageOptions, scratch: Scratch
+) -> DataFrame:
+    """The first matches in some groups. Their tiles take turns if they need many copies."""
+    distinct = sources.groupBy("group", "tokens").agg(F.min("row_key").alias("row_key"))
+    members = still_open.unionByName(distinct, allowMissingColumns=True).withColumns(
         {
             "node": F.xxhash64("row_key", "tokens"),
             "load": F.lit(1 / _WINDOWS_PER_BLOCK),
             "is_inner": F.isnotnull("stretches"),
         }
     )
-    key = _key_type(sources)
-    matches = map_tiles(
-        into_tiles(scratch.table(members), scratch),
-        partial(stretches.match_in_tiles, options=options),
-        f"row_key {key}, source {key}, node long, start int, end int, similarity double",
-    )
+    key, compare = _key_type(sources), partial(stretches.match_in_tiles, options=options)
+    columns = f"row_key {key}, source {key}, node long, start int, end int, similarity double"
+    with Scratch(sources.sparkSession, "tiles") as interim:
+        members = interim.table(members)
+        tiled = into_tiles(members, interim)
+        turns = 1 + tiled.count() // (_COPIES_PER_TURN * members.count() + 1)
+        turn = F.pmod(F.xxhash64("group", "low_block", "high_block"), turns)
+        matches = (map_tiles(tiled.where(turn == now), compare, columns) for now in range(turns))
+        return union_all(scratch.table(_first_matches(found)) for found in matches)
+
+
+def _first_matches(matches: DataFrame) -> DataFrame:
     first = F.min(F.struct("source", "node", "similarity")).alias("first")
     place = ["row_key", "start", "end"]
-    return matches.groupBy(*place).agg(first).select(*place, "first.source", "first.similarity")
+    return matches.groupBy(*place).agg(first).select(*place, "first.*")
 
 
 def _listed(spans: DataFrame, name: str, *more_columns: str) -> DataFrame:

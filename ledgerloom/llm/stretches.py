@@ -2,7 +2,7 @@
 
 A stretch repeats a run of ``min_words`` words or more if that run has its first and its last
 shingle, and their sets of shingles reach the threshold. Documents come with lists of spans in
-bytes: their ``windows``, what is already ``removed``, and the shingles ``known`` from earlier ones.
+bytes, their ``windows`` and what is already ``removed``, and with their ``known_shingles``.
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ledgerloom.llm.batches import bounds_from, cut_list, owners, ranges, text_slices
+from ledgerloom.llm.shared_shingles import is_listed, pack
 from ledgerloom.llm.windows import PassageOptions, in_text, overlaps, word_numbers
 from ledgerloom.llm.words import Words, distinct_per_text, split_words
 
@@ -28,18 +29,18 @@ def unsettled_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def window_shingles(
-    batches: Iterator[pa.RecordBatch], options: PassageOptions
+    batches: Iterator[pa.RecordBatch], options: PassageOptions, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """``row_key, key, start, end`` of each shingle within reach of a window."""
-    for batch in text_slices(batches):
-        words = split_words(batch["text"])
-        _, begins, counts = _reaches(batch["windows"], words, options)
-        low, high = overlaps(begins, begins + counts, 1)
-        first = ranges(low, high - low)
-        text = np.searchsorted(words.bounds, first, "right") - 1
-        key = words.run_hashes(first, options.shingle_words).view(np.int64)
-        places = _places(first, options.shingle_words, words, text)
-        yield pa.record_batch({"row_key": batch["row_key"].take(text), "key": key} | places)
+    """Packs of the shingles within reach of a window."""
+    for whole_batch in filter(len, batches):
+        numbers, hashes = [], []
+        for batch in text_slices([whole_batch]):
+            words = split_words(batch["text"])
+            _, begins, counts = _reaches(batch["windows"], words, options)
+            _, text, shingles = _shingles(words, begins, counts, options)
+            numbers.append(batch["number"].to_numpy()[text])
+            hashes.append(shingles)
+        yield pack(np.concatenate(numbers), np.concatenate(hashes), buckets)
 
 
 def open_windows(
@@ -54,19 +55,17 @@ def open_windows(
     for batch in text_slices(batches):
         words = split_words(batch["text"])
         is_known, is_removed, is_new = np.zeros((3, len(words.starts)), bool)
-        is_known[word_numbers(batch["known"], words)[0]] = True
         low, high = overlaps(*word_numbers(batch["removed"], words), 1)
         is_removed[ranges(low, high - low)] = True
 
         begins, ends = word_numbers(batch["windows"], words)
-        low, high = overlaps(begins, ends - options.shingle_words + 1, 1)
-        unknown = ranges(low, high - low)
-        unknown = unknown[~is_known[unknown]]
+        counts = ends - begins - width + 1
+        word, text, hashes = _shingles(words, begins, counts + span - 1, options)
+        is_known[word] = found = is_listed(batch["known"], text, hashes)
         # Similarity is that of sets, so a shingle may count against a stretch only once.
-        _, once = np.unique(words.run_hashes(unknown, options.shingle_words), return_index=True)
-        is_new[unknown[once]] = True
+        _, once = np.unique(hashes[~found], return_index=True)
+        is_new[word[~found][once]] = True
 
-        counts = ends - begins - width + 1
         window, first = owners(bounds_from(counts)), ranges(begins, counts)
         new, removed = bounds_from(is_new), bounds_from(is_removed)
         is_open = (
@@ -121,23 +120,30 @@ def match_in_tiles(
     order = pc.sort_indices(keys, ascending, null_placement="at_start").to_numpy()
     rows, is_source = rows.take(order), is_source[order]
 
-    holders, origins, found = [], [], []
+    tokens = rows["tokens"].flatten().to_numpy()
+    sizes = rows["tokens"].value_lengths().to_numpy()
+    token, start, end = (column.to_numpy() for column in rows["stretches"].flatten().flatten())
+    tokens_at = bounds_from(sizes)
+    stretches_at = bounds_from(rows["stretches"].value_lengths().fill_null(0).to_numpy())
+
+    found = []
     for low, high in pairwise(bounds):
         sources = low + np.flatnonzero(is_source[low:high])
-        if len(sources) in (0, high - low):
+        if len(sources) in (0, high - low) or is_source[sources[0] : high].all():
             continue
-        index = _Sources(rows["tokens"].take(sources), options)
+        held = tokens[ranges(tokens_at[sources], sizes[sources])]
+        index = _Sources(held, bounds_from(sizes[sources]), options)
         for row in sources[0] + np.flatnonzero(~is_source[sources[0] : high]):
-            token, start, end = (c.to_numpy() for c in rows["stretches"][row].values.flatten())
-            tokens, earlier = rows["tokens"][row].values.to_numpy(), np.searchsorted(sources, row)
-            for stretch, source, similarity in index.first_matches(tokens, token, earlier):
-                holders.append(row)
-                origins.append(sources[source])
-                found.append((start[stretch], end[stretch], similarity))
+            own, earlier = tokens[tokens_at[row] : tokens_at[row + 1]], sources.searchsorted(row)
+            firsts = token[stretches_at[row] : stretches_at[row + 1]]
+            for fitting, source, similarity in index.first_matches(own, firsts, earlier):
+                origins = np.full(len(fitting), sources[source])
+                found.append((stretches_at[row] + fitting, origins, similarity))
     if found:
-        sides = [rows["row_key"].take(holders), rows["row_key"].take(origins)]
+        stretch, origins, similarity = map(np.concatenate, zip(*found, strict=True))
+        sides = [rows["row_key"].take(side) for side in (owners(stretches_at)[stretch], origins)]
         yield pa.record_batch(
-            [*sides, rows["node"].take(origins), *map(np.array, zip(*found, strict=True))],
+            [*sides, rows["node"].take(origins), start[stretch], end[stretch], similarity],
             names=["row_key", "source", "node", "start", "end", "similarity"],
         )
 
@@ -145,10 +151,9 @@ def match_in_tiles(
 class _Sources:
     """The source windows of one tile, with an index from shingles to windows."""
 
-    def __init__(self, windows: pa.Array, options: PassageOptions):
+    def __init__(self, tokens: np.ndarray, token_bounds: np.ndarray, options: PassageOptions):
         self._span, self._threshold = options.span, options.threshold
-        self._tokens = windows.flatten().to_numpy()
-        self._bounds = bounds_from(windows.value_lengths().to_numpy())
+        self._tokens, self._bounds = tokens, token_bounds
         distinct, bounds = distinct_per_text(self._tokens, self._bounds)
         order = np.argsort(distinct)
         self._sorted, self._holders = distinct[order], owners(bounds)[order]
@@ -156,38 +161,60 @@ class _Sources:
 
     def first_matches(
         self, tokens: np.ndarray, firsts: np.ndarray, earlier: int
-    ) -> Iterator[tuple[int, int, float]]:
-        """For the stretches at ``firsts``, the first of the ``earlier`` sources that fits."""
-        low, high = (np.searchsorted(self._sorted, tokens, side) for side in ("left", "right"))
+    ) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """Stretches among ``firsts``, the first ``earlier`` source to fit them, and how well."""
+        low, high = (self._sorted.searchsorted(tokens, side) for side in ("left", "right"))
         has = np.zeros((len(tokens), len(self._least_size)), bool)
-        has[owners(bounds_from(high - low)), self._holders[ranges(low, high - low)]] = True
-        previous = _previous(tokens)
-        for number, first in enumerate(firsts):
-            stop = first + self._span
-            sources = np.flatnonzero(has[first, :earlier] & has[stop - 1, :earlier])
-            if not len(sources):
-                continue
-            distinct = first + np.flatnonzero(previous[first:stop] < first)
-            common = has[distinct].sum(axis=0)[sources]
-            at_best = common / (len(distinct) + (self._least_size[sources] - common).clip(min=0))
-            for source in sources[at_best >= self._threshold]:
-                window = self._tokens[self._bounds[source] : self._bounds[source + 1]]
-                if (similarity := _best_similarity(tokens[first:stop], window)) >= self._threshold:
-                    yield number, source, similarity
-                    break
-
-
-def _best_similarity(stretch: np.ndarray, source: np.ndarray) -> float:
-    """Over the runs of ``source`` that have both ends of ``stretch``, and are no shorter."""
-    ends = [np.flatnonzero(source == token) for token in (stretch[0], stretch[-1])]
-    begins = np.arange(min(end[-1] for end in ends) + 1)[:, None]
-    with_ends = np.maximum(*(end[np.searchsorted(end, begins)] for end in ends))
-    places = np.arange(len(source))
-    is_new = (_previous(source) < begins) & (begins <= places)
-    is_common = (source[:, None] == stretch).any(axis=1)
-    common, other = (np.cumsum(is_new & side, axis=1) for side in (is_common, ~is_common))
-    is_run = places >= np.maximum(with_ends, begins + len(stretch) - 1)
-    return (common / (len(set(stretch.tolist())) + other))[is_run].max(initial=0.0)
+        places, first = np.arange(len(tokens)), firsts[:, None]
+        has[places.repeat(high - low), self._holders[ranges(low, high - low)]] = True
+        may_fit = has[firsts, :earlier] & has[firsts + self._span - 1, :earlier]
+        sources = np.flatnonzero(may_fit.any(axis=0))
+        if not len(sources):
+            return
+
+        is_inside = (first <= places) & (places < first + self._span)
+        is_distinct = is_inside & (_previous(tokens) < first)
+        sizes = is_distinct.sum(axis=1)
+        common = is_distinct.astype(float) @ has[:, sources].astype(float)
+        at_best = common / (sizes[:, None] + np.maximum(self._least_size[sources] - common, 0))
+        may_fit = may_fit[:, sources] & (at_best >= self._threshold)
+        while len(left := np.flatnonzero(may_fit.any(axis=0))):
+            source, tried = sources[left[0]], np.flatnonzero(may_fit[:, left[0]])
+            window = self._tokens[self._bounds[source] : self._bounds[source + 1]]
+            similarity = _best_similarities(tokens, firsts[tried], sizes[tried], window, self._span)
+            fits = similarity >= self._threshold
+            may_fit[:, left[0]] = may_fit[tried[fits]] = False
+            if fits.any():
+                yield tried[fits], source, similarity[fits]
+
+
+def _best_similarities(
+    tokens: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, source: np.ndarray, span: int
+) -> np.ndarray:
+    """For each stretch, over the runs of ``source`` that have both its ends and are no shorter.
+
+    ``sizes`` are those of the stretches' sets.
+    """
+    equal = tokens[:, None] == source
+    is_common = equal[firsts[:, None] + np.arange(span)].any(axis=1)
+    so_far = np.zeros((len(source) + 1, 3, len(firsts)), np.int32)
+    marked = np.stack((is_common, equal[firsts], equal[firsts + span - 1]))
+    np.cumsum(marked.transpose(2, 0, 1), axis=0, out=so_far[1:])
+
+    # A longer run is no worse without a token at its edge that none of the stretches has.
+    matched, shortest = np.flatnonzero(is_common.any(axis=0)), np.arange(len(source) - span + 1)
+    left, right = np.nonzero(matched - matched[:, None] >= span)
+    begins = np.concatenate((shortest, matched[left]))
+    stops = np.concatenate((shortest + span, matched[right] + 1))
+
+    common, heads, tails = (so_far[stops] - so_far[begins]).transpose(1, 0, 2)
+    distinct, previous = stops - begins, _previous(source)
+    if len(repeats := np.flatnonzero(previous >= 0)):
+        is_again = (previous[repeats] >= begins[:, None]) & (repeats < stops[:, None])
+        common = common - is_again.astype(float) @ is_common[:, repeats].T.astype(float)
+        distinct = distinct - is_again.sum(axis=1)
+    similarity = common / (sizes + distinct[:, None] - common)
+    return (similarity * ((heads > 0) & (tails > 0))).max(axis=0)
 
 
 def _previous(tokens: np.ndarray) -> np.ndarray:
@@ -208,6 +235,16 @@ def _reaches(windows: pa.Array, words: Words, options: PassageOptions) -> tuple[
     return text, begins, ends - begins - options.shingle_words + 1
 
 
+def _shingles(
+    words: Words, begins: np.ndarray, counts: np.ndarray, options: PassageOptions
+) -> tuple[np.ndarray, ...]:
+    """The first word, text and hash of each shingle that lies in any of the runs."""
+    low, high = overlaps(begins, begins + counts, 1)
+    first = ranges(low, high - low)
+    text = np.searchsorted(words.bounds, first, "right") - 1
+    return first, text, words.run_hashes(first, options.shingle_words)
+
+
 def _tokens(
     words: Words, begins: np.ndarray, counts: np.ndarray, options: PassageOptions
 ) -> pa.Array:

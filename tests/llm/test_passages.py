@@ -2,15 +2,20 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm.passages import remove_repeated_passages
+from ledgerloom.llm.shared_shingles import known_shingles, pack
 from ledgerloom.llm.windows import PassageOptions, cartesian_nodes, overlaps
-from tests.llm.support import in_order, prose, runs_of, table, words_of
+from ledgerloom.scratch import Scratch
+from ledgerloom.session import shared_folder
+from tests.llm.support import edited, in_order, prose, runs_of, table, words_of
 from tests.support.compare import tuples_of
 
 patiently = settings(deadline=None, derandomize=True)
@@ -155,5 +160,43 @@ def test_near_repeats_are_those_of_all_pairs(spark):
         assert all(p.source_id < row.doc_id and p.similarity >= 0.8 for p in row.passages)
 
 
+def test_known_shingles_are_those_of_any_earlier_document(spark):
+    draw = np.random.default_rng(0)
+    numbers = draw.integers(0, 40, 3000) << 33
+    hashes = draw.choice(draw.integers(0, 1 << 64, 900, np.uint64), 3000)
+    packs = [pack(numbers[part::4], hashes[part::4], buckets=5) for part in range(4)]
+    found = known_shingles(spark.createDataFrame(pa.Table.from_batches(packs))).collect()
+    assert {(row.number, mark % 2**32) for row in found for mark in row.known} == {
+        (number, int(shingle) % 2**32)
+        for number, shingle in zip(numbers, hashes, strict=True)
+        if numbers[hashes == shingle].min() < number
+    }
+
+
+def test_a_shingle_of_every_document_goes_to_its_bucket_once():
+    packs = pack(np.arange(1000), np.full(1000, 7, np.uint64), buckets=5).to_pylist()
+    assert [len(row["marks"]) for row in packs if row["bucket"] >= 0] == [4]
+
+
+def test_overlapping_windows_are_not_all_stored_at_once(spark, monkeypatch):
+    def stored():
+        return sum(path.stat().st_size for path in Path(shared_folder(spark)).glob("*/*/*.parquet"))
+
+    def measured(scratch, rows, **options):
+        before, written = stored(), write(scratch, rows, **options)
+        sizes.append((before, stored()))
+        return written
+
+    sizes, write, texts = [], Scratch.table, []
+    for seed in range(60):
+        # Made-up versions that are similar in some stretches only.
+        words = prose(seed, 600)
+        texts += [" ".join(words), edited(words, 25, seed)]
+    monkeypatch.setattr(Scratch, "table", measured)
+    remove_repeated_passages(table(spark, enumerate(texts)))
+    before, after = np.array(sizes).T
+    assert after.max() - before[0] < (after - before).sum() / 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert tuples_of(remove_repeated_passages(table(spark, []))) == []
