@@ -1,5 +1,7 @@
 """The end-to-end jobs: reruns, restarts, quality gates and backfills."""
 
+import csv
+import gzip
 import logging
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
@@ -46,6 +48,22 @@ def test_reruns_add_no_file_and_leave_no_copy(spark, sources, destination, tmp_p
     assert not list(Path(shared_folder(spark)).glob("nightly-*/[0-9]"))
 
 
+def test_the_raw_snapshots_are_gzipped_csv(sources, destination, tmp_path):
+    run_nightly(sources, destination, DEFAULT_AS_OF)
+    for name, count in EXTRACTED.items():
+        rows = []
+        for path in (tmp_path / f"raw/{name}_20240131").glob("part-*"):
+            with gzip.open(path, "rt", newline="", encoding="utf-8") as lines:
+                rows += csv.DictReader(lines)
+        assert [row["pulled_at"] for row in rows] == ["2024-01-31T02:00:00.000000+00:00"] * count
+
+
+def test_a_rerun_keeps_snapshots_that_were_saved_plain(spark, sources, destination, tmp_path):
+    run_nightly(sources, Destination.at(spark, str(tmp_path), compressed=False), DEFAULT_AS_OF)
+    assert run_nightly(sources, destination, DEFAULT_AS_OF).saved_rows == EXTRACTED
+    assert not list(tmp_path.rglob("*.gz"))
+
+
 def test_the_run_instant_defaults_to_now(sources, destination):
     started = datetime.now(timezone.utc)
     run_nightly(sources, destination)

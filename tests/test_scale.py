@@ -15,7 +15,7 @@ from ledgerloom.functions.clock import DEFAULT_AS_OF, Period, nights_between
 from ledgerloom.insights.queries import top_spend_categories
 from ledgerloom.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small, look_up, sift
 from ledgerloom.plans.nightly import Destination, run_nightly, summarise_run
-from ledgerloom.sources.tables import of_real_members
+from ledgerloom.sources.tables import of_real_members, without_other_members
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -121,6 +121,16 @@ def test_a_busy_key_is_split_when_joined(spark, set_option, join):
     assert "skew=true" in plan_of(totals)
 
 
+def test_rows_of_other_members_are_dropped_without_a_shuffle(spark):
+    flags = [(1, False), (1, True), (2, True), (3, None), (4, False), (4, False), (None, False)]
+    members = spark.createDataFrame(flags, "member_id long, is_test_account boolean")
+    rows = spark.createDataFrame(enumerate([1, 1, 2, 3, 4, 5, None]), "id long, member_id long")
+    kept = without_other_members(rows, members)
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert sorted(kept.collect()) == [(0, 1), (1, 1), (4, 4)]
+    assert sorted(kept.collect()) == sorted(of_real_members(rows, members).collect())
+
+
 def test_only_what_was_counted_to_be_small_is_broadcast(spark):
     def plan(row_count):
         return plan_of(spark.range(9).join(broadcast_if_small(spark.range(9), row_count), "id"))
