@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import TICK, Period, as_utc, instant, instants, run_instant
+from ledgerloom.operators.keyed import never_broadcast
 from ledgerloom.operators.running import with_count_up_to
 
 # Feature tables are keyed by the member and the run's instant.
@@ -99,7 +100,9 @@ class Tally:
         keys = [key] if only is None else [key, *only.columns]
         values = self._values(events, keys)
         if only is not None:
-            values = self.condense(values, keys).join(only, only.columns, "left_semi")
+            # Spark would move a semi join with a small table ahead of the condensing.
+            wanted = never_broadcast(only.distinct())
+            values = self.condense(values, keys).join(wanted, only.columns)
         if self.runs.is_single:
             copies = self.runs.assign(values)
         else:

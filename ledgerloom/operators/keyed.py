@@ -49,6 +49,14 @@ def broadcast_if_small(narrow_rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(narrow_rows) if row_count <= MAX_BROADCAST_ROWS else narrow_rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle these rows, which grow with the input, however small they look.
+
+    Spark judges by compressed size, and the driver's hash table of them is many times as large.
+    """
+    return rows.hint("merge")
+
+
 def sift(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Keep (``left_semi``) or drop (``left_anti``) a large table's rows that have the ``keys``.
 

@@ -31,7 +31,8 @@ def ranked_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     sizes = counts.groupBy(*keys).agg(F.sum("count").alias("value_count"))
     up_to = {"up_to": F.col("count")}
     ranked = with_running(counts, keys, ["value"], totals=up_to, row_count=row_count)
-    return join_null_safe(ranked.drop("count"), sizes, keys, "inner")
+    # Every value has a group. In an inner join, Spark might broadcast the values.
+    return join_null_safe(ranked.drop("count"), sizes, keys, "left")
 
 
 def quantile_of_ranked(part: int, parts: int) -> Column:

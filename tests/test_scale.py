@@ -85,6 +85,15 @@ def test_features_need_no_python_no_global_sort_and_no_single_task(feature_plan)
     assert not re.search("Python|rangepartitioning|SinglePartition|Cartesian|Nested", feature_plan)
 
 
+def test_features_send_no_table_through_the_driver(sources, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "10m")
+    features = unfilled_features(FeatureInputs.from_sources(sources), Runs.at(DEFAULT_AS_OF))
+    stages = plan_of(features).split("Exchange ")
+    assert ["partial_" in stage for stage in stages if "txns.parquet" in stage] == [True, True]
+    features.collect()
+    assert "Broadcast" not in plan_of(features)
+
+
 def test_events_are_aggregated_before_they_are_shuffled(feature_plan):
     stages = feature_plan.split("Exchange ")
     reading_events = [stage for stage in stages if re.search("(txns|logins).parquet", stage)]
