@@ -12,6 +12,7 @@ from ledgerloom.features.table import FEATURES
 from ledgerloom.models.logistic import LogisticModel, is_holdout
 from ledgerloom.models.saved import SavedModel
 from ledgerloom.models.scaling import Scaling
+from ledgerloom.operators.keyed import never_broadcast
 from ledgerloom.quality.checks import Validation, validate
 from ledgerloom.session import materialize
 from ledgerloom.store.feature_store import FeatureStore
@@ -36,7 +37,8 @@ def with_churn_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``churned``, and ``member_set``: ``train``, ``holdout`` or ``unlabelled``."""
     is_unknown = F.isnull("churned")
     member_set = F.when(is_unknown, UNLABELLED).when(is_holdout(), HOLDOUT).otherwise(TRAIN)
-    labelled = features.join(labels.select("member_id", "churned"), "member_id", "left")
+    outcomes = never_broadcast(labels.select("member_id", "churned"))
+    labelled = features.join(outcomes, "member_id", "left")
     return materialize(labelled.withColumn("member_set", member_set))
 
 

@@ -13,6 +13,7 @@ from ledgerloom.features.runs import Measure, Runs, Tally
 from ledgerloom.features.table import FeatureInputs, unfilled_features
 from ledgerloom.functions.clock import DEFAULT_AS_OF, Period, nights_between
 from ledgerloom.insights.queries import top_spend_categories
+from ledgerloom.models import churn
 from ledgerloom.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small, look_up, sift
 from ledgerloom.plans.nightly import Destination, run_nightly, summarise_run
 from ledgerloom.sources.tables import of_real_members, without_other_members
@@ -94,6 +95,15 @@ def test_features_send_no_table_through_the_driver(sources, set_option):
     assert "Broadcast" not in plan_of(features)
 
 
+def test_churn_labels_stay_out_of_the_driver(spark, set_option, monkeypatch):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "10m")
+    monkeypatch.setattr(churn, "materialize", lambda rows: rows)
+    members = spark.range(9).toDF("member_id")
+    labelled = churn.with_churn_labels(members, members.withColumn("churned", F.lit(True)))
+    assert len(labelled.collect()) == 9
+    assert "Broadcast" not in plan_of(labelled)
+
+
 def test_events_are_aggregated_before_they_are_shuffled(feature_plan):
     stages = feature_plan.split("Exchange ")
     reading_events = [stage for stage in stages if re.search("(txns|logins).parquet", stage)]
