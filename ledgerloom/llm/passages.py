@@ -30,17 +30,16 @@ from ledgerloom.llm import stretches, windows
 from ledgerloom.llm.batches import limit_batches
 from ledgerloom.llm.rows import row_key, text_or_empty
 from ledgerloom.llm.shared_shingles import PACKS, known_shingles
+from ledgerloom.llm.shared_windows import shared_windows
 from ledgerloom.llm.tiles import into_tiles, map_tiles
 from ledgerloom.llm.windows import PassageOptions
-from ledgerloom.llm.words import multipliers
-from ledgerloom.operators.keyed import look_up, union_all
+from ledgerloom.operators.keyed import union_all
 from ledgerloom.scratch import Scratch
 from ledgerloom.session import materialize
 
-# Most windows are shared with no other, and are dropped before those of the next pass are made.
-_HASHES_PER_PASS = 4
 _WINDOWS_PER_BLOCK = 1024
-_WINDOWS_PER_BUCKET = 20_000
+# A bucket holds the windows, or the shingles, of about this much text.
+_BYTES_PER_BUCKET = 4 << 20
 # Windows overlap, so with their shingles they outweigh the texts. Only a share is moved at a time.
 _GROUP_SHARES = 3
 _COPIES_PER_TURN = 2
@@ -62,18 +61,23 @@ def remove_repeated_passages(
     """
     options = options or PassageOptions()
     limit_batches(documents.sparkSession)
-    texts = documents.select(row_key(), text_or_empty())
-    key_type, id_type = _key_type(texts), documents.select("doc_id").dtypes[0][1]
+    id_type = documents.select("doc_id").dtypes[0][1]
 
     with Scratch(documents.sparkSession, "passages") as scratch:
         with Scratch(documents.sparkSession, "windows") as interim:
-            shared = _shared_windows(texts, options, interim)
-            later = interim.table(_after_first(shared, ["key"]), bulky=True)
-            settled = _settled_passages(texts, later, options, scratch)
-            unsettled = scratch.table(_unsettled_windows(shared, later, settled, interim))
-        sides = _open_and_source_windows(texts, unsettled, options, scratch)
-        passages = settled.union(_first_sources(*sides, options, scratch))
-        found = materialize(_passages_by_document(passages))
+            texts = interim.table(_numbered(documents), bulky=True)
+            keys = scratch.table(texts.select("number", "row_key"))
+            buckets = ceil((texts.agg(F.sum("bytes")).first()[0] or 1) / _BYTES_PER_BUCKET)
+            shared = shared_windows(texts, options, buckets, interim)
+            settled = _settled_passages(texts.select("number", "text"), shared, options, scratch)
+            shared = shared.select("number", "windows")
+            known = _known(texts, shared, options, buckets, interim)
+            still_open = _open_windows(texts, shared, known, settled, options)
+            still_open = scratch.table(still_open, bulky=True)
+            sources = _source_windows(texts, shared, known, still_open, options, interim)
+            sources = scratch.table(sources, bulky=True)
+        passages = settled.union(_first_sources(still_open, sources, options, scratch))
+        found = materialize(_passages_by_document(passages, keys))
 
     originals = documents.select(row_key(), "doc_id", F.col("text").cast("string"))
     return originals.join(found, "row_key", "left").mapInArrow(
@@ -83,106 +87,101 @@ def remove_repeated_passages(
     )
 
 
-def _key_type(rows: DataFrame) -> str:
-    return rows.schema["row_key"].dataType.simpleString()
-
-
 def _step(rows: DataFrame, task: Callable, options: PassageOptions, columns: str) -> DataFrame:
-    return rows.mapInArrow(partial(task, options=options), f"row_key {_key_type(rows)}, {columns}")
+    return rows.mapInArrow(partial(task, options=options), f"number long, {columns}")
 
 
-def _shared_windows(texts: DataFrame, options: PassageOptions, scratch: Scratch) -> DataFrame:
-    """The windows whose min-hash another one has too."""
-    orders, passes = multipliers(options.hashes), []
-    for done in range(0, options.hashes, _HASHES_PER_PASS):
-        task = partial(windows.compact_windows, orders=orders[done : done + _HASHES_PER_PASS])
-        compact = _step(texts, task, options, "key long, start int, stop int, end int")
-        passes.append(_shared(compact, ["key"], scratch))
-    return union_all(passes)
+def _numbered(documents: DataFrame) -> DataFrame:
+    """``row_key, text, copies, bytes`` of each distinct row, and a ``number`` that sorts alike."""
+    texts = documents.select(row_key(), text_or_empty()).repartitionByRange("row_key")
+    distinct = texts.groupBy("row_key").agg(
+        F.first("text").alias("text"), F.count("*").alias("copies")
+    )
+    return distinct.sortWithinPartitions("row_key").withColumns(
+        {"bytes": F.octet_length("text"), "number": F.monotonically_increasing_id()}
+    )
 
 
 def _settled_passages(
-    texts: DataFrame, later: DataFrame, options: PassageOptions, scratch: Scratch
+    texts: DataFrame, shared: DataFrame, options: PassageOptions, scratch: Scratch
 ) -> DataFrame:
     """The passages that resemble a first window, and all that repeat word for word."""
-    key_type = _key_type(texts)
     with Scratch(texts.sparkSession, "first-windows") as interim:
-        candidates = _step(
-            _by_document(later),
-            windows.join_intervals,
-            options,
-            f"start int, end int, source {key_type}, source_start int, source_end int",
-        )
-        excerpts = interim.table(_with_excerpts(interim.table(candidates), texts), bulky=True)
         verified = _step(
-            texts.join(excerpts, "row_key"),
+            texts.join(_with_excerpts(shared, texts), "number"),
             windows.verify,
             options,
-            f"passages array<struct<start: int, end: int, source: {key_type}, similarity: double>>,"
+            "passages array<struct<start: int, end: int, source: long, similarity: double>>,"
             "unmatched array<struct<key: long, opening: long, start: int, end: int>>",
         )
         verified, keys = interim.table(verified), ["key", "opening"]
-        unmatched = _shared(verified.select("row_key", F.inline("unmatched")), keys, interim)
-        rematched = _after_first(unmatched, keys).select(
-            "row_key", "start", "end", F.col("first.row_key").alias("source"), F.lit(1.0)
+        unmatched = verified.select("number", F.inline("unmatched"))
+        holders = unmatched.groupBy(*keys).agg(
+            F.min("number").alias("source"), F.max("number").alias("last")
+        )
+        firsts = interim.table(holders.where("source < last"))
+        rematched = unmatched.join(firsts, keys).select(
+            "number", "start", "end", "source", F.lit(1.0)
         )
-        passages = verified.select("row_key", F.inline("passages")).union(rematched)
-        return scratch.table(passages.where("row_key != source"))
+        passages = verified.select("number", F.inline("passages")).union(rematched)
+        return scratch.table(passages.where("number != source"))
 
 
-def _unsettled_windows(
-    shared: DataFrame, later: DataFrame, settled: DataFrame, scratch: Scratch
+def _known(
+    texts: DataFrame, shared: DataFrame, options: PassageOptions, buckets: int, scratch: Scratch
 ) -> DataFrame:
-    """Each document's ``windows`` in groups where a later one is not wholly ``removed``.
-
-    The documents get a ``number`` that sorts like their key.
-    """
-    removed = _listed(settled, "removed")
-    unsettled = (
-        _listed(later.where("row_key != first.row_key"), "windows", "key")
-        .join(removed, "row_key", "left")
-        .mapInArrow(stretches.unsettled_keys, "key long")
+    """The ``known_shingles`` among those within reach of a shared window."""
+    into_packs = partial(stretches.window_shingles, options=options, buckets=buckets)
+    holders = texts.select("number", "text").join(shared, "number")
+    with Scratch(texts.sparkSession, "shingles") as interim:
+        packs = interim.table(holders.mapInArrow(into_packs, PACKS))
+        return scratch.table(known_shingles(packs))
+
+
+def _open_windows(
+    texts: DataFrame,
+    shared: DataFrame,
+    known: DataFrame,
+    settled: DataFrame,
+    options: PassageOptions,
+) -> DataFrame:
+    """The windows that may still hold a repeat."""
+    holders = (
+        texts.join(shared, "number")
+        .join(known.where(F.size("known") > 0), "number")
+        .join(_listed(settled, "removed"), "number", "left")
+        .select("number", "text", "windows", "known", "removed")
     )
-    members = shared.join(scratch.lookup_table(unsettled.distinct()), "key", "left_semi")
-    listed = scratch.table(_listed(members, "windows", "key").join(removed, "row_key", "left"))
-    return listed.orderBy("row_key").withColumn("number", F.monotonically_increasing_id())
-
-
-def _open_and_source_windows(
-    texts: DataFrame, unsettled: DataFrame, options: PassageOptions, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The windows that may still hold a repeat, and those that may hold its source."""
-    with Scratch(texts.sparkSession, "holders") as interim:
-        holders = interim.table(texts.join(unsettled, "row_key"), bulky=True)
-        window_count = unsettled.agg(F.sum(F.size("windows"))).first()[0] or 1
-        buckets = ceil(window_count / _WINDOWS_PER_BUCKET)
-        into_packs = partial(stretches.window_shingles, options=options, buckets=buckets)
-        packs = holders.select("number", "text", "windows").mapInArrow(into_packs, PACKS)
-        known = interim.table(known_shingles(packs))
-
-        stretch = "struct<token: int, start: int, end: int>"
-        still_open = _step(
-            holders.join(known, "number"),
-            stretches.open_windows,
-            options,
-            f"group long, tokens array<long>, stretches array<{stretch}>",
-        )
-        still_open = scratch.table(still_open, bulky=True)
-
-        keys = interim.lookup_table(still_open.select(F.col("group").alias("key")).distinct())
-        partners = (
-            unsettled.select("number", F.inline("windows"))
-            .join(keys, "key", "left_semi")
-            .groupBy("number")
-            .agg(F.collect_list(F.struct("start", "end", "key")).alias("windows"))
-        )
-        sources = _step(
-            holders.select("number", "row_key", "text").join(partners, "number"),
-            stretches.source_windows,
-            options,
-            "group long, tokens array<long>",
-        )
-        return still_open, scratch.table(sources, bulky=True)
+    stretch = "struct<token: int, start: int, end: int>"
+    columns = f"group long, tokens binary, stretches array<{stretch}>"
+    still_open = _step(holders, stretches.open_windows, options, columns)
+    return still_open.withColumn("node", F.xxhash64("number", "tokens"))
+
+
+def _source_windows(
+    texts: DataFrame,
+    shared: DataFrame,
+    known: DataFrame,
+    still_open: DataFrame,
+    options: PassageOptions,
+    scratch: Scratch,
+) -> DataFrame:
+    """The windows that may hold the source of a later one that is still open."""
+    latest = still_open.groupBy(F.col("group").alias("key")).agg(F.max("number").alias("latest"))
+    partners = (
+        shared.mapInArrow(stretches.window_rows, "key long, start int, end int, number long")
+        .join(scratch.lookup_table(latest), "key")
+        .where("number < latest")
+    )
+    holders = (
+        texts.join(_listed(partners, "windows", "key"), "number")
+        .join(known.withColumn("shared", F.concat("known", "passed_on")), "number")
+        .select("number", "row_key", "text", "windows", "shared")
+    )
+    key_type = texts.schema["row_key"].dataType.simpleString()
+    columns = f"row_key {key_type}, group long, shingles array<long>, tokens binary"
+    sources = _step(holders, stretches.source_windows, options, columns)
+    return sources.withColumn("node", F.xxhash64("row_key", "shingles")).drop("row_key", "shingles")
 
 
 def _first_sources(
@@ -201,16 +200,14 @@ def _matches(
     still_open: DataFrame, sources: DataFrame, options: PassageOptions, scratch: Scratch
 ) -> DataFrame:
     """The first matches in some groups. Their tiles take turns if they need many copies."""
-    distinct = sources.groupBy("group", "tokens").agg(F.min("row_key").alias("row_key"))
+    distinct = sources.groupBy("group", "tokens").agg(
+        F.min("number").alias("number"), F.min_by("node", "number").alias("node")
+    )
     members = still_open.unionByName(distinct, allowMissingColumns=True).withColumns(
-        {
-            "node": F.xxhash64("row_key", "tokens"),
-            "load": F.lit(1 / _WINDOWS_PER_BLOCK),
-            "is_inner": F.isnotnull("stretches"),
-        }
+        {"load": F.lit(1 / _WINDOWS_PER_BLOCK), "is_inner": F.isnotnull("stretches")}
     )
-    key, compare = _key_type(sources), partial(stretches.match_in_tiles, options=options)
-    columns = f"row_key {key}, source {key}, node long, start int, end int, similarity double"
+    compare = partial(stretches.match_in_tiles, options=options)
+    columns = "number long, source long, node long, start int, end int, similarity double"
     with Scratch(sources.sparkSession, "tiles") as interim:
         members = interim.table(members)
         tiled = into_tiles(members, interim)
@@ -222,65 +219,39 @@ def _matches(
 
 def _first_matches(matches: DataFrame) -> DataFrame:
     first = F.min(F.struct("source", "node", "similarity")).alias("first")
-    place = ["row_key", "start", "end"]
+    place = ["number", "start", "end"]
     return matches.groupBy(*place).agg(first).select(*place, "first.*")
 
 
 def _listed(spans: DataFrame, name: str, *more_columns: str) -> DataFrame:
-    """``row_key``, and each document's spans as a list of that name."""
+    """``number``, and each document's spans as a list of that name."""
     span = F.struct("start", "end", *more_columns)
-    return spans.groupBy("row_key").agg(F.collect_list(span).alias(name))
-
-
-def _shared(spans: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
-    """The spans whose keys another one has too. The rest take up no room afterwards."""
-    with Scratch(spans.sparkSession, "spans") as interim:
-        spans = interim.table(spans)
-        repeated = interim.table(spans.groupBy(*keys).count().where("count > 1").select(*keys))
-        return scratch.table(spans.join(repeated, keys, "left_semi"))
+    return spans.groupBy("number").agg(F.collect_list(span).alias(name))
 
 
-def _after_first(spans: DataFrame, keys: list[str]) -> DataFrame:
-    """The spans that are not the first with their keys, each with that ``first`` one."""
-    place = F.struct("row_key", "start", "end")
-    firsts = spans.groupBy(*keys).agg(F.min(place).alias("first"))
-    return look_up(spans, firsts, keys).where(place != F.col("first"))
-
-
-def _by_document(later: DataFrame) -> DataFrame:
-    """Each document's windows together, by the document of their first, from left to right."""
-    numbered = later.select(
-        *("row_key", "start", "stop", "end"),
-        F.xxhash64("row_key").alias("document"),
-        F.xxhash64("first.row_key").alias("source_document"),
-        F.col("first.row_key").alias("source"),
-        F.col("first.start").alias("source_start"),
-        F.col("first.end").alias("source_end"),
-    )
-    return numbered.repartition("document").sortWithinPartitions(
-        "document", "source_document", "start", "stop", "source_start", "source_end"
-    )
-
-
-def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_excerpts(shared: DataFrame, texts: DataFrame) -> DataFrame:
     """Per document: its ``candidates`` with their sources' words, and its ``full`` intervals."""
     begin, end = F.col("source_start"), F.col("source_end")
-    excerpt = F.substring(F.col("text").cast("binary"), begin + 1, end - begin).alias("excerpt")
-    sourced = candidates.join(texts.withColumnRenamed("row_key", "source"), "source").select(
-        "row_key", F.struct("start", "end", "source", excerpt).alias("candidate")
-    )
-    full = candidates.where(F.isnull("source")).select(
-        "row_key", F.struct("start", "end").alias("full")
+    excerpt = F.substring("text", begin + 1, end - begin).alias("excerpt")
+    candidates = shared.select(F.col("number").alias("holder"), F.inline("candidates"))
+    sourced = (
+        texts.join(candidates, F.col("source") == F.col("number"))
+        .withColumn("text", F.col("text").cast("binary"))
+        .select("holder", F.struct("start", "end", "source", excerpt).alias("candidate"))
+        .groupBy(F.col("holder").alias("number"))
+        .agg(F.collect_list("candidate").alias("candidates"))
     )
-    lists = [F.collect_list("candidate").alias("candidates"), F.collect_list("full").alias("full")]
-    return sourced.unionByName(full, allowMissingColumns=True).groupBy("row_key").agg(*lists)
+    full = shared.where(F.size("candidates") + F.size("full") > 0).select("number", "full")
+    return full.join(sourced, "number", "left")
 
 
-def _passages_by_document(passages: DataFrame) -> DataFrame:
+def _passages_by_document(passages: DataFrame, keys: DataFrame) -> DataFrame:
     """``row_key, passages``. A document that is only the source of others has an empty list."""
-    passage = F.struct("start", "end", F.col("source.doc_id").alias("source_id"), "similarity")
-    sides = passages.select(
-        passage.alias("passage"), F.posexplode(F.array("row_key", "source")).alias("side", "holder")
+    ids = keys.select(F.col("number").alias("source"), F.col("row_key.doc_id").alias("source_id"))
+    sides = passages.join(ids, "source").select(
+        F.struct("start", "end", "source_id", "similarity").alias("passage"),
+        F.posexplode(F.array("number", "source")).alias("side", "number"),
     )
     own = F.collect_set(F.when(F.col("side") == 0, F.col("passage")))
-    return sides.groupBy(F.col("holder").alias("row_key")).agg(F.sort_array(own).alias("passages"))
+    listed = sides.groupBy("number").agg(F.sort_array(own).alias("passages"))
+    return listed.join(keys, "number").select("row_key", "passages")

@@ -1,50 +1,50 @@
-"""Which of a document's shingles an earlier one has too, at a few bytes for each shingle.
+"""Which of a document's shingles another one has too, at a few bytes for each shingle.
 
-Shingles travel in packs, one for each batch of documents and bucket of hashes, and inside a bucket
-go by a 32-bit mark. Marks that agree by chance can add to the known shingles, but hide none.
+Shingles travel in ``packs``, and inside a bucket go by a 32-bit mark. Marks that agree by chance
+can add to the shared shingles, but hide none.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import byte_buffer, cut_bytes, cut_list, run_bounds, whole_groups
+from ledgerloom.llm.batches import cut_list, run_bounds
+from ledgerloom.llm.packs import answer, map_packs, send, unpacked
 
-PACKS = "bucket long, numbers binary, marks binary"
+PACKS = "bucket long, home long, numbers binary, marks binary"
 
 
 def pack(numbers: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
     """``PACKS`` of shingles, given their hashes and the ``numbers`` that order their documents.
 
-    Only a shingle's first holder goes to its bucket, so the commonest shingle crowds none. The
-    others are known to come later, and get a negative bucket to themselves.
+    Only a shingle's first holder goes to its bucket, so the commonest shingle crowds none. What
+    the documents share among themselves is already answered.
     """
-    entries, is_later = _holders(numbers, hashes)
-    bucket = (hashes[entries] >> np.uint64(32)).astype(np.int64) % buckets
-    bucket[is_later] = -1
-    order = np.argsort(bucket << 32 | entries)
-    entries, bucket = entries[order], bucket[order]
-    bucket[bucket < 0] -= numbers[0]
-    bounds = run_bounds(bucket)
-    return pa.record_batch(
-        {
-            "bucket": bucket[bounds[:-1]],
-            "numbers": cut_bytes(numbers[entries], 8 * bounds),
-            "marks": cut_bytes(hashes[entries].astype(np.uint32), 4 * bounds),
-        }
+    order = np.argsort(hashes)
+    bounds = run_bounds(hashes[order])
+    least, shared, signed = _holders(numbers, order, bounds)
+    first_holder = np.full(len(numbers), -1)
+    first_holder[order[bounds[:-1]]] = least
+    sent = np.flatnonzero(first_holder >= 0)
+    bucket = (hashes[sent] >> np.uint64(32)).astype(np.int64) % buckets
+    return send(
+        np.append(bucket, np.full(len(shared), -1)),
+        numbers[0],
+        numbers=np.append(first_holder[sent], signed),
+        marks=hashes[np.append(sent, shared)].astype(np.uint32),
     )
 
 
 def known_shingles(packs: DataFrame) -> DataFrame:
-    """``number, known``: the marks of the shingles that a document with a lower number has."""
-    together = packs.repartition("bucket").sortWithinPartitions("bucket")
-    found = together.mapInArrow(_later_marks, "number long, marks array<int>")
-    return found.groupBy("number").agg(F.flatten(F.collect_list("marks")).alias("known"))
+    """``number, known, passed_on``, all of a document's shingles being packed together.
+
+    ``known`` are the marks of the shingles that a document with a lower number has, and
+    ``passed_on`` include those that only documents with higher numbers have.
+    """
+    answers = map_packs(packs, "bucket", _shared_marks, "home long, numbers binary, marks binary")
+    columns = "number long, known array<int>, passed_on array<int>"
+    return map_packs(answers, "home", _marks_by_document, columns)
 
 
 def is_listed(marks: pa.Array, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -55,23 +55,39 @@ def is_listed(marks: pa.Array, text: np.ndarray, hashes: np.ndarray) -> np.ndarr
     return pc.is_in(sought, pa.array(listed)).to_numpy(zero_copy_only=False)
 
 
-def _later_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, bounds in whole_groups(batches, ["bucket"]):
-        for low, high in pairwise(bounds):
-            numbers = byte_buffer(rows["numbers"][low:high])[0].view(np.int64)
-            marks = byte_buffer(rows["marks"][low:high])[0].view(np.int32)
-            if rows["bucket"][low].as_py() >= 0:
-                entries, is_later = _holders(numbers, marks)
-                later = np.sort(entries[is_later])
-                numbers, marks = numbers[later], marks[later]
-            if len(numbers):
-                runs = run_bounds(numbers)
-                lists = {"number": numbers[runs[:-1]], "marks": cut_list(marks, runs)}
-                yield pa.record_batch(lists)
-
-
-def _holders(numbers: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One entry for each shingle and holder, and whether another holder comes before it."""
-    order = np.lexsort((numbers, shingles))
-    entries = order[run_bounds(shingles[order], numbers[order])[:-1]]
-    return entries, np.append(False, shingles[entries[1:]] == shingles[entries[:-1]])
+def _shared_marks(packs: pa.RecordBatch) -> pa.RecordBatch:
+    numbers, bounds = unpacked(packs["numbers"], np.int64)
+    marks, _ = unpacked(packs["marks"], np.int32)
+    if packs["bucket"][0].as_py() >= 0:
+        ranked = np.sort(marks.astype(np.int64) << 32 | np.arange(len(marks)))
+        _, shared, numbers = _holders(numbers, ranked & 0xFFFFFFFF, run_bounds(ranked >> 32))
+        marks, bounds = marks[shared], shared.searchsorted(bounds)
+    return answer(packs["home"], bounds, numbers=numbers, marks=marks)
+
+
+def _marks_by_document(answers: pa.RecordBatch) -> pa.RecordBatch:
+    signed, _ = unpacked(answers["numbers"], np.int64)
+    marks, _ = unpacked(answers["marks"], np.uint32)
+    holders = pa.array(np.maximum(signed, ~signed)).dictionary_encode()
+    entries = holders.indices.to_numpy().astype(np.int64) << 32 | marks
+    edges = np.arange(len(holders.dictionary) + 1) << 32
+    columns = {"number": holders.dictionary}
+    for name, is_chosen in (("known", signed >= 0), ("passed_on", signed < 0)):
+        chosen = np.sort(entries[is_chosen])
+        columns[name] = cut_list(chosen.astype(np.int32), chosen.searchsorted(edges))
+    return pa.record_batch(columns)
+
+
+def _holders(numbers: np.ndarray, order: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each shingle's first holder, the entries of shingles with several, and their numbers.
+
+    ``order`` has a shingle's entries between two ``bounds``. A first holder's number is inverted.
+    """
+    ordered, sizes = numbers[order], np.diff(bounds)
+    least = np.minimum.reduceat(ordered, bounds[:-1])
+    is_later = ordered > least.repeat(sizes)
+    has_several = np.logical_or.reduceat(is_later, bounds[:-1]).repeat(sizes)
+    holders = np.zeros(len(numbers), np.int8)
+    holders[order[has_several]] = 1 + is_later[has_several]
+    shared = np.flatnonzero(holders)
+    return least, shared, np.where(holders[shared] > 1, numbers[shared], ~numbers[shared])

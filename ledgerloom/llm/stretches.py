@@ -6,26 +6,28 @@ bytes, their ``windows`` and what is already ``removed``, and with their ``known
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerloom.llm.batches import bounds_from, cut_list, owners, ranges, text_slices
+from ledgerloom.llm.batches import bounds_from, cut_list, owners, ranges, run_bounds, text_slices
+from ledgerloom.llm.packs import packed_runs, unpacked
 from ledgerloom.llm.shared_shingles import is_listed, pack
+from ledgerloom.llm.shared_windows import window_lists
 from ledgerloom.llm.windows import PassageOptions, in_text, overlaps, word_numbers
-from ledgerloom.llm.words import Words, distinct_per_text, split_words
+from ledgerloom.llm.words import Words, distinct_per_text, scramble, split_words
 
+# So many of a tile's sources are tried directly. The rest are searched through an index.
+_DIRECT_SOURCES = 12
 
-def unsettled_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``key`` of each window that is not wholly removed."""
+
+def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key, start, end, number`` of each window."""
     for batch in filter(len, batches):
-        starts, ends = _on_one_axis(batch["windows"])
-        low, high = overlaps(*_on_one_axis(batch["removed"]), 1)
-        reach = np.append(-1, high)[np.searchsorted(low, starts, "right")]
-        keys = batch["windows"].flatten().field("key")
-        yield pa.record_batch({"key": keys.filter(ends > reach).unique()})
+        windows = window_lists(batch["windows"])
+        number = batch["number"].take(windows.value_parent_indices())
+        yield pa.RecordBatch.from_struct_array(windows.flatten()).append_column("number", number)
 
 
 def window_shingles(
@@ -36,7 +38,7 @@ def window_shingles(
         numbers, hashes = [], []
         for batch in text_slices([whole_batch]):
             words = split_words(batch["text"])
-            _, begins, counts = _reaches(batch["windows"], words, options)
+            _, begins, counts = _reaches(window_lists(batch["windows"]), words, options)
             _, text, shingles = _shingles(words, begins, counts, options)
             numbers.append(batch["number"].to_numpy()[text])
             hashes.append(shingles)
@@ -46,45 +48,40 @@ def window_shingles(
 def open_windows(
     batches: Iterator[pa.RecordBatch], options: PassageOptions
 ) -> Iterator[pa.RecordBatch]:
-    """``row_key, group, tokens, stretches`` of the windows that may still hold a repeat.
+    """``number, group, tokens, stretches`` of the windows that may still hold a repeat.
 
     A stretch cannot be one if even all earlier documents together lack too many of its shingles,
     or one at its ends. It adds nothing if all its words are removed already.
     """
     span, width = options.span, options.min_words
-    for batch in text_slices(batches):
+    for batch in text_slices(map(_unsettled, filter(len, batches))):
         words = split_words(batch["text"])
-        is_known, is_removed, is_new = np.zeros((3, len(words.starts)), bool)
+        is_removed = np.zeros(len(words.starts), bool)
         low, high = overlaps(*word_numbers(batch["removed"], words), 1)
         is_removed[ranges(low, high - low)] = True
 
         begins, ends = word_numbers(batch["windows"], words)
         counts = ends - begins - width + 1
-        word, text, hashes = _shingles(words, begins, counts + span - 1, options)
-        is_known[word] = found = is_listed(batch["known"], text, hashes)
-        # Similarity is that of sets, so a shingle may count against a stretch only once.
-        _, once = np.unique(hashes[~found], return_index=True)
-        is_new[word[~found][once]] = True
-
-        window, first = owners(bounds_from(counts)), ranges(begins, counts)
-        new, removed = bounds_from(is_new), bounds_from(is_removed)
-        is_open = (
-            is_known[first]
-            & is_known[first + span - 1]
+        is_known, new = _listed_and_new(batch["known"], words, begins, counts + span - 1, options)
+        first, removed = np.flatnonzero(is_known[: 1 - width]), bounds_from(is_removed)
+        first = first[
+            is_known[first + span - 1]
             & ((span - new[first + span] + new[first]) / span >= options.threshold)
             & (removed[first + width] - removed[first] < width)
-        )
-        window, first = window[is_open], first[is_open]
+        ]
+        low, high = first.searchsorted(begins), first.searchsorted(begins + counts)
+        window, first = owners(bounds_from(high - low)), first[ranges(low, high - low)]
         text = np.searchsorted(words.bounds, begins, "right") - 1
         places = _places(first, width, words, text[window])
         stretches = pa.record_batch({"token": (first - begins[window]).astype(np.int32)} | places)
-        kept, sizes = np.unique(window, return_counts=True)
+        kept = np.flatnonzero(high - low)
+        tokens = _tokens(words, begins[kept], counts[kept] + span - 1, options)
         yield pa.record_batch(
             {
-                "row_key": batch["row_key"].take(text[kept]),
+                "number": batch["number"].take(text[kept]),
                 "group": batch["windows"].flatten().field("key").take(kept),
-                "tokens": _tokens(words, begins[kept], counts[kept] + span - 1, options),
-                "stretches": cut_list(stretches.to_struct_array(), bounds_from(sizes)),
+                "tokens": packed_runs(*tokens),
+                "stretches": cut_list(stretches.to_struct_array(), bounds_from((high - low)[kept])),
             }
         )
 
@@ -92,15 +89,26 @@ def open_windows(
 def source_windows(
     batches: Iterator[pa.RecordBatch], options: PassageOptions
 ) -> Iterator[pa.RecordBatch]:
-    """``row_key, group, tokens``: the shingles within reach of each window."""
+    """``number, row_key, group`` of possible sources, their ``shingles``, and those as ``tokens``.
+
+    A window is none if every run in its reach has too many shingles that are not ``shared``.
+    """
+    span = options.span
     for batch in text_slices(batches):
         words = split_words(batch["text"])
         text, begins, counts = _reaches(batch["windows"], words, options)
+        _, new = _listed_and_new(batch["shared"], words, begins, counts, options)
+        runs = np.flatnonzero(span / (span + new[span:] - new[:-span]) >= options.threshold)
+        low, high = runs.searchsorted(begins), runs.searchsorted(begins + counts - span, "right")
+        kept = np.flatnonzero(high - low)
+        tokens = _tokens(words, begins[kept], counts[kept], options)
         yield pa.record_batch(
             {
-                "row_key": batch["row_key"].take(text),
-                "group": batch["windows"].flatten().field("key"),
-                "tokens": _tokens(words, begins, counts, options),
+                "number": batch["number"].take(text[kept]),
+                "row_key": batch["row_key"].take(text[kept]),
+                "group": batch["windows"].flatten().field("key").take(kept),
+                "shingles": cut_list(*tokens),
+                "tokens": packed_runs(*tokens),
             }
         )
 
@@ -108,45 +116,107 @@ def source_windows(
 def match_in_tiles(
     rows: pa.RecordBatch, bounds: np.ndarray, options: PassageOptions
 ) -> Iterator[pa.RecordBatch]:
-    """``row_key, source, node, start, end, similarity``: each stretch's first source in a tile.
+    """``number, source, node, start, end, similarity``: each stretch's first source in a tile.
 
     Rows with ``stretches`` are open windows, and the others are sources.
     """
-    is_source = rows["stretches"].is_null().to_numpy(zero_copy_only=False)
+    is_source, tile = rows["stretches"].is_null().to_numpy(zero_copy_only=False), owners(bounds)
     # A document's open windows precede its sources, so only earlier documents lie before them.
-    keys = [owners(bounds), *rows["row_key"].flatten(), is_source, rows["node"]]
-    keys = pa.table(keys, names=["tile", "doc_id", "content", "is_source", "node"])
-    ascending = [(name, "ascending") for name in keys.column_names]
-    order = pc.sort_indices(keys, ascending, null_placement="at_start").to_numpy()
-    rows, is_source = rows.take(order), is_source[order]
-
-    tokens = rows["tokens"].flatten().to_numpy()
-    sizes = rows["tokens"].value_lengths().to_numpy()
-    token, start, end = (column.to_numpy() for column in rows["stretches"].flatten().flatten())
-    tokens_at = bounds_from(sizes)
-    stretches_at = bounds_from(rows["stretches"].value_lengths().fill_null(0).to_numpy())
-
-    found = []
-    for low, high in pairwise(bounds):
-        sources = low + np.flatnonzero(is_source[low:high])
-        if len(sources) in (0, high - low) or is_source[sources[0] : high].all():
-            continue
-        held = tokens[ranges(tokens_at[sources], sizes[sources])]
-        index = _Sources(held, bounds_from(sizes[sources]), options)
-        for row in sources[0] + np.flatnonzero(~is_source[sources[0] : high]):
-            own, earlier = tokens[tokens_at[row] : tokens_at[row + 1]], sources.searchsorted(row)
-            firsts = token[stretches_at[row] : stretches_at[row + 1]]
-            for fitting, source, similarity in index.first_matches(own, firsts, earlier):
-                origins = np.full(len(fitting), sources[source])
-                found.append((stretches_at[row] + fitting, origins, similarity))
-    if found:
-        stretch, origins, similarity = map(np.concatenate, zip(*found, strict=True))
-        sides = [rows["row_key"].take(side) for side in (owners(stretches_at)[stretch], origins)]
-        yield pa.record_batch(
-            [*sides, rows["node"].take(origins), start[stretch], end[stretch], similarity],
-            names=["row_key", "source", "node", "start", "end", "similarity"],
+    order = np.lexsort((rows["node"].to_numpy(), is_source, rows["number"].to_numpy(), tile))
+    search, is_source = _Search(rows.take(order), options), is_source[order]
+    sources, sources_before = np.flatnonzero(is_source), bounds_from(is_source)
+    first_source = sources_before[bounds[tile]]
+    earlier = sources_before[:-1] - first_source
+
+    waiting, left = np.flatnonzero(~is_source & (earlier > 0)), []
+    for turn in range(_DIRECT_SOURCES):
+        is_decided = search.try_pairs(waiting, sources[first_source[waiting] + turn])
+        left.append(waiting[~is_decided])
+        waiting = search.still_open(waiting[is_decided & (earlier[waiting] > turn + 1)])
+        if not len(waiting):
+            break
+    left = np.sort(np.concatenate([*left, waiting]))
+    for own in filter(len, np.split(left, run_bounds(tile[left]))):
+        search.try_all(own, sources[first_source[own[0]] : sources_before[own[-1]]])
+    yield search.matches()
+
+
+class _Search:
+    """Windows, named by their row, and the source found so far for each of their stretches."""
+
+    def __init__(self, rows: pa.RecordBatch, options: PassageOptions):
+        self._rows, self._options = rows, options
+        self._tokens, self._tokens_at = unpacked(rows["tokens"], np.int64)
+        self._counts = rows["stretches"].value_lengths().fill_null(0).to_numpy()
+        self._sizes, self._stretches_at = np.diff(self._tokens_at), bounds_from(self._counts)
+        self._stretches, self._holder = rows["stretches"].flatten(), owners(self._stretches_at)
+        self._firsts = self._stretches.field("token").to_numpy()
+        self._source, self._similarity = np.full(len(self._firsts), -1), np.zeros(len(self._firsts))
+        marks = np.sort(owners(self._tokens_at) << 32 | self._tokens.astype(np.uint32))
+        self._may_repeat = np.zeros(len(rows), bool)
+        self._may_repeat[marks[1:][marks[1:] == marks[:-1]] >> 32] = True
+
+    def try_pairs(self, own: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """Compare pairs of windows all at once, and tell which of them that has decided.
+
+        A pair stays undecided if it may fit and either window repeats a shingle.
+        """
+        span, threshold = self._options.span, self._options.threshold
+        (tokens, bounds), (held, held_bounds) = self._tokens_of(own), self._tokens_of(sources)
+        # Salting keeps each window from matching any source but its own.
+        salts = scramble(own.astype(np.uint64)).view(np.int64)
+        held = pa.array(held ^ salts.repeat(np.diff(held_bounds)))
+        place = pc.index_in(tokens ^ salts.repeat(np.diff(bounds)), held).fill_null(-1).to_numpy()
+
+        stretch = ranges(self._stretches_at[own], self._counts[own])
+        pair, so_far = owners(bounds_from(self._counts[own])), bounds_from(place >= 0)
+        first = bounds[pair] + self._firsts[stretch]
+        has_enough = (so_far[first + span] - so_far[first]) / span >= threshold
+        may_fit = (place[first] >= 0) & (place[first + span - 1] >= 0) & (self._source[stretch] < 0)
+        may_fit &= has_enough | self._may_repeat[own][pair]
+        repeats = (self._may_repeat[own] | self._may_repeat[sources])[pair]
+
+        tried = np.flatnonzero(may_fit & ~repeats)
+        similarity = _similarities_of_places(place[first[tried, None] + np.arange(span)], threshold)
+        fits = tried[similarity >= threshold]
+        self._source[stretch[fits]] = sources[pair[fits]]
+        self._similarity[stretch[fits]] = similarity[similarity >= threshold]
+        return np.bincount(pair[may_fit & repeats], minlength=len(own)) == 0
+
+    def try_all(self, own: np.ndarray, sources: np.ndarray) -> None:
+        """Compare windows of one tile with all the ``sources`` before them."""
+        index = _Sources(*self._tokens_of(sources), self._options)
+        for row, earlier in zip(own, sources.searchsorted(own), strict=True):
+            low, high = self._stretches_at[row : row + 2]
+            stretch = low + np.flatnonzero(self._source[low:high] < 0)
+            tokens = self._tokens[self._tokens_at[row] : self._tokens_at[row + 1]]
+            found = index.first_matches(tokens, self._firsts[stretch], earlier)
+            for fitting, source, similarity in found:
+                self._source[stretch[fitting]] = sources[source]
+                self._similarity[stretch[fitting]] = similarity
+
+    def still_open(self, own: np.ndarray) -> np.ndarray:
+        """Those of the windows that have a stretch without a source."""
+        return own[np.bincount(self._holder[self._source < 0], minlength=len(self._rows))[own] > 0]
+
+    def matches(self) -> pa.RecordBatch:
+        """The stretches that have a source."""
+        stretch = np.flatnonzero(self._source >= 0)
+        return pa.record_batch(
+            {
+                "number": self._rows["number"].take(self._holder[stretch]),
+                "source": self._rows["number"].take(self._source[stretch]),
+                "node": self._rows["node"].take(self._source[stretch]),
+                "start": self._stretches.field("start").take(stretch),
+                "end": self._stretches.field("end").take(stretch),
+                "similarity": self._similarity[stretch],
+            }
         )
 
+    def _tokens_of(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = self._sizes[windows]
+        return self._tokens[ranges(self._tokens_at[windows], sizes)], bounds_from(sizes)
+
 
 class _Sources:
     """The source windows of one tile, with an index from shingles to windows."""
@@ -188,6 +258,24 @@ class _Sources:
                 yield tried[fits], source, similarity[fits]
 
 
+def _similarities_of_places(places: np.ndarray, threshold: float) -> np.ndarray:
+    """``_best_similarities`` without repeats, from where the source has each shingle, or -1.
+
+    The best run covers all of a stretch's places but for a few at either side.
+    """
+    span, ranked, best = places.shape[1], np.sort(places), np.zeros(len(places))
+    missing, ends = (places < 0).sum(axis=1), np.sort(places[:, [0, -1]])
+    before, after = (ranked < ends[:, :1]).sum(axis=1) - missing, (ranked > ends[:, 1:]).sum(axis=1)
+    spare = span - int(span * threshold)
+    for left in range(min(spare, before.max(initial=0)) + 1):
+        for right in range(min(spare - left, after.max(initial=0)) + 1):
+            rows = np.flatnonzero((before >= left) & (after >= right))
+            common = span - missing[rows] - left - right
+            length = ranked[rows, -1 - right] - ranked[rows, missing[rows] + left] + 1
+            best[rows] = np.maximum(best[rows], common / (span + length.clip(span) - common))
+    return best
+
+
 def _best_similarities(
     tokens: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, source: np.ndarray, span: int
 ) -> np.ndarray:
@@ -201,11 +289,13 @@ def _best_similarities(
     marked = np.stack((is_common, equal[firsts], equal[firsts + span - 1]))
     np.cumsum(marked.transpose(2, 0, 1), axis=0, out=so_far[1:])
 
-    # A longer run is no worse without a token at its edge that none of the stretches has.
-    matched, shortest = np.flatnonzero(is_common.any(axis=0)), np.arange(len(source) - span + 1)
-    left, right = np.nonzero(matched - matched[:, None] >= span)
-    begins = np.concatenate((shortest, matched[left]))
-    stops = np.concatenate((shortest + span, matched[right] + 1))
+    # At its edges, a longer run is no worse with a token that the stretch has, or without another.
+    edges = np.diff(is_common.view(np.int8), prepend=0, append=0)
+    opens, closes = (np.flatnonzero((edges == step).any(axis=0)) for step in (1, -1))
+    left, right = np.nonzero(closes - opens[:, None] > span)
+    shortest = np.arange(len(source) - span + 1)
+    begins = np.concatenate((shortest, opens[left]))
+    stops = np.concatenate((shortest + span, closes[right]))
 
     common, heads, tails = (so_far[stops] - so_far[begins]).transpose(1, 0, 2)
     distinct, previous = stops - begins, _previous(source)
@@ -225,6 +315,32 @@ def _previous(tokens: np.ndarray) -> np.ndarray:
     return previous
 
 
+def _unsettled(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The documents with ``windows`` that follow another's and are not wholly removed."""
+    windows = window_lists(batch["windows"], only_later=True)
+    starts, ends = _on_one_axis(windows)
+    low, high = overlaps(*_on_one_axis(batch["removed"]), 1)
+    kept = np.flatnonzero(ends > np.append(-1, high)[np.searchsorted(low, starts, "right")])
+    bounds = kept.searchsorted(windows.offsets.to_numpy())
+    windows = cut_list(windows.flatten().take(kept), bounds)
+    batch = batch.drop_columns("windows").append_column("windows", windows)
+    return batch.filter(np.diff(bounds) > 0)
+
+
+def _listed_and_new(
+    marks: pa.Array, words: Words, begins: np.ndarray, counts: np.ndarray, options: PassageOptions
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which words begin a shingle of the runs that ``marks`` list; a running count of the rest."""
+    is_known, is_new = np.zeros((2, len(words.starts)), bool)
+    word, text, hashes = _shingles(words, begins, counts, options)
+    is_known[word] = found = is_listed(marks, text, hashes)
+    # Similarity is that of sets, so a shingle may count against a run only once.
+    ranked = np.sort(hashes[~found].view(np.int64) << 32 | word[~found])
+    word = ranked & 0xFFFFFFFF
+    is_new[word[run_bounds(ranked >> 32, owners(words.bounds)[word])[:-1]]] = True
+    return is_known, bounds_from(is_new)
+
+
 def _reaches(windows: pa.Array, words: Words, options: PassageOptions) -> tuple[np.ndarray, ...]:
     """Each window's text, first shingle and shingle count, widened to hold a longer source."""
     margin = int(options.span / options.threshold) - options.span
@@ -247,9 +363,9 @@ def _shingles(
 
 def _tokens(
     words: Words, begins: np.ndarray, counts: np.ndarray, options: PassageOptions
-) -> pa.Array:
+) -> tuple[np.ndarray, np.ndarray]:
     hashes = words.run_hashes(ranges(begins, counts), options.shingle_words)
-    return cut_list(hashes.view(np.int64), bounds_from(counts))
+    return hashes.view(np.int64), bounds_from(counts)
 
 
 def _places(first: np.ndarray, width: int, words: Words, text: np.ndarray) -> dict:

@@ -12,16 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerloom.llm.batches import (
-    bounds_from,
-    cut_list,
-    owners,
-    ranges,
-    run_bounds,
-    text_slices,
-    whole_groups,
+from ledgerloom.llm.batches import bounds_from, cut_list, owners, ranges, run_bounds, text_slices
+from ledgerloom.llm.words import Words, multipliers, scramble, split_words
+
+# The key names a hash function and a min-hash. ``copies`` counts the rows that hold the document.
+WINDOW = np.dtype(
+    {
+        "names": ["key", "number", "copies", "start", "stop", "end"],
+        "formats": ["<i8", "<i8", "<i4", "<i4", "<i4", "<i4"],
+    }
 )
-from ledgerloom.llm.words import Words, scramble, split_words
 
 # Multiplying by this odd number shuffles 32-bit positions, and its inverse restores them.
 _SHUFFLE = 0x9E3779B1
@@ -85,56 +85,56 @@ def overlaps(starts: np.ndarray, stops: np.ndarray, depth: int) -> tuple[np.ndar
     return starts[is_gap[:-1]], stops[is_gap[1:]]
 
 
-def compact_windows(
-    batches: Iterator[pa.RecordBatch], options: PassageOptions, orders: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """``row_key, key, start, stop, end``; the key names a hash function and a min-hash."""
-    for batch in text_slices(batches):
-        words = split_words(batch["text"])
-        first_word, sizes, bounds = words.shingles(options.shingle_words)
-        tokens = words.run_hashes(first_word, sizes)
-        for order in orders:
-            values = tokens * order
-            left, centre, right = cartesian_nodes(values, bounds, options.span)
-            by_place = np.argsort(centre)
-            left, centre, right = left[by_place], centre[by_place], right[by_place]
-            first = first_word[np.maximum(left, centre - options.span + 1)]
-            last = first_word[np.minimum(centre, right - options.span)]
-            text = np.searchsorted(bounds, centre, "right") - 1
-            places = {
-                "start": words.starts[first],
-                "stop": words.starts[last + 1],
-                "end": words.ends[last + options.min_words - 1],
-            }
-            key = scramble(values[centre] + order).view(np.int64)
-            yield pa.record_batch(
-                {"row_key": batch["row_key"].take(text), "key": key} | in_text(places, words, text)
-            )
+def compact_windows(batch: pa.RecordBatch, options: PassageOptions) -> np.ndarray:
+    """Every ``WINDOW`` of the documents, under each hash function."""
+    words = split_words(batch["text"])
+    first_word, _, bounds = words.shingles(options.shingle_words)
+    tokens, found = words.run_hashes(first_word, options.shingle_words), []
+    for order in multipliers(options.hashes):
+        values = tokens * order
+        left, centre, right = cartesian_nodes(values, bounds, options.span)
+        first = first_word[np.maximum(left, centre - options.span + 1)]
+        last = first_word[np.minimum(centre, right - options.span)]
+        text = np.searchsorted(bounds, centre, "right") - 1
+        places = {
+            "start": words.starts[first],
+            "stop": words.starts[last + 1],
+            "end": words.ends[last + options.min_words - 1],
+        }
+        holders = {name: batch[name].to_numpy()[text] for name in ("number", "copies")}
+        windows = np.empty(len(centre), WINDOW)
+        windows["key"] = scramble(values[centre] + order).view(np.int64)
+        for name, column in (holders | in_text(places, words, text)).items():
+            windows[name] = column
+        found.append(windows)
+    return np.concatenate(found)
 
 
 def join_intervals(
-    batches: Iterator[pa.RecordBatch], options: PassageOptions
-) -> Iterator[pa.RecordBatch]:
-    """Join the intervals of each document's windows across the hash functions.
+    windows: np.ndarray, firsts: np.ndarray, bounds: np.ndarray, options: PassageOptions
+) -> dict[str, pa.Array]:
+    """Join the intervals of each document's windows that follow their ``firsts``, across hashes.
 
-    Windows that take part in enough overlap become candidates, merged while they run on in both
-    this document and their source. Rows without a source are the intervals of full overlap.
+    Windows that take part in enough overlap become ``candidates``, merged while they run on in both
+    this document and their source. The intervals of ``full`` overlap are listed too.
     """
-    for rows, bounds in whole_groups(batches, ["document"]):
-        # Each document gets a range of its own on one axis.
-        origin = owners(bounds) << 32
-        starts, stops = origin + rows["start"].to_numpy(), origin + rows["stop"].to_numpy()
-        low, high = overlaps(starts, stops, options.collisions)
-        takes_part = np.searchsorted(low, stops) > np.searchsorted(high, starts, "right")
-        is_foreign = rows["document"].to_numpy() != rows["source_document"].to_numpy()
-        candidates = _merged(rows.filter(takes_part & is_foreign))
-        yield candidates
-
-        low, high = overlaps(starts, stops, options.hashes)
-        holders = rows["row_key"].take(bounds[low >> 32])
-        full = [holders, low.astype(np.int32), high.astype(np.int32)]
-        no_source = [pa.nulls(len(low), column.type) for column in candidates.columns[len(full) :]]
-        yield pa.record_batch(full + no_source, schema=candidates.schema)
+    is_foreign = windows["number"] != firsts["number"]
+    later = np.flatnonzero(is_foreign | (windows["start"] != firsts["start"]))
+    later = later.repeat(windows["copies"][later].clip(max=options.hashes))
+    # Each document gets a range of its own on one axis.
+    document, everyone = owners(bounds), np.arange(len(bounds))
+    starts, stops = ((document[later] << 32) + windows[name][later] for name in ("start", "stop"))
+    low, high = overlaps(starts, stops, options.collisions)
+    takes_part = np.searchsorted(low, stops) > np.searchsorted(high, starts, "right")
+    chosen = later[takes_part & is_foreign[later]]
+    holder, candidates = _merged(document[chosen], windows.take(chosen), firsts.take(chosen))
+
+    low, high = overlaps(starts, stops, options.hashes)
+    full = pa.record_batch({"start": low.astype(np.int32), "end": high.astype(np.int32)})
+    return {
+        "candidates": cut_list(candidates.to_struct_array(), holder.searchsorted(everyone)),
+        "full": cut_list(full.to_struct_array(), low.searchsorted(everyone << 32)),
+    }
 
 
 def verify(batches: Iterator[pa.RecordBatch], options: PassageOptions) -> Iterator[pa.RecordBatch]:
@@ -171,7 +171,7 @@ def verify(batches: Iterator[pa.RecordBatch], options: PassageOptions) -> Iterat
             "end": words.ends[first + stretch - 1],
         }
         lists = {"passages": _by_text(passages, words), "unmatched": _by_text(unmatched, words)}
-        yield pa.record_batch({"row_key": batch["row_key"]} | lists)
+        yield pa.record_batch({"number": batch["number"]} | lists)
 
 
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,25 +258,27 @@ def _similar_runs(
     return found
 
 
-def _merged(windows: pa.RecordBatch) -> pa.RecordBatch:
-    start, end, source_start, source_end = (
-        windows[name].to_numpy() for name in ("start", "end", "source_start", "source_end")
-    )
+def _merged(
+    document: np.ndarray, windows: np.ndarray, firsts: np.ndarray
+) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Each candidate's document, in ascending order, and the candidates."""
+    places = (firsts["end"], firsts["start"], windows["stop"], windows["start"])
+    order = np.lexsort((*places, firsts["number"], document))
+    document, start, end = document[order], windows["start"][order], windows["end"][order]
+    source, source_start, source_end = (firsts[name][order] for name in ("number", "start", "end"))
     is_first = np.zeros(len(windows), bool)
     is_first[1:] = (
         (start[1:] >= end[:-1])
         | (source_start[1:] >= source_end[:-1])
         | (source_end[1:] <= source_start[:-1])
     )
-    pairs = run_bounds(windows["document"].to_numpy(), windows["source_document"].to_numpy())
-    is_first[pairs[:-1]] = True
+    is_first[run_bounds(document, source)[:-1]] = True
     first = np.flatnonzero(is_first)
-    return pa.record_batch(
+    return document[first], pa.record_batch(
         {
-            "row_key": windows["row_key"].take(first),
             "start": start[first],
             "end": np.maximum.reduceat(end, first),
-            "source": windows["source"].take(first),
+            "source": source[first],
             "source_start": np.minimum.reduceat(source_start, first),
             "source_end": np.maximum.reduceat(source_end, first),
         }

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerloom.llm import shared_shingles, stretches
 from ledgerloom.llm.passages import remove_repeated_passages
 from ledgerloom.llm.shared_shingles import known_shingles, pack
 from ledgerloom.llm.windows import PassageOptions, cartesian_nodes, overlaps
@@ -178,6 +179,47 @@ def test_a_shingle_of_every_document_goes_to_its_bucket_once():
     assert [len(row["marks"]) for row in packs if row["bucket"] >= 0] == [4]
 
 
+@pytest.mark.parametrize("documents", [200, 1000])
+def test_a_bucket_answers_in_one_row_per_pack_however_many_documents_it_holds(documents):
+    hashes = np.random.default_rng(0).integers(0, 1 << 64, documents, np.uint64)
+    packs = [pack(np.arange(documents) + part * documents, hashes, buckets=1) for part in range(3)]
+    answers = shared_shingles._shared_marks(pa.concat_batches(packs)).to_pylist()
+    assert [len(row["marks"]) for row in answers] == [4 * documents] * 3
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8])
+def test_tiles_give_each_stretch_its_first_source_and_best_similarity(threshold):
+    draw, span, rows, expected = random.Random(0), 10, [], []
+    for number in range(200):
+        # Made-up windows in which shingles are swapped, replaced and now and then repeated.
+        tokens = list(range(16))
+        for _ in range(3):
+            here, there = draw.sample(range(16), 2)
+            [moved] = draw.choices([tokens[here], draw.randrange(999), tokens[there]], [4, 2, 1])
+            tokens[here], tokens[there] = tokens[there], moved
+        for first in range(7):
+            own = tokens[first : first + span]
+            for source, held in rows[number - number % 40 :]:
+                runs = [set(held[a:b]) for a in range(7) for b in range(a + span, 17)]
+                runs = [run for run in runs if {own[0], own[-1]} <= run]
+                best = max((len(run & set(own)) / len(run | set(own)) for run in runs), default=0)
+                if best >= threshold:
+                    expected.append((number, source, source, first, first, best))
+                    break
+        rows.append((number, tokens))
+    listed = [{"token": first, "start": first, "end": first} for first in range(7)]
+    tiles = pa.RecordBatch.from_pylist(
+        [
+            {"number": n, "node": n, "tokens": np.array(tokens).tobytes(), "stretches": side}
+            for n, tokens in rows
+            for side in (listed, None)
+        ]
+    )
+    options = PassageOptions(min_words=11, shingle_words=2, threshold=threshold)
+    [found] = stretches.match_in_tiles(tiles, np.arange(0, 401, 80), options)
+    assert [tuple(row.values()) for row in found.to_pylist()] == expected
+
+
 def test_overlapping_windows_are_not_all_stored_at_once(spark, monkeypatch):
     def stored():
         return sum(path.stat().st_size for path in Path(shared_folder(spark)).glob("*/*/*.parquet"))
