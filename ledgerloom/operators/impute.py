@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.counting import materialize_counted
 from ledgerloom.operators.keyed import join_null_safe
-from ledgerloom.operators.ranks import aggregate_with_median, stack_columns
+from ledgerloom.operators.ranks import aggregate_with_medians
 
 log = logging.getLogger(__name__)
 
@@ -87,13 +87,21 @@ def _prepare(rows: DataFrame, rules: FillRules) -> tuple[DataFrame, int]:
 
 def _report(rows: DataFrame, row_count: int, rules: FillRules, by: str | None) -> DataFrame:
     groups = [by] if by else []
-    values, keys = stack_columns(rows, rules.columns, keep=groups), [*groups, "feature"]
-    counts = [F.count("*").alias("row_count"), F.count_if(F.isnull("value")).alias("null_count")]
+    known = F.array(*map(F.count, rules.columns)).alias("known")
+    counts = [F.count("*").alias("row_count"), known]
     if rules.approximate:
-        median = F.percentile_approx("value", 0.5, APPROXIMATE_MEDIAN_ACCURACY)
-        measured = values.groupBy(*keys).agg(*counts, median.alias("median"))
+        medians = [F.percentile_approx(n, 0.5, APPROXIMATE_MEDIAN_ACCURACY) for n in rules.medians]
+        medians = F.array(*medians).cast("array<double>")
+        totals = rows.groupBy(*groups).agg(*counts, medians.alias("medians"))
     else:
-        measured = aggregate_with_median(values, keys, *counts, largest_group=row_count)
+        totals = aggregate_with_medians(
+            rows, groups, rules.medians, *counts, largest_group=row_count
+        )
+    features = F.posexplode(F.lit(rules.columns)).alias("_index", "feature")
+    lines = totals.where(F.col("row_count") > 0).select("*", features)
+    null_count = (F.col("row_count") - F.get("known", "_index")).alias("null_count")
+    median = F.get("medians", "_index").alias("median")
+    measured = lines.select(*groups, "feature", "row_count", null_count, median)
 
     action = (
         F.when(F.col("null_count") == 0, "none")

@@ -27,7 +27,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """An inner or left join of any kind in which null matches null. See also ``look_up``."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), same_key or F.lit(True), how)
+    return joined.drop(*renamed.values())
 
 
 def look_up(

@@ -2,8 +2,10 @@
 
 Spark's ``median`` and ``cume_dist`` each gather a whole group in one task. Here equal values are
 counted first, and a running total over the distinct values, which is spread over tasks, ranks them.
+A median alone needs no ranks: a sketch finds the few values around it, and only those are gathered.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,10 @@ from ledgerloom.operators.keyed import join_null_safe
 from ledgerloom.operators.running import with_running
 from ledgerloom.session import rows_per_task
 
+# A sketch is off by at most one rank in its accuracy. Its range reaches this many times as far.
+_MARGIN = 4
+_MIN_ACCURACY = 1000
+
 
 def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and column, with the column's name in ``feature`` and a double ``value``."""
@@ -54,9 +60,59 @@ def aggregate_with_median(
 
     ``largest_group`` is a bound on a group's rows. Only below it does one task take a whole group.
     """
-    groups = values.groupBy(*keys)
-    if largest_group <= rows_per_task(values.sparkSession):
-        return groups.agg(*aggregates, F.median("value").alias("median"))
-    medians = ranked_values(values, keys).groupBy(*keys).agg(median_of_ranked().alias("median"))
-    others = groups.agg(*aggregates) if aggregates else values.select(*keys).distinct()
-    return join_null_safe(others, medians, keys, "left")
+    groups = aggregate_with_medians(
+        values, keys, ["value"], *aggregates, largest_group=largest_group
+    )
+    return groups.withColumn("median", F.col("medians")[0]).drop("medians")
+
+
+def aggregate_with_medians(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    *aggregates: Column,
+    largest_group: int,
+) -> DataFrame:
+    """The same for several numeric ``columns`` at once, whose ``medians`` come as an array.
+
+    In a large group, the values outside a narrow range around the middle are first moved to its
+    ends. That leaves the median where it is, and few distinct values for one task to count.
+    """
+    medians, task_rows = map(F.median, columns), rows_per_task(rows.sparkSession)
+    if columns and largest_group > task_rows:
+        middles = F.array(*[_middle(name, task_rows / largest_group) for name in columns])
+        sketched = rows.groupBy(*keys).agg(F.count("*").alias("_size"), middles.alias("_middles"))
+        large_groups = sketched.where(F.col("_size") > task_rows)
+        moved = {
+            f"_moved_{index}": _moved_into(name, F.col("_middles")[index])
+            for index, name in enumerate(columns)
+        }
+        rows = join_null_safe(rows, F.broadcast(large_groups), keys, "left").withColumns(moved)
+        medians = map(_median_of_moved, columns, moved)
+    medians = F.array(*medians).cast("array<double>")
+    return rows.groupBy(*keys).agg(*aggregates, medians.alias("medians"))
+
+
+def _middle(column: str, share: float) -> Column:
+    """Aggregate: the ends of a range around the median, with at most ``share`` of the values."""
+    accuracy = max(math.ceil(2 * (_MARGIN + 1) / share), _MIN_ACCURACY)
+    ends = [0.5 - _MARGIN / accuracy, 0.5 + _MARGIN / accuracy]
+    return F.percentile_approx(_place(column), ends, accuracy)
+
+
+def _moved_into(column: str, middle: Column) -> Column:
+    place, low, high = _place(column), middle[0], middle[1]
+    return F.when(place < low, low).when(place > high, high).otherwise(F.col(column))
+
+
+def _median_of_moved(column: str, moved: str) -> Column:
+    """Aggregate: the exact median, or an error if counting shows that a middle value was moved."""
+    raised, lowered = F.col(column) < F.col(moved), F.col(column) > F.col(moved)
+    most_moved = F.greatest(F.sum(F.when(raised, 1)), F.sum(F.when(lowered, 1)))
+    missed = F.raise_error(f"The median of {column} lies outside the range that was found for it.")
+    return F.when(2 * most_moved >= F.count(column), missed).otherwise(F.median(moved))
+
+
+def _place(column: str) -> Column:
+    """The sketch cannot place NaN, which Spark sorts last."""
+    return F.nanvl(F.col(column).cast("double"), F.lit(math.inf))

@@ -12,7 +12,7 @@ from ledgerloom.features.table import CLASSIC, CORRECTED, features_from_sources
 from ledgerloom.functions.clock import DEFAULT_AS_OF, utc_date
 from ledgerloom.plans import backfill, nightly
 from ledgerloom.plans.nightly import Destination
-from ledgerloom.session import concurrently, new_workspace
+from ledgerloom.session import new_workspace
 from ledgerloom.sources.extracts import take_extracts
 from ledgerloom.sources.tables import read_activity, read_sources
 from ledgerloom.store.feature_store import FeatureStore
@@ -71,19 +71,17 @@ def feature_store_versions(
 ) -> DataFrame:
     """The store after last night, tonight, a corrected rerun of tonight and an earlier backfill.
 
-    ``is_latest`` marks the rows that the store serves as latest.
+    ``is_latest`` marks the rows that the store serves as latest. Each table is published before the
+    next is built, so that Spark holds the plans and tasks of only one at a time.
     """
     sources, store = read_sources(spark, data_dir), _new_store(spark)
     past_nights = [utc_date(as_of) - timedelta(days=days) for days in (1, 2)]
-    builds = [
-        lambda: features_from_sources(sources, Runs.on_past_nights(past_nights)),
-        lambda: features_from_sources(sources, as_of),
-        lambda: features_from_sources(sources, as_of, CORRECTED),
-    ]
-    past, tonight, rerun = concurrently(spark, builds)
+    past = features_from_sources(sources, Runs.on_past_nights(past_nights))
     last_night, earlier = (past.where(F.col("feature_date") == str(day)) for day in past_nights)
-    for features in (last_night, tonight, rerun, earlier):
-        store.publish(features, (CORRECTED if features is rerun else CLASSIC).definition())
+    store.publish(last_night, CLASSIC.definition())
+    for options in (CLASSIC, CORRECTED):
+        store.publish(features_from_sources(sources, as_of, options), options.definition())
+    store.publish(earlier, CLASSIC.definition())
     return store.read_all().withColumn("is_latest", F.col("feature_date") == store.latest_date())
 
 

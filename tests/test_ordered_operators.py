@@ -98,6 +98,25 @@ def test_medians(events, at_any_size):
     assert dict(found.collect()) == {event.key: middle(event.key) for event in EVENTS}
 
 
+@pytest.mark.parametrize("size", [60_000, 60_001])
+def test_medians_are_exact_in_groups_far_larger_than_their_sketch(spark, set_option, size):
+    set_option("spark.ledgerloom.rowsPerTask", 1000)
+    number = F.col("id")
+    shapes = {
+        "ascending": number,
+        "scattered": F.xxhash64(number) / 7,
+        "two_halves": F.when(number < size // 2, -1e300).otherwise(3.0),
+        "mostly_equal": F.when(number % 5 < 3, 7).otherwise(number),
+        "mostly_unknown": F.when(number % 1000 == 0, -number),
+    }
+    rows = spark.range(size, numPartitions=13).select(
+        [shape.cast("double").alias(name) for name, shape in shapes.items()]
+    )
+    known = [[value for value in column if value is not None] for column in zip(*rows.collect())]
+    found = ranks.aggregate_with_medians(rows, [], list(shapes), largest_group=size)
+    assert found.first().medians == list(map(median, known))
+
+
 def test_trailing_totals(events, at_any_size):
     windows = {
         "recent": Trailing(F.lit(1), until=10 * MINUTE),

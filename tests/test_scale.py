@@ -14,7 +14,9 @@ from ledgerloom.features.table import FeatureInputs, unfilled_features
 from ledgerloom.functions.clock import DEFAULT_AS_OF, Period, nights_between
 from ledgerloom.insights.queries import top_spend_categories
 from ledgerloom.models import churn
+from ledgerloom.operators.impute import FillRules, fill_missing
 from ledgerloom.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small, look_up, sift
+from ledgerloom.plans import queries as jobs
 from ledgerloom.plans.nightly import Destination, run_nightly, summarise_run
 from ledgerloom.sources.tables import of_real_members, without_other_members
 
@@ -95,6 +97,30 @@ def test_features_send_no_table_through_the_driver(sources, set_option):
     assert "Broadcast" not in plan_of(features)
 
 
+def test_the_medians_of_a_large_table_take_few_jobs(spark, as_if_large):
+    context, score = spark.sparkContext, F.when(F.col("id") % 7 > 0, F.col("id"))
+    rows = spark.range(7000).select((F.col("id") % 2).alias("night"), score.alias("score"))
+    context.setJobGroup("medians", "Fill a large table")
+    try:
+        fill_missing(rows, FillRules(medians=["score"]), by="night")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # One job stores the rows; the sketch and the exact count take two each.
+    assert len(context.statusTracker().getJobIdsForGroup("medians")) <= 5
+
+
+def test_each_version_is_published_before_the_next_is_built(spark, example_dir, monkeypatch):
+    steps = []
+
+    def noting(step, action):
+        return lambda *arguments: steps.append(step) or action(*arguments)
+
+    monkeypatch.setattr(table, "build_features", noting("build", table.build_features))
+    monkeypatch.setattr(jobs.FeatureStore, "publish", noting("publish", jobs.FeatureStore.publish))
+    jobs.feature_store_versions(spark, example_dir)
+    assert steps == [*["build", "publish"] * 3, "publish"]
+
+
 def test_churn_labels_stay_out_of_the_driver(spark, set_option, monkeypatch):
     set_option("spark.sql.autoBroadcastJoinThreshold", "10m")
     monkeypatch.setattr(churn, "materialize", lambda rows: rows)
