@@ -98,11 +98,14 @@ class Tally:
                 condensed before they are joined to it.
         """
         keys = [key] if only is None else [key, *only.columns]
-        values = self._values(events, keys)
-        if only is not None:
+        events = self._counted(events)
+        measured = {name: measure.value for name, measure in self.measures.items()}
+        if only is None:
+            values = events.select(key, self.at, *[measured[name].alias(name) for name in measured])
+        else:
             # Spark would move a semi join with a small table ahead of the condensing.
             wanted = never_broadcast(only.distinct())
-            values = self.condense(values, keys).join(wanted, only.columns)
+            values = self.condense(events, keys, measured).join(wanted, only.columns)
         if self.runs.is_single:
             copies = self.runs.assign(values)
         else:
@@ -119,10 +122,17 @@ class Tally:
             totals.append(measure.combine(F.when(counts, F.col(name))).alias(name))
         return self.runs.aggregate(copies, key, *totals)
 
-    def condense(self, values: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Combine a key's rows that no run can tell apart: those between two edges of periods."""
-        edges = self._edges()
-        combined = [each.combine(F.col(name)).alias(name) for name, each in self.measures.items()]
+    def condense(
+        self, values: DataFrame, keys: Sequence[str], measured: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """Combine a key's rows that no run can tell apart: those between two edges of periods.
+
+        Args:
+            measured: Each measure's value, if not the column of its name. Spark sorts rows to
+                combine structs, and sorts narrower rows if they are built afterwards.
+        """
+        edges, measured = self._edges(), measured or {name: F.col(name) for name in self.measures}
+        combined = [self.measures[name].combine(measured[name]).alias(name) for name in measured]
         return (
             with_count_up_to(values, "_stretch", instants(edges), F.col(self.at), len(edges))
             .groupBy(*keys, "_stretch")
@@ -151,10 +161,9 @@ class Tally:
         edges = {edge for run in runs for period in periods for edge in period.edges(run)}
         return sorted(edges | {run + TICK for run in runs if self.runs.exclude_future})
 
-    def _values(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """A column per measure, for the events that may add to any."""
+    def _counted(self, events: DataFrame) -> DataFrame:
+        """The events that may add to any measure."""
         time, measures = F.col(self.at), self.measures.values()
         in_reach = self.runs.can_see(time, *[measure.period for measure in measures])
         adds = [self.runs.can_see(time, each.period) & each.value.isNotNull() for each in measures]
-        values = [measure.value.alias(name) for name, measure in self.measures.items()]
-        return events.where(in_reach & reduce(or_, adds)).select(*keys, self.at, *values)
+        return events.where(in_reach & reduce(or_, adds))

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import lookback
 
+_WORD_START = r"(?<![\p{L}\p{N}_])"
 # Regular expressions that mark a description as a direct deposit or as insufficient funds (NSF).
+# Each begins with one plain letter, at most after ``_WORD_START``.
 DIRECT_DEPOSIT_TERMS = (r"PAYROLL", r"DIRECT\s+DEP", r"DIR\s*DEP", r"ACH\s+CREDIT")
 NSF_TERMS = (r"NSF", r"NON.SUFFICIENT", r"INSUFFICIENT\s+FUNDS", r"OVERDRAFT\s+FEE")
-WHOLE_WORD_NSF_TERMS = (r"(?<![\p{L}\p{N}_])NSF(?![\p{L}\p{N}_])", *NSF_TERMS[1:])
+WHOLE_WORD_NSF_TERMS = (_WORD_START + r"NSF(?![\p{L}\p{N}_])", *NSF_TERMS[1:])
 
 # The banking system's codes for channels, account types, and transactions that a member starts.
 CHANNELS = ("ATM", "ACH", "WEB", "TEL", "BR", "POS", "WIRE")
@@ -64,7 +66,7 @@ def description_matches(terms: Sequence[str]) -> Column:
 def is_direct_deposit() -> Column:
     """Transactions: a credit that came by ACH or is described like a pay cheque."""
     by_ach = F.col("channel_code") == "ACH"
-    return (F.col("amount") > 0) & (by_ach | description_matches(DIRECT_DEPOSIT_TERMS))
+    return (F.col("amount") > 0) & (by_ach | _matches_from_initials(DIRECT_DEPOSIT_TERMS))
 
 
 def is_nsf(whole_word: bool = False) -> Column:
@@ -74,7 +76,7 @@ def is_nsf(whole_word: bool = False) -> Column:
     """
     # Every term has an F, and looking for that first spares most rows the costly pattern.
     has_f = F.col("description").contains("F") | F.col("description").contains("f")
-    return has_f & description_matches(WHOLE_WORD_NSF_TERMS if whole_word else NSF_TERMS)
+    return has_f & _matches_from_initials(WHOLE_WORD_NSF_TERMS if whole_word else NSF_TERMS)
 
 
 def is_nsf_event() -> Column:
@@ -105,3 +107,9 @@ def is_sign_of_life() -> Column:
 def holds(rule: Column) -> Column:
     """The rule as a flag that is false, not null, where it cannot be decided."""
     return F.coalesce(rule, F.lit(False))
+
+
+def _matches_from_initials(terms: Sequence[str]) -> Column:
+    """``description_matches``, but the terms are tried only where one's first letter stands."""
+    initials = "".join(sorted({term.removeprefix(_WORD_START)[0] for term in terms}))
+    return description_matches([f"(?=[{initials}])(?:{'|'.join(terms)})"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom import CORRECTED, FEATURES, Sources, features_from_extracts, features_from_sources
 from ledgerloom.features.activity import classify_transactions
 from ledgerloom.features.runs import Runs
+from ledgerloom.functions import rules
 from ledgerloom.functions.clock import DEFAULT_AS_OF
 from ledgerloom.functions.rules import NSF_TERMS
 from ledgerloom.sources.extracts import take_extracts
@@ -127,5 +128,17 @@ def test_classification(spark):
         assert row[1:] == tuple(flag in expected for flag in flags)
 
 
+def test_trying_terms_only_at_their_initials_misses_none(spark):
+    # The descriptions are made up for the test; some have letters that only fold to I or S.
+    texts = ["payroll", "Direct  Dep", "dirdep", "ach\tcredit", "n\u017ff", "non-sufficient", ""]
+    texts += ["\u0131nsufficient funds", "\u0130NSUFFICIENT FUNDS", "overdraft fee", "fuel"]
+    cases = [(before + text, 1, "WEB") for text in texts for before in ("", "x", "\u00e9 ")]
+    rows = spark.createDataFrame(cases, "description string, amount int, channel_code string")
+    terms = [rules.DIRECT_DEPOSIT_TERMS, NSF_TERMS, rules.WHOLE_WORD_NSF_TERMS]
+    expected = rows.select("description", *map(rules.description_matches, terms))
+    flags = [rules.is_direct_deposit(), rules.is_nsf(), rules.is_nsf(whole_word=True)]
+    assert rows.select("description", *flags).collect() == expected.collect()
+
+
 def test_every_nsf_term_has_the_letter_that_is_looked_for_first():
     assert all("F" in term for term in NSF_TERMS)

@@ -137,6 +137,18 @@ def test_events_are_aggregated_before_they_are_shuffled(feature_plan):
     assert all("partial_" in stage for stage in reading_events)
 
 
+def test_the_ledger_is_sorted_before_its_structs_are_built(feature_plan):
+    [stage] = [part for part in feature_plan.split("Exchange ") if "running_balance:" in part]
+    assert "struct(" not in stage.split("+- Sort [")[1]
+
+
+def test_the_real_members_are_read_once_for_both_passes_over_the_ledger(sources, set_option):
+    set_option("spark.sql.adaptive.enabled", "false")
+    plan = plan_of(unfilled_features(FeatureInputs.from_sources(sources), Runs.at(DEFAULT_AS_OF)))
+    # The other scan is that of the active members.
+    assert plan.count("members.parquet") == 2
+
+
 def test_a_busy_member_is_a_few_rows_before_nights_are_copied(spark):
     at = F.timestamp_seconds(int(DEFAULT_AS_OF.timestamp()) - 60 * F.col("id"))
     events = spark.range(200_000).select(F.lit(1).alias("member_id"), at.alias("at"))
