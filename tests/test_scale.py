@@ -18,6 +18,8 @@ from ledgerloom.operators.impute import FillRules, fill_missing
 from ledgerloom.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small, look_up, sift
 from ledgerloom.plans import queries as jobs
 from ledgerloom.plans.nightly import Destination, run_nightly, summarise_run
+from ledgerloom.sources.extracts import take_extracts
+from ledgerloom.sources.raw_archive import RawArchive
 from ledgerloom.sources.tables import of_real_members, without_other_members
 
 
@@ -36,6 +38,15 @@ def feature_plan(sources) -> str:
     return plan_of(unfilled_features(FeatureInputs.from_sources(sources), Runs.at(DEFAULT_AS_OF)))
 
 
+@pytest.fixture
+def collected_plans(spark, monkeypatch) -> list[str]:
+    """Fills with the plan of every result that is collected."""
+    plans, frame = [], type(spark.range(0))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    return plans
+
+
 def test_dates_and_columns_are_limited_in_the_scans(feature_plan):
     scans = [line for line in feature_plan.splitlines() if "txns.parquet" in line]
     pushed = [scan.split("PushedFilters")[1] for scan in scans]
@@ -60,6 +71,23 @@ def test_the_nightly_features_read_only_their_columns(spark, sources, tmp_path,
     assert not re.search("ExistingRDD|first_name|merchant_name", plan)
 
 
+def test_a_restart_compares_without_reading_snapshots_or_ledger_again(
+    spark, sources, tmp_path, collected_plans
+):
+    destination = Destination.at(spark, str(tmp_path))
+    first, restart = (run_nightly(sources, destination, DEFAULT_AS_OF) for _ in range(2))
+    assert restart.saved_rows == first.saved_rows and destination.raw.obsolete() == []
+    assert not re.search("FileScan csv|merchant_name", "".join(collected_plans))
+
+
+def test_both_lookbacks_are_compared_in_one_pass(spark, sources, tmp_path, collected_plans):
+    archive = RawArchive(spark, str(tmp_path))
+    ledger = take_extracts(sources, DEFAULT_AS_OF).transactions_180d
+    for _ in range(2):
+        archive.save_lookbacks(ledger, DEFAULT_AS_OF)
+    assert [plan.count("txns.parquet") for plan in collected_plans] == [1]
+
+
 def test_the_run_summary_scans_the_ledger_once(sources):
     assert plan_of(summarise_run(sources, DEFAULT_AS_OF)).count("txns.parquet") == 1
 
