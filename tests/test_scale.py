@@ -4,7 +4,7 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerloom.features import history, table
@@ -19,6 +19,7 @@ from ledgerloom.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small, l
 from ledgerloom.plans import queries as jobs
 from ledgerloom.plans.nightly import Destination, run_nightly, summarise_run
 from ledgerloom.sources.extracts import take_extracts
+from ledgerloom.sources.queries import raw_snapshot_readback
 from ledgerloom.sources.raw_archive import RawArchive
 from ledgerloom.sources.tables import of_real_members, without_other_members
 
@@ -88,6 +89,22 @@ def test_both_lookbacks_are_compared_in_one_pass(spark, sources, tmp_path, colle
     assert [plan.count("txns.parquet") for plan in collected_plans] == [1]
 
 
+def test_a_lone_snapshot_is_written_once_and_sorted_by_its_own_keys(
+    spark, example_dir, monkeypatch, collected_plans
+):
+    written, write = [], DataFrameWriter.csv
+
+    def note_plan(writer, path):
+        written.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", note_plan)
+    raw_snapshot_readback(spark, example_dir)
+    [plan] = written
+    assert "Generate" not in plan and re.search(r"Sort \[member_id.*transaction_id", plan)
+    assert "FileScan csv" not in "".join(collected_plans)
+
+
 def test_the_run_summary_scans_the_ledger_once(sources):
     assert plan_of(summarise_run(sources, DEFAULT_AS_OF)).count("txns.parquet") == 1
 
