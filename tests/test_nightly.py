@@ -12,10 +12,15 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerloom import CORRECTED, Destination, backfill_nights, resume_from_raw, run_nightly
+from ledgerloom.features.table import CLASSIC, features_from_extracts
 from ledgerloom.functions.clock import DEFAULT_AS_OF
+from ledgerloom.operators.keyed import union_all
 from ledgerloom.plans.backfill import publish_valid_dates
 from ledgerloom.plans.nightly import InvalidFeaturesError
 from ledgerloom.session import shared_folder
+from ledgerloom.sources.extracts import Extracts, take_extracts
+from ledgerloom.sources.raw_archive import RAW_TRANSACTIONS_90D
+from ledgerloom.sources.tables import read_sources
 from ledgerloom.sql_text import load_sql
 from ledgerloom.store.feature_store import EmptySnapshotError
 from tests.support.compare import assert_matches_sql, tuples_of
@@ -121,6 +126,35 @@ def test_a_night_cannot_be_resumed_without_its_snapshots(destination):
         resume_from_raw(destination, DEFAULT_AS_OF)
 
 
+@pytest.mark.parametrize("options", [CLASSIC, CORRECTED])
+def test_a_resumed_night_counts_odd_rows_as_separate_passes_do(
+    spark, odd_dir, destination, options
+):
+    def with_odd_copies(extract):
+        """Every row again, and once more without each of the columns that place it."""
+        names = {"member_id", "account_id", "transaction_date"}.intersection(extract.columns)
+        return union_all([extract, extract, *map(extract.drop, names)])
+
+    extracts = take_extracts(read_sources(spark, odd_dir), DEFAULT_AS_OF)
+    destination.raw.save_extracts(Extracts(*map(with_odd_copies, extracts)), DEFAULT_AS_OF)
+    assert destination.raw.has_nested_lookbacks(date(2024, 1, 31))
+
+    evening = DEFAULT_AS_OF + timedelta(hours=20)
+    resume_from_raw(destination, evening, options=options)
+    saved = destination.raw.read_extracts(date(2024, 1, 31))
+    expected = features_from_extracts(*saved, as_of=evening, options=options)
+    assert tuples_of(destination.features.read()) == tuples_of(expected)
+
+
+def test_a_resumed_night_follows_a_lookback_that_was_pulled_again(sources, destination):
+    extracts = take_extracts(sources, DEFAULT_AS_OF)
+    destination.raw.save_extracts(extracts, DEFAULT_AS_OF)
+    without_deposit = extracts.transactions_90d.where("transaction_id <> 100")
+    destination.raw.save(RAW_TRANSACTIONS_90D, without_deposit, date(2024, 1, 31))
+    resume_from_raw(destination, DEFAULT_AS_OF)
+    assert tuples_of(destination.features.read().where("has_direct_deposit"), "member_id") == [(5,)]
+
+
 def test_a_backfill_replaces_only_its_own_dates(sources, destination):
     store, nights = destination.features, [date(2024, 1, day) for day in (29, 30, 31)]
     backfill_nights(sources, store, nights[0], nights[2])

@@ -105,6 +105,20 @@ def test_a_lone_snapshot_is_written_once_and_sorted_by_its_own_keys(
     assert "FileScan csv" not in "".join(collected_plans)
 
 
+def test_a_resumed_night_reads_each_snapshot_once(spark, example_dir, monkeypatch):
+    plans = []
+
+    def note_plan(inputs, runs):
+        plans.append(plan_of(features := unfilled_features(inputs, runs)))
+        return features
+
+    monkeypatch.setattr(table, "unfilled_features", note_plan)
+    jobs.features_from_raw_snapshots(spark, example_dir)
+    [plan] = plans
+    scanned = re.findall(r"FileScan csv.*/table=(\w+)", plan)
+    assert sorted(scanned) == ["accounts", "members", "transactions_180d", "transactions_90d"]
+
+
 def test_the_run_summary_scans_the_ledger_once(sources):
     assert plan_of(summarise_run(sources, DEFAULT_AS_OF)).count("txns.parquet") == 1
 
